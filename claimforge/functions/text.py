@@ -17,6 +17,11 @@ NUMERAL_PATTERNS = {
 _CSV_FIELD = r'((?:"[^"]*+")++|[^,]*+),'
 
 
+def parsed_once(costly: Column) -> Column:
+    """The value itself, as a column that Spark does not inline into later filters and lambdas."""
+    return F.explode(F.array(costly))
+
+
 def blank_to_null(text: Column) -> Column:
     """Null for empty text. White space is a value."""
     return F.nullif(text, F.lit(""))

@@ -1,6 +1,6 @@
 """Fitting several models on one split and scoring them on its held-out side."""
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Iterator, Mapping
 from datetime import UTC, datetime
 from typing import NamedTuple
 
@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from claimforge.ml.examples import Split
 from claimforge.ml.metrics import METRICS, regression_metrics
 from claimforge.ml.models import PAYMENT_MODELS, predict
-from claimforge.session import run_together
+from claimforge.session import results_in_order
 
 Fit = Callable[[DataFrame], PipelineModel]
 
@@ -32,7 +32,7 @@ def run_trial(split: Split, name: str, fit: Fit) -> Trial:
     return Trial(name, model, metrics.asDict(), started_at)
 
 
-def compare_models(split: Split, models: Mapping[str, Fit] = PAYMENT_MODELS) -> list[Trial]:
+def compare_models(split: Split, models: Mapping[str, Fit] = PAYMENT_MODELS) -> Iterator[Trial]:
     """One trial per model, in the order given. They run side by side on the same split."""
     spark = split.train.sparkSession
-    return run_together(spark, lambda name: run_trial(split, name, models[name]), models)
+    return results_in_order(spark, lambda name: run_trial(split, name, models[name]), models)

@@ -6,9 +6,9 @@ from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from claimforge.ml.cells import WEIGHT
 from claimforge.ml.examples import FEATURES, LABEL, Split, train_test_split
 from claimforge.ml.metrics import METRICS, regression_metrics
-from claimforge.ml.models import CELL_WEIGHT
 from claimforge.operators.skew import lookup
 from claimforge.session import small_table
 from claimforge.storage import materialize
@@ -39,7 +39,7 @@ def boosting_curve(boosted: PipelineModel, split: Split) -> DataFrame:
     def errors(examples: DataFrame, count: int) -> list[float | None]:
         if not count:
             return [None] * trees.getNumTrees
-        prepared = PipelineModel(preparation).transform(examples).withColumn(CELL_WEIGHT, F.lit(1))
+        prepared = PipelineModel(preparation).transform(examples).withColumn(WEIGHT, F.lit(1))
         return [math.sqrt(each) for each in trees.evaluateEachIteration(prepared, "squared")]
 
     train, test = errors(split.train, split.train_rows), errors(split.test, split.test_rows)
@@ -78,4 +78,8 @@ def baseline_scores(examples: DataFrame) -> DataFrame:
         .withColumns({name: F.coalesce(*models[i:]) for i, name in enumerate(models)})
         .unpivot(LABEL, models, "model", "prediction")
     )
-    return regression_metrics(predictions, ["model"]).select("model", "test_rows", *METRICS)
+    return (
+        small_table(examples.sparkSession, zip(models), "model string")
+        .join(regression_metrics(predictions, ["model"]), "model", "left")
+        .select("model", F.zeroifnull("test_rows").alias("test_rows"), *METRICS)
+    )

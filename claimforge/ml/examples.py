@@ -54,13 +54,8 @@ def assign_folds(examples: DataFrame, folds: int, seed: int = SEED) -> DataFrame
 
 @contextmanager
 def cached_split(examples: DataFrame, seed: int = SEED) -> Iterator[Split]:
-    """Split the examples and keep their numbers cached, on all cores, while models are fitted."""
-    rows = train_test_split(examples, seed=seed).select(*FEATURES, LABEL, "is_test")
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    if rows.rdd.getNumPartitions() < cores:
-        # Sorted, because the forest's bootstrap depends on the order of rows within a partition.
-        rows = rows.repartition(cores).sortWithinPartitions(*rows.columns)
-    rows = rows.cache()
+    """Split the examples and keep their numbers cached while models are fitted."""
+    rows = train_test_split(examples, seed=seed).select(*FEATURES, LABEL, "is_test").cache()
     try:
         is_test = F.col("is_test")
         train_rows, test_rows = rows.agg(F.count_if(~is_test), F.count_if(is_test)).first()

@@ -3,13 +3,16 @@
 They take a table of runs and a log of their metrics, such as those of a `RunStore`.
 """
 
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from claimforge.functions.text import format_metric
 from claimforge.ml.metrics import METRICS
+from claimforge.ml.models import PAYMENT_MODELS
 from claimforge.operators.ordered import OrderedGroups, earlier_max, row_number
 
 
@@ -82,6 +85,31 @@ def champions(runs: DataFrame, metrics: DataFrame) -> DataFrame:
     )
 
 
+def audit_refreshes(
+    runs: DataFrame, metrics: DataFrame, models: Collection[str] = PAYMENT_MODELS
+) -> DataFrame:
+    """Per refresh, the runs that went wrong and the models that it left without a whole run.
+
+    A run is whole if it finished, saved its model and has all metrics.
+    """
+    status = F.col("run_status")
+    has_results = reduce(and_, (F.col(name).isNotNull() for name in ("model_path", *METRICS)))
+    is_whole = (status == "FINISHED") & has_results
+    missing = (F.when(~F.some(is_whole & (F.col("model") == name)), name) for name in models)
+    return (
+        scored_runs(runs, metrics)
+        .groupBy("experiment", "refresh_id")
+        .agg(
+            F.min("started_at").alias("started_at"),
+            F.count("*").alias("run_count"),
+            F.count_if(status != "FINISHED").alias("unfinished_runs"),
+            F.count_if((status == "FINISHED") & ~has_results).alias("runs_lacking_results"),
+            F.concat_ws(",", *missing).alias("missing_models"),
+        )
+        .withColumn("is_complete", F.col("missing_models") == "")
+    )
+
+
 def metric_trend(runs: DataFrame, metrics: DataFrame) -> DataFrame:
     """Each finished run's `r2` beside earlier ones of the same model in the same experiment."""
     identity, r2 = ["run_id", "experiment", "model", "started_at"], F.col("r2")

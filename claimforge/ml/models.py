@@ -3,27 +3,27 @@
 from collections.abc import Callable, Sequence
 
 from pyspark.ml import PipelineModel
-from pyspark.ml.feature import Bucketizer, VectorAssembler
+from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import GBTRegressor, LinearRegression, RandomForestRegressor
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
+from claimforge.ml.cells import BINS, WEIGHT, Cells
 from claimforge.ml.examples import FEATURES, LABEL, SEED
 from claimforge.storage import materialize
 
-# The default of 32 would put the dearest three percent of claims in a single bin.
-FOREST_BINS = 128
+# The cells are bounded in number, so a few tasks are enough on any cluster.
+FOREST_TASKS = 8
 
-# Where boosted trees may split a feature: at even quantiles, and ever finer in the upper tail.
-BOOSTING_QUANTILES = [k / 32 for k in range(1, 30)] + [1 - 2 ** (-k / 2) for k in range(8, 21)]
-CELL_WEIGHT = "cell_examples"
+# From fewer groups a tree might draw none at all and predict zero, so then each tree takes all.
+MIN_GROUPS_TO_DRAW = 20
 
-_VECTOR = "features"
+# More than there are bin edges, so that MLlib keeps every edge as a candidate.
+_MAX_BINS = 64
 
 
 def assemble_features(columns: Sequence[str] = FEATURES) -> VectorAssembler:
     """The stage that packs columns into MLlib's vector, without scaling or encoding."""
-    return VectorAssembler(inputCols=list(columns), outputCol=_VECTOR)
+    return VectorAssembler(inputCols=list(columns), outputCol="features")
 
 
 def linear_regression(train: DataFrame) -> PipelineModel:
@@ -34,56 +34,48 @@ def linear_regression(train: DataFrame) -> PipelineModel:
 
 
 def random_forest(
-    train: DataFrame, trees: int = 100, depth: int = 5, seed: int = SEED
+    train: DataFrame | Cells, trees: int = 100, depth: int = 5, seed: int = SEED
 ) -> PipelineModel:
-    """The mean of trees grown on bootstrap samples, each free to split on every feature."""
-    assembler = assemble_features()
+    """The mean of trees grown on bootstrap samples, each free to split on every feature.
+
+    The bootstrap is bucketed: it draws the random groups of each cell rather than single examples,
+    so no weight per example and tree is ever held.
+    """
+    cells, assembler = Cells.of(train), assemble_features(BINS)
+    groups = cells.in_even_parts()
     estimator = RandomForestRegressor(
         labelCol=LABEL,
+        weightCol=WEIGHT,
         numTrees=trees,
         maxDepth=depth,
-        maxBins=FOREST_BINS,
+        maxBins=_MAX_BINS,
         featureSubsetStrategy="all",
+        bootstrap=groups.count() >= MIN_GROUPS_TO_DRAW,
         seed=seed,
     )
-    return PipelineModel([assembler, estimator.fit(assembler.transform(train))])
+    # The draws depend on the order of rows, which must be the same when a lost task is run again.
+    groups = groups.repartition(FOREST_TASKS, *BINS).sortWithinPartitions(*BINS, "group")
+    return PipelineModel([cells.binner, assembler, estimator.fit(assembler.transform(groups))])
 
 
 def gradient_boosting(
-    train: DataFrame, trees: int = 100, depth: int = 5, rate: float = 0.1, seed: int = SEED
+    train: DataFrame | Cells, trees: int = 100, depth: int = 5, rate: float = 0.1, seed: int = SEED
 ) -> PipelineModel:
-    """Trees boosted one after another under squared loss.
-
-    Boosting passes over its input once per level of every tree, 500 times by default. But trees
-    only see binned features, and under squared loss the examples that share all their bins act
-    exactly like one example with their mean label and their number as its weight. So the examples
-    are reduced to those cells once, and the passes cost the same however many there are.
-    """
-    edges = train.approxQuantile(FEATURES, BOOSTING_QUANTILES, 1e-4)
-    bins = [f"{feature}_bin" for feature in FEATURES]
-    binner = Bucketizer(
-        inputCols=FEATURES,
-        outputCols=bins,
-        splitsArray=[[float("-inf"), *sorted(set(cuts)), float("inf")] for cuts in edges],
-    )
-    cells = materialize(
-        binner.transform(train)
-        .groupBy(*bins)
-        .agg(F.avg(LABEL).alias(LABEL), F.count("*").alias(CELL_WEIGHT))
-    )
-    assembler = assemble_features(bins)
+    """Trees boosted one after another under squared loss."""
+    cells, assembler = Cells.of(train), assemble_features(BINS)
     estimator = GBTRegressor(
         labelCol=LABEL,
-        weightCol=CELL_WEIGHT,
+        weightCol=WEIGHT,
         maxIter=trees,
         maxDepth=depth,
-        maxBins=FOREST_BINS,
+        maxBins=_MAX_BINS,
         # MLlib fits each tree to twice the residual, so half the step is the usual learning rate.
         stepSize=rate / 2,
         checkpointInterval=5,
         seed=seed,
     )
-    return PipelineModel([binner, assembler, estimator.fit(assembler.transform(cells))])
+    fitted = estimator.fit(assembler.transform(materialize(cells.whole())))
+    return PipelineModel([cells.binner, assembler, fitted])
 
 
 # In the order of training. Of two models that score the same, the later one counts as better.

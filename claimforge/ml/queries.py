@@ -120,6 +120,11 @@ def experiment_champions(spark: SparkSession, data_dir: str) -> DataFrame:
     return leaderboard.champions(*_recorded_runs(spark, data_dir))
 
 
+def training_run_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which refreshes lack a finished, saved and scored run of some model."""
+    return leaderboard.audit_refreshes(*_recorded_runs(spark, data_dir))
+
+
 def model_metric_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each model's score from refresh to refresh, and when it got worse."""
     return leaderboard.metric_trend(*_recorded_runs(spark, data_dir))

@@ -17,10 +17,13 @@ WITH means AS (
 )
 SELECT
     model,
-    count(*) AS test_rows,
+    count(label) AS test_rows,
     if(min(label) < max(label), 1 - avg((guess - label) ** 2) / var_pop(label), NULL) AS r2,
     sqrt(avg((guess - label) ** 2)) AS rmse,
     avg(abs(guess - label)) AS mae
-FROM means UNPIVOT (guess FOR model IN (overall_mean, procedure_mean, procedure_place_mean))
-WHERE is_test
+FROM unnest(['overall_mean', 'procedure_mean', 'procedure_place_mean']) AS models(model)
+LEFT JOIN (
+    FROM means UNPIVOT (guess FOR model IN (overall_mean, procedure_mean, procedure_place_mean))
+    WHERE is_test
+) USING (model)
 GROUP BY model

@@ -1,13 +1,13 @@
 """A grid search over the tree models."""
 
 from collections.abc import Mapping, Sequence
-from functools import partial
 from itertools import product
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from claimforge.ml.cells import Cells
 from claimforge.ml.comparison import Trial, run_trial
 from claimforge.ml.examples import SEED, Split, cached_split, train_test_split
 from claimforge.ml.metrics import METRICS
@@ -29,9 +29,12 @@ class Candidate(NamedTuple):
 
 
 def _try_all(split: Split, candidates: Sequence[Candidate]) -> list[Trial]:
+    """One trial per candidate. The training examples are reduced to cells once, for all."""
+    cells = Cells.of(split.train)
+
     def attempt(candidate: Candidate) -> Trial:
-        fit = partial(PAYMENT_MODELS[candidate.name], **candidate.settings)
-        return run_trial(split, candidate.name, fit)
+        fit = PAYMENT_MODELS[candidate.name]
+        return run_trial(split, candidate.name, lambda _: fit(cells, **candidate.settings))
 
     return run_together(split.train.sparkSession, attempt, candidates)
 

@@ -66,7 +66,7 @@ class Refresh:
         return f"{self.root}/refreshes/{refresh_id}/{step}.json"
 
     def _open_refresh(self) -> int:
-        last = max(map(int, storage.children(self.spark, f"{self.root}/refreshes")), default=0)
+        last = storage.last_number(self.spark, f"{self.root}/refreshes")
         is_unfinished = last and not storage.exists(self.spark, self._note(last, "train"))
         return last if is_unfinished else last + 1
 

@@ -17,14 +17,14 @@ from claimforge.ml.models import PAYMENT_MODELS, predict
 from claimforge.ml.tracking import RunStore, new_id
 from claimforge.operators.cleaning import clean_claims
 from claimforge.operators.star import Star, build_star
-from claimforge.schema import STAR_TABLES
 from claimforge.session import run_together
 from claimforge.sources.csv_files import land_raw_csv, read_raw_claims, read_raw_text
 from claimforge.sources.page_log import landed_records
 from claimforge.sources.paged import PagedSource, paged_json_source
-from claimforge.sources.parquet import parquet_sink, parquet_typed_scan
-from claimforge.sources.warehouse import Warehouse
+from claimforge.sources.parquet import parquet_sink
+from claimforge.sources.warehouse import Warehouse, curated_star
 from claimforge.sources.zone import processed_zone
+from claimforge.storage import materialize, working_folder
 
 log = logging.getLogger(__name__)
 
@@ -38,7 +38,9 @@ Source = PagedSource | DataFrame
 def ingest(spark: SparkSession, source: Source, raw_path: str) -> DataFrame:
     """Land the source's records in the raw zone as CSV, and return them as read back."""
     if isinstance(source, PagedSource):
-        land_raw_csv(paged_json_source(spark, source), raw_path)
+        # Fetching ends before landing starts, so a failing source does not cost the last copy.
+        with working_folder(spark) as work:
+            land_raw_csv(materialize(paged_json_source(spark, source), f"{work}/records"), raw_path)
     else:
         land_raw_csv(landed_records(source), raw_path)
     return read_raw_text(spark, raw_path)
@@ -74,12 +76,7 @@ def load(curated_path: str, warehouse: Warehouse) -> DataFrame:
 
     If any dataset does not fit its declared schema or cannot be read, no table changes.
     """
-    warehouse.replace_tables(
-        {
-            name: parquet_typed_scan(warehouse.spark, f"{curated_path}/{name}", schema)
-            for name, schema in STAR_TABLES.items()
-        }
-    )
+    warehouse.replace_tables(curated_star(warehouse.spark, curated_path)._asdict())
     return describe_star(warehouse.star())
 
 
@@ -117,9 +114,8 @@ def train(
     recorded = {run.run_name for run in store.records().where(is_ours).select("run_name").collect()}
     missing = {name: fit for name, fit in models.items() if name not in recorded}
     with cached_split(training_set(fact)) as split:
-        trials = compare_models(split, missing)
-    for trial in trials:
-        store.log_run(experiment, refresh_id, trial)
+        for trial in compare_models(split, missing):
+            store.log_run(experiment, refresh_id, trial)
     return (
         store.records()
         .where(is_ours)

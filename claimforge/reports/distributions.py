@@ -2,7 +2,7 @@
 
 from itertools import combinations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from claimforge.functions.money import share
@@ -27,22 +27,27 @@ def payment_ratio_histogram(clean: DataFrame) -> DataFrame:
 
 def measure_correlations(fact: DataFrame) -> DataFrame:
     """Pearson's correlation of each two source measures, over the rows that have both."""
-
-    def correlated(name_a: str, name_b: str) -> Column:
-        has_both = F.col(name_a).isNotNull() & F.col(name_b).isNotNull()
-        a, b = (F.when(has_both, F.col(name).cast("double")) for name in (name_a, name_b))
-        # `corr` raises on a constant measure, and rounding can hide that one is constant.
-        both_vary = (F.min(a) < F.max(a)) & (F.min(b) < F.max(b))
-        correlation = F.try_divide(F.covar_pop(a, b), F.stddev_pop(a) * F.stddev_pop(b))
-        return F.struct(
-            F.lit(name_a).alias("measure_a"),
-            F.lit(name_b).alias("measure_b"),
-            F.count(a).alias("pair_rows"),
-            F.when(both_vary, correlation).alias("correlation"),
-        )
-
-    pairs = [correlated(*pair) for pair in combinations(sorted(SOURCE_MEASURES), 2)]
-    return fact.agg(F.array(*pairs).alias("pairs")).select(F.inline("pairs"))
+    pairs = list(combinations(sorted(SOURCE_MEASURES), 2))
+    numbers = {name: F.col(name).cast("double") for name in SOURCE_MEASURES}
+    paired = F.array(*(F.struct(numbers[a].alias("a"), numbers[b].alias("b")) for a, b in pairs))
+    names = F.lit(list(map(list, pairs)))[F.col("pair")]
+    # `corr` raises on a constant measure, and rounding can hide that one is constant.
+    both_vary = (F.min("a") < F.max("a")) & (F.min("b") < F.max("b"))
+    correlation = F.try_divide(F.covar_pop("a", "b"), F.stddev_pop("a") * F.stddev_pop("b"))
+    found = (
+        fact.select(F.posexplode(paired).alias("pair", "values"))
+        .select("pair", "values.*")
+        .dropna()
+        .groupBy("pair")
+        .agg(F.count("*").alias("pair_rows"), F.when(both_vary, correlation).alias("correlation"))
+    )
+    every_pair = fact.sparkSession.range(len(pairs)).select(F.col("id").cast("int").alias("pair"))
+    return every_pair.join(found, "pair", "left").select(
+        names[0].alias("measure_a"),
+        names[1].alias("measure_b"),
+        F.zeroifnull("pair_rows").alias("pair_rows"),
+        "correlation",
+    )
 
 
 def payment_quantiles(clean: DataFrame, accuracy: int = 10_000) -> DataFrame:

@@ -1,6 +1,6 @@
 """Building a Spark session, and small services on top of any session."""
 
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from typing import TypeVar
 
@@ -13,6 +13,8 @@ from pyspark.sql.types import StructType
 Item = TypeVar("Item")
 Result = TypeVar("Result")
 
+JOBS_AT_ONCE = 8
+
 # Tuning only: no result depends on these settings.
 DEFAULT_SETTINGS = {
     "spark.ui.enabled": "false",
@@ -50,10 +52,18 @@ def freeze(bounded: DataFrame) -> DataFrame:
     return bounded.sparkSession.createDataFrame(bounded.toArrow(), bounded.schema)
 
 
+def results_in_order(
+    spark: SparkSession, job: Callable[[Item], Result], items: Iterable[Item]
+) -> Iterator[Result]:
+    """Submit independent Spark jobs side by side, and yield their results as they become due."""
+    with ThreadPoolExecutor(JOBS_AT_ONCE) as pool:
+        started = [pool.submit(inheritable_thread_target(spark)(job), item) for item in items]
+        for future in started:
+            yield future.result()
+
+
 def run_together(
-    spark: SparkSession, job: Callable[[Item], Result], items: Iterable[Item], at_once: int = 8
+    spark: SparkSession, job: Callable[[Item], Result], items: Iterable[Item]
 ) -> list[Result]:
-    """Submit independent Spark jobs side by side, so that none leaves the cluster idle."""
-    with ThreadPoolExecutor(at_once) as pool:
-        started = [pool.submit(inheritable_thread_target(spark)(job), item) for item in items]
-        return [future.result() for future in started]
+    """Run independent Spark jobs side by side, so that none leaves the cluster idle."""
+    return list(results_in_order(spark, job, items))

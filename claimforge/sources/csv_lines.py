@@ -11,6 +11,7 @@ from claimforge.functions.text import (
     blank_to_null,
     is_numeral,
     parse_as,
+    parsed_once,
     split_csv_record,
     unquote,
 )
@@ -20,7 +21,7 @@ from claimforge.schema import BIGINT, DOUBLE, RAW_CLAIMS, SOURCE_FIELDS, SPELLIN
 
 def _headers(lines: DataFrame) -> DataFrame:
     names = F.transform(split_csv_record(F.col("line_text")), unquote)
-    return lines.where(F.col("line_no") == 0).select("file_id", names.alias("names"))
+    return lines.where(F.col("line_no") == 0).select("file_id", parsed_once(names).alias("names"))
 
 
 def _data_lines(lines: DataFrame) -> DataFrame:
@@ -29,8 +30,7 @@ def _data_lines(lines: DataFrame) -> DataFrame:
 
 def _with_fields(lines: DataFrame) -> DataFrame:
     """Add each line's `fields`, still quoted, and their `field_count`."""
-    # Exploding a one-element array keeps Spark from copying the split into later filters.
-    fields = F.explode(F.array(split_csv_record(F.col("line_text"))))
+    fields = parsed_once(split_csv_record(F.col("line_text")))
     return lines.withColumn("fields", fields).withColumn("field_count", F.size("fields"))
 
 
@@ -75,7 +75,7 @@ def faulty_lines(lines: DataFrame) -> DataFrame:
     )
     return (
         _aligned(lines)
-        .withColumn("bad_fields", F.explode(F.array(F.when(surplus == 0, garbled))))
+        .withColumn("bad_fields", parsed_once(F.when(surplus == 0, garbled)))
         .withColumn("reason", reason)
         .dropna(subset="reason")
         .select("file_id", "line_no", "reason", "field_count", "bad_fields", "line_text")

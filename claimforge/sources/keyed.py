@@ -1,31 +1,41 @@
-"""A Parquet table in which a newer version of a key replaces all the key's rows."""
+"""A Parquet table in which a newer version of a key replaces all the key's rows.
+
+Rows lie in buckets, and each bucket has two folders: ``key_bucket=N/slot=0`` and ``slot=1``. A
+merge writes the buckets that it changes to their spare slots and then notes the switch in one small
+file. Readers never see half a merge, and a stopped one needs no repair. One writer at a time.
+"""
 
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from claimforge import storage
 from claimforge.operators.skew import lookup
-from claimforge.schema import INT
-from claimforge.sources.partitioned import PartitionedTable
+from claimforge.schema import INT, struct_of
+from claimforge.session import parallelism
+from claimforge.sources.parquet import parquet_partitioned_sink
 
-_BUCKET = "key_bucket"
+_BUCKET, _SLOT = "key_bucket", "slot"
+_LEVELS = struct_of(**{_BUCKET: INT, _SLOT: INT})
 
 
 @dataclass(frozen=True)
 class KeyedTable:
-    """Rows in folders by a hash of `key`, so that a merge rewrites only the folders it changes.
+    """The table at `path`.
 
     `version` orders the offers for one key, and a null version is older than any other. To delete
     a key, offer a row that readers filter out: it keeps an older offer from bringing the key back.
     """
 
-    folders: PartitionedTable
+    spark: SparkSession
+    path: str
+    schema: StructType
     key: Sequence[str]
     version: Sequence[str]
+    bucket_by: Sequence[str]
     buckets: int
 
     @classmethod
@@ -35,72 +45,102 @@ class KeyedTable:
         path: str,
         key: Sequence[str],
         version: Sequence[str],
+        bucket_by: Sequence[str] | None = None,
         buckets: int | None = None,
     ) -> "KeyedTable":
-        """Store the first rows, replacing what is at `path`. By default, one bucket per core."""
-        spark = rows.sparkSession
+        """Store the first rows, replacing what is at `path`.
+
+        `bucket_by` holds SQL expressions of the key, by default the key itself. Choose them so that
+        keys which change together share a bucket. By default there is one bucket per shuffle task.
+        """
+        spark, schema = rows.sparkSession, rows.schema.toNullable()
         layout = {
-            "schema": rows.schema.toNullable().add(_BUCKET, INT).jsonValue(),
             "key": list(key),
             "version": list(version),
-            "buckets": buckets or spark.sparkContext.defaultParallelism,
+            "bucket_by": list(bucket_by or key),
+            "buckets": buckets or parallelism(spark),
         }
-        table = cls._from_layout(spark, path, layout)
-        table.folders.overwrite(table._with_bucket(rows))
-        storage.write_note(spark, f"{path}/_layout.json", layout)
+        table = cls(spark, path, schema, **layout)
+        placed = table._with_bucket(rows).withColumn(_SLOT, F.lit(0))
+        parquet_partitioned_sink(placed, path, _LEVELS.names)
+        storage.write_note(spark, f"{path}/_layout.json", {"schema": schema.jsonValue(), **layout})
         return table
 
-    @classmethod
-    def exists(cls, spark: SparkSession, path: str) -> bool:
-        """Whether a call of `create` for this path has finished."""
-        return storage.exists(spark, f"{path}/_layout.json")
-
     @classmethod
     def open(cls, spark: SparkSession, path: str) -> "KeyedTable":
+        """The table that `create` made at this path."""
         layout = storage.read_note(spark, f"{path}/_layout.json")
         if layout is None:
             raise FileNotFoundError(f"no keyed table at {path}")
-        return cls._from_layout(spark, path, layout)
+        return cls(spark, path, StructType.fromJson(layout.pop("schema")), **layout)
 
-    @classmethod
-    def _from_layout(cls, spark: SparkSession, path: str, layout: dict) -> "KeyedTable":
-        folders = PartitionedTable(spark, path, StructType.fromJson(layout["schema"]), [_BUCKET])
-        return cls(folders, layout["key"], layout["version"], layout["buckets"])
-
-    def _with_bucket(self, rows: DataFrame) -> DataFrame:
-        bucket = F.pmod(F.xxhash64(*self.key), F.lit(self.buckets))
-        return rows.withColumn(_BUCKET, bucket.cast("int"))
+    @staticmethod
+    def exists(spark: SparkSession, path: str) -> bool:
+        """Whether a call of `create` for this path has finished."""
+        return storage.exists(spark, f"{path}/_layout.json")
 
     def read(self) -> DataFrame:
-        return self.folders.read().drop(_BUCKET)
+        """The rows as of the last finished merge."""
+        _, in_second_slot = self._last_merge()
+        return self._stored(in_second_slot).drop(_BUCKET)
 
     def merge(self, offers: DataFrame) -> None:
-        """Apply the offers that are newer than what is stored. All rows of a key share a version.
+        """Apply the rows of each key's newest offer, unless the stored version is as new.
 
         Repeating a merge, finished or not, and merging in another order give the same table.
         """
-        spark = self.folders.spark
-        self.folders.recover()
-        stored = self.folders.read()
-        version = F.struct(*self.version)
-        with storage.working_folder(spark, storage.shared_folder(spark)) as work:
+        merge_no, in_second_slot = self._last_merge()
+        stored = self._stored(in_second_slot)
+        with storage.working_folder(self.spark) as work:
             offers = storage.materialize(self._with_bucket(offers), f"{work}/offers")
-            offered = offers.select(*self.key, version.alias("offered")).distinct()
-            standing = lookup(
-                _in_buckets_of(offers, stored).select(*self.key, *self.version).dropna(),
-                offered,
-                self.key,
-            )
-            outdated = standing.where(version >= F.col("offered")).select(*self.key).distinct()
-            outdated = storage.materialize(outdated, f"{work}/outdated")
-            news = lookup(offers, outdated, self.key, "left_anti")
-            if news.isEmpty():
+            winners = storage.materialize(self._winners(offers, stored), f"{work}/winners")
+            changed = _buckets_of(winners)
+            if not changed:
                 return
-            changed_keys = news.select(*self.key).distinct()
-            kept = lookup(_in_buckets_of(news, stored), changed_keys, self.key, "left_anti")
-            self.folders.replace_folders(kept.unionByName(news))
+            versioned_key = [*self.key, *self.version]
+            added = lookup(offers, winners.select(*versioned_key), versioned_key, "left_semi")
+            kept = lookup(_within(stored, changed), winners.select(*self.key), self.key, "left_anti")
+            rows = kept.unionByName(added).withColumn(_SLOT, 1 - _slot(in_second_slot))
+            parquet_partitioned_sink(rows, self.path, _LEVELS.names, keep_other_folders=True)
+        note = f"{self.path}/_merges/{merge_no + 1}"
+        storage.write_note(self.spark, note, sorted(in_second_slot ^ changed))
+
+    def _winners(self, offers: DataFrame, stored: DataFrame) -> DataFrame:
+        """The bucket, key and version of the offers to apply, found from those columns alone."""
+        place, version = [_BUCKET, *self.key], F.struct(*self.version)
+        revised = _within(stored, _buckets_of(offers)).select(*place, *self.version).dropna()
+        rivals = lookup(revised, offers.select(*self.key).distinct(), self.key, "left_semi")
+        offered, standing = F.col("offered"), F.col("standing")
+        return (
+            offers.select(*place, version.alias("offered"))
+            .unionByName(rivals.select(*place, version.alias("standing")), allowMissingColumns=True)
+            .groupBy(*place)
+            .agg(F.max(offered).alias("offered"), F.max(standing).alias("standing"))
+            .where(standing.isNull() | (standing < offered))
+            .select(*place, "offered.*")
+        )
+
+    def _with_bucket(self, rows: DataFrame) -> DataFrame:
+        bucket = F.pmod(F.xxhash64(*map(F.expr, self.bucket_by)), F.lit(self.buckets))
+        return rows.select(*self.schema.names, bucket.cast("int").alias(_BUCKET))
+
+    def _last_merge(self) -> tuple[int, set[int]]:
+        """The number of finished merges, and the buckets whose rows are now in slot 1."""
+        merge_no = storage.last_number(self.spark, f"{self.path}/_merges")
+        return merge_no, set(storage.read_note(self.spark, f"{self.path}/_merges/{merge_no}") or ())
+
+    def _stored(self, in_second_slot: set[int]) -> DataFrame:
+        both_slots = self.spark.read.schema(StructType([*self.schema, *_LEVELS])).parquet(self.path)
+        return both_slots.where(F.col(_SLOT) == _slot(in_second_slot)).drop(_SLOT)
+
+
+def _slot(in_second_slot: set[int]) -> Column:
+    return F.col(_BUCKET).isin(in_second_slot).cast("int")
+
+
+def _buckets_of(rows: DataFrame) -> set[int]:
+    return {bucket for (bucket,) in rows.select(_BUCKET).distinct().collect()}
 
 
-def _in_buckets_of(rows: DataFrame, stored: DataFrame) -> DataFrame:
-    buckets = [bucket for (bucket,) in rows.select(_BUCKET).distinct().collect()]
+def _within(stored: DataFrame, buckets: set[int]) -> DataFrame:
     return stored.where(F.col(_BUCKET).isin(buckets))

@@ -1,4 +1,4 @@
-"""Claim records from a log of requests to the paged source, and checks on that log.
+"""Claim records from a log of requests to the paged source.
 
 A response is good if its status is 200 and its whole body is a JSON array of objects. Bodies are
 parsed in the task that reads them; decisions between responses are made on their ids alone.
@@ -8,10 +8,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, MapType, StructType
 
-from claimforge.functions.text import blank_to_null
+from claimforge.functions.text import blank_to_null, parsed_once
 from claimforge.operators.skew import lookup, measured
 from claimforge.schema import SOURCE_FIELDS, SPELLINGS, STRING, struct_of
-from claimforge.session import small_table
 from claimforge.storage import materialize
 
 PAGE_KEY = ["pull_id", "page_offset"]
@@ -51,9 +50,8 @@ def with_records(
         & F.get(F.get(parts, 1), 0)[_END].isNotNull()
         & F.forall(records, lambda record: record.isNotNull())
     )
-    # Exploding a one-element array keeps Spark from copying the parse into later filters.
     return (
-        responses.withColumn("parsed", F.explode(F.array(parsed)))
+        responses.withColumn("parsed", parsed_once(parsed))
         .withColumn("records", F.when(is_good, records))
         .drop("parsed", "response_body")
     )
@@ -64,14 +62,14 @@ def claim_fields(record: Column) -> list[Column]:
     return [blank_to_null(record[field.spelling]).alias(field.name) for field in SOURCE_FIELDS]
 
 
-def _outcomes(responses: DataFrame) -> DataFrame:
+def request_outcomes(responses: DataFrame) -> DataFrame:
     """Every request without its body, with a `record_count` that is null unless it is good."""
     parsed = with_records(responses, BARE_RECORD)
     count = F.array_size("records").alias("record_count")
     return materialize(parsed.select("request_id", *PAGE_KEY, "page_size", count))
 
 
-def _pages(outcomes: DataFrame) -> DataFrame:
+def latest_pages(outcomes: DataFrame) -> DataFrame:
     """The latest good response for each offset of each pull."""
     return (
         outcomes.where(F.col("record_count").isNotNull())
@@ -83,7 +81,7 @@ def _pages(outcomes: DataFrame) -> DataFrame:
     )
 
 
-def _ends(pages: DataFrame) -> DataFrame:
+def pull_ends(pages: DataFrame) -> DataFrame:
     """For the pulls that have an empty page, the lowest such offset."""
     empty = pages.where(F.col("record_count") == 0)
     return empty.groupBy("pull_id").agg(F.min("page_offset").alias("end_offset"))
@@ -94,113 +92,14 @@ def landed_records(responses: DataFrame) -> DataFrame:
 
     Short, failed and missing pages do not end a pull, and repeated records stay.
     """
-    outcomes = _outcomes(responses)
-    pages = _pages(outcomes)
+    outcomes = request_outcomes(responses)
+    pages = latest_pages(outcomes)
     end = F.col("end_offset")
-    used = lookup(pages, _ends(pages), ["pull_id"], "left").where(
+    used = lookup(pages, pull_ends(pages), ["pull_id"], "left").where(
         end.isNull() | (F.col("page_offset") < end)
     )
-    # Far fewer responses are set aside than used, so their list spares the bodies a shuffle longer.
+    # Far fewer responses are set aside than used, so this list is the likelier to be broadcast.
     set_aside = outcomes.where(F.col("record_count") > 0).join(used, "request_id", "left_anti")
     kept = responses.join(measured(set_aside.select("request_id")), "request_id", "left_anti")
     records = with_records(kept).select(F.explode("records").alias("record"))
     return records.select(*claim_fields(F.col("record")))
-
-
-def audit_pulls(responses: DataFrame) -> DataFrame:
-    """Per pull: its failed requests, its missing pages and whether it ended properly."""
-    outcomes = _outcomes(responses)
-    pages = _pages(outcomes)
-    pulls = (
-        outcomes.groupBy("pull_id")
-        .agg(
-            F.count("*").alias("requests"),
-            F.count_if(F.col("record_count").isNull()).alias("failed_requests"),
-            F.max("page_size").alias("step"),
-            F.max("page_offset").alias("last_offset"),
-        )
-        .join(_ends(pages), "pull_id", "left")
-    )
-
-    offset, end, step = F.col("page_offset"), F.col("end_offset"), F.col("step")
-    is_used = end.isNull() | (offset < end)
-    counts = {
-        "pages": F.count_if(is_used),
-        "records": F.sum(F.when(is_used, F.col("record_count"))),
-        "records_after_end": F.sum(F.when(offset > end, F.col("record_count"))),
-        "expected_found": F.count_if(is_used & (offset >= 0) & (offset % step == 0)),
-    }
-    found = (
-        lookup(pages, pulls.select("pull_id", "end_offset", "step"), ["pull_id"])
-        .groupBy("pull_id")
-        .agg(*(count.alias(name) for name, count in counts.items()))
-    )
-
-    # Expected offsets are counted, not listed, so one stray huge offset costs nothing.
-    highest = F.coalesce(end - 1, F.col("last_offset"))
-    expected = F.when(highest >= 0, F.call_function("div", highest, step) + 1).otherwise(0)
-    missing = expected - F.col("expected_found")
-    is_complete = end.isNotNull() & (missing == 0) & (F.col("records_after_end") == 0)
-    return (
-        pulls.join(found, "pull_id", "left")
-        .fillna(0, list(counts))
-        .select(
-            "pull_id",
-            "requests",
-            "failed_requests",
-            "end_offset",
-            "pages",
-            "records",
-            "records_after_end",
-            missing.alias("missing_pages"),
-            is_complete.alias("is_complete"),
-        )
-    )
-
-
-def field_drift(responses: DataFrame) -> DataFrame:
-    """How often and when each field occurs in good responses, expected fields included."""
-    entries = (
-        with_records(responses, WHOLE_RECORD)
-        .select("pull_id", "fetched_at", F.explode("records").alias("record"))
-        .select(
-            "pull_id",
-            "fetched_at",
-            F.posexplode_outer("record").alias("place", "field_name", "value"),
-        )
-    )
-    per_pull = entries.groupBy("field_name", "pull_id").agg(
-        F.count("*").alias("records_with"),
-        F.count_if(blank_to_null(F.col("value")).isNull()).alias("blank_values"),
-        # Each record is counted once, under its first key, or under null if it has no keys.
-        F.count_if(F.zeroifnull("place") == 0).alias("records_begun"),
-        F.min("fetched_at").alias("first_seen"),
-        F.max("fetched_at").alias("last_seen"),
-    )
-    seen = materialize(
-        per_pull.groupBy("field_name").agg(
-            F.sum("records_with").alias("records_with"),
-            F.sum("blank_values").alias("blank_values"),
-            F.sum("records_begun").alias("records_begun"),
-            F.count("*").alias("pulls_with"),
-            F.min("first_seen").alias("first_seen"),
-            F.max("last_seen").alias("last_seen"),
-        )
-    )
-    all_records = F.zeroifnull(seen.select(F.sum("records_begun")).scalar())
-    expected = small_table(responses.sparkSession, zip(SPELLINGS), "field_name string")
-    return (
-        seen.dropna(subset="field_name")
-        .join(expected, "field_name", "full")
-        .fillna(0)
-        .select(
-            "field_name",
-            F.col("field_name").isin(SPELLINGS).alias("is_expected"),
-            "records_with",
-            (all_records - F.col("records_with")).alias("records_without"),
-            "blank_values",
-            "pulls_with",
-            "first_seen",
-            "last_seen",
-        )
-    )

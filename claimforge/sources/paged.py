@@ -29,11 +29,13 @@ class PagedSource:
 
     `address` may hold ``{size}`` and ``{offset}``; otherwise both are added as query parameters.
     An address that is not HTTP names files, such as a mirror of the source in an object store.
+    Without `requests_at_once`, as many pages are fetched at a time as the session has tasks.
     """
 
     address: str
     page_size: int = 5_000
     row_limit: int = 50_000
+    requests_at_once: int | None = None
     timeout_seconds: float = 60.0
     attempts: int = 3
     backoff_seconds: float = 1.0
@@ -86,9 +88,7 @@ def _may_pass(error: Exception) -> bool:
     return True
 
 
-def paged_json_source(
-    spark: SparkSession, source: PagedSource, max_requests_at_once: int | None = None
-) -> DataFrame:
+def paged_json_source(spark: SparkSession, source: PagedSource) -> DataFrame:
     """All records at offsets below the row limit, with the 28 raw columns as unchanged text.
 
     Executors fetch the pages and the JVM parses them. The last page is not trimmed to the limit,
@@ -96,7 +96,7 @@ def paged_json_source(
     the job rather than lose records silently.
     """
     page_count = len(range(0, source.row_limit, source.page_size))
-    tasks = max(1, min(page_count, max_requests_at_once or parallelism(spark)))
+    tasks = max(1, min(page_count, source.requests_at_once or parallelism(spark)))
     responses = spark.range(0, source.row_limit, source.page_size, tasks).mapInArrow(
         source.fetch_all, "page_offset long, http_status long, response_body string"
     )

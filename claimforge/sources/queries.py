@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from claimforge.sources import csv_lines, page_log, zone
+from claimforge.sources import csv_lines, page_checks, zone
 from claimforge.sources.parquet import parquet_sink
 from claimforge.sources.tables import read_clean_claims, read_table
 from claimforge.storage import scratch_folder
@@ -10,12 +10,17 @@ from claimforge.storage import scratch_folder
 
 def api_pull_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each pull from the paged source is complete enough to be trusted."""
-    return page_log.audit_pulls(read_table(spark, data_dir, "api_pages"))
+    return page_checks.audit_pulls(read_table(spark, data_dir, "api_pages"))
+
+
+def api_refetch_plan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stretches of pages to fetch again, so that incomplete pulls need not start over."""
+    return page_checks.refetch_plan(read_table(spark, data_dir, "api_pages"))
 
 
 def api_field_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fields that the paged source added, dropped or respelled."""
-    return page_log.field_drift(read_table(spark, data_dir, "api_pages"))
+    return page_checks.field_drift(read_table(spark, data_dir, "api_pages"))
 
 
 def csv_header_check(spark: SparkSession, data_dir: str) -> DataFrame:

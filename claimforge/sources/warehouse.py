@@ -13,6 +13,7 @@ from pyspark.sql.types import StructType
 
 from claimforge import storage
 from claimforge.operators.star import Star
+from claimforge.schema import STAR_TABLES
 from claimforge.session import run_together, small_table
 from claimforge.sources.parquet import parquet_sink, parquet_typed_scan
 
@@ -65,6 +66,12 @@ class Warehouse:
         return "b" if in_use.endswith("/a") else "a"
 
 
+def curated_star(spark: SparkSession, path: str) -> Star:
+    """The star datasets of a curated folder, each checked against its declared schema."""
+    scans = (parquet_typed_scan(spark, f"{path}/{name}", STAR_TABLES[name]) for name in Star._fields)
+    return Star(*scans)
+
+
 def sql_query(star: Star, text: str, args: Mapping[str, Any] | None = None) -> DataFrame:
     """Run SQL text, with optional ``:name`` parameters, over the three star tables.
 

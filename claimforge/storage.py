@@ -37,6 +37,11 @@ def children(spark: SparkSession, folder: str) -> list[str]:
     return sorted(status.getPath().getName() for status in files.listStatus(location))
 
 
+def last_number(spark: SparkSession, folder: str) -> int:
+    """The greatest name in a folder that is a number; 0 if there is none."""
+    return max((int(name) for name in children(spark, folder) if name.isdecimal()), default=0)
+
+
 def write_note(spark: SparkSession, path: str, content: Any) -> None:
     """Create a small JSON file that readers see either whole or not at all."""
     files, location = _locate(spark, path)
@@ -89,12 +94,12 @@ def scratch_folder(spark: SparkSession, label: str) -> str:
 
 
 @contextmanager
-def working_folder(spark: SparkSession, parent: str) -> Iterator[str]:
-    """Make a new folder under `parent` and remove it when the block succeeds.
+def working_folder(spark: SparkSession, parent: str | None = None) -> Iterator[str]:
+    """Make a new folder, by default in the shared folder, and remove it when the block succeeds.
 
     After a failure the folder stays, so that a later run can recover from its content.
     """
-    folder = f"{parent}/work-{uuid.uuid4().hex}"
+    folder = f"{parent or shared_folder(spark)}/work-{uuid.uuid4().hex}"
     files, location = _locate(spark, folder)
     files.mkdirs(location)
     yield folder

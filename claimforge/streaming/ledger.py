@@ -69,7 +69,7 @@ class RevenueLedger:
         version = F.struct(*REVISION_ORDER)
         earlier = self.spark.read.schema(_POSITIONS).parquet(f"{self.path}/positions")
         earlier = earlier.where(F.col("batch") < batch_id).drop("batch")
-        with storage.working_folder(self.spark, storage.shared_folder(self.spark)) as work:
+        with storage.working_folder(self.spark) as work:
             offers = storage.materialize(latest(batch), f"{work}/offers")
             booked = lookup(earlier, offers.select(*CLAIM_KEY), CLAIM_KEY, "left_semi")
             entries = offers.withColumn("sign", F.lit(1)).unionByName(

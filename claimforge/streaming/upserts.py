@@ -15,18 +15,13 @@ from claimforge.sources.keyed import KeyedTable
 from claimforge.sources.page_log import PAGE_KEY, claim_fields, with_records
 from claimforge.streaming.runner import start
 
+# Pages that are fetched at about the same time share a bucket, so that a batch rewrites few.
+PAGE_NEIGHBOURHOOD = ["pull_id div 16", "page_offset div 100000"]
 
-def _newest_pages(responses: DataFrame) -> DataFrame:
-    """The records of each page's latest good response. An empty page is one row of nulls."""
-    pages = (
-        with_records(responses)
-        .dropna(subset="records")
-        .groupBy(*PAGE_KEY)
-        .agg(
-            F.max("request_id").alias("request_id"),
-            F.max_by("records", "request_id").alias("records"),
-        )
-    )
+
+def _page_rows(responses: DataFrame) -> DataFrame:
+    """The records of every good response. An empty page is one row of nulls."""
+    pages = with_records(responses).dropna(subset="records")
     records = pages.select(
         *PAGE_KEY, "request_id", F.posexplode_outer("records").alias("place", "record")
     )
@@ -40,10 +35,10 @@ def land_pages(
     """Keep a table of the records of every page; a refetched page replaces its earlier copy."""
     spark = responses.sparkSession
     if not KeyedTable.exists(spark, path):
-        nothing_yet = _newest_pages(small_table(spark, [], responses.schema))
-        KeyedTable.create(nothing_yet, path, PAGE_KEY, ["request_id"])
+        nothing_yet = _page_rows(small_table(spark, [], responses.schema))
+        KeyedTable.create(nothing_yet, path, PAGE_KEY, ["request_id"], PAGE_NEIGHBOURHOOD)
     table = KeyedTable.open(spark, path)
-    writer = responses.writeStream.foreachBatch(lambda batch, _: table.merge(_newest_pages(batch)))
+    writer = responses.writeStream.foreachBatch(lambda batch, _: table.merge(_page_rows(batch)))
     return start(spark, writer, checkpoint, every)
 
 

@@ -1,4 +1,5 @@
 import os
+import uuid
 from pathlib import Path
 
 import pytest
@@ -49,6 +50,11 @@ def empty_dir(tmp_path_factory) -> str:
     return datasets.write_tables(tmp_path_factory.mktemp("empty"))
 
 
+@pytest.fixture
+def database() -> str:
+    return f"claims_{uuid.uuid4().hex}"
+
+
 @pytest.fixture
 def as_if_huge(spark):
     """Take the paths meant for large data: nothing is broadcast, and small groups count as hot."""

@@ -4,6 +4,7 @@ import csv
 import io
 import json
 import random
+from collections.abc import Callable
 from datetime import UTC, datetime, timedelta
 from pathlib import Path
 
@@ -12,6 +13,7 @@ import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 
+from claimforge.ml.examples import FEATURES
 from claimforge.schema import INPUT_TABLES, SOURCE_FIELDS, SPELLINGS
 
 START = datetime(2023, 3, 31, 23, 0, tzinfo=UTC)
@@ -95,6 +97,24 @@ def response(request_id: int, body, offset: int = 0, pull: int = 1, status: int
     }
 
 
+def publish_pages(folder: Path, rows: list[dict], page_size: int, row_limit: int) -> str:
+    """Write a page file for every offset below the limit, and return their address."""
+    for offset in range(0, row_limit, page_size):
+        page = list(map(record, rows[offset : offset + page_size]))
+        (folder / f"{page_size}-{offset}.json").write_text(json.dumps(page))
+    return f"{folder.as_uri()}/{{size}}-{{offset}}.json"
+
+
+def priced_claims(count: int, price: Callable[[float, int, float], float]) -> list[dict]:
+    """Claims of different providers, paid a function of services, patients and charge."""
+    rng = random.Random(count)
+    features = [(rng.uniform(1, 50), rng.randint(11, 40), rng.uniform(5, 500)) for _ in range(count)]
+    return [
+        claim(provider_id=i, avg_medicare_payment=price(*values), **dict(zip(FEATURES, values)))
+        for i, values in enumerate(features)
+    ]
+
+
 def csv_record(fields) -> str:
     text = io.StringIO()
     csv.writer(text).writerow(fields)
@@ -110,10 +130,11 @@ def frame(spark: SparkSession, rows: list[dict], name: str = "raw_claims") -> Da
 
 
 def deliver(folder: Path, name: str, rows: list[dict]) -> None:
-    """Add one more file to a table of a data folder."""
+    """Add one more file to a table of a data folder. A running stream never sees half of it."""
     table = folder / f"{name}.parquet"
     table.mkdir(parents=True, exist_ok=True)
-    pq.write_table(arrow_table(name, rows), table / f"{len(list(table.iterdir()))}.parquet")
+    pq.write_table(arrow_table(name, rows), folder / "arriving")
+    (folder / "arriving").rename(table / f"{len(list(table.iterdir()))}.parquet")
 
 
 def write_tables(folder: Path, **tables: list[dict]) -> str:

@@ -2,15 +2,25 @@
 
 import math
 from collections.abc import Iterable, Iterator, Sequence
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
+from functools import partial
 from pathlib import Path
+from unittest.mock import patch
 
 import duckdb
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
+from claimforge.ml import models
 from claimforge.schema import INPUT_TABLES
 
+# For tests of what happens around training, where the size of the ensembles plays no part.
+SMALL_MODELS = {
+    "linear_regression": models.linear_regression,
+    "random_forest": partial(models.random_forest, trees=3, depth=3),
+    "gradient_boosting": partial(models.gradient_boosting, trees=2, depth=2),
+}
+
 
 @contextmanager
 def settings(spark: SparkSession, values: dict[str, str]) -> Iterator[None]:
@@ -27,6 +37,15 @@ def settings(spark: SparkSession, values: dict[str, str]) -> Iterator[None]:
                 spark.conf.set(name, value)
 
 
+class Stopped(Exception):
+    """Stands in for a crash."""
+
+
+def stop_at(owner: object, function: str) -> AbstractContextManager:
+    """Within the block, a call of the function crashes the job."""
+    return patch.object(owner, function, side_effect=Stopped("stopped by the test"))
+
+
 def duck(data_dir: str, sql: str) -> pa.Table:
     """The result of SQL over the tables of a data folder."""
     with duckdb.connect() as connection:

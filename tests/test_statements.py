@@ -4,11 +4,11 @@ from importlib import import_module
 
 import pytest
 
+from claimforge.cli import QUERY_PACKAGES
 from claimforge.statements import statement, statement_names
 from tests.support import assert_same_rows, duck, settings
 
-PACKAGES = ["plans", "sources", "operators", "reports", "revisions", "streaming", "ml"]
-QUERIES = {name: package for package in PACKAGES for name in statement_names(package)}
+QUERIES = {name: package for package in QUERY_PACKAGES for name in statement_names(package)}
 
 # These sum or divide doubles, whose last digits depend on the order. All others must match exactly.
 FLOATING = {
