@@ -174,7 +174,8 @@ responses AS (
         * EXCLUDE (response_body, body),
         CASE WHEN json_type(body) = 'ARRAY' THEN json_extract(body, '$[*]') END AS records,
         coalesce(
-            http_status = 200 AND len(records) = len(list_filter(records, lambda r: r ^@ '{')), false
+            http_status = 200 AND len(records) = len(list_filter(records, lambda r: r ^@ '{')),
+            false
         ) AS is_good
     FROM (
         -- DuckDB would accept a comma before a closing bracket, which JSON does not allow.

@@ -18,9 +18,9 @@ from claimforge.reports.revenue import publish_dashboard
 from claimforge.schema import INPUT_TABLES, STAR_TABLES
 from claimforge.session import build_session
 from claimforge.sources.csv_files import csv_scan, read_raw_claims
-from claimforge.sources.json_records import json_records, write_json_records
+from claimforge.sources.json_records import json_records
 from claimforge.sources.paged import PagedSource
-from claimforge.sources.parquet import parquet_sink, parquet_typed_scan
+from claimforge.sources.parquet import parquet_typed_scan
 from claimforge.sources.warehouse import Warehouse, curated_star, sql_query
 
 QUERY_PACKAGES = ["plans", "sources", "operators", "reports", "revisions", "streaming", "ml"]
@@ -59,7 +59,8 @@ def _star(spark: SparkSession, database_or_path: str) -> Star:
 
 def ingest(spark: SparkSession, args: Namespace) -> DataFrame:
     """Land the source's records in the raw zone as CSV."""
-    return profiling.profile_shape(steps.ingest(spark, _source(spark, args), args.raw))
+    landed = steps.ingest(spark, _source(spark, args), args.raw)
+    return small_table(spark, [(landed,)], "row_count long")
 
 
 def profile(spark: SparkSession, args: Namespace) -> DataFrame:
@@ -106,7 +107,8 @@ def board(spark: SparkSession, args: Namespace) -> DataFrame:
 def refresh(spark: SparkSession, args: Namespace) -> DataFrame:
     """Ingest, transform, load and train; or resume a refresh that stopped."""
     source = _source(spark, args)
-    return Refresh(spark, source, args.root, args.database, args.experiment, args.retry_delay).run()
+    chain = Refresh(spark, source, args.root, args.database, args.experiment, args.retry_delay)
+    return chain.run(args.start_over)
 
 
 def dashboard(spark: SparkSession, args: Namespace) -> DataFrame:
@@ -162,7 +164,7 @@ def _parser() -> ArgumentParser:
         command.set_defaults(job=job)
         for name in operands:
             command.add_argument(name, help=_OPERANDS[name])
-        command.add_argument("--save", metavar="FOLDER", help="replace it with the whole result")
+        command.add_argument("--save", metavar="FOLDER", help="a new folder for the whole result")
         command.add_argument("--json", action="store_true", help="give JSON records")
         command.add_argument("--show", type=int, default=50, metavar="ROWS", help="rows to print")
         if job in (ingest, refresh):
@@ -185,6 +187,7 @@ def _parser() -> ArgumentParser:
     chain = add(refresh, "root")
     chain.add_argument("--database", default=Refresh.database)
     chain.add_argument("--retry-delay", type=float, default=Refresh.retry_delay_seconds)
+    chain.add_argument("--start-over", action="store_true", help="give up an unfinished refresh")
     add(dashboard, "star", "feed")
     add(sql, "star", "text")
     add(run, "query", "data").add_argument("--output", help="folder for what the query stores")
@@ -200,8 +203,10 @@ def _check_query(parser: ArgumentParser, args: Namespace) -> None:
 
 
 def _deliver(result: DataFrame, args: Namespace) -> None:
-    if args.save:
-        (write_json_records if args.json else parquet_sink)(result, args.save)
+    if args.save and args.json:
+        json_records(result).write.text(args.save)
+    elif args.save:
+        result.write.parquet(args.save)
     elif args.json:
         for (record,) in json_records(result).take(args.show):
             print(record)

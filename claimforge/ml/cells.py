@@ -6,6 +6,7 @@ are read twice, for the edges and for the cells, and the hundreds of passes that
 cost the same however many examples there are.
 """
 
+import math
 from typing import NamedTuple
 
 from pyspark.ml.feature import Bucketizer
@@ -17,7 +18,9 @@ from claimforge.storage import materialize
 
 # Where trees may split a feature: at even quantiles, and ever finer in the long upper tail.
 EDGE_QUANTILES = [k / 32 for k in range(1, 30)] + [1 - 2 ** (-k / 2) for k in range(8, 21)]
-EDGE_RANK_ERROR = 1e-4
+
+# Edges come from a histogram whose steps are a thousandth of the value wide.
+STEPS_PER_LOG_UNIT = 1_000
 
 # Each cell is kept as this many random groups of its examples, for a bootstrap to draw from.
 GROUPS_PER_CELL = 32
@@ -26,6 +29,19 @@ BINS = [f"{feature}_bin" for feature in FEATURES]
 WEIGHT = "example_count"
 
 
+def _bin_edges(train: DataFrame) -> list[list[float]]:
+    """The edges of each feature. Unlike a quantile sketch, they do not depend on partitioning."""
+    found = dict(
+        train.unpivot([], FEATURES, "feature", "value")
+        .groupBy("feature", F.floor(F.asinh("value") * STEPS_PER_LOG_UNIT))
+        .agg(F.min("value").alias("least"), F.count("*").alias("rows"))
+        .groupBy("feature")
+        .agg(F.percentile("least", EDGE_QUANTILES, F.col("rows")))
+        .collect()
+    )
+    return [[-math.inf, *sorted(set(found[feature])), math.inf] for feature in FEATURES]
+
+
 class Cells(NamedTuple):
     """The stage that bins features, and the mean label and `WEIGHT` of each group of each cell."""
 
@@ -37,12 +53,7 @@ class Cells(NamedTuple):
         """Reduce training examples, unless that was done already."""
         if isinstance(train, Cells):
             return train
-        edges = train.approxQuantile(FEATURES, EDGE_QUANTILES, EDGE_RANK_ERROR)
-        binner = Bucketizer(
-            inputCols=FEATURES,
-            outputCols=BINS,
-            splitsArray=[[float("-inf"), *sorted(set(cuts)), float("inf")] for cuts in edges],
-        )
+        binner = Bucketizer(inputCols=FEATURES, outputCols=BINS, splitsArray=_bin_edges(train))
         # The binner marks its output as categories, whose order the trees would ignore.
         ordered_bins = (F.col(name).cast("int").alias(name) for name in BINS)
         group = F.pmod(F.xxhash64(*FEATURES, LABEL), F.lit(GROUPS_PER_CELL)).alias("group")
@@ -56,9 +67,10 @@ class Cells(NamedTuple):
     def in_even_parts(self) -> DataFrame:
         """The groups, cut up where exact copies have made one larger than its share of the cell."""
         weight, parts = F.col(WEIGHT), F.col("parts")
-        shares = F.round(GROUPS_PER_CELL * weight / F.sum(weight).over(Window.partitionBy(*BINS)))
+        fair_share = F.sum(weight).over(Window.partitionBy(*BINS)) / GROUPS_PER_CELL
+        shares = F.round(weight / fair_share).cast("int")
         return (
-            self.groups.withColumn("parts", F.least(weight, F.greatest(shares.cast("int"), F.lit(1))))
+            self.groups.withColumn("parts", F.least(weight, F.greatest(shares, F.lit(1))))
             .withColumn("part", F.explode(F.sequence(F.lit(1), parts)))
             .select(*BINS, "group", LABEL, (weight / parts).alias(WEIGHT))
         )

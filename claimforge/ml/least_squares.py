@@ -62,7 +62,8 @@ def score_per_group(examples: DataFrame, fits: DataFrame, group: Sequence[str])
     """The metrics of each group's own fit on the group's examples."""
     terms = (F.col(slope) * F.col(name) for slope, name in zip(SLOPES, FEATURES))
     scored = lookup(examples.select(*group, *FEATURES, LABEL), fits, group, nulls_match=True)
-    return regression_metrics(scored.withColumn("prediction", sum(terms, F.col("intercept"))), group)
+    prediction = sum(terms, F.col("intercept"))
+    return regression_metrics(scored.withColumn("prediction", prediction), group)
 
 
 def models_per_group(examples: DataFrame, group: Sequence[str], min_rows: int = 30) -> DataFrame:

@@ -17,7 +17,7 @@ from claimforge.ml.examples import cached_split, train_test_split, training_set
 from claimforge.ml.metrics import regression_metrics
 from claimforge.ml.tracking import RunStore
 from claimforge.sources.tables import read_clean_claims, read_revisions, read_table
-from claimforge.storage import scratch_folder
+from claimforge.storage import output_folder
 
 
 def _examples(spark: SparkSession, data_dir: str, *extra_columns: str) -> DataFrame:
@@ -100,7 +100,7 @@ def robust_payment_model(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def tune_tree_models(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Search the tree models' settings, record every trial and save the winners."""
-    store = RunStore(spark, output or scratch_folder(spark, "tuning"))
+    store = RunStore(spark, output_folder(spark, output, "tracking"))
     return tuning.tune(_examples(spark, data_dir), store, "tree-tuning")
 
 

@@ -29,13 +29,22 @@ def frequent_pairs(holdings: DataFrame, owner: str, item: str, min_owners: int)
     """The pairs of text items that at least `min_owners` owners both hold.
 
     Columns: `item_a` < `item_b`, `owners_both`, `owners_a`, `owners_b` and `all_owners`. Repeats
-    and rows with a null are ignored. An owner's basket holds each item once, so its size is
-    bounded by the list of items and not by the owner's rows.
+    and rows with a null are ignored. An owner's basket holds each shared item once, so its size is
+    bounded by the list of such items and not by the owner's rows.
     """
+    holdings = holdings.select(owner, item).dropna()
+    # An item with too few rows or a single owner is in no pair. This test needs no distinct count.
+    most_owners = F.when(F.min(owner) < F.max(owner), F.count("*")).otherwise(1)
+    shared = measured(
+        holdings.groupBy(item)
+        .agg(most_owners.alias("_most_owners"))
+        .where(F.col("_most_owners") >= min_owners)
+        .select(item, F.col(item).alias("_shared"))
+    )
     baskets = materialize(
-        holdings.dropna(subset=[owner, item])
+        lookup(holdings, shared, [item], "left")
         .groupBy(owner)
-        .agg(F.sort_array(F.collect_set(item)).alias("items"))
+        .agg(F.sort_array(F.collect_set("_shared")).alias("items"))
     )
 
     # A frequent pair also occurs outside any `min_owners - 1` baskets. So the widest baskets, whose

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType, StructField
 
+from claimforge.operators.skew import in_one_wave
 from claimforge.session import small_table
 
 # 2**14 registers give a standard error of 0.8 percent.
@@ -23,7 +24,7 @@ def _per_column(
         values = F.col("`" + field.name.replace("`", "``") + "`")
         named = (value.alias(name) for name, value in statistics(values, field).items())
         entries.append(F.struct(F.lit(field.name).alias("column_name"), *named))
-    return table.agg(F.array(*entries).alias("columns")).select(F.inline("columns"))
+    return in_one_wave(table).agg(F.array(*entries).alias("columns")).select(F.inline("columns"))
 
 
 def _nulls(values: Column, _: StructField) -> dict[str, Column]:

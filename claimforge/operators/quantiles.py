@@ -43,7 +43,7 @@ def values_at(
     number, low, high = F.col("_number"), F.col("_low"), F.col("_high")
     is_crowded = (F.col("_rows") > min_piece_rows(rows)) & (low < high)
 
-    rows = rows.select(*group, F.col(value).cast("double").alias("_number")).dropna(subset="_number")
+    rows = rows.dropna(subset=value).select(*group, F.col(value).cast("double").alias("_number"))
     path = list(group)
     cell = F.signum(number) * F.ceil(F.log1p(F.abs(number)) * CELLS_PER_LOG_UNIT)
     for depth in itertools.count():

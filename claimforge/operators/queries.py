@@ -6,7 +6,7 @@ from claimforge.operators import cleaning, profiling, star
 from claimforge.schema import CLAIM_KEY, DERIVED_MEASURES
 from claimforge.sources.parquet import parquet_sink
 from claimforge.sources.tables import read_clean_claims, read_star, read_table
-from claimforge.storage import scratch_folder
+from claimforge.storage import output_folder
 
 
 def profile_raw_claims(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -39,7 +39,7 @@ def derive_payment_measures(spark: SparkSession, data_dir: str) -> DataFrame:
 def rejected_claims(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Put the invalid rows in quarantine, whole, and list them with their reasons."""
     rejected = cleaning.rejected_claims(read_table(spark, data_dir, "raw_claims"))
-    stored = parquet_sink(rejected, output or scratch_folder(spark, "rejected"))
+    stored = parquet_sink(rejected, output_folder(spark, output, "rejected_claims"))
     return cleaning.rename_columns(stored).select(
         *CLAIM_KEY, "total_beneficiaries", "total_services", "avg_submitted_charge", "reasons"
     )

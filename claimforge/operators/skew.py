@@ -44,23 +44,26 @@ def find_hot_keys(rows: DataFrame, keys: Sequence[str]) -> HotKeys | None:
 
     The estimate only decides how work is spread. No result depends on it.
     """
-    floor, limit = min_piece_rows(rows), max_pieces(rows)
+    floor = min_piece_rows(rows)
     fraction = min(1.0, SAMPLED_ROWS_PER_PIECE / floor)
-    sample = rows.select(F.struct(*keys).alias("key")).sample(fraction, seed=1)
-    # The rollup's grand total is the greatest count and the only row whose key is null.
-    largest = sample.rollup("key").count().orderBy(F.desc("count")).limit(limit + 1).collect()
-    if not largest:
-        return None
-    piece_rows = max(floor, largest[0]["count"] / fraction / limit)
-    hot = [
-        (*key, math.ceil(count / fraction / piece_rows))
-        for key, count in largest
-        if key is not None and count / fraction > piece_rows
-    ]
+    sample = rows.select(*keys).sample(fraction, seed=1)
+    sizes = sample.groupBy(*keys).agg((F.count("*") / fraction).alias("_size"))
+    piece = sizes.select(F.greatest(F.sum("_size") / max_pieces(rows), F.lit(floor))).scalar()
+    hot = sizes.withColumn("_piece", piece).where(F.col("_size") > F.col("_piece")).collect()
     if not hot:
         return None
+    pieces = [(*key, math.ceil(size / piece_rows)) for *key, size, piece_rows in hot]
     schema = subset(rows.schema, keys).add("_pieces", IntegerType())
-    return HotKeys(small_table(rows.sparkSession, hot, schema), piece_rows)
+    return HotKeys(small_table(rows.sparkSession, pieces, schema), hot[0]["_piece"])
+
+
+def in_one_wave(rows: DataFrame) -> DataFrame:
+    """Read rows in no more tasks than a shuffle has. Use it before aggregates with a large state.
+
+    Every task sends its state to the one task that merges the group, which would otherwise receive
+    more the more files there are.
+    """
+    return rows.coalesce(parallelism(rows.sparkSession))
 
 
 def join_on(

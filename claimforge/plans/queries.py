@@ -8,12 +8,12 @@ from claimforge.ml.tracking import RunStore
 from claimforge.plans import steps
 from claimforge.plans.refresh import Refresh
 from claimforge.session import run_together
-from claimforge.sources.csv_files import land_raw_csv
+from claimforge.sources.csv_files import land_raw_csv, read_raw_text
 from claimforge.sources.json_records import json_records
 from claimforge.sources.parquet import parquet_sink
 from claimforge.sources.tables import read_star, read_table
 from claimforge.sources.warehouse import Warehouse, sql_query
-from claimforge.storage import scratch_folder
+from claimforge.storage import output_folder
 
 PAYMENTS_BY_ENTITY_AND_DRUG = """
 SELECT
@@ -37,23 +37,23 @@ def _database_for(output: str) -> str:
 def _curate_and_load(
     spark: SparkSession, data_dir: str, output: str | None
 ) -> tuple[Warehouse, DataFrame]:
-    output = output or scratch_folder(spark, "warehouse")
+    curated, location = (output_folder(spark, output, name) for name in ("curated", "warehouse"))
     tables = read_star(spark, data_dir)._asdict()
-    run_together(spark, lambda name: parquet_sink(tables[name], f"{output}/curated/{name}"), tables)
-    warehouse = Warehouse(spark, _database_for(output), f"{output}/warehouse")
-    return warehouse, steps.load(f"{output}/curated", warehouse)
+    run_together(spark, lambda name: parquet_sink(tables[name], f"{curated}/{name}"), tables)
+    warehouse = Warehouse(spark, _database_for(location), location)
+    return warehouse, steps.load(curated, warehouse)
 
 
 def ingest_claim_pages(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Land the records of the logged source pages as CSV, and read them back."""
-    output = output or scratch_folder(spark, "ingest")
-    return steps.ingest(spark, read_table(spark, data_dir, "api_pages"), f"{output}/raw")
+    raw = output_folder(spark, output, "raw")
+    steps.ingest(spark, read_table(spark, data_dir, "api_pages"), raw)
+    return read_raw_text(spark, raw)
 
 
 def transform_claims(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Take the extract through the raw, processed and curated zones; return the wide table."""
-    output = output or scratch_folder(spark, "transform")
-    raw, processed, curated = (f"{output}/{zone}" for zone in ("raw", "processed", "curated"))
+    raw, processed, curated = (output_folder(spark, output, zone) for zone in steps.ZONES)
     land_raw_csv(read_table(spark, data_dir, "raw_claims"), raw)
     return steps.transform(spark, raw, processed, curated, plain_numerals=False)
 
@@ -81,8 +81,7 @@ def train_payment_models(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
     """Train, evaluate, record and save the three payment models."""
-    output = output or scratch_folder(spark, "training")
-    store = RunStore(spark, f"{output}/tracking")
+    store = RunStore(spark, output_folder(spark, output, "tracking"))
     return steps.train(read_star(spark, data_dir).fact_claims, store)
 
 
@@ -90,14 +89,14 @@ def score_with_best_model(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
     """Train the three models, reload the best and store its prediction for every fact."""
-    output = output or scratch_folder(spark, "scoring")
-    fact, store = read_star(spark, data_dir).fact_claims, RunStore(spark, f"{output}/tracking")
+    fact = read_star(spark, data_dir).fact_claims
+    store = RunStore(spark, output_folder(spark, output, "tracking"))
     steps.train(fact, store)
-    return steps.score(fact, store, f"{output}/scored_claims")
+    return steps.score(fact, store, output_folder(spark, output, "scored_claims"))
 
 
 def full_refresh(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Run the whole chain from source pages to loaded tables and recorded models."""
-    output = output or scratch_folder(spark, "refresh")
+    root = output_folder(spark, output, "refresh")
     responses = read_table(spark, data_dir, "api_pages")
-    return Refresh(spark, responses, output, _database_for(output), retry_delay_seconds=5).run()
+    return Refresh(spark, responses, root, _database_for(root), retry_delay_seconds=5).run()

@@ -45,9 +45,12 @@ class Refresh:
     def run_store(self) -> RunStore:
         return RunStore(self.spark, f"{self.root}/tracking")
 
-    def run(self) -> DataFrame:
-        """Finish the open refresh or do a new one. Returns the `row_count` of each output."""
-        refresh_id = self._open_refresh()
+    def run(self, start_over: bool = False) -> DataFrame:
+        """Finish the open refresh or do a new one. Returns the `row_count` of each output.
+
+        `start_over` gives up an open refresh, for when the data that it landed is at fault.
+        """
+        refresh_id = self._open_refresh(start_over)
         chain = {
             "ingest": self._ingest,
             "transform": self._transform,
@@ -60,15 +63,18 @@ class Refresh:
             if not storage.exists(self.spark, note):
                 storage.write_note(self.spark, note, self._attempt_twice(name, step))
             counts |= storage.read_note(self.spark, note)
+            log.info("refresh %d: %s is done", refresh_id, name)
         return small_table(self.spark, counts.items(), "output_name string, row_count long")
 
     def _note(self, refresh_id: int, step: str) -> str:
         return f"{self.root}/refreshes/{refresh_id}/{step}.json"
 
-    def _open_refresh(self) -> int:
+    def _open_refresh(self, start_over: bool) -> int:
         last = storage.last_number(self.spark, f"{self.root}/refreshes")
-        is_unfinished = last and not storage.exists(self.spark, self._note(last, "train"))
-        return last if is_unfinished else last + 1
+        if last and not start_over and not storage.exists(self.spark, self._note(last, "train")):
+            return last
+        storage.write_note(self.spark, self._note(last + 1, "opened"), True)
+        return last + 1
 
     def _attempt_twice(self, name: str, step: Callable[[], Counts]) -> Counts:
         try:
@@ -79,10 +85,10 @@ class Refresh:
         return step()
 
     def _ingest(self) -> Counts:
-        return {"raw_records": steps.ingest(self.spark, self.source, f"{self.root}/raw").count()}
+        return {"raw_records": steps.ingest(self.spark, self.source, f"{self.root}/raw")}
 
     def _transform(self) -> Counts:
-        zones = (f"{self.root}/{zone}" for zone in ("raw", "processed", "curated"))
+        zones = (f"{self.root}/{zone}" for zone in steps.ZONES)
         return {steps.WIDE_TABLE: steps.transform(self.spark, *zones).count()}
 
     def _load(self) -> Counts:

@@ -18,7 +18,7 @@ from claimforge.ml.tracking import RunStore, new_id
 from claimforge.operators.cleaning import clean_claims
 from claimforge.operators.star import Star, build_star
 from claimforge.session import run_together
-from claimforge.sources.csv_files import land_raw_csv, read_raw_claims, read_raw_text
+from claimforge.sources.csv_files import land_raw_csv, read_raw_claims
 from claimforge.sources.page_log import landed_records
 from claimforge.sources.paged import PagedSource, paged_json_source
 from claimforge.sources.parquet import parquet_sink
@@ -30,20 +30,20 @@ log = logging.getLogger(__name__)
 
 DEFAULT_EXPERIMENT = "claim-payments"
 WIDE_TABLE = "clean_claims"
+ZONES = ("raw", "processed", "curated")
 
 # Claims come from the live source, or from a log of responses that were fetched earlier.
 Source = PagedSource | DataFrame
 
 
-def ingest(spark: SparkSession, source: Source, raw_path: str) -> DataFrame:
-    """Land the source's records in the raw zone as CSV, and return them as read back."""
-    if isinstance(source, PagedSource):
-        # Fetching ends before landing starts, so a failing source does not cost the last copy.
-        with working_folder(spark) as work:
-            land_raw_csv(materialize(paged_json_source(spark, source), f"{work}/records"), raw_path)
-    else:
-        land_raw_csv(landed_records(source), raw_path)
-    return read_raw_text(spark, raw_path)
+def ingest(spark: SparkSession, source: Source, raw_path: str) -> int:
+    """Land the source's records in the raw zone as CSV, and return their number."""
+    if isinstance(source, DataFrame):
+        return land_raw_csv(landed_records(source), raw_path)
+    # Fetching ends before landing starts, so a failing source does not cost the last copy.
+    with working_folder(spark) as work:
+        fetched = materialize(paged_json_source(spark, source), f"{work}/records")
+        return land_raw_csv(fetched, raw_path)
 
 
 def transform(

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from claimforge.functions.money import share
+from claimforge.operators.skew import in_one_wave
 from claimforge.schema import SOURCE_MEASURES
 
 PAYMENT_QUANTILES = {"p25": 0.25, "p50": 0.5, "p75": 0.75, "p95": 0.95, "p99": 0.99}
@@ -56,7 +57,7 @@ def payment_quantiles(clean: DataFrame, accuracy: int = 10_000) -> DataFrame:
         "avg_medicare_payment", list(PAYMENT_QUANTILES.values()), accuracy
     )
     return (
-        clean.dropna(subset="avg_medicare_payment")
+        in_one_wave(clean.dropna(subset="avg_medicare_payment"))
         .groupBy("provider_type")
         .agg(
             F.count("*").alias("claim_rows"),

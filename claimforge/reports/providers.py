@@ -110,10 +110,12 @@ def case_mix_index(clean: DataFrame) -> DataFrame:
 
     The average is that of the code in the same kind of place, weighted by services.
     """
-    paid = clean.where(F.col("avg_medicare_payment") > 0).dropna(subset=["provider_id", "hcpcs_code"])
-    service, services = ["hcpcs_code", "place_of_service"], F.col("total_services")
-    claims = paid.select(
-        "provider_id", *service, services, (services * F.col("avg_medicare_payment")).alias("paid")
+    service = ["hcpcs_code", "place_of_service"]
+    services, payment = F.col("total_services"), F.col("avg_medicare_payment")
+    claims = (
+        clean.where(payment > 0)
+        .dropna(subset=["provider_id", "hcpcs_code"])
+        .select("provider_id", *service, services, (services * payment).alias("paid"))
     )
     rates = claims.groupBy(*service).agg((F.sum("paid") / F.sum(services)).alias("rate"))
     return (

@@ -8,7 +8,7 @@ from claimforge.reports import distributions, procedures, providers, quality, re
 from claimforge.sources.parquet import parquet_sink
 from claimforge.sources.tables import read_clean_claims, read_star, read_table
 from claimforge.sources.warehouse import sql_query
-from claimforge.storage import scratch_folder
+from claimforge.storage import output_folder
 
 
 def top_provider_types(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -26,8 +26,8 @@ def top_states(spark: SparkSession, data_dir: str) -> DataFrame:
 def dashboard_json_feed(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Publish both top tens as JSON records, and list them with their chart labels."""
     star = read_star(spark, data_dir)
-    output = output or scratch_folder(spark, "dashboard")
-    return revenue.publish_dashboard(star.fact_claims, star.dim_provider, output)
+    path = output_folder(spark, output, "dashboard")
+    return revenue.publish_dashboard(star.fact_claims, star.dim_provider, path)
 
 
 def revenue_by_provider_type(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -144,7 +144,7 @@ def approx_provider_reach(
 ) -> DataFrame:
     """Store a sketch of the providers per procedure and state, and roll the sketches up."""
     summaries = distributions.reach_summaries(read_clean_claims(spark, data_dir))
-    stored = parquet_sink(summaries, output or scratch_folder(spark, "reach"))
+    stored = parquet_sink(summaries, output_folder(spark, output, "provider_reach"))
     return distributions.provider_reach(stored)
 
 

@@ -6,13 +6,13 @@ from claimforge.revisions import history, merge
 from claimforge.sources.parquet import parquet_sink
 from claimforge.sources.tables import read_clean_claims, read_revisions
 from claimforge.sources.zone import processed_zone
-from claimforge.storage import scratch_folder
+from claimforge.storage import output_folder
 
 
 def upsert_fact_claims(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Store the facts of the extract, merge the revisions into them and read the result."""
-    output = output or scratch_folder(spark, "facts")
-    facts = merge.store_facts(read_clean_claims(spark, data_dir), output)
+    path = output_folder(spark, output, "revised_facts")
+    facts = merge.store_facts(read_clean_claims(spark, data_dir), path)
     merge.merge_into_facts(facts, read_revisions(spark, data_dir))
     return merge.current_facts(facts)
 
@@ -21,7 +21,7 @@ def rewrite_changed_partitions(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
     """Write the processed zone, then rewrite only the folders that the revisions touch."""
-    zone = processed_zone(spark, output or scratch_folder(spark, "processed"))
+    zone = processed_zone(spark, output_folder(spark, output, "processed"))
     zone.overwrite(read_clean_claims(spark, data_dir))
     return merge.merge_into_zone(zone, read_revisions(spark, data_dir))
 
@@ -34,7 +34,7 @@ def revision_change_log(spark: SparkSession, data_dir: str) -> DataFrame:
 def provider_history(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Store the history of each provider's address and type, which a full reload overwrites."""
     versions = history.provider_history(read_revisions(spark, data_dir))
-    return parquet_sink(versions, output or scratch_folder(spark, "history"))
+    return parquet_sink(versions, output_folder(spark, output, "provider_history"))
 
 
 def revenue_as_of_quarters(spark: SparkSession, data_dir: str) -> DataFrame:

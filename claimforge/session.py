@@ -19,8 +19,6 @@ JOBS_AT_ONCE = 8
 DEFAULT_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
-    "spark.sql.adaptive.enabled": "true",
-    "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 

@@ -1,6 +1,6 @@
 """The raw zone: UTF-8 CSV files with a header, in which quotes inside a field are doubled."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -15,16 +15,21 @@ _DIALECT = {
     "header": True,
     "encoding": "UTF-8",
     "escape": '"',
+    # Left at its default, the reader drops a NUL character that stands next to a quote.
+    "charToEscapeQuoteEscaping": '"',
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
 }
 
 
-def land_raw_csv(raw: DataFrame, path: str) -> None:
-    """Write raw claims under their source spellings, replacing the last copy."""
+def land_raw_csv(raw: DataFrame, path: str) -> int:
+    """Write raw claims under their source spellings, replacing the last copy, and count them."""
+    landed = Observation()
     spelled = raw.select(*(F.col(field.name).alias(field.spelling) for field in SOURCE_FIELDS))
-    writer = spelled.write.options(**_DIALECT, lineSep="\n", maxRecordsPerFile=ROWS_PER_FILE)
+    counted = spelled.observe(landed, F.count("*").alias("rows"))
+    writer = counted.write.options(**_DIALECT, lineSep="\n", maxRecordsPerFile=ROWS_PER_FILE)
     writer.csv(path, mode="overwrite", quoteAll=True)
+    return landed.get["rows"]
 
 
 def csv_scan(

@@ -99,7 +99,8 @@ class KeyedTable:
                 return
             versioned_key = [*self.key, *self.version]
             added = lookup(offers, winners.select(*versioned_key), versioned_key, "left_semi")
-            kept = lookup(_within(stored, changed), winners.select(*self.key), self.key, "left_anti")
+            replaced = winners.select(*self.key)
+            kept = lookup(_within(stored, changed), replaced, self.key, "left_anti")
             rows = kept.unionByName(added).withColumn(_SLOT, 1 - _slot(in_second_slot))
             parquet_partitioned_sink(rows, self.path, _LEVELS.names, keep_other_folders=True)
         note = f"{self.path}/_merges/{merge_no + 1}"

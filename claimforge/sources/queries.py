@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from claimforge.sources import csv_lines, page_checks, zone
 from claimforge.sources.parquet import parquet_sink
 from claimforge.sources.tables import read_clean_claims, read_table
-from claimforge.storage import scratch_folder
+from claimforge.storage import output_folder
 
 
 def api_pull_audit(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -41,14 +41,14 @@ def csv_typed_scan(spark: SparkSession, data_dir: str) -> DataFrame:
 def csv_quarantine(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Put the records that do not fit the schema in quarantine, with reason and original text."""
     faulty = csv_lines.faulty_lines(read_table(spark, data_dir, "csv_lines"))
-    return parquet_sink(faulty, output or scratch_folder(spark, "quarantine"))
+    return parquet_sink(faulty, output_folder(spark, output, "csv_quarantine"))
 
 
 def processed_partition_manifest(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
     """Replace the processed zone and list what each of its folders holds."""
-    processed = zone.processed_zone(spark, output or scratch_folder(spark, "processed"))
+    processed = zone.processed_zone(spark, output_folder(spark, output, "processed"))
     processed.overwrite(read_clean_claims(spark, data_dir))
     return zone.manifest(processed)
 
@@ -58,6 +58,6 @@ def processed_slice_read(
 ) -> DataFrame:
     """Replace the processed zone and read one state from it, by default the busiest."""
     clean = read_clean_claims(spark, data_dir)
-    processed = zone.processed_zone(spark, output or scratch_folder(spark, "processed"))
+    processed = zone.processed_zone(spark, output_folder(spark, output, "processed"))
     processed.overwrite(clean)
     return zone.read_state(processed, state or zone.busiest_state(clean))

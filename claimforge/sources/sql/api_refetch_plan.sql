@@ -10,7 +10,8 @@ expected AS (
 missing AS (
     SELECT
         *,
-        page_offset // step - row_number() OVER (PARTITION BY pull_id ORDER BY page_offset) AS stretch
+        page_offset // step - row_number() OVER (PARTITION BY pull_id ORDER BY page_offset)
+            AS stretch
     FROM expected ANTI JOIN latest_pages USING (pull_id, page_offset)
 )
 SELECT

@@ -5,8 +5,9 @@ from pyspark.sql import DataFrame, SparkSession
 from claimforge.operators.cleaning import clean_claims, standardize
 from claimforge.operators.star import Star, build_star
 from claimforge.schema import INPUT_TABLES
+from claimforge.session import parallelism
 
-DEFAULT_BATCH_BYTES = 16 * 2**30
+BATCH_BYTES_PER_TASK = 512 * 2**20
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -18,10 +19,9 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(INPUT_TABLES[name]).parquet(table_path(data_dir, name))
 
 
-def stream_table(
-    spark: SparkSession, data_dir: str, name: str, batch_bytes: int = DEFAULT_BATCH_BYTES
-) -> DataFrame:
-    """An input table as a stream of its files, about `batch_bytes` of them per batch."""
+def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """An input table as a stream of its files, in batches that grow with the cluster."""
+    batch_bytes = BATCH_BYTES_PER_TASK * parallelism(spark)
     # A file stream refuses the plain path of a single file, but takes a pattern that matches it.
     pattern = table_path(data_dir, f"{{{name}}}")
     reader = spark.readStream.schema(INPUT_TABLES[name]).option("maxBytesPerTrigger", batch_bytes)

@@ -68,8 +68,9 @@ class Warehouse:
 
 def curated_star(spark: SparkSession, path: str) -> Star:
     """The star datasets of a curated folder, each checked against its declared schema."""
-    scans = (parquet_typed_scan(spark, f"{path}/{name}", STAR_TABLES[name]) for name in Star._fields)
-    return Star(*scans)
+    return Star._make(
+        parquet_typed_scan(spark, f"{path}/{name}", STAR_TABLES[name]) for name in Star._fields
+    )
 
 
 def sql_query(star: Star, text: str, args: Mapping[str, Any] | None = None) -> DataFrame:

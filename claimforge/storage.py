@@ -93,6 +93,11 @@ def scratch_folder(spark: SparkSession, label: str) -> str:
     return files.makeQualified(location).toString()
 
 
+def output_folder(spark: SparkSession, output: str | None, name: str) -> str:
+    """Where a query keeps the dataset `name`: under `output`, or else in scratch space."""
+    return f"{output or scratch_folder(spark, 'output')}/{name}"
+
+
 @contextmanager
 def working_folder(spark: SparkSession, parent: str | None = None) -> Iterator[str]:
     """Make a new folder, by default in the shared folder, and remove it when the block succeeds.

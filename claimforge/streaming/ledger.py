@@ -21,7 +21,7 @@ from claimforge.functions.money import MONEY
 from claimforge.operators.cleaning import standardize
 from claimforge.operators.skew import lookup
 from claimforge.revisions.latest import latest, unrevised, with_contribution
-from claimforge.schema import BIGINT, CLAIM_KEY, REVISION_ORDER, STRING, TIMESTAMP, struct_of, subset
+from claimforge.schema import BIGINT, CLAIM_KEY, REVISION_ORDER, STRING, TIMESTAMP, struct_of
 from claimforge.sources.parquet import parquet_sink
 from claimforge.streaming.runner import start
 
@@ -36,7 +36,7 @@ _POSITIONS = struct_of(
     claim_rows=BIGINT,
     payment=MONEY,
 )
-_MOVEMENTS = subset(_POSITIONS, ["state", "claim_rows", "payment"])
+_MOVEMENTS = struct_of(state=STRING, claim_rows=BIGINT, payment=MONEY)
 
 
 def _summed(rows: DataFrame, *keys: str) -> DataFrame:

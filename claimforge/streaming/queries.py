@@ -15,14 +15,25 @@ from claimforge.streaming import claims, upserts
 from claimforge.streaming.ledger import RevenueLedger
 
 
-def _folders(spark: SparkSession, output: str | None) -> tuple[str, str]:
-    output = output or storage.scratch_folder(spark, "stream")
-    return f"{output}/table", f"{output}/checkpoint"
+def _folders(spark: SparkSession, output: str | None, name: str) -> tuple[str, str]:
+    table = storage.output_folder(spark, output, name)
+    return table, f"{table}_checkpoint"
+
+
+def _saved_model(spark: SparkSession, data_dir: str, folder: str) -> str:
+    """The path of the linear model under `folder`, which is fitted unless a note names one."""
+    note = f"{folder}/in_use.json"
+    if not storage.exists(spark, note):
+        model_id = new_id()
+        with cached_split(training_set(read_clean_claims(spark, data_dir))) as split:
+            save_model(linear_regression(split.train), f"{folder}/{model_id}")
+        storage.write_note(spark, note, model_id)
+    return f"{folder}/{storage.read_note(spark, note)}"
 
 
 def stream_page_ingest(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Land source pages as they are fetched; a refetched page replaces its earlier copy."""
-    table, checkpoint = _folders(spark, output)
+    table, checkpoint = _folders(spark, output, "landed_pages")
     responses = stream_table(spark, data_dir, "api_pages")
     upserts.land_pages(responses, table, checkpoint).awaitTermination()
     return upserts.landed_pages(spark, table)
@@ -30,7 +41,7 @@ def stream_page_ingest(spark: SparkSession, data_dir: str, output: str | None =
 
 def stream_clean_claims(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Clean arriving claims and append each of them exactly once."""
-    table, checkpoint = _folders(spark, output)
+    table, checkpoint = _folders(spark, output, "clean_revisions")
     revisions = stream_table(spark, data_dir, "claim_revisions")
     claims.append_clean_claims(revisions, table, checkpoint).awaitTermination()
     return spark.read.parquet(table)
@@ -40,7 +51,7 @@ def stream_provider_upsert(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
     """Keep the provider dimension current, without letting late rows undo newer ones."""
-    table, checkpoint = _folders(spark, output)
+    table, checkpoint = _folders(spark, output, "current_providers")
     providers = read_star(spark, data_dir).dim_provider
     revisions = stream_table(spark, data_dir, "claim_revisions")
     upserts.upsert_providers(providers, revisions, table, checkpoint).awaitTermination()
@@ -51,7 +62,7 @@ def stream_revenue_by_state(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
     """Keep revenue by state current as claims are added, restated and moved."""
-    table, checkpoint = _folders(spark, output)
+    table, checkpoint = _folders(spark, output, "revenue_ledger")
     ledger = RevenueLedger(spark, table)
     revisions = stream_table(spark, data_dir, "claim_revisions")
     ledger.follow(read_clean_claims(spark, data_dir), revisions, checkpoint).awaitTermination()
@@ -60,7 +71,7 @@ def stream_revenue_by_state(
 
 def stream_daily_intake(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Count arriving claims per day of publication: volume, rejects, late rows and money."""
-    table, checkpoint = _folders(spark, output)
+    table, checkpoint = _folders(spark, output, "daily_intake")
     revisions = stream_table(spark, data_dir, "claim_revisions")
     claims.count_daily_intake(revisions, table, checkpoint).awaitTermination()
     return spark.read.parquet(table)
@@ -68,14 +79,8 @@ def stream_daily_intake(spark: SparkSession, data_dir: str, output: str | None =
 
 def stream_score_claims(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Predict the payment of each arriving claim with a linear model saved at the first start."""
-    output = output or storage.scratch_folder(spark, "stream")
-    table, checkpoint = _folders(spark, output)
-    if not storage.exists(spark, f"{output}/model.json"):
-        name = f"model-{new_id()}"
-        with cached_split(training_set(read_clean_claims(spark, data_dir))) as split:
-            save_model(linear_regression(split.train), f"{output}/{name}")
-        storage.write_note(spark, f"{output}/model.json", name)
-    model_path = f"{output}/" + storage.read_note(spark, f"{output}/model.json")
+    table, checkpoint = _folders(spark, output, "scored_revisions")
+    model_path = _saved_model(spark, data_dir, f"{table}_model")
     revisions = stream_table(spark, data_dir, "claim_revisions")
     claims.append_scores(revisions, model_path, table, checkpoint).awaitTermination()
     return spark.read.parquet(table)

@@ -36,6 +36,10 @@ AWKWARD_TEXTS = [
     "😀 beyond the basic plane, and long",
     "null",
 ]
+_CODES = ["", "100", "0001F", "a0001", "A0001\n", *"BCDEFGH"]
+_TYPES = ["General Care", "General Care ", "", 'a/b: "c" 5%25=é, for a long time']
+_ODD_DECIMALS = ["*", "1,234.50", "1e3", " 7", "NaN", "7\n", "7.", "007"]
+_ODD_WHOLE_NUMBERS = ["NaN", "7F", "1,234.50", "17.5", "7\n", "9" * 19, "-07"]
 
 _ORDINARY_CLAIM = {
     "provider_id": 1,
@@ -107,12 +111,12 @@ def publish_pages(folder: Path, rows: list[dict], page_size: int, row_limit: int
 
 def priced_claims(count: int, price: Callable[[float, int, float], float]) -> list[dict]:
     """Claims of different providers, paid a function of services, patients and charge."""
-    rng = random.Random(count)
-    features = [(rng.uniform(1, 50), rng.randint(11, 40), rng.uniform(5, 500)) for _ in range(count)]
-    return [
-        claim(provider_id=i, avg_medicare_payment=price(*values), **dict(zip(FEATURES, values)))
-        for i, values in enumerate(features)
-    ]
+    rng, rows = random.Random(count), []
+    for provider in range(count):
+        values = rng.uniform(1, 50), rng.randint(11, 40), rng.uniform(5, 500)
+        features = dict(zip(FEATURES, values))
+        rows.append(claim(provider_id=provider, avg_medicare_payment=price(*values), **features))
+    return rows
 
 
 def csv_record(fields) -> str:
@@ -156,7 +160,7 @@ def _awkward_values(rng: random.Random) -> dict:
     charge = pick(0.0, -5.0, 3.0, 10.0, 10.0, 1.2e7, *(round(rng.uniform(99, 101), 3),) * 12)
     return {
         "provider_id": 1 if is_hot else pick(*range(2, 60)),
-        "hcpcs_code": "00100" if is_hot else pick("", "100", "0001F", "a0001", "A0001\n", *"BCDEFGH"),
+        "hcpcs_code": "00100" if is_hot else pick(*_CODES),
         "place_of_service": "O" if is_hot else pick("F", "O", "O", "o"),
         "provider_name": pick(*AWKWARD_TEXTS),
         "first_name": pick("", "Al", "Zed"),
@@ -164,7 +168,7 @@ def _awkward_values(rng: random.Random) -> dict:
         "entity_code": pick("I", "O", "i"),
         "address": pick("1 Sample St", "1 Sample St", "2 Sample St"),
         "state": pick("AA", "AA", "AA", "aa", "01", "NA", ""),
-        "provider_type": pick("General Care", "General Care ", "", 'a/b: "c" 5%25=é, for a long time'),
+        "provider_type": pick(*_TYPES),
         "hcpcs_desc": pick(*AWKWARD_TEXTS, 'very "long", ' * 400),
         "drug_indicator": pick("Y", "N"),
         "rndrng_prvdr_zip5": pick("00100", "99999"),
@@ -182,14 +186,15 @@ def _awkward_responses(rng: random.Random) -> list[dict]:
     def page() -> str:
         records = [record(claim(**_awkward_values(rng))) for _ in range(rng.randint(1, 10))]
         for each in records[::3]:
-            each["Tot_Srvcs"] = rng.choice(["*", "1,234.50", "1e3", " 7", "NaN", "7\n", "7.", "007"])
+            each["Tot_Srvcs"] = rng.choice(_ODD_DECIMALS)
             each[rng.choice(["rndrng_npi", "Note"])] = each.pop("Rndrng_Prvdr_Zip5")
         shuffled = [dict(rng.sample(list(each.items()), len(each))) for each in records]
         return json.dumps(shuffled, ensure_ascii=rng.random() < 0.5)
 
     whole = '[{"HCPCS_Cd": "X"}]'
     damaged = [
-        *(None, "", "null", "<html>", '{"HCPCS_Cd": "X"}', "[null]", "[1]", '[""]', "[[]]", "[{},]"),
+        *(None, "", "null", "<html>", '{"HCPCS_Cd": "X"}', "[null]", "[1]", '[""]'),
+        *("[[]]", "[{},]"),
         *(whole[:-1], whole + "x", whole + "]", whole + whole, f"{whole},{whole}", "[]]}"),
         *("[{'HCPCS_Cd': 'X'}]", '[{"Note": "\\x"}]', '[{"Note": "a\nb"}]', '[{}, "x"]'),
     ]
@@ -219,7 +224,7 @@ def _awkward_csv_lines(rng: random.Random) -> list[dict]:
             values = record(claim(**_awkward_values(rng)))
             if file_id != 2 and rng.random() < 0.3:
                 for name in rng.sample(["Tot_Benes", "Tot_Srvcs", "Rndrng_NPI"], 2):
-                    values[name] = rng.choice(["NaN", "7F", "1,234.50", "17.5", "7\n", "9" * 19, "-07"])
+                    values[name] = rng.choice(_ODD_WHOLE_NUMBERS)
             fields = [values.get(name) for name in headers[file_id]]
             texts.append(csv_record(rng.choice([fields] * 12 + [fields[:-1], [*fields, ""], []])))
         lines += [{"file_id": file_id, "line_no": i, "line_text": t} for i, t in enumerate(texts)]

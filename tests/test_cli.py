@@ -4,6 +4,7 @@ import json
 from unittest.mock import patch
 
 import pytest
+from pyspark.errors import AnalysisException
 
 from claimforge import cli
 from claimforge.ml.models import PAYMENT_MODELS
@@ -33,7 +34,7 @@ def test_from_source_pages_to_scores_step_by_step(command, tmp_path, database):
 
     paging = "--address", address, "--page-size", 20, "--row-limit", 60
     landed = command("ingest", raw, *paging, "--json")
-    assert records(landed) == [{"row_count": 30, "column_count": 28}]
+    assert records(landed) == [{"row_count": 30}]
 
     preview, statistics = command("profile", raw).split("column_name")
     assert preview.count("Sampleton") == 5 and "avg_mdcr_stdzd_amt" in statistics
@@ -64,8 +65,15 @@ def test_ready_made_queries_are_listed_run_and_saved(spark, command, tiny_dir, t
     assert "top_states" in command("list")
     command("run", "top_states", tiny_dir, "--save", tmp_path / "top")
     assert spark.read.parquet(str(tmp_path / "top")).count() == 10
-    command("run", "rejected_claims", tiny_dir, "--output", tmp_path / "rejected")
-    assert len(spark.read.parquet(str(tmp_path / "rejected")).columns) == 29
+
+
+def test_saving_and_output_leave_existing_files_alone(spark, command, tiny_dir, tmp_path):
+    (tmp_path / "precious").touch()
+    with pytest.raises(AnalysisException, match="PATH_ALREADY_EXISTS"):
+        command("run", "top_states", tiny_dir, "--save", tmp_path)
+    command("run", "rejected_claims", tiny_dir, "--output", tmp_path)
+    assert len(spark.read.parquet(str(tmp_path / "rejected_claims")).columns) == 29
+    assert (tmp_path / "precious").exists()
 
 
 @pytest.mark.parametrize("words", [["no_such_query", "data"], ["top_states", "data", "--output=x"]])

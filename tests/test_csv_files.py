@@ -1,10 +1,12 @@
 """Writing and reading the raw zone."""
 
 import csv
+from itertools import product
 
 import pytest
 
-from claimforge.schema import SPELLINGS
+from claimforge.schema import RAW_CLAIMS, SPELLINGS
+from claimforge.session import small_table
 from claimforge.sources import csv_files
 from claimforge.sources.parquet import SchemaMismatch
 from tests.datasets import AWKWARD_TEXTS, claim, frame, record
@@ -28,6 +30,16 @@ def test_a_round_trip_changes_nothing_but_empty_text(spark, tmp_path):
     assert_same_rows(landed, frame(spark, [*AWKWARD_CLAIMS, claim(city=None)]))
 
 
+def test_a_round_trip_keeps_any_mix_of_special_characters(spark, tmp_path):
+    # Made-up text: every short run of characters that CSV readers tend to treat specially.
+    special = 'a ,"\\\r\n\t\0#\x1a\x85\u2028\ufeff'
+    texts = ["".join(run) for size in (1, 2, 3) for run in product(special, repeat=size)]
+    layout = ", ".join(f"{name} string" for name in RAW_CLAIMS.names)
+    rows = small_table(spark, [[text] * len(RAW_CLAIMS) for text in [*texts, None]], layout)
+    assert csv_files.land_raw_csv(rows, str(tmp_path)) == len(texts) + 1
+    assert_same_rows(csv_files.read_raw_text(spark, str(tmp_path)), rows)
+
+
 def test_landed_files_are_ordinary_csv(spark, tmp_path):
     csv_files.land_raw_csv(frame(spark, AWKWARD_CLAIMS).coalesce(1), str(tmp_path))
     with next(tmp_path.glob("*.csv")).open(newline="", encoding="utf-8") as file:

@@ -116,6 +116,7 @@ def test_pair_counts_equal_brute_force_across_blocks(spark, monkeypatch, min_own
     rng, items = random.Random(4), [*"abcdefghijklmnop", "", "Z", "￮", "😀"]
     holdings = [(rng.randrange(60), rng.choice(items)) for _ in range(400)]
     holdings += [(owner, item) for owner in range(2) for item in items]
+    holdings += [(5, "rare"), (6, "rare"), *[(7, "private"), (70, "alone")] * 9]
 
     owners = defaultdict(set)
     for owner, item in holdings:
@@ -123,7 +124,7 @@ def test_pair_counts_equal_brute_force_across_blocks(spark, monkeypatch, min_own
     everyone = len(set().union(*owners.values()))
     expected = [
         (a, b, both, len(owners[a]), len(owners[b]), everyone)
-        for a, b in combinations(sorted(items), 2)
+        for a, b in combinations(sorted(owners), 2)
         if (both := len(owners[a] & owners[b])) >= min_owners
     ]
 

@@ -71,7 +71,8 @@ def test_ensembles_have_their_size_predict_well_and_reload(request, split, tmp_p
     assert len(model.stages[-1].trees) == 100
     assert max(tree.depth for tree in model.stages[-1].trees) == 5
 
-    linear, held_out = (scores(m, split.test) for m in (models.linear_regression(split.train), model))
+    held_out = scores(model, split.test)
+    linear = scores(models.linear_regression(split.train), split.test)
     assert held_out.r2 > 0.5 and held_out.mae < linear.mae
 
     models.save_model(model, str(tmp_path / name))
@@ -79,6 +80,11 @@ def test_ensembles_have_their_size_predict_well_and_reload(request, split, tmp_p
     assert_same_rows(models.predict(reloaded, split.test), models.predict(model, split.test))
 
 
+def test_the_forest_does_not_depend_on_partitioning(forest, split):
+    again = models.random_forest(split.train.repartition(5))
+    assert scores(again, split.test).rmse == pytest.approx(scores(forest, split.test).rmse)
+
+
 def test_the_cells_account_for_every_example(split):
     reduced = cells.Cells.of(split.train)
     weight = F.col(cells.WEIGHT)
@@ -122,15 +128,18 @@ def test_the_charge_matters_most_to_the_forest(forest, split):
 
 
 def test_held_out_labels_do_not_reach_the_forest(spark, tmp_path):
+    def predictions(name: str, rows: list[dict]) -> dict[int, float]:
+        data_dir = write_tables(tmp_path / name, raw_claims=rows)
+        predicted = queries.forest_payment_predictions(spark, data_dir)
+        return dict(rows_of(predicted.select("provider_id", "prediction")))
+
     rows = priced_claims(300, lambda a, b, c: c / 2)
-    honest = queries.forest_payment_predictions(spark, write_tables(tmp_path / "a", raw_claims=rows))
-    held_out = dict(rows_of(honest.select("provider_id", "prediction")))
+    held_out = predictions("honest", rows)
     assert 40 < len(held_out) < 80 and all(2.5 <= value <= 250 for value in held_out.values())
 
     for provider in held_out:
         rows[provider]["avg_mdcr_pymt_amt"] = 1e9
-    spoilt = queries.forest_payment_predictions(spark, write_tables(tmp_path / "b", raw_claims=rows))
-    assert_same_rows(spoilt.select("provider_id", "prediction"), held_out.items(), 1e-12)
+    assert predictions("spoilt", rows) == pytest.approx(held_out, rel=1e-12)
 
 
 @pytest.mark.parametrize("fit", [models.random_forest, models.gradient_boosting])

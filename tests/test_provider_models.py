@@ -27,9 +27,10 @@ def test_segments_are_compact_and_cover_every_provider(spark, request, data):
     result = queries.provider_segments(spark, data_dir)
 
     claims = read_clean_claims(spark, data_dir).dropna(subset="provider_id").toPandas()
-    charged = (claims.total_services * claims.avg_submitted_charge).groupby(claims.provider_id).sum()
-    profiles = claims.groupby("provider_id").total_services.agg(["size", "sum"])
-    expected = profiles.assign(price=charged / profiles["sum"]).itertuples()
+    claims["charged"] = claims.total_services * claims.avg_submitted_charge
+    by_provider = claims.groupby("provider_id")
+    profiles = by_provider.total_services.agg(["size", "sum"])
+    expected = profiles.assign(price=by_provider.charged.sum() / profiles["sum"]).itertuples()
     assert_same_rows(result.drop("segment"), expected, 1e-9)
 
     providers = result.toPandas()

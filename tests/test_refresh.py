@@ -68,6 +68,14 @@ def test_a_second_failure_stops_the_chain_and_a_restart_resumes_there(refresh):
         assert_whole(refresh.run())
 
 
+def test_a_refresh_that_landed_useless_data_can_be_given_up(spark, refresh):
+    with pytest.raises(ValueError, match="no training examples"):
+        replace(refresh, source=page_log(spark, [claim(total_services=0)])).run()
+    with stop_at(steps, "ingest"), pytest.raises(Stopped):
+        refresh.run(start_over=True)
+    assert_whole(refresh.run())
+
+
 def test_a_restart_in_training_records_no_model_twice_even_with_a_new_catalog(spark, refresh):
     crashing = {**SMALL_MODELS, "gradient_boosting": Mock(side_effect=Stopped)}
     with pytest.raises(Stopped):

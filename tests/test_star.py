@@ -42,7 +42,9 @@ def test_facts_without_a_known_provider_drop_out_of_the_join(spark):
 
 def test_top_lists_break_ties_by_name_and_put_nulls_last(spark):
     ranked = [("z", 9.0), ("B", 5.0), ("a", 5.0), (None, 5.0), ("loss", -1.0), ("A", None)]
-    rows = [paid(total, provider_id=-i, provider_type=name) for i, (name, total) in enumerate(ranked)]
+    rows = [
+        paid(total, provider_id=-i, provider_type=name) for i, (name, total) in enumerate(ranked)
+    ]
     fact, providers, _ = star_of(spark, *reversed(rows))
     assert rows_of(revenue.top_provider_types(fact, providers)) == ranked
     assert rows_of(revenue.top_provider_types(fact, providers, k=2)) == ranked[:2]

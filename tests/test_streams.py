@@ -32,7 +32,7 @@ def test_shuffled_deliveries_with_a_replay_of_each_batch(spark, tmp_path, name):
         result = getattr(queries, name)(spark, str(data), str(output))
         expected = duck(str(data), statement("streaming", name))
         assert_same_rows(result, expected, 1e-8 if name == "stream_score_claims" else 0.0)
-        lose_last_commit(output / "checkpoint")
+        lose_last_commit(next(output.glob("*_checkpoint")))
 
 
 @pytest.mark.parametrize(

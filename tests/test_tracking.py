@@ -50,7 +50,8 @@ def test_every_fact_is_scored_by_the_reloaded_best_model(fact, store, tmp_path):
     assert rows_of(board.where("is_best").select("model")) == [(best.model,)]
 
     scored = steps.score(fact, store, str(tmp_path / "scored"))
-    assert rows_of(scored.dropna(subset="prediction").groupBy("model").count()) == [(best.model, 401)]
+    predictions = scored.dropna(subset="prediction").groupBy("model").count()
+    assert rows_of(predictions) == [(best.model, 401)]
     held_out = train_test_split(training_set(scored, "prediction")).where("is_test")
     assert regression_metrics(held_out).first().rmse == pytest.approx(best.rmse)
 

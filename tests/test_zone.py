@@ -30,7 +30,11 @@ def test_folder_values_survive_and_blanks_share_the_null_folder(processed):
     fill(processed, (ODD_TYPE, "01"), ("T ", "NA"), ("t", None), ("t", ""))
     assert_same_rows(
         zone.manifest(processed),
-        [(ODD_TYPE, "01", 1, 1, 800.0, 1), ("T ", "NA", 1, 1, 800.0, 1), ("t", None, 2, 2, 1600.0, 1)],
+        [
+            (ODD_TYPE, "01", 1, 1, 800.0, 1),
+            ("T ", "NA", 1, 1, 800.0, 1),
+            ("t", None, 2, 2, 1600.0, 1),
+        ],
     )
     assert_same_rows(processed.read().select("state_col"), zip(["01", "NA", None, ""]))
 
