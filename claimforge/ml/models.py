@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 
 from claimforge.ml.cells import BINS, WEIGHT, Cells
 from claimforge.ml.examples import FEATURES, LABEL, SEED
-from claimforge.storage import materialize
+from claimforge.storage import checkpointed
 
 # The cells are bounded in number, so a few tasks are enough on any cluster.
 FOREST_TASKS = 8
@@ -42,7 +42,10 @@ def random_forest(
     so no weight per example and tree is ever held.
     """
     cells, assembler = Cells.of(train), assemble_features(BINS)
-    groups = cells.in_even_parts()
+    # The draws depend on the order of rows, so it is fixed to make the forest repeatable.
+    groups = checkpointed(
+        cells.in_even_parts().repartition(FOREST_TASKS, *BINS).sortWithinPartitions(*BINS, "group")
+    )
     estimator = RandomForestRegressor(
         labelCol=LABEL,
         weightCol=WEIGHT,
@@ -53,8 +56,6 @@ def random_forest(
         bootstrap=groups.count() >= MIN_GROUPS_TO_DRAW,
         seed=seed,
     )
-    # The draws depend on the order of rows, which must be the same when a lost task is run again.
-    groups = groups.repartition(FOREST_TASKS, *BINS).sortWithinPartitions(*BINS, "group")
     return PipelineModel([cells.binner, assembler, estimator.fit(assembler.transform(groups))])
 
 
@@ -71,10 +72,9 @@ def gradient_boosting(
         maxBins=_MAX_BINS,
         # MLlib fits each tree to twice the residual, so half the step is the usual learning rate.
         stepSize=rate / 2,
-        checkpointInterval=5,
         seed=seed,
     )
-    fitted = estimator.fit(assembler.transform(materialize(cells.whole())))
+    fitted = estimator.fit(checkpointed(assembler.transform(cells.whole())))
     return PipelineModel([cells.binner, assembler, fitted])
 
 

@@ -88,16 +88,17 @@ class KeyedTable:
         """Apply the rows of each key's newest offer, unless the stored version is as new.
 
         Repeating a merge, finished or not, and merging in another order give the same table.
+        Offers with a null in their key or version are ignored.
         """
         merge_no, in_second_slot = self._last_merge()
-        stored = self._stored(in_second_slot)
+        stored, versioned_key = self._stored(in_second_slot), [*self.key, *self.version]
+        offers = self._with_bucket(offers.dropna(subset=versioned_key))
         with storage.working_folder(self.spark) as work:
-            offers = storage.materialize(self._with_bucket(offers), f"{work}/offers")
+            offers = storage.materialize(offers, f"{work}/offers")
             winners = storage.materialize(self._winners(offers, stored), f"{work}/winners")
             changed = _buckets_of(winners)
             if not changed:
                 return
-            versioned_key = [*self.key, *self.version]
             added = lookup(offers, winners.select(*versioned_key), versioned_key, "left_semi")
             replaced = winners.select(*self.key)
             kept = lookup(_within(stored, changed), replaced, self.key, "left_anti")

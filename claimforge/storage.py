@@ -111,6 +111,12 @@ def working_folder(spark: SparkSession, parent: str | None = None) -> Iterator[s
     files.delete(location, True)
 
 
+def checkpointed(rows: DataFrame) -> DataFrame:
+    """Cut the lineage in the shared folder. Each pass over the result has the least to set up."""
+    shared_folder(rows.sparkSession)
+    return rows.checkpoint()
+
+
 def materialize(rows: DataFrame, path: str | None = None) -> DataFrame:
     """Write rows to shared storage and return them as read from there.
 

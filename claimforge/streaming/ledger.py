@@ -97,6 +97,7 @@ class RevenueLedger:
     def _store_movements(self, entries: DataFrame, batch_id: int) -> None:
         parquet_sink(_summed(entries, "state"), f"{self.path}/movements/batch={batch_id}")
         movements = self.spark.read.schema(_MOVEMENTS).parquet(f"{self.path}/movements")
+        movements = movements.where(F.col("batch") <= batch_id)
         totals = _summed(movements, "state").where(F.col("claim_rows") > 0)
         payment = F.col("payment").cast("double").alias("total_payment")
         parquet_sink(totals.select("state", "claim_rows", payment), f"{self.path}/totals")

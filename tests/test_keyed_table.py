@@ -38,7 +38,7 @@ def test_only_buckets_that_change_are_written(table, tmp_path):
     offer(table, (1, 5, "a"))
     merged = data_files(tmp_path)
     assert first < merged and len(merged - first) == 1
-    offer(table, (1, 5, "a"), (1, 2, "late"))
+    offer(table, (1, 5, "a"), (1, 2, "late"), (None, 9, "no key"), (2, None, "no version"))
     assert data_files(tmp_path) == merged
 
 
