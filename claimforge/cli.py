@@ -16,9 +16,11 @@ from claimforge.plans import steps
 from claimforge.plans.refresh import Refresh
 from claimforge.reports.revenue import publish_dashboard
 from claimforge.schema import INPUT_TABLES, STAR_TABLES
-from claimforge.session import build_session
+from claimforge.session import build_session, small_table
+from claimforge.sources import pulls
 from claimforge.sources.csv_files import csv_scan, read_raw_claims
-from claimforge.sources.json_records import json_records
+from claimforge.sources.json_records import json_records, write_json_records
+from claimforge.sources.page_checks import audit_pulls
 from claimforge.sources.paged import PagedSource
 from claimforge.sources.parquet import parquet_typed_scan
 from claimforge.sources.warehouse import Warehouse, curated_star, sql_query
@@ -39,10 +41,14 @@ def ready_made_queries() -> dict[str, Callable[..., DataFrame]]:
     }
 
 
+def _paged_source(args: Namespace) -> PagedSource:
+    return PagedSource(args.address, args.page_size, args.row_limit, args.requests_at_once)
+
+
 def _source(spark: SparkSession, args: Namespace) -> steps.Source:
     if args.page_log:
         return parquet_typed_scan(spark, args.page_log, INPUT_TABLES["api_pages"])
-    return PagedSource(args.address, args.page_size, args.row_limit, args.requests_at_once)
+    return _paged_source(args)
 
 
 def _fact(spark: SparkSession, name_or_path: str) -> DataFrame:
@@ -57,6 +63,11 @@ def _star(spark: SparkSession, database_or_path: str) -> Star:
     return Star(*(spark.table(f"{database_or_path}.{name}") for name in Star._fields))
 
 
+def pull(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Fetch the pages that a pull still lacks into a page log, and audit the pull."""
+    return audit_pulls(pulls.pull(spark, _paged_source(args), args.log, args.pull_id))
+
+
 def ingest(spark: SparkSession, args: Namespace) -> DataFrame:
     """Land the source's records in the raw zone as CSV."""
     landed = steps.ingest(spark, _source(spark, args), args.raw)
@@ -112,7 +123,9 @@ def refresh(spark: SparkSession, args: Namespace) -> DataFrame:
 
 
 def dashboard(spark: SparkSession, args: Namespace) -> DataFrame:
-    """Publish the top provider types and states as JSON records."""
+    """Publish the top provider types and states, and the model scores, as JSON records."""
+    if args.runs:
+        write_json_records(board(spark, args), f"{args.feed}/models")
     star = _star(spark, args.star)
     return publish_dashboard(star.fact_claims, star.dim_provider, args.feed)
 
@@ -129,6 +142,7 @@ def run(spark: SparkSession, args: Namespace) -> DataFrame:
 
 
 _OPERANDS = {
+    "log": "folder of the page log, which is added to",
     "raw": "folder of the raw zone",
     "processed": "folder of the partitioned zone",
     "curated": "folder of the wide table and the star datasets",
@@ -145,10 +159,11 @@ _OPERANDS = {
 }
 
 
-def _add_source_options(command: ArgumentParser) -> None:
+def _add_source_options(command: ArgumentParser, live_only: bool) -> None:
     source = command.add_mutually_exclusive_group(required=True)
     source.add_argument("--address", help="URL or file pattern of the paged source")
-    source.add_argument("--page-log", help="Parquet log of responses that were fetched earlier")
+    if not live_only:
+        source.add_argument("--page-log", help="log of responses that were fetched earlier")
     command.add_argument("--page-size", type=int, default=PagedSource.page_size)
     command.add_argument("--row-limit", type=int, default=PagedSource.row_limit)
     command.add_argument("--requests-at-once", type=int, help="to spare the source")
@@ -167,12 +182,15 @@ def _parser() -> ArgumentParser:
         command.add_argument("--save", metavar="FOLDER", help="a new folder for the whole result")
         command.add_argument("--json", action="store_true", help="give JSON records")
         command.add_argument("--show", type=int, default=50, metavar="ROWS", help="rows to print")
-        if job in (ingest, refresh):
-            _add_source_options(command)
+        if job in (pull, ingest, refresh):
+            _add_source_options(command, live_only=job is pull)
         if job in (train, score, refresh):
             command.add_argument("--experiment", default=steps.DEFAULT_EXPERIMENT)
         return command
 
+    add(pull, "log").add_argument(
+        "--pull-id", type=int, default=1, help="one per slice of the source"
+    )
     add(ingest, "raw")
     add(profile, "raw").add_argument(
         "--format", choices=["claims-csv", "any-csv", "parquet"], default="claims-csv"
@@ -188,7 +206,7 @@ def _parser() -> ArgumentParser:
     chain.add_argument("--database", default=Refresh.database)
     chain.add_argument("--retry-delay", type=float, default=Refresh.retry_delay_seconds)
     chain.add_argument("--start-over", action="store_true", help="give up an unfinished refresh")
-    add(dashboard, "star", "feed")
+    add(dashboard, "star", "feed").add_argument("--runs", help=_OPERANDS["runs"])
     add(sql, "star", "text")
     add(run, "query", "data").add_argument("--output", help="folder for what the query stores")
     return parser
@@ -215,6 +233,7 @@ def _deliver(result: DataFrame, args: Namespace) -> None:
 
 
 def main(argv: Sequence[str] | None = None) -> None:
+    """Run one command. A job that fails raises, so the process ends with an error status."""
     parser = _parser()
     args = parser.parse_args(argv)
     if args.command == "list":

@@ -33,6 +33,7 @@ def quarterly_drift(clean: DataFrame, revisions: DataFrame) -> DataFrame:
         .distinct()
     )
     places = {f"edge_{k}": nearest_rank(k, BINS) for k in range(1, BINS)}
+    # One row per measure.
     edges = freeze(values_at(base, ["measure"], "value", places))
     bin_no = sum((F.col(edge) < F.col("value")).cast("int") for edge in places)
 

@@ -24,6 +24,8 @@ DEFAULT_GRIDS: Grids = {
 
 
 class Candidate(NamedTuple):
+    """A model and one setting for each of its parameters."""
+
     name: str
     settings: dict[str, float]
 

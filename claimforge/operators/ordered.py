@@ -140,7 +140,10 @@ class OrderedGroups:
 def _cut(
     rows: DataFrame, hot_rows: DataFrame, columns: Sequence[str], piece_rows: float
 ) -> DataFrame:
-    """Number the rows' slices, at cut points that are evenly spaced in a sample of `hot_rows`."""
+    """Number the rows' slices, at cut points that are evenly spaced in a sample of `hot_rows`.
+
+    The sample has a fixed size per piece, so it grows with the session's tasks, not with the data.
+    """
     place = F.struct(*columns)
     stride = max(1, min(SAMPLED_ROWS_PER_PIECE, int(piece_rows)))
     sample = hot_rows.select(place.alias("place")).sample(stride / max(1.0, piece_rows), seed=2)

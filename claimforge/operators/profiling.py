@@ -19,12 +19,13 @@ def _per_column(
     table: DataFrame, statistics: Callable[[Column, StructField], dict[str, Column]]
 ) -> DataFrame:
     """One row per column of the table, from one aggregate over all of them."""
-    entries = []
-    for field in table.schema:
-        values = F.col("`" + field.name.replace("`", "``") + "`")
-        named = (value.alias(name) for name, value in statistics(values, field).items())
-        entries.append(F.struct(F.lit(field.name).alias("column_name"), *named))
-    return in_one_wave(table).agg(F.array(*entries).alias("columns")).select(F.inline("columns"))
+    columns = {
+        field.name: statistics(F.col("`" + field.name.replace("`", "``") + "`"), field)
+        for field in table.schema
+    }
+    entries = (F.struct(F.lit(name), *found.values()) for name, found in columns.items())
+    rows = in_one_wave(table).agg(F.array(*entries).alias("columns")).select(F.inline("columns"))
+    return rows.toDF("column_name", *columns[table.columns[0]])
 
 
 def _nulls(values: Column, _: StructField) -> dict[str, Column]:

@@ -39,10 +39,12 @@ class Refresh:
 
     @property
     def warehouse(self) -> Warehouse:
+        """Where the star tables are loaded."""
         return Warehouse(self.spark, self.database, f"{self.root}/warehouse")
 
     @property
     def run_store(self) -> RunStore:
+        """Where the runs and models of all refreshes are kept."""
         return RunStore(self.spark, f"{self.root}/tracking")
 
     def run(self, start_over: bool = False) -> DataFrame:

@@ -146,7 +146,10 @@ def market_concentration(clean: DataFrame) -> DataFrame:
 
 
 def co_billed_procedures(fact: DataFrame, min_providers: int = 5) -> DataFrame:
-    """Pairs of procedures that the same providers bill. A lift above 1 is more than chance."""
+    """Pairs of procedures that the same providers bill. A lift above 1 is more than chance.
+
+    Every provider counts in full. Codes come from a fixed list, which bounds what one can hold.
+    """
     pairs = frequent_pairs(fact, "provider_id", "hcpcs_code", min_providers)
     lift = share(
         F.col("owners_both").cast("double") * F.col("all_owners"),

@@ -141,6 +141,7 @@ def _slot(in_second_slot: set[int]) -> Column:
 
 
 def _buckets_of(rows: DataFrame) -> set[int]:
+    """The buckets that rows fall in: no more numbers than the table has buckets."""
     return {bucket for (bucket,) in rows.select(_BUCKET).distinct().collect()}
 
 

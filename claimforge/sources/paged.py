@@ -1,12 +1,14 @@
 """Reading a source that only answers requests by size and offset, many pages at a time."""
 
+import logging
 import sys
 import time
 import urllib.error
 import urllib.parse
 import urllib.request
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
+from datetime import UTC, datetime
 from http.client import HTTPException
 
 import pyarrow as pa
@@ -14,12 +16,19 @@ from pyarrow.fs import FileSystem
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
 
-from claimforge.schema import SOURCE_FIELDS
+from claimforge.schema import INPUT_TABLES, SOURCE_FIELDS, subset
 from claimforge.session import parallelism
 from claimforge.sources.page_log import with_records
 
-# Executors get the class below with each task, so they need not have the package installed.
+log = logging.getLogger(__name__)
+
+_RESPONSE = subset(
+    INPUT_TABLES["api_pages"], ["page_offset", "fetched_at", "http_status", "response_body"]
+)
+
+# Executors get the code below with each task, so they need not have the package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 
@@ -45,6 +54,7 @@ class PagedSource:
             raise ValueError("page_size and attempts must be positive")
 
     def page_address(self, offset: int) -> str:
+        """Where the page that starts at an offset is found."""
         if "{offset}" in self.address:
             sized = self.address.replace("{size}", str(self.page_size))
             return sized.replace("{offset}", str(offset))
@@ -71,14 +81,13 @@ class PagedSource:
         with urllib.request.urlopen(address, timeout=self.timeout_seconds) as response:
             return response.status, response.read().decode("utf-8-sig")
 
-    def fetch_all(self, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Answer a task's offsets, holding one page in memory at a time."""
-        for batch in batches:
-            for offset in batch.column(0).to_pylist():
-                status, body = self.fetch(offset)
-                yield pa.RecordBatch.from_pydict(
-                    {"page_offset": [offset], "http_status": [status], "response_body": [body]}
-                )
+    def try_fetch(self, offset: int) -> tuple[int | None, str | None]:
+        """As `fetch`, but a failed request gives no body, and no status either if none came."""
+        try:
+            return self.fetch(offset)
+        except (OSError, HTTPException, UnicodeDecodeError) as error:
+            log.warning("the request for offset %d failed: %s", offset, error)
+            return error.code if isinstance(error, urllib.error.HTTPError) else None, None
 
 
 def _may_pass(error: Exception) -> bool:
@@ -88,6 +97,36 @@ def _may_pass(error: Exception) -> bool:
     return True
 
 
+def page_offsets(spark: SparkSession, source: PagedSource) -> DataFrame:
+    """The `page_offset` of every page below the row limit, spread over the fetching tasks."""
+    tasks = _fetching_tasks(spark, source)
+    return spark.range(0, source.row_limit, source.page_size, tasks).toDF("page_offset")
+
+
+def _fetching_tasks(spark: SparkSession, source: PagedSource) -> int:
+    page_count = len(range(0, source.row_limit, source.page_size))
+    return max(1, min(page_count, source.requests_at_once or parallelism(spark)))
+
+
+def _responses(offsets: DataFrame, fetch: Callable[[int], tuple]) -> DataFrame:
+    """Request each offset from the executors, holding one page per task in memory at a time."""
+    layout = to_arrow_schema(_RESPONSE)
+
+    def answer(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for offset in batch["page_offset"].to_pylist():
+                values = offset, datetime.now(UTC), *fetch(offset)
+                yield pa.record_batch([[value] for value in values], schema=layout)
+
+    return offsets.mapInArrow(answer, _RESPONSE)
+
+
+def request_pages(offsets: DataFrame, source: PagedSource) -> DataFrame:
+    """The time, status and body of a request for each `page_offset`, failed requests included."""
+    spread = offsets.repartition(_fetching_tasks(offsets.sparkSession, source), "page_offset")
+    return _responses(spread, source.try_fetch)
+
+
 def paged_json_source(spark: SparkSession, source: PagedSource) -> DataFrame:
     """All records at offsets below the row limit, with the 28 raw columns as unchanged text.
 
@@ -95,11 +134,7 @@ def paged_json_source(spark: SparkSession, source: PagedSource) -> DataFrame:
     and an empty page adds nothing. A failed request, or a body that is no array of objects, fails
     the job rather than lose records silently.
     """
-    page_count = len(range(0, source.row_limit, source.page_size))
-    tasks = max(1, min(page_count, source.requests_at_once or parallelism(spark)))
-    responses = spark.range(0, source.row_limit, source.page_size, tasks).mapInArrow(
-        source.fetch_all, "page_offset long, http_status long, response_body string"
-    )
+    responses = _responses(page_offsets(spark, source), source.fetch)
     failure = F.raise_error(
         F.format_string(
             "the page at offset %d (status %d) is no JSON array of objects",

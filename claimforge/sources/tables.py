@@ -11,6 +11,7 @@ BATCH_BYTES_PER_TASK = 512 * 2**20
 
 
 def table_path(data_dir: str, name: str) -> str:
+    """Where a data folder keeps a table."""
     return f"{data_dir.rstrip('/')}/{name}.parquet"
 
 

@@ -27,12 +27,15 @@ class Warehouse:
     location: str
 
     def table(self, name: str) -> DataFrame:
+        """A loaded table."""
         return self.spark.table(f"{self.database}.{name}")
 
     def has_table(self, name: str) -> bool:
+        """Whether the catalog knows the table."""
         return self.spark.catalog.tableExists(f"{self.database}.{name}")
 
     def star(self) -> Star:
+        """The three loaded star tables."""
         return Star(*map(self.table, Star._fields))
 
     def recreate_table(self, name: str, schema: StructType) -> None:

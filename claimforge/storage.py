@@ -19,6 +19,7 @@ def _locate(spark: SparkSession, path: str):
 
 
 def exists(spark: SparkSession, path: str) -> bool:
+    """Whether there is a file or folder at the path."""
     files, location = _locate(spark, path)
     return files.exists(location)
 

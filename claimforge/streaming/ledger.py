@@ -46,6 +46,8 @@ def _summed(rows: DataFrame, *keys: str) -> DataFrame:
 
 @dataclass(frozen=True)
 class RevenueLedger:
+    """The ledger under `path`. It belongs to one stream and that stream's checkpoint."""
+
     spark: SparkSession
     path: str
 

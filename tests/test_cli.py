@@ -46,19 +46,25 @@ def test_from_source_pages_to_scores_step_by_step(command, tmp_path, database):
 
     answer = command("sql", database, "SELECT count(*) AS n FROM dim_provider", "--json")
     assert records(answer) == [{"n": 30}]
-    command("dashboard", curated, feed)
-    assert records(next((feed / "state").glob("part-*")).read_text())[0]["state"] == "AA"
 
     command("train", f"{database}.fact_claims", runs)
     assert [run["is_best"] for run in records(command("board", runs, "--json"))] == [1, 0, 0]
     scored = command("score", curated / "fact_claims", runs, tmp_path / "scored", "--json")
     assert records(scored) == [{"model": "linear_regression", "count": 30}]
 
+    command("dashboard", curated, feed, "--runs", runs)
+    assert records(next((feed / "state").glob("part-*")).read_text())[0]["state"] == "AA"
+    assert records(next((feed / "models").glob("part-*")).read_text())[0]["r2_text"] == "1.0000"
+
 
-def test_a_refresh_from_a_page_log(command, tiny_dir, tmp_path, database):
-    source = "--page-log", f"{tiny_dir}/api_pages.parquet"
-    counts = records(command("refresh", tmp_path, *source, "--database", database, "--json"))
-    assert len(counts) == 8 and {"output_name": "model_runs", "row_count": 3} in counts
+def test_a_refresh_from_a_pulled_page_log(command, tmp_path, database):
+    address = publish_pages(tmp_path, priced_claims(30, lambda a, b, c: c / 2), 20, 60)
+    log, paging = tmp_path / "log", ("--address", address, "--page-size", 20, "--row-limit", 60)
+    assert records(command("pull", log, *paging, "--json"))[0]["is_complete"]
+
+    output = command("refresh", tmp_path, "--page-log", log, "--database", database, "--json")
+    counts = {each["output_name"]: each["row_count"] for each in records(output)}
+    assert (len(counts), counts["fact_claims"], counts["model_runs"]) == (8, 30, 3)
 
 
 def test_ready_made_queries_are_listed_run_and_saved(spark, command, tiny_dir, tmp_path):
@@ -80,3 +86,8 @@ def test_saving_and_output_leave_existing_files_alone(spark, command, tiny_dir,
 def test_mistakes_are_reported_before_any_work(command, words):
     with pytest.raises(SystemExit):
         command("run", *words)
+
+
+def test_the_readme_names_every_query(pytestconfig):
+    readme = (pytestconfig.rootpath / "README.md").read_text(encoding="utf-8")
+    assert [name for name in cli.ready_made_queries() if f"`{name}`" not in readme] == []

@@ -8,8 +8,11 @@ import pytest
 
 from claimforge.plans import steps
 from claimforge.sources.csv_files import read_raw_text
+from claimforge.sources.page_checks import refetch_plan
 from claimforge.sources.paged import PagedSource, paged_json_source
+from claimforge.sources.pulls import pull
 from tests.datasets import claim, publish_pages
+from tests.support import assert_same_rows, rows_of
 
 
 def claims(count: int) -> list[dict]:
@@ -44,6 +47,22 @@ def test_a_bad_page_fails_the_job_and_spares_the_last_copy(spark, tmp_path, body
     assert read_raw_text(spark, str(raw)).count() == 7
 
 
+def test_a_second_pull_asks_only_for_the_pages_that_failed(spark, tmp_path):
+    source = PagedSource(publish_pages(tmp_path, claims(12), 5, 20), 5, row_limit=25)
+    log = str(tmp_path / "log")
+    (tmp_path / "5-5.json").write_text('[{"cut off')
+    first = pull(spark, source, log, pull_id=7)
+    assert_same_rows(first.where("http_status IS NULL").select("page_offset"), [(20,)])
+    assert rows_of(refetch_plan(first)) == [(7, 5, 5, 5, 1)]
+
+    publish_pages(tmp_path, claims(12), 5, 20)
+    for _ in range(2):
+        mended = pull(spark, source, log, pull_id=7)
+        requests = mended.orderBy("request_id").select("request_id", "page_offset")
+        assert rows_of(requests) == [(1, 0), (2, 5), (3, 10), (4, 15), (5, 20), (7, 5)]
+    assert steps.ingest(spark, mended, str(tmp_path / "raw")) == 12
+
+
 class Page(io.BytesIO):
     status = 200
 
@@ -83,3 +102,9 @@ def test_lasting_failures_are_raised(answer_with, statuses):
     with pytest.raises(urllib.error.HTTPError):
         PagedSource("https://source.invalid/claims", backoff_seconds=0).fetch(0)
     assert len(asked) == len(statuses)
+
+
+@pytest.mark.parametrize("status", [503, None])
+def test_a_logged_failure_keeps_its_status_if_there_was_one(answer_with, status):
+    answer_with(status)
+    assert PagedSource("https://source.invalid/claims", attempts=1).try_fetch(0) == (status, None)
