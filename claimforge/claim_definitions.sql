@@ -158,6 +158,7 @@ scored_runs AS (
         GROUP BY run_id
     ) USING (run_id)
 ),
+-- The source's spellings of the 28 claim fields, in source order.
 declared AS (
     SELECT [
         'Rndrng_NPI', 'Rndrng_Prvdr_Last_Org_Name', 'Rndrng_Prvdr_First_Name', 'Rndrng_Prvdr_MI',

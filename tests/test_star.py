@@ -4,7 +4,7 @@ import json
 
 from claimforge.operators.cleaning import clean_claims
 from claimforge.operators.star import build_star, star_join
-from claimforge.reports import revenue
+from claimforge.reports import queries, revenue
 from tests.datasets import claim, frame
 from tests.support import assert_same_rows, rows_of
 
@@ -75,3 +75,11 @@ def test_dashboard_files_are_replaced_and_hold_the_top_ten_in_rank_order(spark,
         by_type.select("rank_no", "group_value", "label", "total_payment"),
         [(1, None, None, 100.0), (2, long_name, long_name[:20] + "...", 66.0)],
     )
+
+
+def test_the_dashboard_feed_agrees_with_both_top_lists(spark, awkward_dir):
+    feed = queries.dashboard_json_feed(spark, awkward_dir).orderBy("rank_no")
+    for top_list in (queries.top_provider_types, queries.top_states):
+        expected = top_list(spark, awkward_dir)
+        listed = feed.where(feed.report == expected.columns[0]).collect()
+        assert [json.loads(row.json_record) for row in listed] == expected.toArrow().to_pylist()

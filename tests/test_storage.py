@@ -8,19 +8,21 @@ import pytest
 from claimforge import storage
 
 
-def cluster_session(configured: dict[str, str]) -> Mock:
-    """A made-up session on a cluster that has no checkpoint folder in use yet."""
-    return Mock(conf=configured, sparkContext=Mock(master="yarn", getCheckpointDir=lambda: None))
+def session(master: str, configured: dict[str, str]) -> Mock:
+    """A made-up session that has no checkpoint folder in use yet."""
+    return Mock(conf=configured, sparkContext=Mock(master=master, getCheckpointDir=lambda: None))
 
 
 def test_scratch_space_is_the_folder_that_the_cluster_names():
-    session = cluster_session({"spark.checkpoint.dir": "hdfs:///shared/"})
-    assert storage.shared_folder(session) == "hdfs:///shared"
+    cluster = session("yarn", {"spark.checkpoint.dir": "hdfs:///shared/"})
+    assert storage.shared_folder(cluster) == "hdfs:///shared"
 
 
-def test_a_cluster_never_falls_back_to_a_local_folder():
+def test_only_a_local_session_falls_back_to_a_local_folder(monkeypatch, tmp_path):
+    monkeypatch.setattr("tempfile.tempdir", str(tmp_path))
+    assert Path(storage.shared_folder(session("local[2]", {}))).parent == tmp_path
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
-        storage.shared_folder(cluster_session({}))
+        storage.shared_folder(session("yarn", {}))
 
 
 def test_a_note_is_written_once(spark, tmp_path):

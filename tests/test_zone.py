@@ -1,10 +1,14 @@
 """The partitioned zone: overwriting it, reading slices, and rewriting single folders."""
 
+from collections import defaultdict
+
 import pytest
 
 from claimforge.operators.cleaning import clean_claims, standardize
 from claimforge.revisions.merge import merge_into_zone
 from claimforge.sources import partitioned, zone
+from claimforge.sources.queries import processed_partition_manifest
+from claimforge.sources.tables import read_clean_claims
 from tests.datasets import claim, frame, revision
 from tests.support import Stopped, assert_same_rows, data_files, stop_at
 
@@ -39,6 +43,21 @@ def test_folder_values_survive_and_blanks_share_the_null_folder(processed):
     assert_same_rows(processed.read().select("state_col"), zip(["01", "NA", None, ""]))
 
 
+def test_the_manifest_accounts_for_every_clean_claim(spark, awkward_dir):
+    folders = defaultdict(list)
+    for row in read_clean_claims(spark, awkward_dir).collect():
+        folders[row.provider_type or None, row.state or None].append(row)
+
+    manifest = processed_partition_manifest(spark, awkward_dir).collect()
+    assert len(manifest) == len(folders)
+    for entry in manifest:
+        rows = folders[entry.provider_type, entry.state]
+        paid = [row.total_medicare_payment for row in rows if row.avg_medicare_payment is not None]
+        assert 1 <= entry.file_count <= entry.row_count == len(rows)
+        assert entry.provider_count == len({row.provider_id for row in rows} - {None})
+        assert entry.total_payment == (round(sum(paid), 2) if paid else None)
+
+
 def test_an_overwrite_leaves_no_stale_folder(processed, tmp_path):
     fill(processed, ("A", "AA"), ("A", "BB"), ("B", "AA"))
     fill(processed, ("A", "BB"))
