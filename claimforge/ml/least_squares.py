@@ -1,13 +1,12 @@
 """Least squares for many groups at once.
 
-One aggregate yields every group's means and covariances, and the three normal equations are solved
+One aggregate yields every group's means and covariances, and the normal equations are solved
 in column expressions. No group's rows are ever brought together.
 """
 
 from collections.abc import Sequence
-from itertools import combinations_with_replacement
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from claimforge.ml.examples import FEATURES, LABEL, assign_folds, train_test_split
@@ -18,44 +17,45 @@ from claimforge.storage import materialize
 
 SLOPES = ["coef_services", "coef_beneficiaries", "coef_charge"]
 
-# Features count as linearly dependent if their correlation matrix has a smaller determinant.
-MIN_DETERMINANT = 1e-12
+# A feature is redundant if the ones before it leave less than this part of its variance.
+MIN_OWN_VARIANCE = 1e-12
 
 
 def fit_per_group(examples: DataFrame, group: Sequence[str]) -> DataFrame:
-    """Each group's `train_rows`, `intercept` and slopes; null if the fit is not unique."""
+    """Each group's `train_rows`, `intercept` and slopes, and whether the fit `is_unique`.
+
+    It is not if a feature is constant or redundant. Such a feature gets the slope 0.
+    """
     variables = [*FEATURES, LABEL]
     features, label = range(len(FEATURES)), len(FEATURES)
-    pairs = [pair for pair in combinations_with_replacement(range(label + 1), 2) if pair[0] < label]
-    moments = examples.groupBy(*group).agg(
+    names = {(i, j): f"cov_{i}_{j}" for i in features for j in range(i, label + 1)}
+    cov = {pair: F.col(name) for pair, name in names.items()}
+    fits = examples.groupBy(*group).agg(
         F.count("*").alias("train_rows"),
-        F.least(*(F.min(name) < F.max(name) for name in FEATURES)).alias("all_vary"),
-        *(F.avg(name).alias(f"mean_{i}") for i, name in enumerate(variables)),
-        *(F.covar_pop(variables[i], variables[j]).alias(f"cov_{i}_{j}") for i, j in pairs),
+        *(F.when(F.min(x) < F.max(x), F.var_pop(x)).alias(f"var_{x}") for x in FEATURES),
+        *(F.avg(x).alias(f"mean_{x}") for x in variables),
+        *(F.covar_pop(variables[i], variables[j]).alias(name) for (i, j), name in names.items()),
     )
 
-    def cov(i: int, j: int) -> Column:
-        return F.col(f"cov_{min(i, j)}_{max(i, j)}")
-
-    def cofactor(i: int, j: int) -> Column:
-        a, b, c, d = (i + 1) % 3, (i + 2) % 3, (j + 1) % 3, (j + 2) % 3
-        return cov(a, c) * cov(b, d) - cov(a, d) * cov(b, c)
-
-    determinant = sum(cov(0, j) * cofactor(0, j) for j in features)
-    is_unique = F.col("all_vary") & (
-        determinant > MIN_DETERMINANT * cov(0, 0) * cov(1, 1) * cov(2, 2)
-    )
-    slopes = {
-        name: F.try_divide(sum(cofactor(i, j) * cov(j, label) for j in features), "determinant")
-        for i, name in enumerate(SLOPES)
-    }
-    explained = sum(F.col(name) * F.col(f"mean_{i}") for i, name in enumerate(SLOPES))
-    return (
-        moments.withColumn("determinant", F.when(is_unique, determinant))
-        .withColumns(slopes)
-        .withColumn("intercept", F.col(f"mean_{label}") - explained)
-        .select(*group, "train_rows", "intercept", *SLOPES)
-    )
+    # Gaussian elimination, then substitution from the last feature back to the first.
+    inverses = [F.col(f"inverse_{k}") for k in features]
+    for k in features:
+        is_needed = cov[k, k] > MIN_OWN_VARIANCE * F.col(f"var_{FEATURES[k]}")
+        remaining = {
+            name: cov[i, j] - cov[k, i] * cov[k, j] * inverses[k]
+            for (i, j), name in names.items()
+            if i > k
+        }
+        fits = fits.withColumn(f"inverse_{k}", F.when(is_needed, 1 / cov[k, k]).otherwise(0.0))
+        fits = fits.withColumns(remaining)
+    for k in reversed(features):
+        later = sum(cov[k, j] * F.col(SLOPES[j]) for j in features[k + 1 :])
+        fits = fits.withColumn(SLOPES[k], (cov[k, label] - later) * inverses[k])
+
+    explained = sum(F.col(slope) * F.col(f"mean_{x}") for slope, x in zip(SLOPES, FEATURES))
+    intercept = (F.col(f"mean_{LABEL}") - explained).alias("intercept")
+    is_unique = (F.least(*inverses) > 0).alias("is_unique")
+    return fits.select(*group, "train_rows", intercept, *SLOPES, is_unique)
 
 
 def score_per_group(examples: DataFrame, fits: DataFrame, group: Sequence[str]) -> DataFrame:
@@ -67,15 +67,20 @@ def score_per_group(examples: DataFrame, fits: DataFrame, group: Sequence[str])
 
 
 def models_per_group(examples: DataFrame, group: Sequence[str], min_rows: int = 30) -> DataFrame:
-    """A linear model and its held-out `rmse` for each group with enough training examples."""
+    """A linear model and its held-out `rmse` for each group with enough training examples.
+
+    Both are null where the fit is not unique, because its coefficients would mean nothing.
+    """
     split = train_test_split(examples)
     fits = fit_per_group(split.where(~F.col("is_test")), group)
     fits = materialize(fits.where(F.col("train_rows") >= min_rows))
     scores = score_per_group(split.where("is_test"), fits, group)
     test_rows = F.zeroifnull("test_rows").alias("test_rows")
-    return join_on(fits, scores, group, "left").select(
-        *group, "train_rows", test_rows, "intercept", *SLOPES, "rmse"
+    results = (
+        F.when(F.col("is_unique"), F.col(name)).alias(name)
+        for name in ("intercept", *SLOPES, "rmse")
     )
+    return join_on(fits, scores, group, "left").select(*group, "train_rows", test_rows, *results)
 
 
 def cross_validate(examples: DataFrame, folds: int = 5) -> DataFrame:

@@ -2,25 +2,28 @@
 
 The counts are the sparse product of the owner-by-item matrix with its own transpose. Spark
 partitions the owners, each task multiplies its block of the matrix, and Spark adds up the blocks.
-There is no self-join and no row per owner and pair: a block reports a pair once, with its count.
+There is no row per owner and pair: a block reports a pair once, with its count.
 """
 
+import math
 import sys
 from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from claimforge.operators.skew import lookup, measured
+from claimforge.session import parallelism
 from claimforge.storage import materialize
 
 # Executors get the functions below with each task, so they need not have the package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-# These bound a task's memory: matrix entries per block, and products computed at a time.
+# These bound a task's memory: items per basket, entries per block, and products at a time.
+BASKET_ITEMS = 10_000
 BLOCK_ENTRIES = 8_000_000
 PRODUCTS_PER_STEP = 4_000_000
 
@@ -29,30 +32,24 @@ def frequent_pairs(holdings: DataFrame, owner: str, item: str, min_owners: int)
     """The pairs of text items that at least `min_owners` owners both hold.
 
     Columns: `item_a` < `item_b`, `owners_both`, `owners_a`, `owners_b` and `all_owners`. Repeats
-    and rows with a null are ignored. An owner's basket holds each shared item once, so its size is
-    bounded by the list of such items and not by the owner's rows.
+    and rows with a null are ignored. The items are hashed into sections of about `BASKET_ITEMS`,
+    usually just one, and an owner has one basket per section, however much it holds.
     """
-    holdings = holdings.select(owner, item).dropna()
-    # An item with too few rows or a single owner is in no pair. This test needs no distinct count.
-    most_owners = F.when(F.min(owner) < F.max(owner), F.count("*")).otherwise(1)
-    shared = measured(
-        holdings.groupBy(item)
-        .agg(most_owners.alias("_most_owners"))
-        .where(F.col("_most_owners") >= min_owners)
-        .select(item, F.col(item).alias("_shared"))
-    )
+    holdings = holdings.select(owner, item).toDF("owner", "item").dropna()
+    candidates = materialize(_candidates(holdings, min_owners))
+    sections = max(1, math.ceil(candidates.count() / BASKET_ITEMS))
     baskets = materialize(
-        lookup(holdings, shared, [item], "left")
-        .groupBy(owner)
-        .agg(F.sort_array(F.collect_set("_shared")).alias("items"))
+        lookup(holdings, candidates, ["item"], "left")
+        .groupBy("owner", _section("item", sections).alias("section"))
+        .agg(F.sort_array(F.collect_set("candidate")).alias("items"))
     )
 
-    # A frequent pair also occurs outside any `min_owners - 1` baskets. So the widest baskets, whose
+    # A frequent pair also occurs outside any `min_owners - 1` owners. So the widest owners, whose
     # products would cost most, are not multiplied: each item notes in one bit that they hold it.
-    widest = baskets.orderBy(F.size("items").desc(), owner).limit(min(min_owners - 1, 62))
+    by_width = baskets.where(F.col("section") == 0).orderBy(F.size("items").desc(), "owner")
     bit = F.lit(0).cast("long")
-    for place, (widest_owner,) in enumerate(widest.select(owner).collect()):
-        bit = F.when(F.col(owner) == widest_owner, 2**place).otherwise(bit)
+    for place, (widest,) in enumerate(by_width.select("owner").take(min(min_owners - 1, 62))):
+        bit = F.when(F.col("owner") == widest, 2**place).otherwise(bit)
 
     items = measured(
         baskets.select(F.explode("items").alias("item"), bit.alias("bit"))
@@ -61,10 +58,7 @@ def frequent_pairs(holdings: DataFrame, owner: str, item: str, min_owners: int)
         .where(F.col("owners") >= min_owners)
     )
     pairs = (
-        baskets.where(bit == 0)
-        .where(F.size("items") > 1)
-        .select("items")
-        .mapInArrow(_count_blocks, "item_a string, item_b string, owners long")
+        _products(baskets.where(bit == 0), sections)
         .groupBy("item_a", "item_b")
         .agg(F.sum("owners").alias("multiplied"))
     )
@@ -72,7 +66,7 @@ def frequent_pairs(holdings: DataFrame, owner: str, item: str, min_owners: int)
         renamed = items.toDF(f"item_{side}", f"owners_{side}", f"bits_{side}")
         pairs = lookup(pairs, renamed, [f"item_{side}"])
     both = F.col("multiplied") + F.bit_count(F.col("bits_a").bitwiseAND(F.col("bits_b")))
-    all_owners = baskets.select(F.count("*")).scalar()
+    all_owners = baskets.select(F.count_distinct("owner")).scalar()
     return pairs.where(both >= min_owners).select(
         "item_a",
         "item_b",
@@ -83,6 +77,40 @@ def frequent_pairs(holdings: DataFrame, owner: str, item: str, min_owners: int)
     )
 
 
+def _candidates(holdings: DataFrame, min_owners: int) -> DataFrame:
+    """The items that may have enough owners, found without a distinct count."""
+    most_owners = F.when(F.min("owner") < F.max("owner"), F.count("*")).otherwise(1)
+    return (
+        holdings.groupBy("item")
+        .agg(most_owners.alias("most_owners"))
+        .where(F.col("most_owners") >= min_owners)
+        .select("item", F.col("item").alias("candidate"))
+    )
+
+
+def _section(item: str, sections: int) -> Column:
+    return F.pmod(F.xxhash64(item), F.lit(sections))
+
+
+def _products(baskets: DataFrame, sections: int) -> DataFrame:
+    """Partial counts of the pairs within one basket, and across two baskets of one owner."""
+
+    def multiplied(rows: DataFrame) -> DataFrame:
+        blocks = rows.where(F.size("items") > 1).select("items")
+        return blocks.mapInArrow(_count_blocks, "item_a string, item_b string, owners long")
+
+    if sections == 1:
+        return multiplied(baskets)
+    merged = (
+        baskets.join(baskets.toDF("owner", "other_section", "other_items"), "owner")
+        .where(F.col("section") < F.col("other_section"))
+        .repartition(parallelism(baskets.sparkSession), "owner", "section", "other_section")
+        .select(F.sort_array(F.concat("items", "other_items")).alias("items"))
+    )
+    across = multiplied(merged).where(_section("item_a", sections) != _section("item_b", sections))
+    return multiplied(baskets).union(across)
+
+
 def _count_blocks(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Gather a task's baskets into blocks as large as memory allows, and multiply each."""
     block, entries = [], 0

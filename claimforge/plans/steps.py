@@ -23,7 +23,7 @@ from claimforge.sources.page_log import landed_records
 from claimforge.sources.paged import PagedSource, paged_json_source
 from claimforge.sources.parquet import parquet_sink
 from claimforge.sources.warehouse import Warehouse, curated_star
-from claimforge.sources.zone import processed_zone
+from claimforge.sources.zone import ProcessedZone
 from claimforge.storage import materialize, working_folder
 
 log = logging.getLogger(__name__)
@@ -61,7 +61,7 @@ def transform(
     """
     raw = read_raw_claims(spark, raw_path, plain_numerals, multi_line)
     clean = parquet_sink(clean_claims(raw), f"{curated_path}/{WIDE_TABLE}")
-    writes = [partial(processed_zone(spark, processed_path).overwrite, clean)] + [
+    writes = [partial(ProcessedZone(spark, processed_path).overwrite, clean)] + [
         partial(parquet_sink, rows, f"{curated_path}/{name}")
         for name, rows in build_star(clean)._asdict().items()
     ]

@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from claimforge.functions.text import blank_to_null, json_object
+from claimforge.functions.text import json_object
 from claimforge.operators.cleaning import valid_claims
 from claimforge.operators.skew import join_on, lookup
 from claimforge.revisions.latest import latest, unrevised
@@ -16,7 +16,8 @@ from claimforge.schema import (
 )
 from claimforge.session import freeze
 from claimforge.sources.keyed import KeyedTable
-from claimforge.sources.partitioned import Folder, PartitionedTable
+from claimforge.sources.partitioned import Folder
+from claimforge.sources.zone import ProcessedZone, with_folder_names, with_values
 from claimforge.storage import materialize
 
 _FACT_COLUMNS = [*CLAIM_KEY, *SOURCE_MEASURES, *DERIVED_MEASURES]
@@ -38,22 +39,19 @@ def current_facts(facts: KeyedTable) -> DataFrame:
     return valid_claims(facts.read()).select(*_FACT_COLUMNS, "revision_id")
 
 
-def merge_into_zone(zone: PartitionedTable, revisions: DataFrame) -> DataFrame:
+def merge_into_zone(zone: ProcessedZone, revisions: DataFrame) -> DataFrame:
     """Rewrite only the folders that lose or gain rows, and report on every folder.
 
     The zone keeps no versions, so `revisions` must include each claim's newest revision so far.
     """
-    zone.recover()
-    stored = zone.read()
+    zone.folders.recover()
+    stored = zone.folders.read()
     changes = materialize(latest(revisions.select(*stored.columns, *REVISION_ORDER)))
     revised_keys = changes.select(*CLAIM_KEY, F.lit(True).alias("is_revised"))
-    added = (
-        valid_claims(changes)
-        .select(*stored.columns)
-        .withColumns({level: blank_to_null(F.col(level)) for level in ZONE_LEVELS})
-    )
+    added = with_values(valid_claims(changes).select(*stored.columns))
 
-    marked = lookup(stored.select(*ZONE_LEVELS, *CLAIM_KEY), revised_keys, CLAIM_KEY, "left")
+    present = with_values(stored).select(*ZONE_LEVELS, *CLAIM_KEY)
+    marked = lookup(present, revised_keys, CLAIM_KEY, "left")
     arriving = added.select(*ZONE_LEVELS, F.lit(True).alias("is_added"))
     # One row per folder: no more than the file listing that Spark holds to read the zone.
     folders = freeze(
@@ -67,10 +65,11 @@ def merge_into_zone(zone: PartitionedTable, revisions: DataFrame) -> DataFrame:
         .withColumn("is_rewritten", F.col("rows_removed") + F.col("rows_added") > 0)
     )
 
-    rewritten = folders.where("is_rewritten")
+    named = with_folder_names(folders)
+    rewritten = named.where("is_rewritten")
     if not rewritten.isEmpty():
         kept = lookup(stored.where(_is_in(rewritten)), revised_keys, CLAIM_KEY, "left_anti")
-        zone.replace_folders(kept.unionByName(added), _emptied(folders))
+        zone.folders.replace_folders(kept.unionByName(with_folder_names(added)), _emptied(named))
 
     after = zone.read().groupBy(*ZONE_LEVELS).count()
     return join_on(folders, after, ZONE_LEVELS, "left").select(

@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from claimforge.revisions import history, merge
 from claimforge.sources.parquet import parquet_sink
 from claimforge.sources.tables import read_clean_claims, read_revisions
-from claimforge.sources.zone import processed_zone
+from claimforge.sources.zone import ProcessedZone
 from claimforge.storage import output_folder
 
 
@@ -21,7 +21,7 @@ def rewrite_changed_partitions(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
     """Write the processed zone, then rewrite only the folders that the revisions touch."""
-    zone = processed_zone(spark, output_folder(spark, output, "processed"))
+    zone = ProcessedZone(spark, output_folder(spark, output, "processed"))
     zone.overwrite(read_clean_claims(spark, data_dir))
     return merge.merge_into_zone(zone, read_revisions(spark, data_dir))
 

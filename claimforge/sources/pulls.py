@@ -9,6 +9,9 @@ from claimforge.session import small_table
 from claimforge.sources.page_log import latest_pages, pull_ends, request_outcomes
 from claimforge.sources.paged import PagedSource, page_offsets, request_pages
 
+# Readers hold up to a whole row group of bodies in memory, so a group covers only so many records.
+RECORDS_PER_ROW_GROUP = 50_000
+
 _LOG = INPUT_TABLES["api_pages"]
 
 
@@ -40,5 +43,7 @@ def pull(spark: SparkSession, source: PagedSource, log_path: str, pull_id: int)
         "page_size": F.lit(source.page_size),
     }
     responses = request_pages(lacking, source).withColumns(identity).to(_LOG)
-    responses.write.parquet(log_path, mode="append")
+    pages_per_group = max(1, RECORDS_PER_ROW_GROUP // source.page_size)
+    writer = responses.write.option("parquet.block.row.count.limit", pages_per_group)
+    writer.parquet(log_path, mode="append")
     return _read_log(spark, log_path).where(is_ours)

@@ -48,9 +48,9 @@ def processed_partition_manifest(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
     """Replace the processed zone and list what each of its folders holds."""
-    processed = zone.processed_zone(spark, output_folder(spark, output, "processed"))
+    processed = zone.ProcessedZone(spark, output_folder(spark, output, "processed"))
     processed.overwrite(read_clean_claims(spark, data_dir))
-    return zone.manifest(processed)
+    return processed.manifest()
 
 
 def processed_slice_read(
@@ -58,6 +58,6 @@ def processed_slice_read(
 ) -> DataFrame:
     """Replace the processed zone and read one state from it, by default the busiest."""
     clean = read_clean_claims(spark, data_dir)
-    processed = zone.processed_zone(spark, output_folder(spark, output, "processed"))
+    processed = zone.ProcessedZone(spark, output_folder(spark, output, "processed"))
     processed.overwrite(clean)
-    return zone.read_state(processed, state or zone.busiest_state(clean))
+    return processed.read_state(state or zone.busiest_state(clean))

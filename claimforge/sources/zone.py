@@ -1,21 +1,79 @@
 """The processed zone: clean claims in one folder per provider type and state."""
 
-from pyspark.sql import DataFrame, SparkSession
+from dataclasses import dataclass
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from claimforge.functions.money import exact_sum
-from claimforge.schema import CLEAN_CLAIMS, ZONE_LEVELS
+from claimforge.functions.text import blank_to_null
+from claimforge.schema import CLEAN_CLAIMS, ZONE_LEVEL_COPIES, ZONE_LEVELS
 from claimforge.sources.partitioned import PartitionedTable
 
+# A value of this size fits a file name of 255 bytes even if every character has to be escaped.
+MAX_FOLDER_BYTES = 80
+
+# Folders with these names would be read as null, or not be read at all.
+_RESERVED_FOLDERS = r"\A__HIVE_DEFAULT_PARTITION__\z|\._COPYING_\z"
+
+
+def _folder_name(value: Column) -> Column:
+    is_fit = (F.octet_length(value) <= MAX_FOLDER_BYTES) & ~value.rlike(_RESERVED_FOLDERS)
+    return F.when(is_fit, blank_to_null(value)).otherwise(F.sha2(value, 256))
+
+
+def with_folder_names(claims: DataFrame) -> DataFrame:
+    """Turn type and state into folder names: the value itself, or its hash if it is unfit."""
+    return claims.withColumns({level: _folder_name(F.col(level)) for level in ZONE_LEVELS})
+
+
+def with_values(stored: DataFrame) -> DataFrame:
+    """Undo `with_folder_names`, from the copies inside the files. Empty values become null."""
+    copies = zip(ZONE_LEVELS, ZONE_LEVEL_COPIES)
+    return stored.withColumns({level: blank_to_null(F.col(copy)) for level, copy in copies})
 
-def processed_zone(spark: SparkSession, path: str) -> PartitionedTable:
-    """The zone at a path. Null and empty values share a folder and are read back as null."""
-    return PartitionedTable(spark, path, CLEAN_CLAIMS, ZONE_LEVELS)
 
+@dataclass(frozen=True)
+class ProcessedZone:
+    """The zone at `path`. Null and empty values share a folder and are read back as null."""
 
-def read_state(zone: PartitionedTable, state: str | None) -> DataFrame:
-    """One state's claims. Only the files in that state's folders are opened."""
-    return zone.read().where(F.col("state") == state)
+    spark: SparkSession
+    path: str
+
+    @property
+    def folders(self) -> PartitionedTable:
+        """The dataset as it is stored, with folder names as type and state."""
+        return PartitionedTable(self.spark, self.path, CLEAN_CLAIMS, ZONE_LEVELS)
+
+    def overwrite(self, clean: DataFrame) -> None:
+        """Replace the whole zone. Folders that only an earlier write had are gone after it."""
+        self.folders.overwrite(with_folder_names(clean))
+
+    def read(self) -> DataFrame:
+        """All claims in the zone."""
+        return with_values(self.folders.read())
+
+    def read_state(self, state: str | None) -> DataFrame:
+        """One state's claims. Only the files in that state's folders are opened."""
+        folder = _folder_name(F.lit(state).cast("string"))
+        return with_values(self.folders.read().where(F.col("state") == folder))
+
+    def manifest(self) -> DataFrame:
+        """What each folder holds: rows, distinct providers, payments and data files."""
+        stored = self.read()
+        # Each data file has exactly one first row, which saves a second distinct count.
+        is_first_row = stored.metadataColumn("_metadata")["row_index"] == 0
+        per_provider = stored.groupBy(*ZONE_LEVELS, "provider_id").agg(
+            F.count("*").alias("rows"),
+            exact_sum("total_medicare_payment").alias("payment"),
+            F.count_if(is_first_row).alias("files"),
+        )
+        return per_provider.groupBy(*ZONE_LEVELS).agg(
+            F.sum("rows").alias("row_count"),
+            F.count("provider_id").alias("provider_count"),
+            F.sum("payment").cast("double").alias("total_payment"),
+            F.sum("files").alias("file_count"),
+        )
 
 
 def busiest_state(claims: DataFrame) -> str | None:
@@ -23,21 +81,3 @@ def busiest_state(claims: DataFrame) -> str | None:
     counts = claims.where(F.col("state") != "").groupBy("state").count()
     busiest = counts.orderBy(F.desc("count"), "state").first()
     return busiest.state if busiest else None
-
-
-def manifest(zone: PartitionedTable) -> DataFrame:
-    """What each folder holds: rows, distinct providers, payments and data files."""
-    stored = zone.read()
-    # Each data file has exactly one first row, which saves a second distinct count.
-    is_first_row = stored.metadataColumn("_metadata")["row_index"] == 0
-    per_provider = stored.groupBy(*ZONE_LEVELS, "provider_id").agg(
-        F.count("*").alias("rows"),
-        exact_sum("total_medicare_payment").alias("payment"),
-        F.count_if(is_first_row).alias("files"),
-    )
-    return per_provider.groupBy(*ZONE_LEVELS).agg(
-        F.sum("rows").alias("row_count"),
-        F.count("provider_id").alias("provider_count"),
-        F.sum("payment").cast("double").alias("total_payment"),
-        F.sum("files").alias("file_count"),
-    )

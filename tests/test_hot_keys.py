@@ -110,7 +110,9 @@ def test_quantiles_are_exact_for_ties_and_crowded_values(spark, as_if_huge):
 
 
 @pytest.mark.parametrize("min_owners", [1, 5])
-def test_pair_counts_equal_brute_force_across_blocks(spark, monkeypatch, min_owners):
+@pytest.mark.parametrize("basket_items", [4, 100])
+def test_pair_counts_equal_brute_force_across_blocks(spark, monkeypatch, min_owners, basket_items):
+    monkeypatch.setattr(cooccurrence, "BASKET_ITEMS", basket_items)
     monkeypatch.setattr(cooccurrence, "BLOCK_ENTRIES", 30)
     monkeypatch.setattr(cooccurrence, "PRODUCTS_PER_STEP", 20)
     rng, items = random.Random(4), [*"abcdefghijklmnop", "", "Z", "￮", "😀"]

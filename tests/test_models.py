@@ -9,7 +9,7 @@ from pyspark.ml.evaluation import RegressionEvaluator
 from pyspark.ml.regression import DecisionTreeRegressor
 from pyspark.sql import functions as F
 
-from claimforge.ml import cells, diagnostics, models, queries, robust
+from claimforge.ml import cells, diagnostics, least_squares, models, queries, robust
 from claimforge.ml.examples import FEATURES, LABEL, cached_split, training_set
 from claimforge.ml.metrics import METRICS, regression_metrics
 from claimforge.operators.cleaning import clean_claims
@@ -58,11 +58,14 @@ def test_least_squares_recovers_a_linear_price(spark):
     assert [fitted.intercept, *fitted.coefficients] == pytest.approx([50, 2, -1, 0.5])
 
 
-@pytest.mark.parametrize("services", ["20", "total_beneficiaries"])
+@pytest.mark.parametrize("services", ["20.1D", "total_beneficiaries", "avg_submitted_charge / 3"])
 def test_least_squares_copes_with_a_redundant_feature(spark, services):
     examples = examples_of(spark, priced_claims(50, lambda _, b, c: b + 0.5 * c))
     examples = examples.withColumn("total_services", F.expr(services))
     assert scores(models.linear_regression(examples), examples).rmse < 1e-4
+    assert_same_rows(least_squares.cross_validate(examples).select("rmse"), [(0.0,)] * 5, 1e-9)
+    per_code = least_squares.models_per_group(examples, ["hcpcs_code"])
+    assert rows_of(per_code.select("intercept", *least_squares.SLOPES, "rmse")) == [(None,) * 5]
 
 
 @pytest.mark.parametrize("name", ["forest", "boosted"])

@@ -4,15 +4,16 @@ import io
 import urllib.error
 import urllib.request
 
+import pyarrow.parquet as pq
 import pytest
 
 from claimforge.plans import steps
 from claimforge.sources.csv_files import read_raw_text
 from claimforge.sources.page_checks import refetch_plan
 from claimforge.sources.paged import PagedSource, paged_json_source
-from claimforge.sources.pulls import pull
+from claimforge.sources.pulls import RECORDS_PER_ROW_GROUP, pull
 from tests.datasets import claim, publish_pages
-from tests.support import assert_same_rows, rows_of
+from tests.support import assert_same_rows, data_files, rows_of
 
 
 def claims(count: int) -> list[dict]:
@@ -63,6 +64,14 @@ def test_a_second_pull_asks_only_for_the_pages_that_failed(spark, tmp_path):
     assert steps.ingest(spark, mended, str(tmp_path / "raw")) == 12
 
 
+def test_large_pages_are_logged_in_small_row_groups(spark, tmp_path):
+    size, limit = RECORDS_PER_ROW_GROUP // 2, RECORDS_PER_ROW_GROUP * 3
+    source = PagedSource(publish_pages(tmp_path, [], size, limit), size, limit, requests_at_once=1)
+    pull(spark, source, str(tmp_path / "log"), pull_id=1)
+    (file,) = data_files(tmp_path / "log")
+    assert pq.read_metadata(file).num_row_groups == 3
+
+
 class Page(io.BytesIO):
     status = 200
 

@@ -9,7 +9,7 @@ from claimforge.operators.star import build_star
 from claimforge.plans import steps
 from claimforge.plans.refresh import Refresh
 from claimforge.schema import STAR_TABLES
-from claimforge.sources.zone import processed_zone
+from claimforge.sources.zone import ProcessedZone
 from tests.datasets import claim, frame, priced_claims, response
 from tests.support import SMALL_MODELS, Stopped, assert_same_rows, rows_of, stop_at
 
@@ -45,7 +45,7 @@ def test_a_new_refresh_replaces_the_data_and_adds_runs(spark, refresh, tmp_path)
 
     wide = spark.read.parquet(str(tmp_path / "curated" / steps.WIDE_TABLE))
     assert wide.count() == 20
-    assert_same_rows(processed_zone(spark, str(tmp_path / "processed")).read(), wide)
+    assert_same_rows(ProcessedZone(spark, str(tmp_path / "processed")).read(), wide)
     assert not list(tmp_path.rglob("state=ZZ"))
     for loaded, derived in zip(refresh.warehouse.star(), build_star(wide)):
         assert_same_rows(loaded, derived)

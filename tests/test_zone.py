@@ -17,7 +17,7 @@ ODD_TYPE = "a/b: 'c' \"d\" 5%25=${e}\\"
 
 @pytest.fixture
 def processed(spark, tmp_path):
-    return zone.processed_zone(spark, str(tmp_path))
+    return zone.ProcessedZone(spark, str(tmp_path))
 
 
 def fill(processed, *folders) -> None:
@@ -33,7 +33,7 @@ def folder_names(path) -> set[str]:
 def test_folder_values_survive_and_blanks_share_the_null_folder(processed):
     fill(processed, (ODD_TYPE, "01"), ("T ", "NA"), ("t", None), ("t", ""))
     assert_same_rows(
-        zone.manifest(processed),
+        processed.manifest(),
         [
             (ODD_TYPE, "01", 1, 1, 800.0, 1),
             ("T ", "NA", 1, 1, 800.0, 1),
@@ -43,6 +43,19 @@ def test_folder_values_survive_and_blanks_share_the_null_folder(processed):
     assert_same_rows(processed.read().select("state_col"), zip(["01", "NA", None, ""]))
 
 
+@pytest.mark.parametrize("unfit", ["/" * 90, "x._COPYING_", "__HIVE_DEFAULT_PARTITION__"])
+def test_values_that_cannot_name_a_folder_are_stored_found_and_revised(spark, processed, unfit):
+    fill(processed, (unfit, unfit), (unfit, None), ("A", unfit))
+    assert_same_rows(processed.read_state(unfit).select("provider_type"), [(unfit,), ("A",)])
+
+    moved = frame(spark, [revision(1, provider_id=0, state=unfit)], "claim_revisions")
+    report = merge_into_zone(processed, standardize(moved))
+    assert_same_rows(
+        report.select("provider_type", "state", "rows_after"),
+        [(unfit, unfit, 0), (unfit, None, 1), ("A", unfit, 1), ("General Care", unfit, 1)],
+    )
+
+
 def test_the_manifest_accounts_for_every_clean_claim(spark, awkward_dir):
     folders = defaultdict(list)
     for row in read_clean_claims(spark, awkward_dir).collect():
@@ -69,7 +82,7 @@ def test_a_slice_opens_no_file_of_another_state(processed, tmp_path):
     fill(processed, ("A", "AA"), ("A", "BB"), ("B", "AA"))
     # Damaged on purpose: reading this file would fail.
     data_files(tmp_path / "provider_type=A" / "state=BB").pop().write_bytes(b"no Parquet at all")
-    assert_same_rows(zone.read_state(processed, "AA").select("provider_id"), [(0,), (2,)])
+    assert_same_rows(processed.read_state("AA").select("provider_id"), [(0,), (2,)])
 
 
 @pytest.fixture
