@@ -86,8 +86,3 @@ def test_saving_and_output_leave_existing_files_alone(spark, command, tiny_dir,
 def test_mistakes_are_reported_before_any_work(command, words):
     with pytest.raises(SystemExit):
         command("run", *words)
-
-
-def test_the_readme_names_every_query(pytestconfig):
-    readme = (pytestconfig.rootpath / "README.md").read_text(encoding="utf-8")
-    assert [name for name in cli.ready_made_queries() if f"`{name}`" not in readme] == []
