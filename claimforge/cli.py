@@ -165,7 +165,12 @@ def _add_source_options(command: ArgumentParser, live_only: bool) -> None:
     if not live_only:
         source.add_argument("--page-log", help="log of responses that were fetched earlier")
     command.add_argument("--page-size", type=int, default=PagedSource.page_size)
-    command.add_argument("--row-limit", type=int, default=PagedSource.row_limit)
+    command.add_argument(
+        "--row-limit",
+        type=int,
+        default=PagedSource.row_limit,
+        help="every offset below it is requested (default: %(default)s)",
+    )
     command.add_argument("--requests-at-once", type=int, help="to spare the source")
 
 

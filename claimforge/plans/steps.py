@@ -43,7 +43,10 @@ def ingest(spark: SparkSession, source: Source, raw_path: str) -> int:
     # Fetching ends before landing starts, so a failing source does not cost the last copy.
     with working_folder(spark) as work:
         fetched = materialize(paged_json_source(spark, source), f"{work}/records")
-        return land_raw_csv(fetched, raw_path)
+        landed = land_raw_csv(fetched, raw_path)
+    if landed >= source.row_limit:
+        log.warning("the row limit of %d was reached; the source may hold more", source.row_limit)
+    return landed
 
 
 def transform(

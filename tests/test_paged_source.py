@@ -29,6 +29,15 @@ def test_every_page_below_the_limit_is_read_whole(spark, tmp_path, published, ro
     assert sorted(int(row.rndrng_npi) for row in records) == list(range(fetched))
 
 
+@pytest.mark.parametrize(("row_limit", "warns"), [(10, True), (15, False)])
+def test_ingest_warns_when_the_limit_may_have_cut_the_source(
+    spark, tmp_path, caplog, row_limit, warns
+):
+    source = PagedSource(publish_pages(tmp_path, claims(12), 5, 15), 5, row_limit)
+    steps.ingest(spark, source, str(tmp_path / "raw"))
+    assert ("may hold more" in caplog.text) == warns
+
+
 @pytest.mark.parametrize(("requests_at_once", "tasks"), [(None, 4), (2, 2)])
 def test_pages_are_fetched_by_several_tasks(spark, requests_at_once, tasks):
     source = PagedSource("https://source.invalid/claims", 5, 20, requests_at_once)
