@@ -6,7 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from claimforge import storage
 from claimforge.schema import ZONE_LEVELS
+from claimforge.session import small_table
 
 # For each declared type, the other stored types whose every value it can hold.
 LOSSLESS_SOURCES = {
@@ -38,6 +40,13 @@ def parquet_partitioned_sink(
     writer.parquet(path, mode="overwrite", partitionBy=list(by))
 
 
+def parquet_or_empty(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    """A dataset of a known schema, which has no rows until something is written to it."""
+    if not storage.exists(spark, path):
+        return small_table(spark, [], schema)
+    return spark.read.schema(schema).parquet(path)
+
+
 def parquet_typed_scan(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """The declared columns of a dataset, in declared order, refusing anything lossy."""
     stored = spark.read.parquet(path)

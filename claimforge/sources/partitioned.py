@@ -10,7 +10,7 @@ from pyspark.sql.types import StructType
 from claimforge import storage
 from claimforge.sources.parquet import parquet_partitioned_sink
 
-Folder = Sequence[str | int | None]
+Folder = Sequence[str | None]
 
 
 @dataclass(frozen=True)
@@ -91,7 +91,7 @@ class PartitionedTable:
             self.spark.catalog.dropTempView(view)
 
 
-def _literal(value: str | int | None) -> str:
+def _literal(value: str | None) -> str:
     if value is None:
         return "NULL"
-    return "'" + str(value).replace("\\", "\\\\").replace("'", "\\'").replace("$", "\\u0024") + "'"
+    return "'" + value.replace("\\", "\\\\").replace("'", "\\'").replace("$", "\\u0024") + "'"

@@ -3,11 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from claimforge import storage
 from claimforge.schema import INPUT_TABLES
-from claimforge.session import small_table
 from claimforge.sources.page_log import latest_pages, pull_ends, request_outcomes
 from claimforge.sources.paged import PagedSource, page_offsets, request_pages
+from claimforge.sources.parquet import parquet_or_empty
 
 # Readers hold up to a whole row group of bodies in memory, so a group covers only so many records.
 RECORDS_PER_ROW_GROUP = 50_000
@@ -15,19 +14,13 @@ RECORDS_PER_ROW_GROUP = 50_000
 _LOG = INPUT_TABLES["api_pages"]
 
 
-def _read_log(spark: SparkSession, path: str) -> DataFrame:
-    if not storage.exists(spark, path):
-        return small_table(spark, [], _LOG)
-    return spark.read.schema(_LOG).parquet(path)
-
-
 def pull(spark: SparkSession, source: PagedSource, log_path: str, pull_id: int) -> DataFrame:
     """Request the pages that a pull still lacks, log the responses, and return the pull's log.
 
     A failed request is logged instead of failing the job, and the next call asks for that page
     again. Good pages, and those beyond a known end, are not fetched twice. One writer at a time.
     """
-    log, is_ours = _read_log(spark, log_path), F.col("pull_id") == pull_id
+    log, is_ours = parquet_or_empty(spark, log_path, _LOG), F.col("pull_id") == pull_id
     pages = latest_pages(request_outcomes(log.where(is_ours)))
     offset, end = F.col("page_offset"), pull_ends(pages).select("end_offset").scalar()
     lacking = (
@@ -46,4 +39,4 @@ def pull(spark: SparkSession, source: PagedSource, log_path: str, pull_id: int)
     pages_per_group = max(1, RECORDS_PER_ROW_GROUP // source.page_size)
     writer = responses.write.option("parquet.block.row.count.limit", pages_per_group)
     writer.parquet(log_path, mode="append")
-    return _read_log(spark, log_path).where(is_ours)
+    return parquet_or_empty(spark, log_path, _LOG).where(is_ours)

@@ -7,18 +7,40 @@ from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import DateType, StructType
 
 from claimforge.functions.dates import utc_day
 from claimforge.ml.examples import FEATURES, LABEL
 from claimforge.ml.models import predict
 from claimforge.operators.cleaning import clean_claims, standardize
 from claimforge.revisions.latest import with_contribution
-from claimforge.schema import CLEAN_CLAIMS
+from claimforge.schema import BIGINT, CLEAN_CLAIMS, DOUBLE, STRING, TIMESTAMP, struct_of
 from claimforge.sources.parquet import parquet_sink
 from claimforge.streaming.runner import first_deliveries, start
 
 LATE_AFTER_HOURS = 24
 
+# The tables that the three streams keep.
+CLEAN_REVISIONS = StructType(
+    [*struct_of(revision_id=BIGINT, published_at=TIMESTAMP), *CLEAN_CLAIMS]
+)
+SCORED_REVISIONS = struct_of(
+    revision_id=BIGINT,
+    provider_id=BIGINT,
+    hcpcs_code=STRING,
+    avg_medicare_payment=DOUBLE,
+    prediction=DOUBLE,
+    residual=DOUBLE,
+)
+DAILY_INTAKE = struct_of(
+    published_day=DateType(),
+    revision_count=BIGINT,
+    late_count=BIGINT,
+    valid_count=BIGINT,
+    rejected_count=BIGINT,
+    total_payment=DOUBLE,
+)
+
 
 def _append(rows: DataFrame, path: str, checkpoint: str, every: str | None) -> StreamingQuery:
     writer = rows.writeStream.format("parquet").option("path", path)
@@ -29,7 +51,7 @@ def append_clean_claims(
     revisions: DataFrame, path: str, checkpoint: str, every: str | None = None
 ) -> StreamingQuery:
     """Append every valid revision, cleaned, to a Parquet folder."""
-    clean = clean_claims(revisions).select("revision_id", "published_at", *CLEAN_CLAIMS.names)
+    clean = clean_claims(revisions).select(*CLEAN_REVISIONS.names)
     return _append(first_deliveries(clean), path, checkpoint, every)
 
 

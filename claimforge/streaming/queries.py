@@ -10,6 +10,7 @@ from claimforge import storage
 from claimforge.ml.examples import cached_split, training_set
 from claimforge.ml.models import linear_regression, save_model
 from claimforge.ml.tracking import new_id
+from claimforge.sources.parquet import parquet_or_empty
 from claimforge.sources.tables import read_clean_claims, read_star, stream_table
 from claimforge.streaming import claims, upserts
 from claimforge.streaming.ledger import RevenueLedger
@@ -44,7 +45,7 @@ def stream_clean_claims(spark: SparkSession, data_dir: str, output: str | None =
     table, checkpoint = _folders(spark, output, "clean_revisions")
     revisions = stream_table(spark, data_dir, "claim_revisions")
     claims.append_clean_claims(revisions, table, checkpoint).awaitTermination()
-    return spark.read.parquet(table)
+    return parquet_or_empty(spark, table, claims.CLEAN_REVISIONS)
 
 
 def stream_provider_upsert(
@@ -74,7 +75,7 @@ def stream_daily_intake(spark: SparkSession, data_dir: str, output: str | None =
     table, checkpoint = _folders(spark, output, "daily_intake")
     revisions = stream_table(spark, data_dir, "claim_revisions")
     claims.count_daily_intake(revisions, table, checkpoint).awaitTermination()
-    return spark.read.parquet(table)
+    return parquet_or_empty(spark, table, claims.DAILY_INTAKE)
 
 
 def stream_score_claims(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -83,4 +84,4 @@ def stream_score_claims(spark: SparkSession, data_dir: str, output: str | None =
     model_path = _saved_model(spark, data_dir, f"{table}_model")
     revisions = stream_table(spark, data_dir, "claim_revisions")
     claims.append_scores(revisions, model_path, table, checkpoint).awaitTermination()
-    return spark.read.parquet(table)
+    return parquet_or_empty(spark, table, claims.SCORED_REVISIONS)

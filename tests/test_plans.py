@@ -3,14 +3,21 @@
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
 from claimforge.ml import queries as ml
 from claimforge.operators import queries as operators
+from claimforge.operators.star import Star
+from claimforge.plans.queries import PAYMENTS_BY_ENTITY_AND_DRUG
 from claimforge.reports import queries as reports
+from claimforge.reports.revenue import DRUG_SHARE_REPORT
 from claimforge.sources import page_log
 from claimforge.sources import queries as sources
-from claimforge.sources.tables import read_table
-from tests.support import plan_of
+from claimforge.sources.tables import read_star, read_table
+from claimforge.sources.warehouse import sql_query
+from claimforge.storage import materialize
+from tests.datasets import priced_claims, write_tables
+from tests.support import plan_of, settings
 
 
 @pytest.mark.parametrize("query", [operators.fact_claims, ml.training_split])
@@ -50,3 +57,20 @@ def test_texts_are_parsed_once_and_inside_the_jvm(spark, tiny_dir):
     lines = plan_of(sources.csv_typed_scan(spark, tiny_dir))
     assert pages.count("from_json") == lines.count("regexp_extract_all(concat(line_text") - 1 == 1
     assert not re.search("Python|Arrow|Pandas", pages + lines)
+
+
+@pytest.mark.parametrize(
+    "text", [DRUG_SHARE_REPORT, PAYMENTS_BY_ENTITY_AND_DRUG], ids=["drug share", "free SQL"]
+)
+def test_spark_can_split_a_hot_code_in_the_sql_reports(spark, as_if_huge, tmp_path, text):
+    rows = priced_claims(3_000, lambda a, b, charge: charge / 2)
+    star = read_star(spark, write_tables(tmp_path, raw_claims=rows))
+    small_thresholds = {
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "2k",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "2k",
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    }
+    drugs = star.dim_procedure.withColumn("drug_indicator", F.lit("Y"))
+    stored = Star._make(map(materialize, star._replace(dim_procedure=drugs)))
+    with settings(spark, small_thresholds):
+        assert "SortMergeJoin(skew=true) [hcpcs_code" in plan_of(sql_query(stored, text))

@@ -56,6 +56,15 @@ def test_a_batch_that_crashes_half_way_is_done_again(spark, tmp_path, name, owne
     assert_same_rows(catch_up(), duck(data, statement("streaming", name)))
 
 
+@pytest.mark.parametrize("name", statement_names("streaming"))
+def test_a_stream_can_start_before_its_first_file(spark, tmp_path, name):
+    deliver(tmp_path, "raw_claims", [claim()])
+    for table in ("claim_revisions", "api_pages"):
+        (tmp_path / f"{table}.parquet").mkdir()
+    starts_from_extract = name in ("stream_provider_upsert", "stream_revenue_by_state")
+    assert getattr(queries, name)(spark, str(tmp_path)).count() == int(starts_from_extract)
+
+
 def test_a_running_stream_picks_up_new_files(spark, tmp_path):
     data, table = write_tables(tmp_path / "data"), str(tmp_path / "table")
     arriving = stream_table(spark, data, "claim_revisions")
