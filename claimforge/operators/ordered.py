@@ -19,7 +19,7 @@ from claimforge.operators.skew import (
 )
 from claimforge.session import freeze
 
-_SLICE = "_slice"
+SLICE = "_slice"
 _EARLIER_ROWS = (Window.unboundedPreceding, -1)
 
 
@@ -63,20 +63,28 @@ class OrderedGroups:
     cut_groups: DataFrame | None = None
 
     @classmethod
-    def of(cls, rows: DataFrame, group: Sequence[str], order: Sequence[str]) -> "OrderedGroups":
+    def of(
+        cls, rows: DataFrame, group: Sequence[str], order: Sequence[str], floor: int | None = None
+    ) -> "OrderedGroups":
         """Find the hot groups and cut them. Without `group`, all rows are one hot group.
 
-        The rows are read more than once, so materialize them first if they are costly.
+        Groups of up to `floor` rows stay whole. The rows are read more than once, so materialize
+        them first if they are costly.
         """
         if not group:
             piece_rows = rows.count() / max_pieces(rows)
             return cls(_cut(rows, rows, order, piece_rows), group, order)
-        hot = find_hot_keys(rows, group)
+        hot = find_hot_keys(rows, group, floor)
         if hot is None:
             return cls(rows, group, order)
         hot_rows = join_on(rows, F.broadcast(hot.table), group, "left_semi")
         return cls(_cut(rows, hot_rows, [*group, *order], hot.piece_rows), group, order, hot.table)
 
+    @property
+    def is_cut(self) -> bool:
+        """Whether any group was cut, so that the rows have the column `SLICE`."""
+        return SLICE in self.rows.columns
+
     def previous(self, value: Column) -> Running:
         """The value in the row before; null for the group's first row."""
         return self._neighbour(value, F.max, -1)
@@ -95,8 +103,7 @@ class OrderedGroups:
 
     def scan(self, **outputs: Running) -> "OrderedGroups":
         """Add one column per running aggregate."""
-        is_cut = _SLICE in self.rows.columns
-        pieces = [*self.group, _SLICE] if is_cut else self.group
+        pieces = [*self.group, SLICE] if self.is_cut else self.group
         window = Window.partitionBy(*pieces).orderBy(*self.order)
         rows = self.rows.withColumns(
             {
@@ -105,7 +112,7 @@ class OrderedGroups:
             }
         )
         carried = {name: f"_carried_{name}" for name in outputs}
-        if is_cut:
+        if self.is_cut:
             carries = self._carries(outputs).withColumnsRenamed(carried)
             rows = join_on(rows, F.broadcast(carries), pieces, "left")
         else:
@@ -118,17 +125,17 @@ class OrderedGroups:
 
     def result(self) -> DataFrame:
         """The rows with the columns added so far."""
-        return self.rows.drop(_SLICE)
+        return self.rows.drop(SLICE)
 
     def _carries(self, outputs: dict[str, Running]) -> DataFrame:
         """What each slice takes over from the others: a few rows per task of the session."""
         rows = self.rows
         if self.cut_groups is not None:
             rows = join_on(rows, F.broadcast(self.cut_groups), self.group, "left_semi")
-        summaries = rows.groupBy(*self.group, _SLICE).agg(
+        summaries = rows.groupBy(*self.group, SLICE).agg(
             *(output.fold(output.value).alias(name) for name, output in outputs.items())
         )
-        slices = Window.partitionBy(*self.group).orderBy(_SLICE)
+        slices = Window.partitionBy(*self.group).orderBy(SLICE)
         return summaries.withColumns(
             {
                 name: output.fold(F.col(name)).over(slices.rowsBetween(*output.frame))
@@ -153,8 +160,8 @@ def _cut(
     cut_count = cuts.select(F.size("cuts")).first()[0]
 
     # A binary search for the number of cut points below the row, one bit at a time.
-    rows = rows.withColumn(_SLICE, F.lit(0))
+    rows = rows.withColumn(SLICE, F.lit(0))
     for bit in reversed(range(cut_count.bit_length())):
-        is_beyond = F.get(cuts.scalar(), F.col(_SLICE) + (2**bit - 1)) < place
-        rows = rows.withColumn(_SLICE, F.col(_SLICE) + F.when(is_beyond, 2**bit).otherwise(0))
+        is_beyond = F.get(cuts.scalar(), F.col(SLICE) + (2**bit - 1)) < place
+        rows = rows.withColumn(SLICE, F.col(SLICE) + F.when(is_beyond, 2**bit).otherwise(0))
     return rows

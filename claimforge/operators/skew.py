@@ -39,12 +39,13 @@ def max_pieces(rows: DataFrame) -> int:
     return PIECES_PER_TASK * parallelism(rows.sparkSession)
 
 
-def find_hot_keys(rows: DataFrame, keys: Sequence[str]) -> HotKeys | None:
+def find_hot_keys(rows: DataFrame, keys: Sequence[str], floor: int | None = None) -> HotKeys | None:
     """Estimate from a sample which keys hold more than one piece of the rows.
 
-    The estimate only decides how work is spread. No result depends on it.
+    A piece has at least `floor` rows, by default as many as the session's setting says. The
+    estimate only decides how work is spread. No result depends on it.
     """
-    floor = min_piece_rows(rows)
+    floor = floor or min_piece_rows(rows)
     fraction = min(1.0, SAMPLED_ROWS_PER_PIECE / floor)
     sample = rows.select(*keys).sample(fraction, seed=1)
     sizes = sample.groupBy(*keys).agg((F.count("*") / fraction).alias("_size"))

@@ -4,9 +4,8 @@ from pathlib import Path
 
 import pytest
 
-from claimforge.session import build_session
+from claimforge.session import build_session, settings
 from tests import datasets
-from tests.support import settings
 
 
 @pytest.fixture(scope="session")
@@ -28,6 +27,8 @@ def spark(tmp_path_factory):
 
 @pytest.fixture(scope="session")
 def data_root() -> Path:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1")
     return Path(os.environ["TEST_DATA_DIR"])
 
 

@@ -14,7 +14,7 @@ from claimforge.functions import dates, money, text
 from claimforge.schema import BIGINT, DOUBLE
 from claimforge.session import small_table
 from tests.datasets import csv_record
-from tests.support import settings
+from claimforge.session import settings
 
 
 def evaluate(spark, expression, values, data_type="string") -> list:

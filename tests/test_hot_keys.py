@@ -10,8 +10,8 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from claimforge.operators import cooccurrence, ordered, quantiles, skew
-from claimforge.session import small_table
-from tests.support import assert_same_rows, plan_of, rows_of, settings
+from claimforge.session import settings, small_table
+from tests.support import assert_same_rows, plan_of, rows_of
 
 ROWS = 6_000
 

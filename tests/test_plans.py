@@ -11,13 +11,14 @@ from claimforge.operators.star import Star
 from claimforge.plans.queries import PAYMENTS_BY_ENTITY_AND_DRUG
 from claimforge.reports import queries as reports
 from claimforge.reports.revenue import DRUG_SHARE_REPORT
+from claimforge.session import settings
 from claimforge.sources import page_log
 from claimforge.sources import queries as sources
 from claimforge.sources.tables import read_star, read_table
 from claimforge.sources.warehouse import sql_query
 from claimforge.storage import materialize
 from tests.datasets import priced_claims, write_tables
-from tests.support import plan_of, settings
+from tests.support import plan_of
 
 
 @pytest.mark.parametrize("query", [operators.fact_claims, ml.training_split])

@@ -5,8 +5,9 @@ from importlib import import_module
 import pytest
 
 from claimforge.cli import QUERY_PACKAGES
+from claimforge.session import settings
 from claimforge.statements import statement, statement_names
-from tests.support import assert_same_rows, duck, settings
+from tests.support import assert_same_rows, duck
 
 QUERIES = {name: package for package in QUERY_PACKAGES for name in statement_names(package)}
 
