@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from claimforge.llm.merges import MergeTable
-from claimforge.llm.words import list_array, offsets_of, split_words, text_function
+from claimforge.llm.words import list_array, offsets_of, split_words, text_function, utf8_bytes
 
 DEFAULT_VOCABULARY = "word_bpe_49k.json"
 
@@ -112,9 +112,7 @@ class WordBpe:
                 yield from (piece for piece, _ in pieces)
 
     def _encode_pieces(self, pieces: pa.Array) -> pa.ListArray:
-        offsets = offsets_of(pc.binary_length(pieces).to_numpy())
-        joined = pc.binary_join(list_array([0, len(pieces)], pieces), "")[0]
-        data = np.frombuffer(joined.as_buffer(), np.uint8)
+        data, offsets = utf8_bytes(pieces)
         symbols, last = self.inner_ids[data], offsets[1:] - 1
         symbols[last] = self.final_ids[data[last]]
         merged = self.merges.apply(symbols, offsets)

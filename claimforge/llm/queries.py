@@ -3,7 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from claimforge.llm import bpe, mixing, quality, token_lengths
+from claimforge.llm import bpe, language, line_dedup, mixing, near_dedup, quality, token_lengths
+from claimforge.llm.language_model import fit_language_model
 from claimforge.llm.tables import read_text_table
 
 
@@ -12,6 +13,29 @@ def repetition_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.quality_report(read_text_table(spark, data_dir, "documents"))
 
 
+def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Delete later copies of repeated runs of lines, and show what is left of each document."""
+    return line_dedup.line_dedup_report(read_text_table(spark, data_dir, "documents"))
+
+
+def fused_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Identify the language of every page and document, with a model fitted on the documents.
+
+    A row has either a page_id or a doc_id. A document declares nothing, and its source is its host.
+    """
+    documents = read_text_table(spark, data_dir, "documents")
+    clues = language.page_clues(read_text_table(spark, data_dir, "pages")).unionByName(
+        documents.select("doc_id", "text", F.col("source").alias("host")), allowMissingColumns=True
+    )
+    return language.identify_languages(clues, fit_language_model(documents), ["doc_id", "page_id"])
+
+
+def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Group the documents whose five-word shingles are 85% alike, and keep the first of each."""
+    documents = read_text_table(spark, data_dir, "documents")
+    return near_dedup.near_duplicates(documents, near_dedup.Similarity(threshold=0.85))
+
+
 def fair_queue_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show what a mix of the corpus' own size takes, with sources weighing 1, 2, 3 in turn."""
     sizes = mixing.document_sizes(read_text_table(spark, data_dir, "documents"))

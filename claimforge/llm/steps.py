@@ -32,10 +32,21 @@ def workspace(spark: SparkSession) -> Iterator[Store]:
         yield lambda rows: stored(rows, f"{folder}/{next(numbers)}")
 
 
-def even_groups(rows: DataFrame, group: Sequence[str], order: Sequence[str]) -> OrderedGroups:
-    """Stored rows in ordered groups, each cut if it is larger than a task's share of them."""
+def slice_rows(rows: DataFrame) -> int:
+    """How many of the stored rows make a slice that is a small part of a task's share."""
     smallest = min(SMALLEST_SLICE_ROWS, min_piece_rows(rows))
-    return OrderedGroups.of(rows, group, order, max(smallest, rows.count() // max_pieces(rows)))
+    return max(smallest, rows.count() // max_pieces(rows))
+
+
+def even_groups(rows: DataFrame, group: Sequence[str], order: Sequence[str]) -> OrderedGroups:
+    """Stored rows in ordered groups, each cut if it is larger than a slice."""
+    return OrderedGroups.of(rows, group, order, slice_rows(rows))
+
+
+def wide_hash(value: Column) -> Column:
+    """A hash of 128 bits, so that even trillions of distinct values do not collide."""
+    halves = (F.lpad(F.hex(F.xxhash64(F.lit(seed), value)), 16, "0") for seed in (1, 2))
+    return F.unhex(F.concat(*halves))
 
 
 def let(value: Column, body: Callable[[Column], Column]) -> Column:

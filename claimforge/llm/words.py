@@ -78,6 +78,13 @@ def list_array(offsets: np.ndarray, values: np.ndarray | pa.Array) -> pa.ListArr
     return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), values)
 
 
+def utf8_bytes(strings: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The bytes of all strings in a row, and the offsets between which each string lies."""
+    joined = pc.binary_join(list_array([0, len(strings)], strings.cast(pa.string())), "")[0]
+    offsets = offsets_of(pc.binary_length(strings).to_numpy())
+    return np.frombuffer(joined.as_buffer(), np.uint8), offsets
+
+
 class Words(NamedTuple):
     """All words of a chunk of texts, in order.
 
