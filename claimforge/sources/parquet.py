@@ -1,13 +1,18 @@
 """Writing Parquet datasets, and reading them against a declared schema."""
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Iterator, Sequence
+from urllib.parse import unquote
 
+import pyarrow as pa
+import pyarrow.parquet as pq
+from pyarrow.fs import FileSystem
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import ArrayType, StructType
 
 from claimforge import storage
-from claimforge.schema import ZONE_LEVELS
+from claimforge.schema import STRING, ZONE_LEVELS, struct_of
 from claimforge.session import small_table
 
 # For each declared type, the other stored types whose every value it can hold.
@@ -48,9 +53,50 @@ def parquet_or_empty(spark: SparkSession, path: str, schema: StructType) -> Data
 
 
 def parquet_typed_scan(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
-    """The declared columns of a dataset, in declared order, refusing anything lossy."""
+    """The declared columns of a dataset, in declared order, refusing anything lossy.
+
+    Every file must fit. Spark alone looks at one, and reads a column that others lack as null.
+    """
     stored = spark.read.parquet(path)
-    stored_types = dict(stored.dtypes)
+    for file, columns in _one_file_per_layout(spark, stored.inputFiles()):
+        # Spark believes its own note in a footer, even if another writer has dropped columns since.
+        noted = spark.read.parquet(file).dtypes
+        types = {name: kind for name, kind in noted if columns is None or name in columns}
+        in_folder_names = {name: kind for name, kind in stored.dtypes if f"/{name}=" in file}
+        _check_types(file, types | in_folder_names, schema)
+    return stored.select(*(F.col(field.name).cast(field.dataType) for field in schema))
+
+
+def _one_file_per_layout(
+    spark: SparkSession, files: Sequence[str]
+) -> list[tuple[str, list[str] | None]]:
+    """Let the executors read all footers, and give one file and its columns per distinct layout.
+
+    A file that they cannot open stands for itself, with unknown columns.
+    """
+
+    def footer_of(file: str) -> dict:
+        try:
+            file_system, path = FileSystem.from_uri(file)
+            footer = pq.read_schema(path, filesystem=file_system)
+        except (OSError, pa.ArrowException):
+            return {"file": file, "columns": None, "types": file}
+        return {"file": file, "columns": footer.names, "types": str(footer.types)}
+
+    layout = struct_of(file=STRING, columns=ArrayType(STRING), types=STRING)
+    arrow_layout = to_arrow_schema(layout)
+
+    def footers(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            rows = list(map(footer_of, batch["file"].to_pylist()))
+            yield pa.RecordBatch.from_pylist(rows, arrow_layout)
+
+    found = small_table(spark, zip(files), "file string").mapInArrow(footers, layout)
+    examples = found.groupBy("columns", "types").agg(F.min("file").alias("file"))
+    return [(unquote(row.file), row.columns) for row in examples.collect()]
+
+
+def _check_types(file: str, stored_types: dict[str, str], schema: StructType) -> None:
     problems = []
     for field in schema:
         declared, found = field.dataType.simpleString(), stored_types.get(field.name)
@@ -59,5 +105,4 @@ def parquet_typed_scan(spark: SparkSession, path: str, schema: StructType) -> Da
         elif found != declared and found not in LOSSLESS_SOURCES.get(declared, ()):
             problems.append(f"{field.name} is {found}, which does not fit {declared}")
     if problems:
-        raise SchemaMismatch(f"{path}: {'; '.join(problems)}")
-    return stored.select(*(F.col(field.name).cast(field.dataType) for field in schema))
+        raise SchemaMismatch(f"{file}: {'; '.join(problems)}")

@@ -1,12 +1,14 @@
 """The star tables in the session's catalog, and SQL over them.
 
-Each table has two folders. A load fills the spare one and then points the table at it, so the old
-rows stay readable until the new ones are complete.
+Each table has two folders. A load fills the spare ones, notes in one small file which folders are
+live now, and then points the catalog at them. So the old rows stay readable until the new ones are
+complete, and the note, not the catalog, says what is loaded. One writer at a time.
 """
 
 from collections.abc import Mapping
 from dataclasses import dataclass
 from typing import Any
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -35,7 +37,8 @@ class Warehouse:
         return self.spark.catalog.tableExists(f"{self.database}.{name}")
 
     def star(self) -> Star:
-        """The three loaded star tables."""
+        """The three star tables, all of the last finished load."""
+        self.attach()
         return Star(*map(self.table, Star._fields))
 
     def recreate_table(self, name: str, schema: StructType) -> None:
@@ -49,31 +52,57 @@ class Warehouse:
 
     def replace_tables(self, tables: Mapping[str, DataFrame]) -> None:
         """Recreate tables with new rows. None of them changes until all rows are written."""
-        location = storage.qualified(self.spark, self.location)
-        self.spark.sql(
-            "CREATE DATABASE IF NOT EXISTS IDENTIFIER(:database) LOCATION :location",
-            {"database": self.database, "location": location},
+        self.attach()
+        load_no, live = self._last_load()
+        spare = {name: "b" if live.get(name) == "a" else "a" for name in tables}
+        run_together(
+            self.spark, lambda name: parquet_sink(tables[name], self._folder(name, spare)), tables
         )
-        folders = {name: f"{location}/{name}/{self._spare_slot(name)}" for name in tables}
-        run_together(self.spark, lambda name: parquet_sink(tables[name], folders[name]), tables)
-        for name, rows in tables.items():
-            table = f"{self.database}.{name}"
-            self.spark.sql("DROP TABLE IF EXISTS IDENTIFIER(?)", [table])
-            self.spark.catalog.createTable(table, folders[name], "parquet", rows.schema)
+        storage.write_note(self.spark, f"{self.location}/_loads/{load_no + 1}", live | spare)
+        self.attach()
+
+    def attach(self) -> None:
+        """Point the catalog at the last finished load.
 
-    def _spare_slot(self, name: str) -> str:
-        if not self.has_table(name):
-            return "a"
-        details = self.spark.sql("DESCRIBE EXTENDED IDENTIFIER(?)", [f"{self.database}.{name}"])
-        in_use = {row.col_name: row.data_type for row in details.collect()}["Location"]
-        return "b" if in_use.endswith("/a") else "a"
+        This completes a load that stopped while it switched, and restores the tables in a catalog
+        that has forgotten them. A table is dropped only if its columns have changed.
+        """
+        self.spark.sql(
+            "CREATE DATABASE IF NOT EXISTS IDENTIFIER(?) LOCATION ?",
+            [self.database, storage.qualified(self.spark, self.location)],
+        )
+        _, live = self._last_load()
+        for name in live:
+            self._point(name, self._folder(name, live))
+
+    def _point(self, name: str, folder: str) -> None:
+        table = f"{self.database}.{name}"
+        if self.has_table(name):
+            details = self.spark.sql("DESCRIBE EXTENDED IDENTIFIER(?)", [table]).collect()
+            if unquote({row.col_name: row.data_type for row in details}["Location"]) == folder:
+                return
+            if self.table(name).schema == self.spark.read.parquet(folder).schema:
+                self.spark.sql("ALTER TABLE IDENTIFIER(?) SET LOCATION ?", [table, folder])
+                return
+            self.spark.sql("DROP TABLE IDENTIFIER(?)", [table])
+        self.spark.catalog.createTable(table, folder, "parquet")
+
+    def _last_load(self) -> tuple[int, dict[str, str]]:
+        """The number of finished loads, and each table's live slot."""
+        load_no = storage.last_number(self.spark, f"{self.location}/_loads")
+        return load_no, storage.read_note(self.spark, f"{self.location}/_loads/{load_no}") or {}
+
+    def _folder(self, name: str, slots: Mapping[str, str]) -> str:
+        return storage.qualified(self.spark, f"{self.location}/{name}/{slots[name]}")
 
 
 def curated_star(spark: SparkSession, path: str) -> Star:
     """The star datasets of a curated folder, each checked against its declared schema."""
-    return Star._make(
-        parquet_typed_scan(spark, f"{path}/{name}", STAR_TABLES[name]) for name in Star._fields
-    )
+
+    def checked(name: str) -> DataFrame:
+        return parquet_typed_scan(spark, f"{path}/{name}", STAR_TABLES[name])
+
+    return Star._make(run_together(spark, checked, Star._fields))
 
 
 def sql_query(star: Star, text: str, args: Mapping[str, Any] | None = None) -> DataFrame:
