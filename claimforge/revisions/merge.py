@@ -23,10 +23,10 @@ from claimforge.storage import materialize
 _FACT_COLUMNS = [*CLAIM_KEY, *SOURCE_MEASURES, *DERIVED_MEASURES]
 
 
-def store_facts(clean: DataFrame, path: str, buckets: int | None = None) -> KeyedTable:
+def store_facts(clean: DataFrame, path: str) -> KeyedTable:
     """Store the facts with their whole claim key, ready to be revised."""
     facts = unrevised(clean.select(*_FACT_COLUMNS))
-    return KeyedTable.create(facts, path, CLAIM_KEY, REVISION_ORDER, buckets=buckets)
+    return KeyedTable.create(facts, path, CLAIM_KEY, REVISION_ORDER)
 
 
 def merge_into_facts(facts: KeyedTable, revisions: DataFrame) -> None:

@@ -1,12 +1,16 @@
 """A Parquet table in which a newer version of a key replaces all the key's rows.
 
-Rows lie in buckets, and each bucket has two folders: ``key_bucket=N/slot=0`` and ``slot=1``. A
-merge writes the buckets that it changes to their spare slots and then notes the switch in one small
-file. Readers never see half a merge, and a stopped one needs no repair. One writer at a time.
+The table is a base, ``part=0``, and the deltas of later merges. A merge writes only the rows that
+it brings, as a new delta, and never reads the base. Versions are resolved on reading. `compact`
+folds the deltas into a new base in the spare one of two slots.
+
+Each change ends with a note in one small file that names the live slot and deltas. Readers never
+see half a change, and a stopped one needs no repair. One writer at a time.
 """
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,11 +19,20 @@ from pyspark.sql.types import StructType
 from claimforge import storage
 from claimforge.operators.skew import lookup
 from claimforge.schema import INT, struct_of
-from claimforge.session import parallelism
-from claimforge.sources.parquet import parquet_partitioned_sink
+from claimforge.sources.parquet import parquet_sink
+
+# A merge that finds this many deltas folds them into its own, so that readers open few files.
+MAX_DELTAS = 32
+
+_SLOT, _PART = "slot", "part"
+_LEVELS = struct_of(**{_SLOT: INT, _PART: INT})
+_BASE = 0
+
 
-_BUCKET, _SLOT = "key_bucket", "slot"
-_LEVELS = struct_of(**{_BUCKET: INT, _SLOT: INT})
+class _Commit(NamedTuple):
+    number: int
+    slot: int = 0
+    deltas: Sequence[int] = ()
 
 
 @dataclass(frozen=True)
@@ -35,36 +48,17 @@ class KeyedTable:
     schema: StructType
     key: Sequence[str]
     version: Sequence[str]
-    bucket_by: Sequence[str]
-    buckets: int
 
     @classmethod
     def create(
-        cls,
-        rows: DataFrame,
-        path: str,
-        key: Sequence[str],
-        version: Sequence[str],
-        bucket_by: Sequence[str] | None = None,
-        buckets: int | None = None,
+        cls, rows: DataFrame, path: str, key: Sequence[str], version: Sequence[str]
     ) -> "KeyedTable":
-        """Store the first rows, replacing what is at `path`.
-
-        `bucket_by` holds SQL expressions of the key, by default the key itself. Choose them so that
-        keys which change together share a bucket. By default there is one bucket per shuffle task.
-        """
+        """Store the first rows, replacing what is at `path`."""
         spark, schema = rows.sparkSession, rows.schema.toNullable()
-        layout = {
-            "key": list(key),
-            "version": list(version),
-            "bucket_by": list(bucket_by or key),
-            "buckets": buckets or parallelism(spark),
-        }
-        table = cls(spark, path, schema, **layout)
-        placed = table._with_bucket(rows).withColumn(_SLOT, F.lit(0))
-        parquet_partitioned_sink(placed, path, _LEVELS.names)
+        layout = {"key": list(key), "version": list(version)}
+        _replace_folder(path, rows, {_SLOT: 0, _PART: _BASE})
         storage.write_note(spark, f"{path}/_layout.json", {"schema": schema.jsonValue(), **layout})
-        return table
+        return cls(spark, path, schema, **layout)
 
     @classmethod
     def open(cls, spark: SparkSession, path: str) -> "KeyedTable":
@@ -80,9 +74,15 @@ class KeyedTable:
         return storage.exists(spark, f"{path}/_layout.json")
 
     def read(self) -> DataFrame:
-        """The rows as of the last finished merge."""
-        _, in_second_slot = self._last_merge()
-        return self._stored(in_second_slot).drop(_BUCKET)
+        """The rows as of the last finished merge. While the deltas are small, none is shuffled."""
+        commit = self._last_commit()
+        base = self._parts(commit, [_BASE])
+        if not commit.deltas:
+            return base
+        deltas = self._parts(commit, commit.deltas)
+        winners = self._winners(deltas, base)
+        kept = lookup(base, winners.select(*self.key), self.key, "left_anti")
+        return kept.unionByName(self._rows_of(deltas, winners))
 
     def merge(self, offers: DataFrame) -> None:
         """Apply the rows of each key's newest offer, unless the stored version is as new.
@@ -90,60 +90,65 @@ class KeyedTable:
         Repeating a merge, finished or not, and merging in another order give the same table.
         Offers with a null in their key or version are ignored.
         """
-        merge_no, in_second_slot = self._last_merge()
-        stored, versioned_key = self._stored(in_second_slot), [*self.key, *self.version]
-        offers = self._with_bucket(offers.dropna(subset=versioned_key))
+        commit = self._last_commit()
+        number, earlier = commit.number + 1, commit.deltas
+        deltas = self._parts(commit, earlier)
+        offers = offers.dropna(subset=[*self.key, *self.version]).select(*self.schema.names)
         with storage.working_folder(self.spark) as work:
             offers = storage.materialize(offers, f"{work}/offers")
-            winners = storage.materialize(self._winners(offers, stored), f"{work}/winners")
-            changed = _buckets_of(winners)
-            if not changed:
+            winners = storage.materialize(self._winners(offers, deltas), f"{work}/winners")
+            if winners.isEmpty():
                 return
-            added = lookup(offers, winners.select(*versioned_key), versioned_key, "left_semi")
-            replaced = winners.select(*self.key)
-            kept = lookup(_within(stored, changed), replaced, self.key, "left_anti")
-            rows = kept.unionByName(added).withColumn(_SLOT, 1 - _slot(in_second_slot))
-            parquet_partitioned_sink(rows, self.path, _LEVELS.names, keep_other_folders=True)
-        note = f"{self.path}/_merges/{merge_no + 1}"
-        storage.write_note(self.spark, note, sorted(in_second_slot ^ changed))
+            rows = self._rows_of(offers, winners)
+            if len(earlier) >= MAX_DELTAS:
+                standing = self._rows_of(deltas, self._newest(deltas))
+                kept = lookup(standing, winners.select(*self.key), self.key, "left_anti")
+                rows, earlier = rows.unionByName(kept), ()
+            parquet_sink(rows, f"{self.path}/{_SLOT}={commit.slot}/{_PART}={number}")
+        self._commit(_Commit(number, commit.slot, [*earlier, number]))
+
+    def compact(self) -> None:
+        """Rewrite the table without deltas. Do so once they are a good part of its size."""
+        commit = self._last_commit()
+        if commit.deltas:
+            spare = 1 - commit.slot
+            _replace_folder(f"{self.path}/{_SLOT}={spare}", self.read(), {_PART: _BASE})
+            self._commit(_Commit(commit.number + 1, spare))
+
+    @property
+    def _version(self) -> Column:
+        return F.struct(*self.version)
+
+    def _newest(self, rows: DataFrame) -> DataFrame:
+        return rows.groupBy(*self.key).agg(F.max(self._version).alias("newest"))
 
     def _winners(self, offers: DataFrame, stored: DataFrame) -> DataFrame:
-        """The bucket, key and version of the offers to apply, found from those columns alone."""
-        place, version = [_BUCKET, *self.key], F.struct(*self.version)
-        revised = _within(stored, _buckets_of(offers)).select(*place, *self.version).dropna()
-        rivals = lookup(revised, offers.select(*self.key).distinct(), self.key, "left_semi")
-        offered, standing = F.col("offered"), F.col("standing")
-        return (
-            offers.select(*place, version.alias("offered"))
-            .unionByName(rivals.select(*place, version.alias("standing")), allowMissingColumns=True)
-            .groupBy(*place)
-            .agg(F.max(offered).alias("offered"), F.max(standing).alias("standing"))
-            .where(standing.isNull() | (standing < offered))
-            .select(*place, "offered.*")
-        )
-
-    def _with_bucket(self, rows: DataFrame) -> DataFrame:
-        bucket = F.pmod(F.xxhash64(*map(F.expr, self.bucket_by)), F.lit(self.buckets))
-        return rows.select(*self.schema.names, bucket.cast("int").alias(_BUCKET))
-
-    def _last_merge(self) -> tuple[int, set[int]]:
-        """The number of finished merges, and the buckets whose rows are now in slot 1."""
-        merge_no = storage.last_number(self.spark, f"{self.path}/_merges")
-        return merge_no, set(storage.read_note(self.spark, f"{self.path}/_merges/{merge_no}") or ())
-
-    def _stored(self, in_second_slot: set[int]) -> DataFrame:
-        both_slots = self.spark.read.schema(StructType([*self.schema, *_LEVELS])).parquet(self.path)
-        return both_slots.where(F.col(_SLOT) == _slot(in_second_slot)).drop(_SLOT)
-
-
-def _slot(in_second_slot: set[int]) -> Column:
-    return F.col(_BUCKET).isin(in_second_slot).cast("int")
-
-
-def _buckets_of(rows: DataFrame) -> set[int]:
-    """The buckets that rows fall in: no more numbers than the table has buckets."""
-    return {bucket for (bucket,) in rows.select(_BUCKET).distinct().collect()}
-
-
-def _within(stored: DataFrame, buckets: set[int]) -> DataFrame:
-    return stored.where(F.col(_BUCKET).isin(buckets))
+        """The keys whose `newest` offer is newer than what is stored. No other column is read."""
+        offered = self._newest(offers)
+        revised = stored.select(*self.key, *self.version).where(F.isnotnull(self.version[0]))
+        rivals = lookup(revised, offered, self.key).where(self._version >= F.col("newest"))
+        return offered.join(rivals.select(*self.key).distinct(), list(self.key), "left_anti")
+
+    def _rows_of(self, rows: DataFrame, winners: DataFrame) -> DataFrame:
+        chosen = winners.select(*self.key, "newest.*")
+        return lookup(rows, chosen, [*self.key, *self.version], "left_semi")
+
+    def _parts(self, commit: _Commit, parts: Sequence[int]) -> DataFrame:
+        everything = self.spark.read.schema(StructType([*self.schema, *_LEVELS])).parquet(self.path)
+        is_wanted = (F.col(_SLOT) == commit.slot) & F.col(_PART).isin(list(parts))
+        return everything.where(is_wanted).drop(*_LEVELS.names)
+
+    def _last_commit(self) -> _Commit:
+        number = storage.last_number(self.spark, f"{self.path}/_commits")
+        note = storage.read_note(self.spark, f"{self.path}/_commits/{number}")
+        return _Commit(**note) if note else _Commit(number)
+
+    def _commit(self, commit: _Commit) -> None:
+        storage.write_note(self.spark, f"{self.path}/_commits/{commit.number}", commit._asdict())
+
+
+def _replace_folder(folder: str, rows: DataFrame, levels: dict[str, int]) -> None:
+    """Replace all that a folder holds by the rows, in the subfolder that `levels` names."""
+    writer = rows.withColumns({name: F.lit(value) for name, value in levels.items()}).write
+    writer = writer.option("partitionOverwriteMode", "static")
+    writer.parquet(folder, mode="overwrite", partitionBy=list(levels))

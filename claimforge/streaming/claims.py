@@ -4,7 +4,7 @@ Each takes a stream of raw revisions. Spark's file sink and checkpoint make the
 """
 
 from pyspark.ml import PipelineModel
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import DateType, StructType
@@ -15,7 +15,7 @@ from claimforge.ml.models import predict
 from claimforge.operators.cleaning import clean_claims, standardize
 from claimforge.revisions.latest import with_contribution
 from claimforge.schema import BIGINT, CLEAN_CLAIMS, DOUBLE, STRING, TIMESTAMP, struct_of
-from claimforge.sources.parquet import parquet_sink
+from claimforge.sources.snapshots import Snapshots
 from claimforge.streaming.runner import first_deliveries, start
 
 LATE_AFTER_HOURS = 24
@@ -92,7 +92,13 @@ def count_daily_intake(
             F.sum("payment").cast("double").alias("total_payment"),
         )
     )
+    snapshots = Snapshots(revisions.sparkSession, path, DAILY_INTAKE)
     writer = days.writeStream.outputMode("complete").foreachBatch(
-        lambda counts, _: parquet_sink(counts, path)
+        lambda counts, _: snapshots.publish(counts)
     )
     return start(revisions.sparkSession, writer, checkpoint, every)
+
+
+def daily_intake(spark: SparkSession, path: str) -> DataFrame:
+    """The table that `count_daily_intake` has stored, as of its last finished batch."""
+    return Snapshots(spark, path, DAILY_INTAKE).read()

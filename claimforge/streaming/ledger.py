@@ -1,15 +1,18 @@
 """Revenue by state, kept current as claims are added, restated and moved.
 
-Three datasets lie under the ledger's path:
+A batch books each claim's newest revision and takes back the claim's *position*, which is what it
+contributed before. These datasets lie under the ledger's path:
 
-- ``positions/batch=N``: what each claim contributed from batch N on. The extract is batch -1.
-- ``movements/batch=N``: by how much batch N changed each state.
-- ``totals``: the sum of all movements.
+- ``positions/opening``: the positions in the extract.
+- ``positions/<slot>``: the positions that one batch set. The first batch of each cycle carries all
+  revised positions over, so later ones read a bounded number of folders, and slots are reused.
+- ``totals``: a snapshot of all states after each batch. Publishing it completes the batch.
 
-A batch reads only earlier batches and overwrites only its own folders, so it writes no more than
-it brought, and a replay gives the same result.
+Positions are sorted by a hash range of their claim, in small row groups. A batch reads only the
+row groups of the ranges that it touches.
 """
 
+import math
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -19,14 +22,18 @@ from pyspark.sql.streaming import StreamingQuery
 from claimforge import storage
 from claimforge.functions.money import MONEY
 from claimforge.operators.cleaning import standardize
-from claimforge.operators.skew import lookup
+from claimforge.operators.skew import lookup, min_piece_rows
 from claimforge.revisions.latest import latest, unrevised, with_contribution
-from claimforge.schema import BIGINT, CLAIM_KEY, REVISION_ORDER, STRING, TIMESTAMP, struct_of
-from claimforge.sources.parquet import parquet_sink
+from claimforge.schema import BIGINT, CLAIM_KEY, INT, REVISION_ORDER, STRING, TIMESTAMP, struct_of
+from claimforge.sources.snapshots import Snapshots
 from claimforge.streaming.runner import start
 
-_OPENING_BATCH = -1
+# This bounds the list of ranges that a batch asks for.
+MAX_KEY_RANGES = 100_000
+BATCHES_PER_CYCLE = 32
+
 _POSITIONS = struct_of(
+    key_range=INT,
     provider_id=BIGINT,
     hcpcs_code=STRING,
     place_of_service=STRING,
@@ -36,7 +43,7 @@ _POSITIONS = struct_of(
     claim_rows=BIGINT,
     payment=MONEY,
 )
-_MOVEMENTS = struct_of(state=STRING, claim_rows=BIGINT, payment=MONEY)
+_TOTALS = struct_of(state=STRING, claim_rows=BIGINT, payment=MONEY)
 
 
 def _summed(rows: DataFrame, *keys: str) -> DataFrame:
@@ -44,6 +51,25 @@ def _summed(rows: DataFrame, *keys: str) -> DataFrame:
     return rows.groupBy(*keys).agg(*amounts)
 
 
+def _as_positions(claims: DataFrame, key_ranges: int) -> DataFrame:
+    key_range = F.pmod(F.xxhash64(*CLAIM_KEY), F.lit(key_ranges)).cast("int")
+    return claims.withColumn("key_range", key_range).select(*_POSITIONS.names)
+
+
+def _entries(offers: DataFrame, booked: DataFrame) -> DataFrame:
+    """The offers that are not late, with `sign` 1, and the positions they replace, with -1."""
+    version, is_offer = F.struct(*REVISION_ORDER), F.col("sign") > 0
+    entries = offers.withColumn("sign", F.lit(1)).unionByName(booked.withColumn("sign", F.lit(-1)))
+    # A claim has at most one row per batch and state here, however many rows it stands for.
+    claim, offered, standing = Window.partitionBy(*CLAIM_KEY), F.col("offered"), F.col("standing")
+    versions = {
+        "offered": F.max(F.when(is_offer, version)).over(claim),
+        "standing": F.max(F.when(~is_offer, version)).over(claim),
+    }
+    counts = (standing.isNull() | (standing < offered)) & (is_offer | (version == standing))
+    return entries.withColumns(versions).where(counts).drop(*versions)
+
+
 @dataclass(frozen=True)
 class RevenueLedger:
     """The ledger under `path`. It belongs to one stream and that stream's checkpoint."""
@@ -55,51 +81,67 @@ class RevenueLedger:
         self, clean: DataFrame, revisions: DataFrame, checkpoint: str, every: str | None = None
     ) -> StreamingQuery:
         """Post a stream of raw revisions. `clean` opens the ledger at the very first start."""
-        if not storage.exists(self.spark, f"{self.path}/opened"):
+        layout = f"{self.path}/key_ranges.json"
+        if not storage.exists(self.spark, layout):
+            wanted = math.ceil(clean.count() / min_piece_rows(clean))
+            storage.write_note(self.spark, layout, min(max(1, wanted), MAX_KEY_RANGES))
+        key_ranges = storage.read_note(self.spark, layout)
+        if not self._snapshots.count():
             opening = unrevised(_summed(with_contribution(clean), *CLAIM_KEY, "state"))
-            self._store_movements(self._store_positions(opening, _OPENING_BATCH), _OPENING_BATCH)
-            storage.write_note(self.spark, f"{self.path}/opened", True)
-        offers = with_contribution(standardize(revisions)).select(*_POSITIONS.names)
+            self._store_positions(_as_positions(opening, key_ranges), "opening")
+            self._snapshots.publish(_summed(self._positions(["opening"]), "state"))
+        offers = _as_positions(with_contribution(standardize(revisions)), key_ranges)
         return start(self.spark, offers.writeStream.foreachBatch(self._post), checkpoint, every)
 
     def totals(self) -> DataFrame:
         """The `claim_rows` and `total_payment` of each state that has valid claims."""
-        return self.spark.read.parquet(f"{self.path}/totals")
+        payment = F.col("payment").cast("double").alias("total_payment")
+        return self._snapshots.read().select("state", "claim_rows", payment)
+
+    def booked_positions(self, offers: DataFrame, batch_id: int) -> DataFrame:
+        """What the extract and the batches before this one have booked for the offered claims."""
+        touched = [str(row.key_range) for row in offers.select("key_range").distinct().collect()]
+        earlier = self._positions(["opening", *self._slots_before(batch_id)])
+        near = earlier.where(f"key_range IN ({', '.join(touched) or 'NULL'})")
+        return lookup(near, offers.select(*CLAIM_KEY), CLAIM_KEY, "left_semi")
+
+    @property
+    def _snapshots(self) -> Snapshots:
+        return Snapshots(self.spark, f"{self.path}/totals", _TOTALS)
 
     def _post(self, batch: DataFrame, batch_id: int) -> None:
-        """Book each claim's newest revision and take back what it replaces, unless it is late."""
-        version = F.struct(*REVISION_ORDER)
-        earlier = self.spark.read.schema(_POSITIONS).parquet(f"{self.path}/positions")
-        earlier = earlier.where(F.col("batch") < batch_id).drop("batch")
+        """Book a batch, unless it is complete already. It overwrites nothing that it reads."""
+        if batch_id < self._snapshots.count() - 1:
+            return
         with storage.working_folder(self.spark) as work:
             offers = storage.materialize(latest(batch), f"{work}/offers")
-            booked = lookup(earlier, offers.select(*CLAIM_KEY), CLAIM_KEY, "left_semi")
-            entries = offers.withColumn("sign", F.lit(1)).unionByName(
-                booked.withColumn("sign", F.lit(-1))
-            )
-            # A claim has at most one row per batch and state here, however many rows it stands for.
-            claim, is_offer = Window.partitionBy(*CLAIM_KEY), F.col("sign") > 0
-            offered, standing = F.col("offered"), F.col("standing")
-            entries = entries.withColumns(
-                {
-                    "offered": F.max(F.when(is_offer, version)).over(claim),
-                    "standing": F.max(F.when(~is_offer, version)).over(claim),
-                }
-            ).where((standing.isNull() | (standing < offered)) & (is_offer | (version == standing)))
-            entries = storage.materialize(entries.drop("offered", "standing"), f"{work}/entries")
-
-            self._store_positions(entries.where(is_offer), batch_id)
-            signed = {name: F.col(name) * F.col("sign") for name in ("claim_rows", "payment")}
-            self._store_movements(entries.withColumns(signed), batch_id)
+            entries = _entries(offers, self.booked_positions(offers, batch_id))
+            entries = storage.materialize(entries, f"{work}/entries")
 
-    def _store_positions(self, positions: DataFrame, batch_id: int) -> DataFrame:
-        folder = f"{self.path}/positions/batch={batch_id}"
-        return parquet_sink(positions.select(*_POSITIONS.names), folder)
+            positions = entries.where(F.col("sign") > 0).drop("sign")
+            if batch_id and batch_id % BATCHES_PER_CYCLE == 0:
+                carried = self._positions(self._slots_before(batch_id))
+                positions = latest(positions.unionByName(carried))
+            self._store_positions(positions, self._slot(batch_id))
 
-    def _store_movements(self, entries: DataFrame, batch_id: int) -> None:
-        parquet_sink(_summed(entries, "state"), f"{self.path}/movements/batch={batch_id}")
-        movements = self.spark.read.schema(_MOVEMENTS).parquet(f"{self.path}/movements")
-        movements = movements.where(F.col("batch") <= batch_id)
-        totals = _summed(movements, "state").where(F.col("claim_rows") > 0)
-        payment = F.col("payment").cast("double").alias("total_payment")
-        parquet_sink(totals.select("state", "claim_rows", payment), f"{self.path}/totals")
+            signed = {name: F.col(name) * F.col("sign") for name in ("claim_rows", "payment")}
+            movements = entries.withColumns(signed).select(*_TOTALS.names)
+            totals = _summed(movements.unionByName(self._snapshots.read()), "state")
+            self._snapshots.publish(totals.where(F.col("claim_rows") > 0))
+
+    def _slot(self, batch_id: int) -> str:
+        return str(batch_id % (BATCHES_PER_CYCLE + 1))
+
+    def _slots_before(self, batch_id: int) -> list[str]:
+        """The slots of the earlier batches, back to the last that carried all positions over."""
+        last_carry = max(0, batch_id - 1) // BATCHES_PER_CYCLE * BATCHES_PER_CYCLE
+        return [self._slot(earlier) for earlier in range(last_carry, batch_id)]
+
+    def _positions(self, slots: list[str]) -> DataFrame:
+        folders = (f"{self.path}/positions/{slot}" for slot in slots)
+        return self.spark.read.schema(_POSITIONS).parquet(*folders)
+
+    def _store_positions(self, positions: DataFrame, slot: str) -> None:
+        writer = positions.repartition("key_range").sortWithinPartitions("key_range").write
+        writer = writer.option("parquet.block.row.count.limit", min_piece_rows(positions))
+        writer.parquet(f"{self.path}/positions/{slot}", mode="overwrite")

@@ -75,7 +75,7 @@ def stream_daily_intake(spark: SparkSession, data_dir: str, output: str | None =
     table, checkpoint = _folders(spark, output, "daily_intake")
     revisions = stream_table(spark, data_dir, "claim_revisions")
     claims.count_daily_intake(revisions, table, checkpoint).awaitTermination()
-    return parquet_or_empty(spark, table, claims.DAILY_INTAKE)
+    return claims.daily_intake(spark, table)
 
 
 def stream_score_claims(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:

@@ -80,3 +80,13 @@ def plan_of(table: DataFrame) -> str:
 
 def data_files(folder: Path) -> set[Path]:
     return set(folder.rglob("part-*.parquet"))
+
+
+def rows_scanned(table: DataFrame) -> int:
+    """How many rows the file scans of a plan give when it is run."""
+    with settings(table.sparkSession, {"spark.sql.adaptive.enabled": "false"}):
+        fresh = table.select("*")
+        fresh.collect()
+        scans = fresh._jdf.queryExecution().executedPlan().collectLeaves()
+    counts = (scans.apply(place).metrics().apply("numOutputRows") for place in range(scans.size()))
+    return sum(count.value() for count in counts)

@@ -1,14 +1,16 @@
 """Merging versions of keys into a stored table."""
 
+import pyarrow.parquet as pq
 import pytest
 
 from claimforge import storage
 from claimforge.operators.cleaning import clean_claims, standardize
 from claimforge.revisions import merge
 from claimforge.session import small_table
+from claimforge.sources import keyed
 from claimforge.sources.keyed import KeyedTable
 from tests.datasets import claim, frame, revision
-from tests.support import Stopped, assert_same_rows, data_files, stop_at
+from tests.support import Stopped, assert_same_rows, data_files, plan_of, stop_at
 
 LAYOUT = "key long, version long, value string"
 OTHERS = [(key, None, "first") for key in [None, *range(2, 40)]]
@@ -18,7 +20,7 @@ FIRST_ROWS = [(1, None, "first"), (1, None, "first again"), *OTHERS]
 @pytest.fixture
 def table(spark, tmp_path):
     rows = small_table(spark, FIRST_ROWS, LAYOUT)
-    return KeyedTable.create(rows, str(tmp_path), ["key"], ["version"], buckets=4)
+    return KeyedTable.create(rows, str(tmp_path), ["key"], ["version"])
 
 
 def offer(table, *rows) -> None:
@@ -33,7 +35,7 @@ def test_the_newest_version_replaces_all_rows_of_its_key(table):
     assert_same_rows(table.read(), [(1, 6, "c"), (99, 2, "newer"), *OTHERS])
 
 
-def test_only_buckets_that_change_are_written(table, tmp_path):
+def test_only_offers_that_change_something_are_written(table, tmp_path):
     first = data_files(tmp_path)
     offer(table, (1, 5, "a"))
     merged = data_files(tmp_path)
@@ -42,6 +44,38 @@ def test_only_buckets_that_change_are_written(table, tmp_path):
     assert data_files(tmp_path) == merged
 
 
+def test_scattered_offers_write_only_their_own_rows_and_never_read_the_base(spark, tmp_path):
+    rows = spark.range(200_000).selectExpr("id AS key", "0L AS version", "'first' AS value")
+    table = KeyedTable.create(rows, str(tmp_path), ["key"], ["version"])
+    base = {file: file.read_bytes() for file in data_files(tmp_path)}
+    for file in base:
+        file.write_bytes(b"damaged on purpose, until the merge is over")
+    offer(table, *((key, 1, "new") for key in range(0, 200_000, 200)))
+    for file, content in base.items():
+        file.write_bytes(content)
+
+    assert sum(pq.read_metadata(file).num_rows for file in data_files(tmp_path) - {*base}) == 1_000
+    assert_same_rows(table.read().groupBy("value").count(), [("first", 199_000), ("new", 1_000)])
+    assert "SortMergeJoin" not in plan_of(table.read())
+
+
+def test_many_deltas_are_folded_and_compaction_keeps_the_versions(table, monkeypatch):
+    monkeypatch.setattr(keyed, "MAX_DELTAS", 2)
+    for rows in ([(1, 1, "a"), (98, 1, "b")], [(1, 2, "c"), (99, 1, "d")], [(99, 2, "e")]):
+        offer(table, *rows)
+    expected = [(1, 2, "c"), (98, 1, "b"), (99, 2, "e"), *OTHERS]
+    assert_same_rows(table.read(), expected)
+    assert storage.read_note(table.spark, f"{table.path}/_commits/3")["deltas"] == [3]
+
+    with stop_at(storage, "write_note"), pytest.raises(Stopped):
+        table.compact()
+    for _ in range(2):
+        table.compact()
+        assert "Join" not in plan_of(table.read())
+        offer(table, (1, 1, "late"), (99, 2, "e"))
+        assert_same_rows(table.read(), expected)
+
+
 def test_a_stopped_merge_is_invisible_and_can_be_run_again(table):
     with stop_at(storage, "write_note"), pytest.raises(Stopped):
         offer(table, (1, 5, "a"))

@@ -5,11 +5,13 @@ import random
 import pytest
 
 from claimforge import storage
+from claimforge.session import settings
+from claimforge.sources import snapshots
 from claimforge.sources.tables import stream_table
 from claimforge.statements import statement, statement_names
 from claimforge.streaming import claims, ledger, queries
 from tests.datasets import awkward_tables, claim, deliver, revision, write_tables
-from tests.support import assert_same_rows, duck, stop_at
+from tests.support import assert_same_rows, duck, rows_scanned, stop_at
 
 
 def lose_last_commit(checkpoint) -> None:
@@ -38,9 +40,9 @@ def test_shuffled_deliveries_with_a_replay_of_each_batch(spark, tmp_path, name):
 @pytest.mark.parametrize(
     ("name", "owner", "step"),
     [
-        ("stream_revenue_by_state", ledger.RevenueLedger, "_store_movements"),
+        ("stream_revenue_by_state", snapshots, "parquet_sink"),
         ("stream_provider_upsert", storage, "write_note"),
-        ("stream_daily_intake", claims, "parquet_sink"),
+        ("stream_daily_intake", storage, "write_note"),
     ],
 )
 def test_a_batch_that_crashes_half_way_is_done_again(spark, tmp_path, name, owner, step):
@@ -76,3 +78,31 @@ def test_a_running_stream_picks_up_new_files(spark, tmp_path):
     finally:
         stream.stop()
     assert_same_rows(spark.read.parquet(table).select("revision_id"), [(1,), (2,)])
+
+
+def test_a_small_batch_reads_and_writes_few_positions(spark, tmp_path):
+    data = write_tables(
+        tmp_path / "data",
+        raw_claims=[claim(provider_id=i) for i in range(10_000)],
+        claim_revisions=[revision(i, provider_id=i, state="BB") for i in (7, 5_000, 9_999)],
+    )
+    with settings(spark, {"spark.claimforge.minPieceRows": "100"}):
+        totals = queries.stream_revenue_by_state(spark, data, str(tmp_path))
+    assert_same_rows(totals, duck(data, statement("streaming", "stream_revenue_by_state")))
+
+    books = ledger.RevenueLedger(spark, str(tmp_path / "revenue_ledger"))
+    written = spark.read.parquet(f"{books.path}/positions/0")
+    assert written.count() == 3
+    booked = books.booked_positions(written, batch_id=1)
+    assert booked.count() == 6 and rows_scanned(booked) < 1_000
+
+
+def test_the_ledger_stays_right_when_its_slots_are_reused(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(ledger, "BATCHES_PER_CYCLE", 2)
+    data = write_tables(tmp_path / "data", raw_claims=[claim(provider_id=i) for i in range(3)])
+    for number, (provider, hours) in enumerate([(0, 5), (1, 1), (1, 2), (2, 1), (0, 4), (1, 3)]):
+        moved = revision(number, hours, provider_id=provider, state=f"S{number}")
+        deliver(tmp_path / "data", "claim_revisions", [moved])
+        totals = queries.stream_revenue_by_state(spark, data, str(tmp_path))
+    assert_same_rows(totals, [(state, 1, 800.0) for state in ("S0", "S3", "S5")])
+    assert len(list((tmp_path / "revenue_ledger" / "positions").iterdir())) == 4
