@@ -6,8 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType, StructField
 
-from claimforge.operators.skew import in_one_wave
-from claimforge.session import small_table
+from claimforge.session import parallelism, small_table
 
 # 2**14 registers give a standard error of 0.8 percent.
 CARDINALITY_SKETCH_BITS = 14
@@ -15,16 +14,17 @@ CARDINALITY_SKETCH_BITS = 14
 _SCHEMA_COLUMNS = "column_name string, ordinal int, data_type string, is_nullable boolean"
 
 
+def _column(name: str) -> Column:
+    return F.col("`" + name.replace("`", "``") + "`")
+
+
 def _per_column(
     table: DataFrame, statistics: Callable[[Column, StructField], dict[str, Column]]
 ) -> DataFrame:
-    """One row per column of the table, from one aggregate over all of them."""
-    columns = {
-        field.name: statistics(F.col("`" + field.name.replace("`", "``") + "`"), field)
-        for field in table.schema
-    }
+    """One row per column of the table. Each split of the scan is reduced by a task of its own."""
+    columns = {field.name: statistics(_column(field.name), field) for field in table.schema}
     entries = (F.struct(F.lit(name), *found.values()) for name, found in columns.items())
-    rows = in_one_wave(table).agg(F.array(*entries).alias("columns")).select(F.inline("columns"))
+    rows = table.agg(F.array(*entries).alias("columns")).select(F.inline("columns"))
     return rows.toDF("column_name", *columns[table.columns[0]])
 
 
@@ -97,12 +97,25 @@ def profile(table: DataFrame) -> DataFrame:
 
 
 def profile_cardinality(table: DataFrame) -> DataFrame:
-    """The exact `value_count` of each column, and an estimate of its distinct values."""
+    """The exact `value_count` of each column, and an estimate of its distinct values.
 
-    def cardinality(values: Column, _: StructField) -> dict[str, Column]:
+    Sketches are too large for one task to receive them from every split of the scan. So they are
+    merged in two levels: first in groups of splits, and then the groups.
+    """
+
+    def summary(values: Column) -> Column:
         # The sketch takes neither doubles nor empty text, so it is given hashes.
         hashes = F.when(values.isNotNull(), F.xxhash64(values))
         sketch = F.hll_sketch_agg(hashes, CARDINALITY_SKETCH_BITS)
-        return {"value_count": F.count(values), "approx_distinct": F.hll_sketch_estimate(sketch)}
+        return F.struct(F.count(values).alias("count"), sketch.alias("sketch"))
+
+    def merged(summaries: Column, _: StructField) -> dict[str, Column]:
+        return {
+            "value_count": F.zeroifnull(F.sum(summaries["count"])),
+            "approx_distinct": F.hll_sketch_estimate(F.hll_union_agg(summaries["sketch"])),
+        }
 
-    return _per_column(table, cardinality)
+    groups = parallelism(table.sparkSession)
+    summaries = F.struct(*(summary(_column(name)).alias(name) for name in table.columns))
+    by_group = table.groupBy(F.spark_partition_id() % groups).agg(summaries.alias("summaries"))
+    return _per_column(by_group.select("summaries.*"), merged)

@@ -58,15 +58,6 @@ def find_hot_keys(rows: DataFrame, keys: Sequence[str], floor: int | None = None
     return HotKeys(small_table(rows.sparkSession, pieces, schema), hot[0]["_piece"])
 
 
-def in_one_wave(rows: DataFrame) -> DataFrame:
-    """Read rows in no more tasks than a shuffle has. Use it before aggregates with a large state.
-
-    Every task sends its state to the one task that merges the group, which would otherwise receive
-    more the more files there are.
-    """
-    return rows.coalesce(parallelism(rows.sparkSession))
-
-
 def join_on(
     rows: DataFrame,
     table: DataFrame,
@@ -103,15 +94,17 @@ def lookup(
     keys: Sequence[str],
     how: str = "inner",
     nulls_match: bool = False,
+    sample_from: DataFrame | None = None,
 ) -> DataFrame:
     """Join many `rows` to a `table` of few rows per key: inner, left, semi or anti.
 
     A table that is small enough is broadcast. Otherwise both sides are shuffled, the rows of
     each hot key are salted into pieces, and only that key's table rows are copied to each piece.
+    If `rows` is costly to compute, name a plain scan with the same keys to find the hot ones in.
     """
     if fits_broadcast(table):
         return join_on(rows, F.broadcast(table), keys, how, nulls_match)
-    hot = find_hot_keys(rows, keys)
+    hot = find_hot_keys(rows if sample_from is None else sample_from, keys)
     if hot is None:
         return join_on(rows, table, keys, how, nulls_match)
 

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from claimforge.functions.money import share
-from claimforge.operators.skew import in_one_wave
+from claimforge.operators.quantiles import nearest_rank, values_at
 from claimforge.schema import SOURCE_MEASURES
 
 PAYMENT_QUANTILES = {"p25": 0.25, "p50": 0.5, "p75": 0.75, "p95": 0.95, "p99": 0.99}
@@ -51,19 +51,15 @@ def measure_correlations(fact: DataFrame) -> DataFrame:
     )
 
 
-def payment_quantiles(clean: DataFrame, accuracy: int = 10_000) -> DataFrame:
-    """Quantiles of the payment per provider type, each within `1 / accuracy` of its rank."""
-    estimates = F.percentile_approx(
-        "avg_medicare_payment", list(PAYMENT_QUANTILES.values()), accuracy
-    )
-    return (
-        in_one_wave(clean.dropna(subset="avg_medicare_payment"))
-        .groupBy("provider_type")
-        .agg(
-            F.count("*").alias("claim_rows"),
-            *(estimates[i].alias(name) for i, name in enumerate(PAYMENT_QUANTILES)),
-        )
-    )
+def payment_quantiles(clean: DataFrame) -> DataFrame:
+    """Nearest-rank quantiles of the payment per provider type.
+
+    They come from histograms, whose cells merge in many tasks. Spark's quantile sketch would send
+    a large state from every split of the scan to the one task of its type.
+    """
+    places = {name: nearest_rank(round(100 * p), 100) for name, p in PAYMENT_QUANTILES.items()}
+    found = values_at(clean, ["provider_type"], "avg_medicare_payment", places)
+    return found.withColumnRenamed("value_count", "claim_rows")
 
 
 def reach_summaries(clean: DataFrame) -> DataFrame:

@@ -36,7 +36,7 @@ def change_log(clean: DataFrame, revisions: DataFrame) -> DataFrame:
     replaced = F.coalesce("previous", "original")
     was_fact, is_fact = F.zeroifnull(replaced["claim_rows"]) > 0, F.col("claim_rows") > 0
     kind = F.when(was_fact & is_fact, "update").when(is_fact, "insert").when(was_fact, "delete")
-    return lookup(chained, originals, CLAIM_KEY, "left").select(
+    return lookup(chained, originals, CLAIM_KEY, "left", sample_from=revisions).select(
         "revision_id",
         "published_at",
         *CLAIM_KEY,

@@ -53,6 +53,24 @@ def test_profiles_take_one_pass(spark, tiny_dir, query):
     assert plan_of(query(spark, tiny_dir)).count("FileScan") == 1
 
 
+@pytest.mark.parametrize(
+    "query",
+    [
+        operators.profile_raw_claims,
+        operators.approx_column_cardinality,
+        reports.approx_payment_quantiles,
+    ],
+)
+def test_summaries_keep_the_splits_of_their_scan(spark, tiny_dir, query):
+    assert not re.search(r"Coalesce \d", plan_of(query(spark, tiny_dir)))
+
+
+def test_sketches_are_merged_in_groups_before_they_meet(spark, tiny_dir):
+    plan = plan_of(operators.approx_column_cardinality(spark, tiny_dir))
+    assert re.findall(r"Exchange (\w+)", plan) == ["SinglePartition", "hashpartitioning"]
+    assert "Sort" not in plan
+
+
 def test_texts_are_parsed_once_and_inside_the_jvm(spark, tiny_dir):
     pages = plan_of(page_log.landed_records(read_table(spark, tiny_dir, "api_pages")))
     lines = plan_of(sources.csv_typed_scan(spark, tiny_dir))
@@ -61,10 +79,19 @@ def test_texts_are_parsed_once_and_inside_the_jvm(spark, tiny_dir):
 
 
 @pytest.mark.parametrize(
-    "text", [DRUG_SHARE_REPORT, PAYMENTS_BY_ENTITY_AND_DRUG], ids=["drug share", "free SQL"]
+    ("text", "key", "remedy"),
+    [
+        (DRUG_SHARE_REPORT, "hcpcs_code", r"SortMergeJoin\(skew=true\) \[hcpcs_code"),
+        (DRUG_SHARE_REPORT, "provider_id", r"hashpartitioning\(provider_id.*\n.*partial_sum"),
+        (PAYMENTS_BY_ENTITY_AND_DRUG, "hcpcs_code", r"SortMergeJoin\(skew=true\) \[hcpcs_code"),
+        (PAYMENTS_BY_ENTITY_AND_DRUG, "provider_id", r"SortMergeJoin\(skew=true\) \[provider_id"),
+    ],
+    ids=["drug share, code", "drug share, provider", "free SQL, code", "free SQL, provider"],
 )
-def test_spark_can_split_a_hot_code_in_the_sql_reports(spark, as_if_huge, tmp_path, text):
+def test_sql_reports_split_or_first_sum_a_hot_key(spark, as_if_huge, tmp_path, text, key, remedy):
     rows = priced_claims(3_000, lambda a, b, charge: charge / 2)
+    if key == "provider_id":
+        rows = [row | {"rndrng_npi": 1, "hcpcs_cd": f"C{row['rndrng_npi']}"} for row in rows]
     star = read_star(spark, write_tables(tmp_path, raw_claims=rows))
     small_thresholds = {
         "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "2k",
@@ -74,4 +101,4 @@ def test_spark_can_split_a_hot_code_in_the_sql_reports(spark, as_if_huge, tmp_pa
     drugs = star.dim_procedure.withColumn("drug_indicator", F.lit("Y"))
     stored = Star._make(map(materialize, star._replace(dim_procedure=drugs)))
     with settings(spark, small_thresholds):
-        assert "SortMergeJoin(skew=true) [hcpcs_code" in plan_of(sql_query(stored, text))
+        assert re.search(remedy, plan_of(sql_query(stored, text)))
