@@ -12,6 +12,11 @@ NUMERAL_PATTERNS = {
     BIGINT: r"\A-?[0-9]{1,18}\z",
     DOUBLE: r"\A-?[0-9]{1,18}(?:\.[0-9]+)?\z",
 }
+# What a program may print: any number of digits, and exponents.
+PRINTED_NUMBER_PATTERNS = {
+    BIGINT: r"\A-?[0-9]++\z",
+    DOUBLE: r"\A-?[0-9]++(?:\.[0-9]++)?(?:[eE][-+]?[0-9]++)?\z",
+}
 
 # One CSV field and the comma after it. Possessive quantifiers keep matching linear.
 _CSV_FIELD = r'((?:"[^"]*+")++|[^,]*+),'
@@ -40,7 +45,10 @@ def parse_as(text: Column, data_type: DataType, plain_numerals: bool = True) ->
     if data_type == STRING:
         return text
     number = text.try_cast(data_type)
-    return F.when(is_numeral(text, data_type), number) if plain_numerals else number
+    if plain_numerals:
+        return F.when(is_numeral(text, data_type), number)
+    is_finite = ~number.isin(float("inf"), float("-inf")) if data_type == DOUBLE else F.lit(True)
+    return F.when(text.rlike(PRINTED_NUMBER_PATTERNS[data_type]) & is_finite, number)
 
 
 def split_csv_record(record: Column) -> Column:

@@ -1,20 +1,25 @@
-"""Reducing any number of examples to the bounded table that regression trees need.
+"""Preparing any number of examples for regression trees.
 
 Trees only compare features with bin edges. Under squared loss, examples that share all their bins
-act exactly like one example with their mean label and their number as its weight. So the examples
-are read twice, for the edges and for the cells, and the hundreds of passes that an ensemble makes
-cost the same however many examples there are.
+act exactly like one example with their mean label and their number as its weight. So the hundreds
+of passes that boosting makes over these cells cost the same however many examples there are. A
+forest draws single examples, and so gets them all.
 """
 
 import math
-from typing import NamedTuple
+from collections.abc import Callable
+from functools import cache
+from threading import Lock
+from typing import TypeVar
 
 from pyspark.ml.feature import Bucketizer
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from claimforge.ml.examples import FEATURES, LABEL
-from claimforge.storage import materialize
+from claimforge.storage import checkpointed, materialize
+
+Value = TypeVar("Value")
 
 # Where trees may split a feature: at even quantiles, and ever finer in the long upper tail.
 EDGE_QUANTILES = [k / 32 for k in range(1, 30)] + [1 - 2 ** (-k / 2) for k in range(8, 21)]
@@ -22,8 +27,10 @@ EDGE_QUANTILES = [k / 32 for k in range(1, 30)] + [1 - 2 ** (-k / 2) for k in ra
 # Edges come from a histogram whose steps are a thousandth of the value wide.
 STEPS_PER_LOG_UNIT = 1_000
 
-# Each cell is kept as this many random groups of its examples, for a bootstrap to draw from.
-GROUPS_PER_CELL = 32
+# How a forest's examples are dealt out. Exact copies travel in bundles, so a flood of them spreads.
+MIN_FOREST_TASKS = 8
+EXAMPLES_PER_TASK = 500_000
+COPIES_PER_BUNDLE = 10_000
 
 BINS = [f"{feature}_bin" for feature in FEATURES]
 WEIGHT = "example_count"
@@ -42,40 +49,61 @@ def _bin_edges(train: DataFrame) -> list[list[float]]:
     return [[-math.inf, *sorted(set(found[feature])), math.inf] for feature in FEATURES]
 
 
-class Cells(NamedTuple):
-    """The stage that bins features, and the mean label and `WEIGHT` of each group of each cell."""
+def _once(make: Callable[[], Value]) -> Callable[[], Value]:
+    """Call `make` at first use only, also when several threads ask at the same time."""
+    lock, remembered = Lock(), cache(make)
+
+    def value() -> Value:
+        with lock:
+            return remembered()
+
+    return value
+
+
+class TrainingData:
+    """Training `examples`, and what trees need of them, each made once for all models.
 
-    binner: Bucketizer
-    groups: DataFrame
+    - `binner()` is the stage that bins the features.
+    - `cells()` has the mean label and the `WEIGHT` of each combination of `BINS`.
+    - `binned()` has the `BINS` and label of every example. A bootstrap depends on the order of
+      rows and on their tasks, so both follow from the values alone.
+    """
+
+    def __init__(self, examples: DataFrame):
+        self.examples = examples
+        self.binner = _once(self._make_binner)
+        self.cells = _once(self._make_cells)
+        self.binned = _once(self._make_binned)
 
     @classmethod
-    def of(cls, train: "DataFrame | Cells") -> "Cells":
-        """Reduce training examples, unless that was done already."""
-        if isinstance(train, Cells):
-            return train
-        binner = Bucketizer(inputCols=FEATURES, outputCols=BINS, splitsArray=_bin_edges(train))
+    def of(cls, train: "DataFrame | TrainingData") -> "TrainingData":
+        """Wrap examples, unless that was done already."""
+        return train if isinstance(train, cls) else cls(train)
+
+    def _make_binner(self) -> Bucketizer:
+        edges = _bin_edges(self.examples)
+        return Bucketizer(inputCols=FEATURES, outputCols=BINS, splitsArray=edges)
+
+    def _with_bins(self) -> DataFrame:
         # The binner marks its output as categories, whose order the trees would ignore.
         ordered_bins = (F.col(name).cast("int").alias(name) for name in BINS)
-        group = F.pmod(F.xxhash64(*FEATURES, LABEL), F.lit(GROUPS_PER_CELL)).alias("group")
-        groups = (
-            binner.transform(train)
-            .groupBy(*ordered_bins, group)
-            .agg(F.avg(LABEL).alias(LABEL), F.count("*").alias(WEIGHT))
+        return self.binner().transform(self.examples).select(*ordered_bins, LABEL)
+
+    def _make_cells(self) -> DataFrame:
+        by_cell = self._with_bins().groupBy(*BINS)
+        return materialize(by_cell.agg(F.avg(LABEL).alias(LABEL), F.count("*").alias(WEIGHT)))
+
+    def _make_binned(self) -> DataFrame:
+        tasks = max(MIN_FOREST_TASKS, math.ceil(self.examples.count() / EXAMPLES_PER_TASK))
+        bundles = F.sequence(F.col("count"), F.lit(1), F.lit(-COPIES_PER_BUNDLE))
+        copies = F.sequence(F.lit(1), F.least("left", F.lit(COPIES_PER_BUNDLE)))
+        return checkpointed(
+            self._with_bins()
+            .groupBy(*BINS, LABEL)
+            .count()
+            .withColumn("left", F.explode(bundles))
+            .repartition(tasks, *BINS, LABEL, "left")
+            .sortWithinPartitions(*BINS, LABEL)
+            .withColumn("copy", F.explode(copies))
+            .select(*BINS, LABEL)
         )
-        return cls(binner, materialize(groups))
-
-    def in_even_parts(self) -> DataFrame:
-        """The groups, cut up where exact copies have made one larger than its share of the cell."""
-        weight, parts = F.col(WEIGHT), F.col("parts")
-        fair_share = F.sum(weight).over(Window.partitionBy(*BINS)) / GROUPS_PER_CELL
-        shares = F.round(weight / fair_share).cast("int")
-        return (
-            self.groups.withColumn("parts", F.least(weight, F.greatest(shares, F.lit(1))))
-            .withColumn("part", F.explode(F.sequence(F.lit(1), parts)))
-            .select(*BINS, "group", LABEL, (weight / parts).alias(WEIGHT))
-        )
-
-    def whole(self) -> DataFrame:
-        """One row per cell."""
-        mean = F.sum(F.col(LABEL) * F.col(WEIGHT)) / F.sum(WEIGHT)
-        return self.groups.groupBy(*BINS).agg(mean.alias(LABEL), F.sum(WEIGHT).alias(WEIGHT))

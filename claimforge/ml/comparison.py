@@ -1,38 +1,27 @@
-"""Fitting several models on one split and scoring them on its held-out side."""
+"""Scoring several models on the held-out side of one split."""
 
-from collections.abc import Callable, Iterator, Mapping
-from datetime import UTC, datetime
-from typing import NamedTuple
+from collections.abc import Callable, Sequence
 
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from claimforge.ml.examples import Split
+from claimforge.ml.examples import LABEL
 from claimforge.ml.metrics import METRICS, regression_metrics
-from claimforge.ml.models import PAYMENT_MODELS, predict
-from claimforge.session import results_in_order
-
-Fit = Callable[[DataFrame], PipelineModel]
-
-
-class Trial(NamedTuple):
-    """A fitted model and its held-out metrics."""
-
-    name: str
-    model: PipelineModel
-    metrics: dict[str, float | None]
-    started_at: datetime
-
-
-def run_trial(split: Split, name: str, fit: Fit) -> Trial:
-    """Fit one model on the training side and measure it on the other."""
-    started_at = datetime.now(UTC)
-    model = fit(split.train)
-    metrics = regression_metrics(predict(model, split.test)).select(*METRICS).first()
-    return Trial(name, model, metrics.asDict(), started_at)
-
-
-def compare_models(split: Split, models: Mapping[str, Fit] = PAYMENT_MODELS) -> Iterator[Trial]:
-    """One trial per model, in the order given. They run side by side on the same split."""
-    spark = split.train.sparkSession
-    return results_in_order(spark, lambda name: run_trial(split, name, models[name]), models)
+from claimforge.ml.models import Examples, predict
+
+Fit = Callable[[Examples], PipelineModel]
+Scores = dict[str, float | None]
+
+
+def compare_models(models: Sequence[PipelineModel], test: DataFrame) -> list[Scores]:
+    """The metrics of each model, from one pass over the examples. Without any, they are null."""
+    if not models:
+        return []
+    names = [f"prediction_{number}" for number in range(len(models))]
+    for name, model in zip(names, models):
+        test = predict(model, test).withColumnRenamed("prediction", name)
+    scored = test.select(LABEL, F.posexplode(F.array(*names)).alias("number", "prediction"))
+    found = {row.number: row.asDict() for row in regression_metrics(scored, ["number"]).collect()}
+    rows = (found.get(number, {}) for number in range(len(models)))
+    return [{name: row.get(name) for name in METRICS} for row in rows]

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from claimforge.ml.cells import WEIGHT
 from claimforge.ml.examples import FEATURES, LABEL, Split, train_test_split
 from claimforge.ml.metrics import METRICS, regression_metrics
+from claimforge.ml.models import regressor_of
 from claimforge.operators.skew import lookup
 from claimforge.session import small_table
 from claimforge.storage import materialize
@@ -16,7 +17,7 @@ from claimforge.storage import materialize
 
 def coefficients(linear: PipelineModel, split: Split) -> DataFrame:
     """The intercept and the coefficient of each feature, in the features' own units."""
-    fitted = linear.stages[-1]
+    fitted = regressor_of(linear)
     terms = zip(["intercept", *FEATURES], [fitted.intercept, *fitted.coefficients.toArray()])
     rows = [(term, value, split.train_rows) for term, value in terms]
     schema = "term string, coefficient double, train_rows long"
@@ -25,7 +26,7 @@ def coefficients(linear: PipelineModel, split: Split) -> DataFrame:
 
 def feature_importance(forest: PipelineModel, split: Split) -> DataFrame:
     """Each feature's share of the squared error that the trees' splits remove, ranked."""
-    shares = zip(FEATURES, forest.stages[-1].featureImportances.toArray())
+    shares = zip(FEATURES, regressor_of(forest).featureImportances.toArray())
     ranked = sorted(shares, key=lambda pair: (-pair[1], pair[0]))
     rows = [(*pair, rank, split.train_rows) for rank, pair in enumerate(ranked, start=1)]
     schema = "feature string, importance double, rank_no int, train_rows long"

@@ -2,20 +2,17 @@
 
 from collections.abc import Callable, Sequence
 
-from pyspark.ml import PipelineModel
-from pyspark.ml.feature import VectorAssembler
+from pyspark.ml import PipelineModel, PredictionModel
+from pyspark.ml.feature import SQLTransformer, VectorAssembler
 from pyspark.ml.regression import GBTRegressor, LinearRegression, RandomForestRegressor
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from claimforge.ml.cells import BINS, WEIGHT, Cells
+from claimforge.ml.cells import BINS, WEIGHT, TrainingData
 from claimforge.ml.examples import FEATURES, LABEL, SEED
 from claimforge.storage import checkpointed
 
-# The cells are bounded in number, so a few tasks are enough on any cluster.
-FOREST_TASKS = 8
-
-# From fewer groups a tree might draw none at all and predict zero, so then each tree takes all.
-MIN_GROUPS_TO_DRAW = 20
+Examples = DataFrame | TrainingData
 
 # More than there are bin edges, so that MLlib keeps every edge as a candidate.
 _MAX_BINS = 64
@@ -26,44 +23,45 @@ def assemble_features(columns: Sequence[str] = FEATURES) -> VectorAssembler:
     return VectorAssembler(inputCols=list(columns), outputCol="features")
 
 
-def linear_regression(train: DataFrame) -> PipelineModel:
+def linear_regression(train: Examples) -> PipelineModel:
     """Ordinary least squares with an intercept, solved exactly."""
-    assembler = assemble_features()
+    examples, assembler = TrainingData.of(train).examples, assemble_features()
     estimator = LinearRegression(labelCol=LABEL, solver="normal", regParam=0.0, tol=1e-12)
-    return PipelineModel([assembler, estimator.fit(assembler.transform(train))])
+    return PipelineModel([assembler, estimator.fit(assembler.transform(examples))])
 
 
 def random_forest(
-    train: DataFrame | Cells, trees: int = 100, depth: int = 5, seed: int = SEED
+    train: Examples, trees: int = 100, depth: int = 5, seed: int = SEED
 ) -> PipelineModel:
-    """The mean of trees grown on bootstrap samples, each free to split on every feature.
+    """The mean of trees grown on bootstrap samples of all examples, each with every feature.
 
-    The bootstrap is bucketed: it draws the random groups of each cell rather than single examples,
-    so no weight per example and tree is ever held.
+    The trees learn the deviation from the mean label. One that happens to draw no example thus
+    predicts that mean, and every prediction lies within the range of the labels.
     """
-    cells, assembler = Cells.of(train), assemble_features(BINS)
-    # The draws depend on the order of rows, so it is fixed to make the forest repeatable.
-    groups = checkpointed(
-        cells.in_even_parts().repartition(FOREST_TASKS, *BINS).sortWithinPartitions(*BINS, "group")
-    )
+    data, assembler = TrainingData.of(train), assemble_features(BINS)
+    least, mean, greatest = data.binned().agg(F.min(LABEL), F.avg(LABEL), F.max(LABEL)).first()
     estimator = RandomForestRegressor(
         labelCol=LABEL,
-        weightCol=WEIGHT,
+        predictionCol="deviation",
         numTrees=trees,
         maxDepth=depth,
         maxBins=_MAX_BINS,
         featureSubsetStrategy="all",
-        bootstrap=groups.count() >= MIN_GROUPS_TO_DRAW,
+        bootstrap=True,
         seed=seed,
     )
-    return PipelineModel([cells.binner, assembler, estimator.fit(assembler.transform(groups))])
+    centred = data.binned().withColumn(LABEL, F.col(LABEL) - mean)
+    prediction = f"least(greatest(deviation + {mean!r}D, {least!r}D), {greatest!r}D)"
+    restore = SQLTransformer(statement=f"SELECT *, {prediction} AS prediction FROM __THIS__")
+    fitted = estimator.fit(assembler.transform(centred))
+    return PipelineModel([data.binner(), assembler, fitted, restore])
 
 
 def gradient_boosting(
-    train: DataFrame | Cells, trees: int = 100, depth: int = 5, rate: float = 0.1, seed: int = SEED
+    train: Examples, trees: int = 100, depth: int = 5, rate: float = 0.1, seed: int = SEED
 ) -> PipelineModel:
     """Trees boosted one after another under squared loss."""
-    cells, assembler = Cells.of(train), assemble_features(BINS)
+    data, assembler = TrainingData.of(train), assemble_features(BINS)
     estimator = GBTRegressor(
         labelCol=LABEL,
         weightCol=WEIGHT,
@@ -74,8 +72,8 @@ def gradient_boosting(
         stepSize=rate / 2,
         seed=seed,
     )
-    fitted = estimator.fit(checkpointed(assembler.transform(cells.whole())))
-    return PipelineModel([cells.binner, assembler, fitted])
+    fitted = estimator.fit(checkpointed(assembler.transform(data.cells())))
+    return PipelineModel([data.binner(), assembler, fitted])
 
 
 # In the order of training. Of two models that score the same, the later one counts as better.
@@ -86,6 +84,11 @@ PAYMENT_MODELS: dict[str, Callable[..., PipelineModel]] = {
 }
 
 
+def regressor_of(model: PipelineModel) -> PredictionModel:
+    """The stage of a model that MLlib fitted."""
+    return next(stage for stage in model.stages if isinstance(stage, PredictionModel))
+
+
 def predict(model: PipelineModel, claims: DataFrame) -> DataFrame:
     """Add the model's `prediction` to claims, in a batch or a stream."""
     return model.transform(claims).select(*claims.columns, "prediction")

@@ -4,13 +4,15 @@ import time
 from collections.abc import Mapping
 from dataclasses import dataclass
 from datetime import UTC, datetime
+from typing import NamedTuple
 
+from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import MapType
 
 from claimforge import storage
-from claimforge.ml.comparison import Trial
+from claimforge.ml.comparison import Scores
 from claimforge.ml.examples import TEST_SIZE
 from claimforge.ml.models import save_model
 from claimforge.schema import BIGINT, DOUBLE, INPUT_TABLES, STRING, TIMESTAMP, struct_of
@@ -21,14 +23,30 @@ _RUN = struct_of(
     refresh_id=BIGINT,
     experiment=STRING,
     run_name=STRING,
+    params=MapType(STRING, STRING),
     started_at=TIMESTAMP,
+    run_status=STRING,
     ended_at=TIMESTAMP,
     model_path=STRING,
-    params=MapType(STRING, STRING),
     metrics=MapType(STRING, DOUBLE),
 )
 
 
+class Run(NamedTuple):
+    """The record of one attempt to fit one model."""
+
+    run_id: int
+    refresh_id: int
+    experiment: str
+    run_name: str
+    params: dict[str, str]
+    started_at: datetime
+    run_status: str = "RUNNING"
+    ended_at: datetime | None = None
+    model_path: str | None = None
+    metrics: Scores | None = None
+
+
 def new_id() -> int:
     """An id for a run or a refresh that is greater than earlier ones: the time in microseconds."""
     return time.time_ns() // 1_000
@@ -36,53 +54,59 @@ def new_id() -> int:
 
 @dataclass(frozen=True)
 class RunStore:
-    """An append-only store. A run is one row, written after its model, so it is whole or absent."""
+    """An append-only store, in which a run has one record for its start and one for its end.
+
+    A run whose process was lost has only the first, and so stays RUNNING.
+    """
 
     spark: SparkSession
     path: str
 
-    def log_run(
+    def start_run(
         self,
         experiment: str,
         refresh_id: int,
-        trial: Trial,
+        name: str,
         params: Mapping[str, object] | None = None,
-        keep_model: bool = True,
-    ) -> int:
-        """Record a finished trial, save its model under its name, and return the run's id."""
-        run_id = new_id()
-        model_path = None
-        if keep_model:
-            model_path = storage.qualified(self.spark, f"{self.path}/models/{run_id}/{trial.name}")
-            save_model(trial.model, model_path)
-        params = {"model": trial.name, "test_size": TEST_SIZE, **(params or {})}
-        run = (
-            run_id,
-            refresh_id,
-            experiment,
-            trial.name,
-            trial.started_at,
-            datetime.now(UTC),
-            model_path,
-            {name: str(value) for name, value in params.items()},
-            trial.metrics,
-        )
-        small_table(self.spark, [run], _RUN).write.parquet(f"{self.path}/runs/{run_id}")
-        return run_id
+    ) -> Run:
+        """Record a run as RUNNING."""
+        params = {"model": name, "test_size": TEST_SIZE, **(params or {})}
+        spelled = {key: str(value) for key, value in params.items()}
+        run = Run(new_id(), refresh_id, experiment, name, spelled, datetime.now(UTC))
+        self._append(run)
+        return run
+
+    def log_run(self, run: Run, metrics: Scores, model: PipelineModel | None) -> None:
+        """Save the model, if one is given, under its name, and then record the run as FINISHED."""
+        if model is not None:
+            path = storage.qualified(self.spark, f"{self.path}/models/{run.run_id}/{run.run_name}")
+            save_model(model, path)
+            run = run._replace(model_path=path)
+        self._close(run._replace(metrics=metrics), "FINISHED")
+
+    def fail_run(self, run: Run) -> None:
+        """Record a run as FAILED."""
+        self._close(run, "FAILED")
+
+    def _close(self, run: Run, status: str) -> None:
+        self._append(run._replace(run_status=status, ended_at=datetime.now(UTC)))
+
+    def _append(self, run: Run) -> None:
+        folder = f"{self.path}/runs/{run.run_id}/{run.run_status.lower()}"
+        small_table(self.spark, [run], _RUN).write.parquet(folder)
 
     def records(self) -> DataFrame:
-        """Every run, with its `params` and `metrics` as maps."""
+        """The last record of every run, with its `params` and `metrics` as maps."""
         if not storage.exists(self.spark, f"{self.path}/runs"):
             return small_table(self.spark, [], _RUN)
-        return self.spark.read.schema(_RUN).parquet(f"{self.path}/runs", recursiveFileLookup=True)
+        both = self.spark.read.schema(_RUN).parquet(f"{self.path}/runs", recursiveFileLookup=True)
+        last = F.max_by(F.struct(*_RUN.names), F.isnotnull("ended_at"))
+        return both.groupBy("run_id").agg(last.alias("last")).select("last.*")
 
     def runs(self) -> DataFrame:
         """The runs in the layout of the `model_runs` table."""
-        derived = {
-            "test_size": F.col("params")["test_size"].cast("double"),
-            "run_status": F.lit("FINISHED"),
-        }
-        return self.records().withColumns(derived).select(*INPUT_TABLES["model_runs"].names)
+        runs = self.records().withColumn("test_size", F.col("params")["test_size"].cast("double"))
+        return runs.select(*INPUT_TABLES["model_runs"].names)
 
     def metrics(self) -> DataFrame:
         """The scores in the layout of the `run_metrics` table."""

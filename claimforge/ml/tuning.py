@@ -1,25 +1,25 @@
 """A grid search over the tree models."""
 
 from collections.abc import Mapping, Sequence
+from functools import partial
 from itertools import product
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from claimforge.ml.cells import Cells
-from claimforge.ml.comparison import Trial, run_trial
-from claimforge.ml.examples import SEED, Split, cached_split, train_test_split
+from claimforge.ml.examples import SEED, cached_split, train_test_split
 from claimforge.ml.metrics import METRICS
 from claimforge.ml.models import PAYMENT_MODELS
 from claimforge.ml.tracking import RunStore, new_id
-from claimforge.session import run_together
+from claimforge.ml.training import Training, Trial
 
 Grids = Mapping[str, Mapping[str, Sequence[float]]]
 
+# Each grid holds the setting that is in use, so no winner validates worse than the untuned model.
 DEFAULT_GRIDS: Grids = {
-    "gradient_boosting": {"trees": (20, 40), "depth": (3, 5), "rate": (0.1, 0.3)},
-    "random_forest": {"trees": (20, 40), "depth": (3, 5, 7)},
+    "gradient_boosting": {"trees": (20, 100), "depth": (3, 5), "rate": (0.1, 0.3)},
+    "random_forest": {"trees": (20, 100), "depth": (3, 5, 7)},
 }
 
 
@@ -29,16 +29,10 @@ class Candidate(NamedTuple):
     name: str
     settings: dict[str, float]
 
-
-def _try_all(split: Split, candidates: Sequence[Candidate]) -> list[Trial]:
-    """One trial per candidate. The training examples are reduced to cells once, for all."""
-    cells = Cells.of(split.train)
-
-    def attempt(candidate: Candidate) -> Trial:
-        fit = PAYMENT_MODELS[candidate.name]
-        return run_trial(split, candidate.name, lambda _: fit(cells, **candidate.settings))
-
-    return run_together(split.train.sparkSession, attempt, candidates)
+    def trial(self, scored_on: str) -> Trial:
+        """How to fit and record it."""
+        fit = partial(PAYMENT_MODELS[self.name], **self.settings)
+        return Trial(self.name, fit, {**self.settings, "scored_on": scored_on})
 
 
 def tune(
@@ -55,29 +49,24 @@ def tune(
         for name, grid in grids.items()
         for values in product(*grid.values())
     ]
-    search_id = new_id()
-
-    def record(tried: Sequence[Candidate], trials: Sequence[Trial], scored_on: str) -> None:
-        for candidate, trial in zip(tried, trials):
-            params = {**candidate.settings, "scored_on": scored_on}
-            store.log_run(experiment, search_id, trial, params, keep_model=scored_on == "test")
+    search = Training(store, experiment, new_id())
 
     training_side = train_test_split(examples).where(~F.col("is_test"))
     with cached_split(training_side, seed=SEED + 1) as inner:
         if not inner.test_rows:
             raise ValueError("there are too few examples to set any aside for validation")
-        trials = _try_all(inner, candidates)
-    record(candidates, trials, "validation")
+        trials = [each.trial("validation") for each in candidates]
+        scores = search.run(inner, trials, keep_models=False)
 
-    ranked = sorted(zip(candidates, trials), key=lambda pair: pair[1].metrics["rmse"])
+    ranked = sorted(zip(candidates, scores), key=lambda pair: pair[1]["rmse"])
     winners = [next(each for each, _ in ranked if each.name == name) for name in grids]
     with cached_split(examples) as outer:
-        record(winners, _try_all(outer, winners), "test")
+        search.run(outer, [each.trial("test") for each in winners])
 
     params, metrics = F.col("params"), F.col("metrics")
     return (
         store.records()
-        .where(F.col("refresh_id") == search_id)
+        .where(F.col("refresh_id") == search.refresh_id)
         .select(
             F.col("run_name").alias("model"),
             params["trees"].cast("int").alias("trees"),

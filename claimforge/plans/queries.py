@@ -55,7 +55,7 @@ def transform_claims(spark: SparkSession, data_dir: str, output: str | None = No
     """Take the extract through the raw, processed and curated zones; return the wide table."""
     raw, processed, curated = (output_folder(spark, output, zone) for zone in steps.ZONES)
     land_raw_csv(read_table(spark, data_dir, "raw_claims"), raw)
-    return steps.transform(spark, raw, processed, curated, plain_numerals=False)
+    return steps.transform(spark, raw, processed, curated)
 
 
 def load_warehouse(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:

@@ -5,8 +5,7 @@ When to run it is left to a scheduler. Each finished step leaves a note with its
 """
 
 import logging
-import time
-from collections.abc import Callable, Mapping
+from collections.abc import Mapping
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,7 +15,6 @@ from claimforge.ml.comparison import Fit
 from claimforge.ml.models import PAYMENT_MODELS
 from claimforge.ml.tracking import RunStore
 from claimforge.plans import steps
-from claimforge.schema import STAR_TABLES
 from claimforge.session import small_table
 from claimforge.sources.warehouse import Warehouse
 
@@ -27,7 +25,11 @@ Counts = dict[str, int]
 
 @dataclass(frozen=True)
 class Refresh:
-    """Everything that is built from `source`, stored under `root` and loaded into `database`."""
+    """Everything that is built from `source`, stored under `root` and loaded into `database`.
+
+    Earlier data is never replaced by no records at all, nor, with `require_complete`, by a source
+    that may lack some.
+    """
 
     spark: SparkSession
     source: steps.Source
@@ -36,6 +38,7 @@ class Refresh:
     experiment: str = steps.DEFAULT_EXPERIMENT
     retry_delay_seconds: float = 300.0
     models: Mapping[str, Fit] = field(default_factory=PAYMENT_MODELS.copy)
+    require_complete: bool = False
 
     @property
     def warehouse(self) -> Warehouse:
@@ -63,7 +66,8 @@ class Refresh:
         for name, step in chain.items():
             note = self._note(refresh_id, name)
             if not storage.exists(self.spark, note):
-                storage.write_note(self.spark, note, self._attempt_twice(name, step))
+                made = steps.attempt_twice(name, step, self.retry_delay_seconds)
+                storage.write_note(self.spark, note, made)
             counts |= storage.read_note(self.spark, note)
             log.info("refresh %d: %s is done", refresh_id, name)
         return small_table(self.spark, counts.items(), "output_name string, row_count long")
@@ -78,30 +82,22 @@ class Refresh:
         storage.write_note(self.spark, self._note(last + 1, "opened"), True)
         return last + 1
 
-    def _attempt_twice(self, name: str, step: Callable[[], Counts]) -> Counts:
-        try:
-            return step()
-        except Exception:
-            log.exception("%s failed; trying once more in %g s", name, self.retry_delay_seconds)
-        time.sleep(self.retry_delay_seconds)
-        return step()
-
     def _ingest(self) -> Counts:
-        return {"raw_records": steps.ingest(self.spark, self.source, f"{self.root}/raw")}
+        raw = f"{self.root}/raw"
+        has_data = storage.exists(self.spark, raw)
+        landed = steps.ingest(self.spark, self.source, raw, self.require_complete, has_data)
+        return {"raw_records": landed}
 
     def _transform(self) -> Counts:
         zones = (f"{self.root}/{zone}" for zone in steps.ZONES)
-        return {steps.WIDE_TABLE: steps.transform(self.spark, *zones).count()}
+        return {steps.WIDE_TABLE: steps.transform(self.spark, *zones, plain_numerals=True).count()}
 
     def _load(self) -> Counts:
         report = steps.load(f"{self.root}/curated", self.warehouse)
         return dict(report.select("table_name", "row_count").collect())
 
     def _train(self, refresh_id: int) -> Counts:
-        # A catalog without a metastore forgets its tables when the application is restarted.
-        if not all(map(self.warehouse.has_table, STAR_TABLES)):
-            self._load()
-        fact = self.warehouse.table("fact_claims")
+        fact = self.warehouse.star().fact_claims
         runs = steps.train(fact, self.run_store, self.experiment, refresh_id, self.models).collect()
         return {
             "train_examples": runs[0].train_rows,

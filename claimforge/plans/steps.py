@@ -1,26 +1,30 @@
 """The four batch jobs: ingest, transform, load and train. They share only files and tables."""
 
 import logging
-from collections.abc import Mapping
+import time
+from collections.abc import Callable, Mapping
 from functools import partial, reduce
+from typing import TypeVar
 
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from claimforge.functions.money import exact_sum
-from claimforge.ml.comparison import Fit, compare_models
+from claimforge.ml.comparison import Fit
 from claimforge.ml.examples import FEATURES, LABEL, SPLIT_KEY, cached_split, training_set
 from claimforge.ml.leaderboard import champions
 from claimforge.ml.metrics import METRICS
 from claimforge.ml.models import PAYMENT_MODELS, predict
 from claimforge.ml.tracking import RunStore, new_id
+from claimforge.ml.training import Training, Trial
 from claimforge.operators.cleaning import clean_claims
 from claimforge.operators.star import Star, build_star
-from claimforge.session import run_together
+from claimforge.session import JOBS_AT_ONCE, run_together
 from claimforge.sources.csv_files import land_raw_csv, read_raw_claims
+from claimforge.sources.page_checks import all_pulls_complete
 from claimforge.sources.page_log import landed_records
-from claimforge.sources.paged import PagedSource, paged_json_source
+from claimforge.sources.paged import IncompleteSource, PagedSource, fetch_pages, page_records
 from claimforge.sources.parquet import parquet_sink
 from claimforge.sources.warehouse import Warehouse, curated_star
 from claimforge.sources.zone import ProcessedZone
@@ -34,19 +38,47 @@ ZONES = ("raw", "processed", "curated")
 
 # Claims come from the live source, or from a log of responses that were fetched earlier.
 Source = PagedSource | DataFrame
+Result = TypeVar("Result")
 
 
-def ingest(spark: SparkSession, source: Source, raw_path: str) -> int:
-    """Land the source's records in the raw zone as CSV, and return their number."""
-    if isinstance(source, DataFrame):
-        return land_raw_csv(landed_records(source), raw_path)
-    # Fetching ends before landing starts, so a failing source does not cost the last copy.
+def attempt_twice(name: str, step: Callable[[], Result], delay_seconds: float) -> Result:
+    """Run a step, and once more after a pause if it fails. A second failure is raised."""
+    try:
+        return step()
+    except Exception:
+        log.exception("%s failed; trying once more in %g s", name, delay_seconds)
+    time.sleep(delay_seconds)
+    return step()
+
+
+def ingest(
+    spark: SparkSession,
+    source: Source,
+    raw_path: str,
+    require_complete: bool = False,
+    require_records: bool = False,
+) -> int:
+    """Land the source's records in the raw zone as CSV, and return their number.
+
+    Fetching ends before landing starts, so a failing source does not cost the last copy. Nor does
+    one that is refused: with `require_records` for having none, and with `require_complete` for a
+    pull that fails its audit or a row limit that ends before the source does.
+    """
     with working_folder(spark) as work:
-        fetched = materialize(paged_json_source(spark, source), f"{work}/records")
-        landed = land_raw_csv(fetched, raw_path)
-    if landed >= source.row_limit:
-        log.warning("the row limit of %d was reached; the source may hold more", source.row_limit)
-    return landed
+        if isinstance(source, DataFrame):
+            records = landed_records(source)
+            may_lack = require_complete and not all_pulls_complete(source)
+        else:
+            pages = fetch_pages(spark, source, f"{work}/pages")
+            records = page_records(pages)
+            may_lack = source.row_limit is not None and pages.where("size(records) = 0").isEmpty()
+        if may_lack and require_complete:
+            raise IncompleteSource("the source was not read completely")
+        if may_lack:
+            log.warning("no page below the row limit was empty; the source may hold more")
+        if require_records and records.isEmpty():
+            raise IncompleteSource(f"there are no records to replace those in {raw_path}")
+        return land_raw_csv(records, raw_path)
 
 
 def transform(
@@ -54,7 +86,7 @@ def transform(
     raw_path: str,
     processed_path: str,
     curated_path: str,
-    plain_numerals: bool = True,
+    plain_numerals: bool = False,
     multi_line: bool = True,
 ) -> DataFrame:
     """Clean the raw CSV, replace the processed and curated zones, and return the wide table.
@@ -107,21 +139,23 @@ def train(
     experiment: str = DEFAULT_EXPERIMENT,
     refresh_id: int | None = None,
     models: Mapping[str, Fit] = PAYMENT_MODELS,
+    at_once: int = JOBS_AT_ONCE,
 ) -> DataFrame:
     """Fit, score, record and save each model on one shared split, and return the scores.
 
-    Every call adds runs, unless it names a `refresh_id` under which a model is recorded already.
+    Every call adds runs, unless it names a `refresh_id` under which a model has finished already.
+    `Training.run` says what a failed fit leaves behind.
     """
     refresh_id = new_id() if refresh_id is None else refresh_id
     is_ours = (F.col("experiment") == experiment) & (F.col("refresh_id") == refresh_id)
-    recorded = {run.run_name for run in store.records().where(is_ours).select("run_name").collect()}
-    missing = {name: fit for name, fit in models.items() if name not in recorded}
+    is_done = is_ours & (F.col("run_status") == "FINISHED")
+    done = {run.run_name for run in store.records().where(is_done).select("run_name").collect()}
+    trials = [Trial(name, fit) for name, fit in models.items() if name not in done]
     with cached_split(training_set(fact)) as split:
-        for trial in compare_models(split, missing):
-            store.log_run(experiment, refresh_id, trial)
+        Training(store, experiment, refresh_id).run(split, trials, at_once)
     return (
         store.records()
-        .where(is_ours)
+        .where(is_done)
         .orderBy("run_id")
         .select(
             F.col("run_name").alias("model"),
@@ -132,6 +166,18 @@ def train(
     )
 
 
+def train_with_retry(
+    fact: DataFrame,
+    store: RunStore,
+    experiment: str = DEFAULT_EXPERIMENT,
+    models: Mapping[str, Fit] = PAYMENT_MODELS,
+    delay_seconds: float = 0.0,
+) -> DataFrame:
+    """Train one model after another. A failed fit ends the attempt, and one more starts over."""
+    attempt = partial(train, fact, store, experiment, models=models, at_once=1)
+    return attempt_twice("training", attempt, delay_seconds)
+
+
 def score(
     fact: DataFrame, store: RunStore, path: str, experiment: str = DEFAULT_EXPERIMENT
 ) -> DataFrame:

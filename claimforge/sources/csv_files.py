@@ -75,7 +75,11 @@ def read_raw_text(spark: SparkSession, path: str, multi_line: bool = True) -> Da
 
 
 def read_raw_claims(
-    spark: SparkSession, path: str, plain_numerals: bool = True, multi_line: bool = True
+    spark: SparkSession, path: str, plain_numerals: bool = False, multi_line: bool = True
 ) -> DataFrame:
-    """A landed extract under the declared schema, with its codes intact."""
+    """A landed extract under the declared schema, with its codes intact.
+
+    Every number that `land_raw_csv` writes is read back. With `plain_numerals`, as the source
+    publishes them, an exponent or more than 18 digits count as garbled.
+    """
     return apply_types(read_raw_text(spark, path, multi_line), RAW_CLAIMS, plain_numerals)

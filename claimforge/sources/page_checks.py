@@ -13,6 +13,7 @@ from claimforge.sources.page_log import (
     latest_pages,
     pull_ends,
     request_outcomes,
+    trusted_pages,
     with_records,
 )
 from claimforge.storage import materialize
@@ -76,14 +77,20 @@ def audit_pulls(responses: DataFrame) -> DataFrame:
     )
 
 
+def all_pulls_complete(responses: DataFrame) -> bool:
+    """Whether there is a pull, and every pull passes its audit."""
+    return bool(audit_pulls(responses).agg(F.every("is_complete")).first()[0])
+
+
 def refetch_plan(responses: DataFrame) -> DataFrame:
     """The stretches of pages that each pull still needs, from `first_offset` to `last_offset`.
 
     The last stretch of a pull that never saw its end is open: its `last_offset` and `page_count`
-    are null, and fetching goes on until a page is empty.
+    are null, and fetching goes on until a page is empty. An empty page below one with records was
+    not the end, and is needed again.
     """
     outcomes = request_outcomes(responses)
-    pages = latest_pages(outcomes)
+    pages = materialize(trusted_pages(latest_pages(outcomes)))
     pulls = _pulls(outcomes, pages).select("pull_id", "step", "end_offset")
     offset, end, step = F.col("page_offset"), F.col("end_offset"), F.col("step")
 

@@ -81,6 +81,14 @@ def latest_pages(outcomes: DataFrame) -> DataFrame:
     )
 
 
+def trusted_pages(pages: DataFrame) -> DataFrame:
+    """The pages that need not be fetched again: all but empty ones below one with records."""
+    offset, has_records = F.col("page_offset"), F.col("record_count") > 0
+    reach = pages.where(has_records).groupBy("pull_id").agg(F.max(offset).alias("last_filled"))
+    is_trusted = has_records | F.isnull("last_filled") | (offset > F.col("last_filled"))
+    return lookup(pages, reach, ["pull_id"], "left").where(is_trusted).drop("last_filled")
+
+
 def pull_ends(pages: DataFrame) -> DataFrame:
     """For the pulls that have an empty page, the lowest such offset."""
     empty = pages.where(F.col("record_count") == 0)

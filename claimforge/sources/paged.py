@@ -1,6 +1,7 @@
 """Reading a source that only answers requests by size and offset, many pages at a time."""
 
 import logging
+import re
 import sys
 import time
 import urllib.error
@@ -21,9 +22,14 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from claimforge.schema import INPUT_TABLES, SOURCE_FIELDS, subset
 from claimforge.session import parallelism
 from claimforge.sources.page_log import with_records
+from claimforge.storage import materialize, scratch_folder
 
 log = logging.getLogger(__name__)
 
+# Waves double in length until each task has this many pages, which a lost task must fetch again.
+MAX_PAGES_PER_TASK = 64
+
+_EMPTY_ARRAY = re.compile(r"[ \t\r\n]*\[[ \t\r\n]*\][ \t\r\n]*")
 _RESPONSE = subset(
     INPUT_TABLES["api_pages"], ["page_offset", "fetched_at", "http_status", "response_body"]
 )
@@ -32,18 +38,23 @@ _RESPONSE = subset(
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 
+class IncompleteSource(RuntimeError):
+    """The source did not give all its records."""
+
+
 @dataclass(frozen=True)
 class PagedSource:
     """Where the pages are and how to ask for them.
 
     `address` may hold ``{size}`` and ``{offset}``; otherwise both are added as query parameters.
     An address that is not HTTP names files, such as a mirror of the source in an object store.
-    Without `requests_at_once`, as many pages are fetched at a time as the session has tasks.
+    Without `row_limit`, the source is read up to its first empty page. Without `requests_at_once`,
+    as many pages are fetched at a time as the session has tasks.
     """
 
     address: str
     page_size: int = 5_000
-    row_limit: int = 50_000
+    row_limit: int | None = None
     requests_at_once: int | None = None
     timeout_seconds: float = 60.0
     attempts: int = 3
@@ -97,26 +108,43 @@ def _may_pass(error: Exception) -> bool:
     return True
 
 
-def page_offsets(spark: SparkSession, source: PagedSource) -> DataFrame:
-    """The `page_offset` of every page below the row limit, spread over the fetching tasks."""
-    tasks = _fetching_tasks(spark, source)
-    return spark.range(0, source.row_limit, source.page_size, tasks).toDF("page_offset")
+def waves(spark: SparkSession, source: PagedSource) -> Iterator[range]:
+    """The offsets to request together: all below the row limit, or else ever more without end."""
+    if source.row_limit is not None:
+        yield range(0, source.row_limit, source.page_size)
+        return
+    start, pages_per_task = 0, 1
+    while True:
+        stop = start + _fetching_tasks(spark, source) * pages_per_task * source.page_size
+        yield range(start, stop, source.page_size)
+        start, pages_per_task = stop, min(2 * pages_per_task, MAX_PAGES_PER_TASK)
+
+
+def page_offsets(spark: SparkSession, source: PagedSource, wave: range) -> DataFrame:
+    """Each `page_offset` of a wave, in ascending runs for the fetching tasks."""
+    tasks = max(1, min(len(wave), _fetching_tasks(spark, source)))
+    return spark.range(wave.start, wave.stop, wave.step, tasks).toDF("page_offset")
 
 
 def _fetching_tasks(spark: SparkSession, source: PagedSource) -> int:
-    page_count = len(range(0, source.row_limit, source.page_size))
-    return max(1, min(page_count, source.requests_at_once or parallelism(spark)))
+    return source.requests_at_once or parallelism(spark)
+
 
+def _responses(
+    offsets: DataFrame, fetch: Callable[[int], tuple], stop_early: bool = False
+) -> DataFrame:
+    """Request each offset from the executors, holding one page per task in memory at a time.
 
-def _responses(offsets: DataFrame, fetch: Callable[[int], tuple]) -> DataFrame:
-    """Request each offset from the executors, holding one page per task in memory at a time."""
+    With `stop_early`, a task asks for nothing more after an empty page or a failed request.
+    """
     layout = to_arrow_schema(_RESPONSE)
 
     def answer(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for offset in batch["page_offset"].to_pylist():
-                values = offset, datetime.now(UTC), *fetch(offset)
-                yield pa.record_batch([[value] for value in values], schema=layout)
+        for offset in [offset for batch in batches for offset in batch["page_offset"].to_pylist()]:
+            fetched_at, (status, body) = datetime.now(UTC), fetch(offset)
+            yield pa.record_batch([[offset], [fetched_at], [status], [body]], schema=layout)
+            if stop_early and (body is None or _EMPTY_ARRAY.fullmatch(body)):
+                return
 
     return offsets.mapInArrow(answer, _RESPONSE)
 
@@ -127,14 +155,33 @@ def request_pages(offsets: DataFrame, source: PagedSource) -> DataFrame:
     return _responses(spread, source.try_fetch)
 
 
-def paged_json_source(spark: SparkSession, source: PagedSource) -> DataFrame:
-    """All records at offsets below the row limit, with the 28 raw columns as unchanged text.
+def fetch_pages(spark: SparkSession, source: PagedSource, folder: str) -> DataFrame:
+    """Fetch the source's pages into a new folder, and return their `page_offset` and `records`.
 
-    Executors fetch the pages and the JVM parses them. The last page is not trimmed to the limit,
-    and an empty page adds nothing. A failed request, or a body that is no array of objects, fails
-    the job rather than lose records silently.
+    With a row limit, these are all pages below it. Without one, pages are fetched in parallel
+    waves, the lowest empty page is the last, and at most one request per task is answered by an
+    empty page in vain. A short page ends nothing.
     """
-    responses = _responses(page_offsets(spark, source), source.fetch)
+    if source.row_limit is not None:
+        return materialize(_pages_below_limit(spark, source), folder)
+    for number, wave in enumerate(waves(spark, source)):
+        responses = _responses(page_offsets(spark, source, wave), source.try_fetch, stop_early=True)
+        counted = with_records(responses).withColumn("record_count", F.array_size("records"))
+        pages = materialize(counted, f"{folder}/wave={number}")
+        outcome = F.min(F.struct("page_offset", "http_status", "record_count"))
+        stop = pages.where(F.zeroifnull("record_count") == 0).agg(outcome).first()[0]
+        if stop is not None:
+            break
+    if stop.record_count is None:
+        address = source.page_address(stop.page_offset)
+        raise IncompleteSource(f"{address} (status {stop.http_status}) gave no array of objects")
+    fetched = spark.read.schema(pages.schema).parquet(folder)
+    return fetched.where(F.col("page_offset") <= stop.page_offset).select("page_offset", "records")
+
+
+def _pages_below_limit(spark: SparkSession, source: PagedSource) -> DataFrame:
+    (wave,) = waves(spark, source)
+    responses = _responses(page_offsets(spark, source, wave), source.fetch)
     failure = F.raise_error(
         F.format_string(
             "the page at offset %d (status %d) is no JSON array of objects",
@@ -142,9 +189,25 @@ def paged_json_source(spark: SparkSession, source: PagedSource) -> DataFrame:
             "http_status",
         )
     )
-    records = with_records(responses).select(
-        F.explode(F.coalesce(F.col("records"), failure)).alias("record")
-    )
+    records = F.coalesce(F.col("records"), failure).alias("records")
+    return with_records(responses).select("page_offset", records)
+
+
+def page_records(pages: DataFrame) -> DataFrame:
+    """The records of fetched pages, with the 28 raw columns as unchanged text."""
+    records = pages.select(F.explode("records").alias("record"))
     return records.select(
         *(F.col("record")[field.spelling].alias(field.name) for field in SOURCE_FIELDS)
     )
+
+
+def paged_json_source(spark: SparkSession, source: PagedSource) -> DataFrame:
+    """All records of the source, or all at offsets below its row limit if it has one.
+
+    Executors fetch the pages and the JVM parses them. The last page is not trimmed to the limit. A
+    failed request, or a body that is no array of objects, fails the job rather than lose records
+    silently. Without a limit the pages are fetched at once, since their number is not known.
+    """
+    if source.row_limit is None:
+        return page_records(fetch_pages(spark, source, scratch_folder(spark, "pages")))
+    return page_records(_pages_below_limit(spark, source))

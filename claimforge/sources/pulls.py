@@ -4,9 +4,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from claimforge.schema import INPUT_TABLES
-from claimforge.sources.page_log import latest_pages, pull_ends, request_outcomes
-from claimforge.sources.paged import PagedSource, page_offsets, request_pages
+from claimforge.sources.page_log import latest_pages, request_outcomes, trusted_pages
+from claimforge.sources.paged import PagedSource, page_offsets, request_pages, waves
 from claimforge.sources.parquet import parquet_or_empty
+from claimforge.storage import materialize
 
 # Readers hold up to a whole row group of bodies in memory, so a group covers only so many records.
 RECORDS_PER_ROW_GROUP = 50_000
@@ -18,25 +19,48 @@ def pull(spark: SparkSession, source: PagedSource, log_path: str, pull_id: int)
     """Request the pages that a pull still lacks, log the responses, and return the pull's log.
 
     A failed request is logged instead of failing the job, and the next call asks for that page
-    again. Good pages, and those beyond a known end, are not fetched twice. One writer at a time.
+    again, as it does for an empty page below one with records. Good pages, and those beyond a known
+    end, are not fetched twice. Without a row limit, waves of requests follow each other until one
+    finds the end, or until a whole wave beyond all good pages fails. One writer at a time.
     """
-    log, is_ours = parquet_or_empty(spark, log_path, _LOG), F.col("pull_id") == pull_id
-    pages = latest_pages(request_outcomes(log.where(is_ours)))
-    offset, end = F.col("page_offset"), pull_ends(pages).select("end_offset").scalar()
-    lacking = (
-        page_offsets(spark, source)
-        .where(end.isNull() | (offset < end))
-        .join(pages, "page_offset", "left_anti")
-    )
+
+    def own_log() -> DataFrame:
+        return parquet_or_empty(spark, log_path, _LOG).where(F.col("pull_id") == pull_id)
+
+    def extent(pages: DataFrame) -> tuple[int | None, int]:
+        """The offsets of the end, if it is known, and of the last good page."""
+        offset = F.col("page_offset")
+        end = F.min(F.when(F.col("record_count") == 0, offset))
+        return pages.agg(end, F.coalesce(F.max(offset), F.lit(-1))).first()
+
+    last_id = parquet_or_empty(spark, log_path, _LOG).agg(F.max("request_id")).first()[0] or 0
+    pages = materialize(trusted_pages(latest_pages(request_outcomes(own_log()))))
+    end, _ = extent(pages)
+    for wave in waves(spark, source):
+        wanted = wave if end is None else range(wave.start, min(wave.stop, end), wave.step)
+        lacking = page_offsets(spark, source, wanted).join(pages, "page_offset", "left_anti")
+        if not lacking.isEmpty():
+            _log_requests(lacking, source, log_path, pull_id, last_id + 1)
+            added = own_log().where(F.col("request_id") > last_id + wave.start // wave.step)
+            outcomes = pages.unionByName(request_outcomes(added).drop("page_size"))
+            pages = materialize(trusted_pages(latest_pages(outcomes)))
+        end, last_good = extent(pages)
+        if last_good < wave.start or (end is not None and end <= wave.stop):
+            break
+    return own_log()
+
+
+def _log_requests(
+    offsets: DataFrame, source: PagedSource, log_path: str, pull_id: int, first_id: int
+) -> None:
     # Ids follow from page numbers, so they have gaps but stay the same when a task is run again.
-    next_id = F.zeroifnull(log.select(F.max("request_id")).scalar()) + 1
+    page_no = F.call_function("div", F.col("page_offset"), F.lit(source.page_size))
     identity = {
-        "request_id": next_id + F.call_function("div", offset, F.lit(source.page_size)),
+        "request_id": first_id + page_no,
         "pull_id": F.lit(pull_id),
         "page_size": F.lit(source.page_size),
     }
-    responses = request_pages(lacking, source).withColumns(identity).to(_LOG)
+    responses = request_pages(offsets, source).withColumns(identity).to(_LOG)
     pages_per_group = max(1, RECORDS_PER_ROW_GROUP // source.page_size)
     writer = responses.write.option("parquet.block.row.count.limit", pages_per_group)
     writer.parquet(log_path, mode="append")
-    return parquet_or_empty(spark, log_path, _LOG).where(is_ours)

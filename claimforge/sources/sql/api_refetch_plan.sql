@@ -1,6 +1,16 @@
-WITH pulls AS (
+WITH trusted AS (
+    FROM latest_pages AS page
+    WHERE record_count > 0 OR NOT EXISTS (
+        FROM latest_pages
+        WHERE pull_id = page.pull_id AND page_offset > page.page_offset AND record_count > 0
+    )
+),
+true_ends AS (
+    SELECT pull_id, min(page_offset) AS end_offset FROM trusted WHERE record_count = 0 GROUP BY ALL
+),
+pulls AS (
     SELECT pull_id, end_offset, max(page_size) AS step, greatest(max(page_offset), 0) AS highest
-    FROM responses LEFT JOIN pull_ends USING (pull_id)
+    FROM responses LEFT JOIN true_ends USING (pull_id)
     GROUP BY pull_id, end_offset
 ),
 expected AS (
@@ -12,7 +22,7 @@ missing AS (
         *,
         page_offset // step - row_number() OVER (PARTITION BY pull_id ORDER BY page_offset)
             AS stretch
-    FROM expected ANTI JOIN latest_pages USING (pull_id, page_offset)
+    FROM expected ANTI JOIN trusted USING (pull_id, page_offset)
 )
 SELECT
     pull_id,

@@ -71,8 +71,9 @@ def test_least_squares_copes_with_a_redundant_feature(spark, services):
 @pytest.mark.parametrize("name", ["forest", "boosted"])
 def test_ensembles_have_their_size_predict_well_and_reload(request, split, tmp_path, name):
     model = request.getfixturevalue(name)
-    assert len(model.stages[-1].trees) == 100
-    assert max(tree.depth for tree in model.stages[-1].trees) == 5
+    trees = models.regressor_of(model).trees
+    assert len(trees) == 100
+    assert max(tree.depth for tree in trees) == 5
 
     held_out = scores(model, split.test)
     linear = scores(models.linear_regression(split.train), split.test)
@@ -89,12 +90,28 @@ def test_the_forest_does_not_depend_on_partitioning(forest, split):
 
 
 def test_the_cells_account_for_every_example(split):
-    reduced = cells.Cells.of(split.train)
-    weight = F.col(cells.WEIGHT)
-    for table in (reduced.in_even_parts(), reduced.whole()):
-        totals = table.agg(F.sum(weight), F.sum(weight * F.col(LABEL)))
-        assert_same_rows(totals, split.train.agg(F.count("*"), F.sum(LABEL)), 1e-12)
-    assert max(reduced.groups.agg(*map(F.max, cells.BINS)).first()) <= len(cells.EDGE_QUANTILES)
+    reduced, weight = cells.TrainingData(split.train).cells(), F.col(cells.WEIGHT)
+    totals = reduced.agg(F.sum(weight), F.sum(weight * F.col(LABEL)))
+    assert_same_rows(totals, split.train.agg(F.count("*"), F.sum(LABEL)), 1e-12)
+    assert max(reduced.agg(*map(F.max, cells.BINS)).first()) <= len(cells.EDGE_QUANTILES)
+
+
+def test_the_forest_gets_every_single_example_and_a_flood_of_copies_is_spread(split):
+    copies = split.train.limit(1).withColumn("copy", F.explode(F.expr("sequence(1, 123456)")))
+    examples = split.train.unionByName(copies.drop("copy"))
+    binned = cells.TrainingData(examples).binned()
+    assert_same_rows(binned.groupBy(LABEL).count(), examples.groupBy(LABEL).count())
+    assert binned.groupBy(F.spark_partition_id()).count().agg(F.max("count")).first()[0] < 60_000
+
+
+def test_trees_differ_on_ten_examples_and_stay_within_the_labels(spark):
+    examples = examples_of(spark, priced_claims(10, lambda a, b, c: 1000 + c))
+    forest = models.random_forest(examples, trees=20)
+    shapes = {tree.toDebugString.split("\n", 1)[1] for tree in models.regressor_of(forest).trees}
+    assert len(shapes) > 15
+    predicted = models.predict(forest, examples).select(LABEL, "prediction")
+    labels, predictions = zip(*rows_of(predicted))
+    assert min(labels) < min(predictions) and max(predictions) < max(labels)
 
 
 def test_boosting_on_cells_equals_boosting_by_hand_on_all_examples(split):

@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from claimforge.sources import page_log
+from claimforge.sources.queries import api_pull_audit, api_refetch_plan
 from tests.datasets import claim, frame, response
 from tests.support import assert_same_rows
 
@@ -57,3 +58,9 @@ def test_a_pull_takes_its_latest_good_pages_up_to_the_first_empty_one(spark):
     landed = page_log.landed_records(frame(spark, responses, "api_pages"))
     expected = ["kept", "kept", "after a gap", "other pull"]
     assert_same_rows(landed.select("rndrng_prvdr_city"), zip(expected))
+
+
+def test_exactly_the_incomplete_pulls_have_pages_to_fetch_again(spark, data_root):
+    data_dir = str(data_root / "sf0.1")
+    incomplete = api_pull_audit(spark, data_dir).where("NOT is_complete").select("pull_id")
+    assert_same_rows(api_refetch_plan(spark, data_dir).select("pull_id").distinct(), incomplete)

@@ -1,18 +1,20 @@
 """Fetching pages. The addresses and damaged bodies are made up, and nothing goes on the network."""
 
 import io
+import json
 import urllib.error
 import urllib.request
+from dataclasses import dataclass
 
 import pyarrow.parquet as pq
 import pytest
 
 from claimforge.plans import steps
 from claimforge.sources.csv_files import read_raw_text
-from claimforge.sources.page_checks import refetch_plan
-from claimforge.sources.paged import PagedSource, paged_json_source
+from claimforge.sources.page_checks import all_pulls_complete, refetch_plan
+from claimforge.sources.paged import IncompleteSource, PagedSource, paged_json_source
 from claimforge.sources.pulls import RECORDS_PER_ROW_GROUP, pull
-from tests.datasets import claim, publish_pages
+from tests.datasets import claim, publish_pages, record
 from tests.support import assert_same_rows, data_files, rows_of
 
 
@@ -29,15 +31,84 @@ def test_every_page_below_the_limit_is_read_whole(spark, tmp_path, published, ro
     assert sorted(int(row.rndrng_npi) for row in records) == list(range(fetched))
 
 
-@pytest.mark.parametrize(("row_limit", "warns"), [(10, True), (15, False)])
+@pytest.mark.parametrize(("row_limit", "warns"), [(10, True), (15, True), (20, False)])
 def test_ingest_warns_when_the_limit_may_have_cut_the_source(
     spark, tmp_path, caplog, row_limit, warns
 ):
-    source = PagedSource(publish_pages(tmp_path, claims(12), 5, 15), 5, row_limit)
+    source = PagedSource(publish_pages(tmp_path, claims(12), 5, 20), 5, row_limit)
     steps.ingest(spark, source, str(tmp_path / "raw"))
     assert ("may hold more" in caplog.text) == warns
 
 
+def shorten(page, by: int = 1) -> None:
+    page.write_text(json.dumps(json.loads(page.read_text())[by:]))
+
+
+def test_a_short_page_does_not_hide_that_the_limit_cut_the_source(spark, tmp_path, caplog):
+    source = PagedSource(publish_pages(tmp_path, claims(12), 5, 15), 5, row_limit=10)
+    shorten(tmp_path / "5-0.json")
+    assert steps.ingest(spark, source, str(tmp_path / "raw")) == 9
+    assert "may hold more" in caplog.text
+    with pytest.raises(IncompleteSource):
+        steps.ingest(spark, source, str(tmp_path / "raw"), require_complete=True)
+
+
+def test_without_a_limit_all_of_a_long_source_with_a_short_page_lands(spark, tmp_path):
+    source = PagedSource(publish_pages(tmp_path, [claim()] * 60_001, 5_000, 70_000))
+    shorten(tmp_path / "5000-5000.json")
+    assert steps.ingest(spark, source, str(tmp_path / "raw"), require_complete=True) == 60_000
+    log = pull(spark, source, str(tmp_path / "log"), pull_id=1)
+    assert steps.ingest(spark, log, str(tmp_path / "raw"), require_complete=True) == 60_000
+
+
+def test_requests_stop_soon_after_the_end_and_nothing_above_it_lands(spark, tmp_path):
+    asked = tmp_path / "asked"
+    asked.mkdir()
+
+    @dataclass(frozen=True)
+    class Watched(PagedSource):
+        def fetch(self, offset):
+            (asked / str(offset)).touch()
+            return PagedSource.fetch(self, offset)
+
+    source = Watched(publish_pages(tmp_path, claims(80), 5, 500), 5, requests_at_once=2)
+    (tmp_path / "5-110.json").write_text(json.dumps([record(claim(provider_id=999))]))
+    assert sorted(int(row[0]) for row in paged_json_source(spark, source).collect()) == [*range(80)]
+    assert sorted(int(file.name) for file in asked.iterdir()) == [*range(0, 85, 5), 110, 115]
+
+
+@pytest.mark.parametrize("body", ['{"error": "busy"}', None])
+def test_without_a_limit_a_bad_page_below_the_end_fails_the_job(spark, tmp_path, body):
+    source, raw = PagedSource(publish_pages(tmp_path, claims(12), 5, 20), 5), str(tmp_path / "raw")
+    steps.ingest(spark, source, raw)
+    if body is None:
+        (tmp_path / "5-5.json").unlink()
+    else:
+        (tmp_path / "5-5.json").write_text(body)
+    with pytest.raises(IncompleteSource, match="5-5.json"):
+        steps.ingest(spark, source, raw)
+    assert read_raw_text(spark, raw).count() == 12
+
+
+@pytest.mark.parametrize("row_limit", [None, 20])
+def test_a_page_that_was_empty_too_early_is_fetched_again(spark, tmp_path, row_limit):
+    source = PagedSource(publish_pages(tmp_path, claims(15), 5, 20), 5, row_limit)
+    (tmp_path / "5-5.json").write_text("[]")
+    first = pull(spark, source, str(tmp_path / "log"), pull_id=7)
+    assert not all_pulls_complete(first)
+    assert rows_of(refetch_plan(first)) == [(7, 5, 5, 5, 1)]
+
+    publish_pages(tmp_path, claims(15), 5, 20)
+    mended = pull(spark, source, str(tmp_path / "log"), pull_id=7)
+    assert mended.count() == first.count() + 1 and rows_of(refetch_plan(mended)) == []
+    assert steps.ingest(spark, mended, str(tmp_path / "raw"), require_complete=True) == 15
+
+
+def test_a_pull_from_a_dead_source_gives_up_after_one_wave(spark, tmp_path):
+    source = PagedSource(publish_pages(tmp_path, [], 5, 0), 5, requests_at_once=3)
+    assert pull(spark, source, str(tmp_path / "log"), pull_id=1).count() == 3
+
+
 @pytest.mark.parametrize(("requests_at_once", "tasks"), [(None, 4), (2, 2)])
 def test_pages_are_fetched_by_several_tasks(spark, requests_at_once, tasks):
     source = PagedSource("https://source.invalid/claims", 5, 20, requests_at_once)

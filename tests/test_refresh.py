@@ -5,10 +5,12 @@ from unittest.mock import DEFAULT, Mock, patch
 
 import pytest
 
+from claimforge.ml.leaderboard import audit_refreshes
 from claimforge.operators.star import build_star
 from claimforge.plans import steps
 from claimforge.plans.refresh import Refresh
 from claimforge.schema import STAR_TABLES
+from claimforge.sources.paged import IncompleteSource
 from claimforge.sources.zone import ProcessedZone
 from tests.datasets import claim, frame, priced_claims, response
 from tests.support import SMALL_MODELS, Stopped, assert_same_rows, rows_of, stop_at
@@ -80,9 +82,28 @@ def test_a_restart_in_training_records_no_model_twice_even_with_a_new_catalog(sp
     crashing = {**SMALL_MODELS, "gradient_boosting": Mock(side_effect=Stopped)}
     with pytest.raises(Stopped):
         replace(refresh, models=crashing).run()
-    assert refresh.run_store.runs().count() == 2
+    assert refresh.run_store.runs().where("run_status = 'FINISHED'").count() == 2
     for name in STAR_TABLES:
         spark.sql(f"DROP TABLE {refresh.database}.{name}")
 
     assert_whole(replace(refresh, models=SMALL_MODELS).run(), model_runs=3)
-    assert_same_rows(refresh.run_store.runs().select("run_name"), zip(SMALL_MODELS))
+    runs = refresh.run_store.runs()
+    assert_same_rows(runs.where("run_status = 'FINISHED'").select("run_name"), zip(SMALL_MODELS))
+    audit = audit_refreshes(runs, refresh.run_store.metrics()).first()
+    assert (audit.unfinished_runs, audit.is_complete) == (2, True)
+
+
+@pytest.mark.parametrize(
+    ("responses", "require_complete"),
+    [([response(1, None, status=None)], False), ([response(1, [claim()])], True)],
+    ids=["all requests failed", "the end is missing"],
+)
+def test_a_bad_log_stops_a_refresh_before_it_replaces_anything(
+    spark, refresh, tmp_path, responses, require_complete
+):
+    refresh.run()
+    stored = set(tmp_path.rglob("part-*"))
+    bad_log = frame(spark, responses, "api_pages")
+    with pytest.raises(IncompleteSource):
+        replace(refresh, source=bad_log, require_complete=require_complete).run()
+    assert set(tmp_path.rglob("part-*")) == stored

@@ -1,18 +1,22 @@
 """Recording runs, choosing among them, and tuning. Small ensembles stand in for the full ones."""
 
+import inspect
+from unittest.mock import DEFAULT, Mock
+
 import pytest
 from pyspark.ml import PipelineModel
 
 from claimforge.ml import tuning
 from claimforge.ml.examples import train_test_split, training_set
-from claimforge.ml.leaderboard import comparison_board
+from claimforge.ml.leaderboard import audit_refreshes, comparison_board
 from claimforge.ml.metrics import METRICS, regression_metrics
+from claimforge.ml.models import PAYMENT_MODELS, regressor_of
 from claimforge.ml.tracking import RunStore
 from claimforge.operators.cleaning import clean_claims
 from claimforge.operators.star import fact_claims
 from claimforge.plans import steps
 from tests.datasets import claim, frame, priced_claims
-from tests.support import SMALL_MODELS, rows_of
+from tests.support import SMALL_MODELS, Stopped, rows_of
 
 
 @pytest.fixture
@@ -72,4 +76,38 @@ def test_tuning_records_every_trial_and_saves_only_the_winners(fact, store):
 
     boosted, forest = winners.orderBy("model").collect()
     assert (boosted.rate, forest.depth) == (0.9, 3)
-    assert PipelineModel.load(forest.model_path).stages[-1].getMaxDepth() == 3
+    assert regressor_of(PipelineModel.load(forest.model_path)).getMaxDepth() == 3
+    for winner in (boosted, forest):
+        rivals = trials.where(trials.model == winner.model).orderBy("rmse")
+        assert rivals.first()[:4] == winner[:4]
+
+
+@pytest.mark.parametrize("name", tuning.DEFAULT_GRIDS)
+def test_the_setting_in_use_competes_in_the_default_search(name):
+    in_use = inspect.signature(PAYMENT_MODELS[name]).parameters
+    assert all(in_use[key].default in values for key, values in tuning.DEFAULT_GRIDS[name].items())
+
+
+def statuses(store) -> list[tuple]:
+    return rows_of(store.runs().orderBy("run_id").select("run_name", "run_status"))
+
+
+def test_a_failed_fit_stays_on_record_beside_the_runs_of_its_retry(fact, store):
+    forest = Mock(wraps=SMALL_MODELS["random_forest"], side_effect=[Stopped, DEFAULT])
+    steps.train_with_retry(fact, store, models=SMALL_MODELS | {"random_forest": forest})
+    first_attempt = [("linear_regression", "FINISHED"), ("random_forest", "FAILED")]
+    assert statuses(store) == [*first_attempt, *((name, "FINISHED") for name in SMALL_MODELS)]
+    audit = audit_refreshes(store.runs(), store.metrics()).orderBy("refresh_id")
+    assert rows_of(audit.select("unfinished_runs", "is_complete")) == [(1, False), (0, True)]
+
+
+def test_a_second_failed_attempt_fails_the_job(fact, store):
+    with pytest.raises(Stopped):
+        steps.train_with_retry(fact, store, models={"doomed": Mock(side_effect=Stopped)})
+    assert statuses(store) == [("doomed", "FAILED")] * 2
+
+
+def test_a_run_whose_process_ends_during_the_fit_stays_running(fact, store):
+    with pytest.raises(SystemExit):
+        steps.train(fact, store, models={"lost": Mock(side_effect=SystemExit)})
+    assert statuses(store) == [("lost", "RUNNING")]
