@@ -8,18 +8,23 @@ from importlib import import_module
 
 from pyspark.sql import DataFrame, SparkSession
 
+from claimforge import storage
 from claimforge.ml.leaderboard import comparison_board
 from claimforge.ml.tracking import RunStore
 from claimforge.operators import profiling
 from claimforge.operators.star import Star
 from claimforge.plans import steps
 from claimforge.plans.refresh import Refresh
+from claimforge.plans.reload import MAX_LOST_SHARE, RELOAD_COLUMNS, guarded_reload
 from claimforge.reports.revenue import publish_dashboard
-from claimforge.schema import INPUT_TABLES, STAR_TABLES
+from claimforge.revisions.extracts import compare_extracts, revenue_change_bridge
+from claimforge.schema import INPUT_TABLES, RAW_CLAIMS, STAR_TABLES
 from claimforge.session import build_session, small_table
-from claimforge.sources import pulls
+from claimforge.sources import csv_lines, pulls
 from claimforge.sources.csv_files import csv_scan, read_raw_claims
+from claimforge.sources.csv_folder import folder_records
 from claimforge.sources.json_records import json_records, write_json_records
+from claimforge.sources.keyed import KeyedTable
 from claimforge.sources.page_checks import audit_pulls
 from claimforge.sources.paged import PagedSource
 from claimforge.sources.parquet import parquet_typed_scan
@@ -27,6 +32,14 @@ from claimforge.sources.warehouse import Warehouse, curated_star, sql_query
 
 QUERY_PACKAGES = ["plans", "sources", "operators", "reports", "revisions", "streaming", "ml"]
 
+CSV_CHECKS = {
+    "records": lambda records: records,
+    "headers": csv_lines.check_headers,
+    "types": csv_lines.infer_column_types,
+    "claims": csv_lines.typed_records,
+    "faults": csv_lines.faulty_lines,
+}
+
 Job = Callable[[SparkSession, Namespace], DataFrame]
 
 
@@ -63,6 +76,21 @@ def _star(spark: SparkSession, database_or_path: str) -> Star:
     return Star(*(spark.table(f"{database_or_path}.{name}") for name in Star._fields))
 
 
+def _extract(spark: SparkSession, path: str, args: Namespace) -> DataFrame:
+    if args.format == "parquet":
+        return parquet_typed_scan(spark, path, RAW_CLAIMS)
+    return read_raw_claims(spark, path)
+
+
+def _warehouse(spark: SparkSession, args: Namespace) -> Warehouse:
+    """Spark's default folder for tables lies on this machine, which will not do on a cluster."""
+    default = f"{spark.conf.get('spark.sql.warehouse.dir')}/{args.database}.db"
+    is_private = storage.qualified(spark, default).startswith("file:")
+    if not args.location and is_private and not spark.sparkContext.master.startswith("local"):
+        raise RuntimeError("give --location, a folder that all executors share")
+    return Warehouse(spark, args.database, args.location or default)
+
+
 def pull(spark: SparkSession, args: Namespace) -> DataFrame:
     """Fetch the pages that a pull still lacks into a page log, and audit the pull."""
     return audit_pulls(pulls.pull(spark, _paged_source(args), args.log, args.pull_id))
@@ -70,7 +98,7 @@ def pull(spark: SparkSession, args: Namespace) -> DataFrame:
 
 def ingest(spark: SparkSession, args: Namespace) -> DataFrame:
     """Land the source's records in the raw zone as CSV."""
-    landed = steps.ingest(spark, _source(spark, args), args.raw)
+    landed = steps.ingest(spark, _source(spark, args), args.raw, args.require_complete)
     return small_table(spark, [(landed,)], "row_count long")
 
 
@@ -86,21 +114,52 @@ def profile(spark: SparkSession, args: Namespace) -> DataFrame:
     return profiling.profile(raw).orderBy("ordinal")
 
 
+def inspect_csv(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Read CSV files whatever their headers, and show their records or a check on them."""
+    return CSV_CHECKS[args.report](storage.materialize(folder_records(spark, args.raw)))
+
+
+def compare(spark: SparkSession, args: Namespace) -> DataFrame:
+    """List the claims that were added, removed or changed between two extracts."""
+    return compare_extracts(_extract(spark, args.before, args), _extract(spark, args.after, args))
+
+
+def bridge(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Explain why each provider type's revenue moved between two extracts."""
+    before, after = (_extract(spark, path, args) for path in (args.before, args.after))
+    return revenue_change_bridge(before, after)
+
+
 def transform(spark: SparkSession, args: Namespace) -> DataFrame:
     """Clean the raw CSV and replace the processed and curated zones."""
     zones = args.raw, args.processed, args.curated
-    return profiling.profile_shape(steps.transform(spark, *zones, multi_line=not args.single_line))
+    clean = steps.transform(spark, *zones, args.plain_numerals, multi_line=not args.single_line)
+    return profiling.profile_shape(clean)
 
 
 def load(spark: SparkSession, args: Namespace) -> DataFrame:
     """Validate the curated datasets and replace the three star tables of a database."""
-    location = args.location or f"{spark.conf.get('spark.sql.warehouse.dir')}/{args.database}.db"
-    return steps.load(args.curated, Warehouse(spark, args.database, location))
+    return steps.load(args.curated, _warehouse(spark, args))
+
+
+def reload(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Replace the star tables from an extract, unless that would lose too many of their rows."""
+    raw = _extract(spark, args.raw, args)
+    outcome = guarded_reload(raw, _warehouse(spark, args), args.max_lost_share)
+    return small_table(spark, [outcome], RELOAD_COLUMNS)
+
+
+def compact(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Fold the deltas of a keyed table into its base, which makes it faster to read."""
+    table = KeyedTable.open(spark, args.table)
+    table.compact()
+    return profiling.profile_shape(table.read())
 
 
 def train(spark: SparkSession, args: Namespace) -> DataFrame:
     """Train, evaluate, record and save the three payment models."""
-    return steps.train(_fact(spark, args.fact), RunStore(spark, args.runs), args.experiment)
+    job = steps.train_with_retry if args.retry else steps.train
+    return job(_fact(spark, args.fact), RunStore(spark, args.runs), args.experiment)
 
 
 def score(spark: SparkSession, args: Namespace) -> DataFrame:
@@ -118,7 +177,8 @@ def board(spark: SparkSession, args: Namespace) -> DataFrame:
 def refresh(spark: SparkSession, args: Namespace) -> DataFrame:
     """Ingest, transform, load and train; or resume a refresh that stopped."""
     source = _source(spark, args)
-    chain = Refresh(spark, source, args.root, args.database, args.experiment, args.retry_delay)
+    options = args.root, args.database, args.experiment, args.retry_delay
+    chain = Refresh(spark, source, *options, require_complete=args.require_complete)
     return chain.run(args.start_over)
 
 
@@ -144,6 +204,9 @@ def run(spark: SparkSession, args: Namespace) -> DataFrame:
 _OPERANDS = {
     "log": "folder of the page log, which is added to",
     "raw": "folder of the raw zone",
+    "before": "folder of the earlier extract",
+    "after": "folder of the later extract",
+    "table": "folder of a table that merges or streams keep",
     "processed": "folder of the partitioned zone",
     "curated": "folder of the wide table and the star datasets",
     "database": "catalog database of the star tables",
@@ -164,12 +227,12 @@ def _add_source_options(command: ArgumentParser, live_only: bool) -> None:
     source.add_argument("--address", help="URL or file pattern of the paged source")
     if not live_only:
         source.add_argument("--page-log", help="log of responses that were fetched earlier")
+        command.add_argument(
+            "--require-complete", action="store_true", help="land nothing if records may be missing"
+        )
     command.add_argument("--page-size", type=int, default=PagedSource.page_size)
     command.add_argument(
-        "--row-limit",
-        type=int,
-        default=PagedSource.row_limit,
-        help="every offset below it is requested (default: %(default)s)",
+        "--row-limit", type=int, help="request the offsets below it, instead of all up to the end"
     )
     command.add_argument("--requests-at-once", type=int, help="to spare the source")
 
@@ -180,7 +243,8 @@ def _parser() -> ArgumentParser:
     commands.add_parser("list", help="List the ready-made queries.")
 
     def add(job: Job, *operands: str) -> ArgumentParser:
-        command = commands.add_parser(job.__name__, help=job.__doc__, description=job.__doc__)
+        word = job.__name__.replace("_", "-")
+        command = commands.add_parser(word, help=job.__doc__, description=job.__doc__)
         command.set_defaults(job=job)
         for name in operands:
             command.add_argument(name, help=_OPERANDS[name])
@@ -191,6 +255,10 @@ def _parser() -> ArgumentParser:
             _add_source_options(command, live_only=job is pull)
         if job in (train, score, refresh):
             command.add_argument("--experiment", default=steps.DEFAULT_EXPERIMENT)
+        if job in (compare, bridge, reload):
+            command.add_argument("--format", choices=["csv", "parquet"], default="csv")
+        if job in (load, reload):
+            command.add_argument("--location", help="folder for the tables")
         return command
 
     add(pull, "log").add_argument(
@@ -200,11 +268,24 @@ def _parser() -> ArgumentParser:
     add(profile, "raw").add_argument(
         "--format", choices=["claims-csv", "any-csv", "parquet"], default="claims-csv"
     )
-    add(transform, "raw", "processed", "curated").add_argument(
+    add(inspect_csv, "raw").add_argument("--report", choices=CSV_CHECKS, default="records")
+    add(compare, "before", "after")
+    add(bridge, "before", "after")
+    cleaning = add(transform, "raw", "processed", "curated")
+    cleaning.add_argument(
         "--single-line", action="store_true", help="no field holds a line break: split large files"
     )
-    add(load, "curated", "database").add_argument("--location", help="folder for the tables")
-    add(train, "fact", "runs")
+    cleaning.add_argument(
+        "--plain-numerals", action="store_true", help="take exponents for garbled, as refresh does"
+    )
+    add(load, "curated", "database")
+    add(reload, "raw", "database").add_argument(
+        "--max-lost-share", type=float, default=MAX_LOST_SHARE
+    )
+    add(compact, "table")
+    add(train, "fact", "runs").add_argument(
+        "--retry", action="store_true", help="fit one by one, and start over once after a failure"
+    )
     add(score, "fact", "runs", "scored")
     add(board, "runs")
     chain = add(refresh, "root")

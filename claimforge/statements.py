@@ -7,14 +7,18 @@ simplest way to say what is right, and the tests compare the Spark jobs with the
 from importlib.resources import files
 
 
-def statement(package: str, name: str) -> str:
-    """The statement of one query, with the shared definitions that it may use."""
-    library = files("claimforge")
-    definitions = (library / "claim_definitions.sql").read_text(encoding="utf-8")
-    body = (library / package / "sql" / f"{name}.sql").read_text(encoding="utf-8")
+def with_definitions(body: str) -> str:
+    """A query, preceded by the shared definitions that it may use."""
+    definitions = (files("claimforge") / "claim_definitions.sql").read_text(encoding="utf-8")
     return f"{definitions}SELECT * FROM (\n{body})"
 
 
+def statement(package: str, name: str) -> str:
+    """The whole statement of one query."""
+    file = files("claimforge") / package / "sql" / f"{name}.sql"
+    return with_definitions(file.read_text(encoding="utf-8"))
+
+
 def statement_names(package: str) -> list[str]:
     """The queries of a package that have a statement."""
     folder = files("claimforge") / package / "sql"

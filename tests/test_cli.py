@@ -8,7 +8,8 @@ from pyspark.errors import AnalysisException
 
 from claimforge import cli
 from claimforge.ml.models import PAYMENT_MODELS
-from tests.datasets import priced_claims, publish_pages
+from claimforge.sources.csv_files import land_raw_csv
+from tests.datasets import claim, frame, priced_claims, publish_pages
 from tests.support import SMALL_MODELS
 
 
@@ -59,7 +60,7 @@ def test_from_source_pages_to_scores_step_by_step(command, tmp_path, database):
 
 def test_a_refresh_from_a_pulled_page_log(command, tmp_path, database):
     address = publish_pages(tmp_path, priced_claims(30, lambda a, b, c: c / 2), 20, 60)
-    log, paging = tmp_path / "log", ("--address", address, "--page-size", 20, "--row-limit", 60)
+    log, paging = tmp_path / "log", ("--address", address, "--page-size", 20)
     assert records(command("pull", log, *paging, "--json"))[0]["is_complete"]
 
     output = command("refresh", tmp_path, "--page-log", log, "--database", database, "--json")
@@ -67,6 +68,30 @@ def test_a_refresh_from_a_pulled_page_log(command, tmp_path, database):
     assert (len(counts), counts["fact_claims"], counts["model_runs"]) == (8, 30, 3)
 
 
+def test_two_landed_extracts_are_checked_compared_and_reloaded(spark, command, tmp_path, database):
+    extreme = claim(provider_id=2, avg_submitted_charge=1.2e7, total_services=0.0005)
+    before, after = tmp_path / "before", tmp_path / "after"
+    land_raw_csv(frame(spark, [claim(), extreme]).coalesce(1), str(before))
+    land_raw_csv(frame(spark, [extreme]), str(after))
+
+    def only(*words) -> dict:
+        (row,) = records(command(*words, "--json"))
+        return row
+
+    assert only("transform", before, tmp_path / "processed", tmp_path / "curated")["row_count"] == 2
+    assert only("inspect-csv", before, "--report", "headers")["is_complete"]
+    assert only("compare", before, after)["change_kind"] == "removed"
+    assert only("bridge", before, after)["lost_payment"] == 800
+    assert only("reload", before, database)["is_loaded"]
+    assert not only("reload", after, database)["is_loaded"]
+    assert only("reload", after, database, "--max-lost-share", 0.5)["fact_rows"] == 1
+
+
+def test_a_merged_table_is_compacted(command, tiny_dir, tmp_path):
+    command("run", "upsert_fact_claims", tiny_dir, "--output", tmp_path)
+    assert records(command("compact", tmp_path / "revised_facts", "--json"))[0]["row_count"] > 0
+
+
 def test_ready_made_queries_are_listed_run_and_saved(spark, command, tiny_dir, tmp_path):
     assert "top_states" in command("list")
     command("run", "top_states", tiny_dir, "--save", tmp_path / "top")

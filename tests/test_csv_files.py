@@ -6,8 +6,9 @@ from itertools import product
 import pytest
 
 from claimforge.schema import RAW_CLAIMS, SPELLINGS
-from claimforge.session import small_table
-from claimforge.sources import csv_files
+from claimforge.session import settings, small_table
+from claimforge.sources import csv_files, csv_lines
+from claimforge.sources.csv_folder import folder_records
 from claimforge.sources.parquet import SchemaMismatch
 from tests.datasets import AWKWARD_TEXTS, claim, frame, record
 from tests.support import assert_same_rows, rows_of
@@ -30,6 +31,21 @@ def test_a_round_trip_changes_nothing_but_empty_text(spark, tmp_path):
     assert_same_rows(landed, frame(spark, [*AWKWARD_CLAIMS, claim(city=None)]))
 
 
+def test_a_round_trip_keeps_numbers_of_any_size(spark, tmp_path):
+    amounts = [1.2e7, 0.0005, 5e-324, -1.7976931348623157e308]
+    rows = frame(spark, [claim(total_services=x, provider_id=2**63 - 1) for x in amounts])
+    csv_files.land_raw_csv(rows, str(tmp_path))
+    assert_same_rows(csv_files.read_raw_claims(spark, str(tmp_path)), rows)
+
+
+def test_garbled_numbers_are_null_under_either_rule(spark, tmp_path):
+    texts = ["NaN", "Infinity", "1e999", "7F", " 7", "1,234.50", "1e3"]
+    path = write_csv(tmp_path / "a.csv", SPELLINGS, [claim(total_services=text) for text in texts])
+    for plain_numerals, last in [(False, 1000.0), (True, None)]:
+        services = csv_files.read_raw_claims(spark, path, plain_numerals).select("tot_srvcs")
+        assert rows_of(services) == [(None,)] * 6 + [(last,)]
+
+
 def test_a_round_trip_keeps_any_mix_of_special_characters(spark, tmp_path):
     # Made-up text: every short run of characters that CSV readers tend to treat specially.
     special = 'a ,"\\\r\n\t\0#\x1a\x85\u2028\ufeff'
@@ -65,3 +81,26 @@ def test_inference_finds_numbers_and_loses_leading_zeros(spark, tmp_path):
     path = write_csv(tmp_path / "a.csv", ["HCPCS_Cd", "Tot_Srvcs"], [claim()])
     assert rows_of(csv_files.csv_scan(spark, path)) == [("00100", "20.0")]
     assert rows_of(csv_files.csv_scan(spark, path, infer_types=True)) == [(100, 20.0)]
+
+
+def test_files_with_different_headers_go_through_the_checks_together(spark, tmp_path):
+    first = [claim(hcpcs_desc='two "lines",\r\n\nz\\'), claim(provider_id=2)]
+    garbled = claim(provider_id=3, total_services="*")
+    write_csv(tmp_path / "7.csv", SPELLINGS, first, lineterminator="\r\n")
+    write_csv(tmp_path / "other.csv", ["Note", *SPELLINGS[::-1]], [garbled], lineterminator="\n")
+
+    records = folder_records(spark, str(tmp_path))
+    own = records.where("file_id = 7").select("line_no", "field_count")
+    assert_same_rows(own, [(0, 28), (1, 28), (2, 28)])
+    expected = frame(spark, [*first, claim(provider_id=3, total_services=None)])
+    assert_same_rows(csv_lines.typed_records(records).drop("file_id", "line_no"), expected)
+    faults = csv_lines.faulty_lines(records).select("line_no", "reason", "bad_fields")
+    assert rows_of(faults) == [(1, "bad_number", "tot_srvcs")]
+
+
+def test_one_large_file_is_split_even_inside_quoted_fields(spark, as_if_huge, tmp_path):
+    texts = [["", f'{n},"a\n""b\r\n{n}"', f" é{n} "][n % 3] for n in range(600)]
+    (tmp_path / "1.csv").write_bytes("\r\n".join(texts).encode())
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": "500"}):
+        records = folder_records(spark, str(tmp_path))
+    assert_same_rows(records.select("line_no", "line_text"), enumerate(texts))

@@ -1,22 +1,28 @@
 """Loading the star tables into the catalog, and SQL over them."""
 
+from dataclasses import replace
+from unittest.mock import patch
+
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
+from claimforge import storage
 from claimforge.operators.cleaning import clean_claims
 from claimforge.operators.star import build_star
 from claimforge.plans import steps
+from claimforge.plans.reload import Reload, guarded_reload
 from claimforge.schema import STAR_TABLES
 from claimforge.sources.json_records import json_records
 from claimforge.sources.parquet import SchemaMismatch, parquet_sink
 from claimforge.sources.warehouse import Warehouse, sql_query
 from tests.datasets import claim, frame
-from tests.support import data_files, rows_of
+from tests.support import Stopped, data_files, rows_of, stop_at
 
 
 @pytest.fixture
 def warehouse(spark, tmp_path, database):
-    return Warehouse(spark, database, str(tmp_path / "warehouse"))
+    return Warehouse(spark, database, str(tmp_path / "ware house"))
 
 
 @pytest.fixture
@@ -63,12 +69,57 @@ def test_a_refused_load_leaves_all_tables_intact(warehouse, curate, change, prob
     assert sizes(warehouse) == [3, 3, 1]
 
 
-def test_a_load_that_fails_on_a_damaged_file_leaves_all_tables_intact(warehouse, curate, tmp_path):
+@pytest.mark.parametrize("lacking_file", ["a.parquet", "z.parquet"])
+def test_a_column_missing_from_any_one_file_is_refused(warehouse, curate, tmp_path, lacking_file):
+    steps.load(curate(3), warehouse)
+    curated, facts = curate(8), tmp_path / "curated" / "fact_claims"
+    whole = pq.read_table(max(data_files(facts)))
+    pq.write_table(whole.drop_columns("total_medicare_payment"), facts / lacking_file)
+    with pytest.raises(SchemaMismatch, match=f"{lacking_file}: total_medicare_payment is missing"):
+        steps.load(curated, warehouse)
+    assert sizes(warehouse) == [3, 3, 1]
+
+
+def test_a_stop_during_the_switch_leaves_every_table_readable(spark, warehouse, curate):
+    steps.load(curate(3), warehouse)
+    curated, run_sql = curate(1), spark.sql
+
+    def stop_at_providers(text, args):
+        if text.startswith(("ALTER", "DROP")) and args[0].endswith("dim_provider"):
+            raise Stopped
+        assert not text.startswith("DROP")
+        return run_sql(text, args)
+
+    with patch.object(spark, "sql", stop_at_providers), pytest.raises(Stopped):
+        steps.load(curated, warehouse)
+    assert [warehouse.table(name).count() for name in STAR_TABLES] == [1, 3, 1]
+    assert sizes(warehouse) == [1, 1, 1]
+
+
+def test_a_new_catalog_finds_the_live_rows_and_never_writes_over_them(warehouse, curate):
+    steps.load(curate(3), warehouse)
+    forgetful, curated = replace(warehouse, database=f"{warehouse.database}_new"), curate(1)
+    with stop_at(storage, "write_note"), pytest.raises(Stopped):
+        steps.load(curated, forgetful)
+    assert sizes(warehouse) == sizes(forgetful) == [3, 3, 1]
+
+
+@pytest.mark.parametrize(
+    ("damaged", "error"),
+    [(slice(4, 60), "FAILED_READ_FILE"), (slice(-56, None), "CANNOT_READ_FILE_FOOTER")],
+    ids=["rows", "footer"],
+)
+def test_a_load_that_fails_on_a_damaged_file_leaves_all_tables_intact(
+    warehouse, curate, tmp_path, damaged, error
+):
     steps.load(curate(3), warehouse)
     curated = curate(8, lambda fact: fact.repartition(2))
-    # Damaged on purpose, and not the file from which the schema is read.
-    max(data_files(tmp_path / "curated" / "fact_claims")).write_bytes(b"no Parquet at all")
-    with pytest.raises(Exception, match="FAILED_READ_FILE"):
+    # A copy that is damaged on purpose, and not the file from which the schema is read.
+    whole = max(data_files(tmp_path / "curated" / "fact_claims"))
+    content = bytearray(whole.read_bytes())
+    content[damaged] = bytes(56)
+    whole.with_name("z.parquet").write_bytes(content)
+    with pytest.raises(Exception, match=error):
         steps.load(curated, warehouse)
     assert sizes(warehouse) == [3, 3, 1]
 
@@ -90,3 +141,13 @@ def test_sql_takes_parameters_and_json_keeps_nulls(warehouse, curate):
     """
     answer = sql_query(warehouse.star(), text, {"wanted": 2})
     assert rows_of(json_records(answer)) == [('{"city":null,"paid":800.0}',)]
+
+
+def test_a_reload_is_held_back_only_beyond_the_allowed_loss(spark, warehouse):
+    def offer(providers) -> Reload:
+        return guarded_reload(frame(spark, [claim(provider_id=i) for i in providers]), warehouse)
+
+    assert offer([None, None, *range(8)]) == (10, 0, True, 10, 9, 1, 8000.0)
+    assert offer(range(20)) == (20, 2, False, 10, 9, 1, 8000.0)
+    assert offer([]) == (0, 10, False, 10, 9, 1, 8000.0)
+    assert offer([None, *range(7)]) == (8, 1, True, 8, 8, 1, 6400.0)
