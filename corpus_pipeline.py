@@ -1,8 +1,8 @@
 """From raw documents to token ids: filter, deduplicate twice, mix and encode.
 
 Each stage takes (spark, docs, sf_dir) and works on all that the stage before it kept. All but the
-last return the columns of the documents. Null and empty texts go in the first stage, and no
-documents give no rows; the operators' docstrings say how each treats odd rows of its own input.
+last return the columns of the documents, extra ones included and untouched. Texts are read whole
+however long they are, and no documents give no rows.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,18 +14,27 @@ from claimforge.llm.tables import read_text_table
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that are too short or repeat themselves."""
+    """Drop the documents that repeat themselves or are too short, as null and empty ones are.
+
+    Each row is judged by its text alone, so repeated rows stay or go together.
+    """
     return quality.drop_low_quality(docs)
 
 
 def deduplicate_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Delete later copies of runs of lines, and the documents that consist of nothing else."""
+    """Delete later copies of runs of lines, and the documents that consist of nothing else.
+
+    Null and empty texts stay. A null id comes first, and a repeated row is no copy of itself.
+    """
     trimmed = line_dedup.delete_repeated_runs(docs)
     return trimmed.withColumn("n_chars", F.length("text").cast("long"))
 
 
 def deduplicate_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the first of each group of documents whose five-word shingles are 80% alike."""
+    """Keep the first of each group of documents whose five-word shingles are 80% alike.
+
+    Rows without words or without an id stay, and repeated rows stay or go together.
+    """
     return near_dedup.drop_near_duplicates(docs)
 
 
@@ -33,13 +42,17 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Fill a budget of as many words as there are, with the sources weighing 1, 2, 3 in turn.
 
     The rows come in training order, and a document is there as often as it is taken: 0 to 3 times.
+    Rows without words are never taken, null is a source, and repeated rows are taken together.
     """
     sizes = mixing.document_sizes(docs)
     return mixing.mixed_documents(docs, mixing.plan_mix(sizes, mixing.cyclic_weights(sizes)))
 
 
 def encode_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Turn each row into its token ids, beside the text that they decode to."""
+    """Turn each row into its token ids, beside the text that they decode to.
+
+    Every row gives one row, also a repeated one. A null or empty text has no tokens.
+    """
     return bpe.encode_and_decode(docs, bpe.WordBpe())
 
 
