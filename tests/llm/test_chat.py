@@ -11,7 +11,7 @@ from tests.llm.corpus import by_id, records, with_clashing_columns
 from tests.support import plan_of, rows_of
 
 # All turns in this file are made up, including those that imitate the template's markers.
-FRAGMENTS = ["<|im_start|>", "<|im_end|>", "<", "|", "\\", "\n", "%", "%0A", "assistant", "é😀", "$1"]
+FRAGMENTS = ["<|im_start|>", "<|im_end|>", *"<|\\\n%", "%0A", "assistant", "é😀", "$1"]
 
 
 def turns_table(spark, rows):
@@ -68,7 +68,8 @@ def test_nulls_ties_repeats_and_very_long_texts(spark):
         (None, 1, None, None),
         (None, 0, "assistant", long),
     ]
-    (row,) = records(read_back(format_conversations(with_clashing_columns(turns_table(spark, rows)))))
+    turns = with_clashing_columns(turns_table(spark, rows))
+    (row,) = records(read_back(format_conversations(turns)))
     texts = [("user", text) for text in ("a", "a", "b", "last")]
     assert pairs(row) == [("assistant", long), ("", ""), *texts]
     assert row["loss"] == long

@@ -91,7 +91,8 @@ def test_the_plan_does_not_depend_on_partitions(sizes, mix):
 
 
 def test_a_budget_beyond_the_supply_takes_all_of_the_weighted_sources(spark, sizes):
-    weights = small_table(spark, [("Z", 1.0), ("b", 0.0), ("x", 5.0)], "source string, weight double")
+    rows = [("Z", 1.0), ("b", 0.0), ("absent", 5.0)]
+    weights = small_table(spark, rows, "source string, weight double")
     schedule = mixing.plan_mix(sizes, weights, budget=10**9, max_epochs=2).schedule
     assert_same_rows(schedule.groupBy("source", "epoch").count(), [("Z", 0, 40), ("Z", 1, 40)])
 
