@@ -24,6 +24,7 @@ from claimforge.llm.words import (
     chunks,
     hash_strings,
     list_array,
+    map_text_batches,
     offsets_of,
     readable,
     scramble,
@@ -49,7 +50,8 @@ def build_lexicon(docs: DataFrame, min_idf: float = 3.0, max_idf: float = 8.5) -
     times as many terms as the average text.
     """
     total = docs.count()
-    counts = docs.select(readable(F.col("text"))).mapInArrow(_count_terms, "term long, n_docs long")
+    texts = docs.select(readable(F.col("text")))
+    counts = map_text_batches(texts, _count_terms, "term long, n_docs long")
     frequencies = counts.groupBy("term").agg(F.sum("n_docs").alias("n_docs"))
     in_band = F.col("n_docs").between(total * math.exp(-max_idf), total * math.exp(-min_idf))
     return stored(frequencies.where(in_band))

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from claimforge.llm.shingles import shingle_sets, similar_classes
 from claimforge.llm.steps import Store
-from claimforge.llm.words import chunks, text_function
+from claimforge.llm.words import chunks, map_text_batches, text_function
 from claimforge.operators.skew import lookup
 
 BLOCK_SHINGLES = 500_000
@@ -130,13 +130,14 @@ def _compare_tiles(
 ) -> DataFrame:
     """Send each member's text to its `tiles`, and note who is linked to whom, and who strays."""
     seats = members.select(*_MEMBER, tiles.alias("tiles"), F.lit(is_pivot).alias("is_pivot"))
-    return (
+    by_tile = (
         seats.join(texts, "doc_id")
         .select("group", F.explode("tiles").alias("tile"), "doc_id", "is_pivot", "text")
         .repartition("group", "tile")
         .sortWithinPartitions("group", "tile", "doc_id")
-        .mapInArrow(partial(_outcome_batches, width=width, threshold=threshold), _OUTCOME)
     )
+    compare = partial(_outcome_batches, width=width, threshold=threshold)
+    return map_text_batches(by_tile, compare, _OUTCOME)
 
 
 def _outcome_batches(

@@ -8,12 +8,13 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 # A word is a run of anything but ASCII white space.
 WORD = r"[^\x20\x09-\x0D]+"
 CHUNK_BYTES = 2 * 2**20
+BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 # An odd multiplier for polynomial hashes of word hashes, modulo 2**64.
 ROLLING_BASE = np.uint64(0x9E3779B97F4A7C15)
 
@@ -28,27 +29,43 @@ def readable(text: Column) -> Column:
     return F.coalesce(F.make_valid_utf8(text), F.lit(""))
 
 
-def chunks(texts: pa.Array) -> Iterator[pa.Array]:
-    """Consecutive whole texts, a few megabytes at a time, which bounds a task's working memory."""
-    ends = np.cumsum(pc.binary_length(texts).to_numpy(), dtype=np.int64)
-    cuts = np.flatnonzero(np.diff(ends // CHUNK_BYTES)) + 1
+def chunks(texts: pa.Array, size: int = CHUNK_BYTES) -> Iterator[pa.Array]:
+    """Consecutive whole texts of about `size` bytes, which bounds a task's working memory."""
+    starts = offsets_of(pc.binary_length(texts).to_numpy())[:-1]
+    cuts = np.flatnonzero(np.diff(starts // size)) + 1
     for start, stop in pairwise([0, *cuts.tolist(), len(texts)]):
         yield texts[start:stop]
 
 
 def text_function(
-    compute: Callable[[pa.Array], pa.Array], result_type: str
+    compute: Callable[[pa.Array], pa.Array], result_type: str, chunk_bytes: int = CHUNK_BYTES
 ) -> Callable[[Column], Column]:
     """A column function out of one that maps a chunk of texts to one value for each."""
 
     def by_chunk(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for texts in batches:
-            yield from map(compute, chunks(texts))
+            yield from map(compute, chunks(texts, chunk_bytes))
 
+    _prefer_small_batches(SparkSession.active())
     function = F.arrow_udf(by_chunk, result_type)
     return lambda text: function(readable(text))
 
 
+def map_text_batches(rows: DataFrame, compute: Callable, result_type: str) -> DataFrame:
+    """`mapInArrow` for rows that hold whole texts."""
+    _prefer_small_batches(rows.sparkSession)
+    return rows.mapInArrow(compute, result_type)
+
+
+def _prefer_small_batches(spark: SparkSession) -> None:
+    """Unless the session says otherwise, send Python a chunk at a time.
+
+    Spark's default is 64 MB, of which the JVM and the worker each hold several copies off the heap.
+    """
+    if spark.conf.get(BATCH_SETTING, None) is None:
+        spark.conf.set(BATCH_SETTING, str(CHUNK_BYTES))
+
+
 def hash_strings(strings: pa.Array) -> np.ndarray:
     """A 64-bit hash of each string."""
     encoded = strings.cast(pa.large_binary()).to_numpy(zero_copy_only=False)
