@@ -10,7 +10,14 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from claimforge.llm.words import chunks, list_array, readable, text_function, utf8_bytes
+from claimforge.llm.words import (
+    chunks,
+    list_array,
+    map_text_batches,
+    readable,
+    text_function,
+    utf8_bytes,
+)
 
 UNDETERMINED = "und"
 # With these bounds, a model takes at most 64 MB, whatever it is fitted on.
@@ -22,6 +29,8 @@ OVERLAP = 3
 BACKGROUND_SHARE = 0.02
 
 _NO_TRIGRAM = 2**BUCKET_BITS
+# Arrays here have a number per byte of text, so chunks are small enough for them to stay in cache.
+_CHUNK_BYTES = 2**17
 
 
 class LanguageModel(NamedTuple):
@@ -43,7 +52,8 @@ def fit_language_model(labelled: DataFrame) -> LanguageModel:
     languages = sorted(row.lang for row in found) or [UNDETERMINED]
 
     texts = labelled.select("lang", readable(F.col("text")).alias("text"))
-    cells = texts.mapInArrow(partial(_count_trigrams, languages=languages), "cell long, n long")
+    count = partial(_count_trigrams, languages=languages)
+    cells = map_text_batches(texts, count, "cell long, n long")
     totals = cells.groupBy("cell").agg(F.sum("n").alias("n")).toArrow()
     counts = np.zeros((len(languages), _NO_TRIGRAM + 1))
     counts.flat[totals["cell"].to_numpy()] = totals["n"].to_numpy()
@@ -58,7 +68,8 @@ def fit_language_model(labelled: DataFrame) -> LanguageModel:
 
 def log_likelihoods(text: Column, model: LanguageModel) -> Column:
     """A whole text's log likelihood per language, less the greatest; null if it has no letters."""
-    return text_function(partial(_score_chunk, weights=model.weights), "array<double>")(text)
+    score = partial(_score_chunk, weights=model.weights)
+    return text_function(score, "array<double>", _CHUNK_BYTES)(text)
 
 
 def _trigrams(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -79,7 +90,8 @@ def _count_trigrams(
     counts = np.zeros((len(languages), _NO_TRIGRAM + 1), np.int64)
     for batch in batches:
         for language in batch["lang"].unique():
-            for texts in chunks(batch["text"].filter(pc.equal(batch["lang"], language))):
+            own = batch["text"].filter(pc.equal(batch["lang"], language))
+            for texts in chunks(own, _CHUNK_BYTES):
                 found = np.bincount(_trigrams(texts)[0], minlength=counts.shape[1])
                 counts[languages.index(language.as_py())] += found
     cells = np.flatnonzero(counts)
