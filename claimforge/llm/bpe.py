@@ -17,7 +17,7 @@ import pyarrow.compute as pc
 import regex
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
+from tokenizers import Regex, normalizers, pre_tokenizers
 
 from claimforge.llm.merges import MergeTable
 from claimforge.llm.words import list_array, offsets_of, split_words, text_function, utf8_bytes
@@ -48,8 +48,7 @@ class WordBpe:
     def __init__(self, path: str | None = None):
         """Read the file at `path`, by default the word vocabulary in ``$TOKENIZER_DIR``."""
         file = Path(path or Path(os.environ["TOKENIZER_DIR"], DEFAULT_VOCABULARY))
-        content = file.read_text(encoding="utf-8")
-        spec = json.loads(content)
+        spec = json.loads(file.read_bytes())
         _check_supported(spec)
         ids, word_end = spec["model"]["vocab"], spec["model"]["end_of_word_suffix"]
         pairs = (m.split(" ") if isinstance(m, str) else m for m in spec["model"]["merges"])
@@ -63,8 +62,9 @@ class WordBpe:
         spellings = {number: token for token, number in (ids | self.special_ids).items()}
         self.spellings = pa.array([spellings.get(number) for number in range(max(spellings) + 1)])
 
-        parsed = Tokenizer.from_str(content)
-        self.normalizer, self.splitter = parsed.normalizer, parsed.pre_tokenizer[0]
+        steps = normalizers.NFC(), normalizers.Replace(Regex(r"\s+"), " "), normalizers.Lowercase()
+        self.normalizer = normalizers.Sequence(list(steps))
+        self.splitter = pre_tokenizers.Split(Regex(PIECE), "removed", invert=True)
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
         """The token ids of each text. Special tokens in a text get their own ids."""
