@@ -1,12 +1,12 @@
 WITH trusted AS (
     FROM latest_pages AS page
-    WHERE record_count > 0 OR NOT EXISTS (
+    WHERE len(records) > 0 OR NOT EXISTS (
         FROM latest_pages
-        WHERE pull_id = page.pull_id AND page_offset > page.page_offset AND record_count > 0
+        WHERE pull_id = page.pull_id AND page_offset > page.page_offset AND len(records) > 0
     )
 ),
 true_ends AS (
-    SELECT pull_id, min(page_offset) AS end_offset FROM trusted WHERE record_count = 0 GROUP BY ALL
+    SELECT pull_id, min(page_offset) AS end_offset FROM trusted WHERE len(records) = 0 GROUP BY ALL
 ),
 pulls AS (
     SELECT pull_id, end_offset, max(page_size) AS step, greatest(max(page_offset), 0) AS highest
