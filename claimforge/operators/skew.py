@@ -101,6 +101,9 @@ def lookup(
     A table that is small enough is broadcast. Otherwise both sides are shuffled, the rows of
     each hot key are salted into pieces, and only that key's table rows are copied to each piece.
     If `rows` is costly to compute, name a plain scan with the same keys to find the hot ones in.
+
+    With `nulls_match`, the join never reuses the partitioning of an aggregated table, which leaves
+    Spark free to also split keys that are large but were not sampled as hot.
     """
     if fits_broadcast(table):
         return join_on(rows, F.broadcast(table), keys, how, nulls_match)

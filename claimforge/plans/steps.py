@@ -28,7 +28,7 @@ from claimforge.sources.paged import IncompleteSource, PagedSource, fetch_pages,
 from claimforge.sources.parquet import parquet_sink
 from claimforge.sources.warehouse import Warehouse, curated_star
 from claimforge.sources.zone import ProcessedZone
-from claimforge.storage import materialize, working_folder
+from claimforge.storage import working_folder
 
 log = logging.getLogger(__name__)
 
