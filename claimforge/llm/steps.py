@@ -14,7 +14,7 @@ from claimforge.storage import materialize, working_folder
 
 Store = Callable[[DataFrame], DataFrame]
 
-SMALLEST_SLICE_ROWS = 200
+SMALLEST_SLICE_ROWS = 100
 _RELEASE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
 

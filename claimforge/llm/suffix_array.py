@@ -5,14 +5,14 @@ that can. A suffix is named by its sequence and offset, and never reaches into a
 Suffixes that are equal to their ends are ordered by name.
 """
 
-from functools import reduce
+from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from claimforge.llm.steps import Store, even_groups, slice_rows
+from claimforge.llm.steps import Store, slice_rows
 from claimforge.operators.ordered import OrderedGroups, earlier_max, row_number
 from claimforge.operators.skew import PIECES_PER_TASK
 
@@ -69,11 +69,12 @@ def _rank_by_doubling(sequences: DataFrame, store: Store) -> DataFrame:
     symbols = sequences.select("*", F.posexplode("symbols").alias("offset", "next"))
     before = F.get("symbols", F.col("offset") - 1).alias("before")
     tied = store(symbols.select(*_NAME, before, "next", F.lit(0).cast("long").alias("rank")))
-    alone, retired, depth, may_be_hot = [], [], 1, True
+    alone, retired, depth = [], [], 1
+    cut = partial(OrderedGroups.of, floor=slice_rows(tied))
     while True:
-        cut = even_groups if may_be_hot else OrderedGroups
         buckets = cut(tied, ["rank"], ["next", *_NAME])
-        may_be_hot = buckets.is_cut  # Buckets only ever shrink.
+        if not buckets.is_cut:
+            cut = OrderedGroups  # Buckets only ever shrink, so none will be hot again.
         ranked = reduce(DataFrame.unionByName, alone, _split_buckets(buckets, depth))
         suffixes = store(
             ranked.withColumns(
