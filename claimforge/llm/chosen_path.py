@@ -21,18 +21,22 @@ from claimforge.llm.steps import Store
 from claimforge.operators.skew import lookup
 
 TOKENS_PER_BRANCH = 3
-# The least expected number of a node's children that hold both sets of a similar pair.
-PAIR_OFFSPRING = 1.5
+# The least expected number of a node's children that hold both sets of a similar pair, even if
+# their sketches agree three standard deviations less than the sets do.
+PAIR_OFFSPRING = 1.3
 # A child with this share of its parent's sets is a family of near copies, which hardly branches.
 DENSE_SHARE = 0.3
+# Any other child is smaller than that, so no path is longer than this among 10**12 sets.
+LONGEST_PATH = math.ceil(math.log(10**12, 1 / DENSE_SHARE))
 
 
 def branches_per_node(threshold: float) -> int:
     """How many branches a node draws."""
-    return math.ceil(PAIR_OFFSPRING / threshold**TOKENS_PER_BRANCH)
+    unlucky = threshold - 3 * math.sqrt(threshold * (1 - threshold) / SKETCH_TOKENS)
+    return math.ceil(PAIR_OFFSPRING / unlucky**TOKENS_PER_BRANCH)
 
 
-def trees_for_recall(threshold: float, recall: float, depth: int) -> int:
+def trees_for_recall(threshold: float, recall: float, depth: int = LONGEST_PATH) -> int:
     """The fewest trees in which a pair at the threshold shares a path with probability `recall`.
 
     The trees draw on one sketch, so the chance is averaged over the share of tokens that agree.
@@ -56,10 +60,8 @@ def candidate_groups(
     neighbours again and again, so the leaves with the same smallest id are merged into one group.
     The columns are group, doc_id, n_shingles and n_leaves, the leaves of the group that hold it.
     """
-    total = sets.count()
-    deepest = math.ceil(math.log(max(2, total / leaf_size), 1 / DENSE_SHARE))
-    roots = F.lit(list(range(trees_for_recall(threshold, recall, deepest)))).cast("array<long>")
-    parents = sets.select("*", F.explode(roots).alias("node"), F.lit(total).alias("size"))
+    roots = F.lit(list(range(trees_for_recall(threshold, recall)))).cast("array<long>")
+    parents = sets.withColumn("node", F.explode(roots)).withColumn("size", F.lit(sets.count()))
     is_leaf = (F.col("size") <= leaf_size) | (F.col("size") >= DENSE_SHARE * F.col("parent_size"))
     leaves = []
     while True:

@@ -75,10 +75,11 @@ def test_the_threshold_itself_links_and_just_below_it_does_not(spark):
 def test_odd_ids_long_texts_and_other_columns(spark):
     short, long = prose(1, 50), prose(2, 300_000)
     rows = [(None, short), (1, short), (1, short), (2, short), (3, long), (4, edited(long, 1, 900))]
-    docs = with_clashing_columns(documents(spark, [*rows, (5, None), (6, None)]))
+    one_id = [(7, prose(3, 50)), (7, prose(4, 50)), (8, prose(3, 50)), (9, prose(4, 50))]
+    docs = with_clashing_columns(documents(spark, [*rows, (5, None), (6, None), *one_id]))
     kept = drop_near_duplicates(docs)
     assert kept.columns == docs.columns
-    assert_same_rows(kept.select("doc_id"), [(None,), (1,), (1,), (3,), (5,), (6,)])
+    assert_same_rows(kept.select("doc_id"), zip([None, 1, 1, 3, 5, 6, 7, 7]))
 
 
 def test_no_documents_give_no_rows(spark):
@@ -97,7 +98,8 @@ def test_components_of_long_shuffled_paths(spark):
 
 def test_more_recall_and_deeper_paths_take_more_trees():
     assert trees_for_recall(0.8, 0.9, 3) < trees_for_recall(0.8, 0.9999, 3)
-    assert trees_for_recall(0.8, 0.9999, 3) < trees_for_recall(0.8, 0.9999, 9)
+    assert trees_for_recall(0.8, 0.9999, 1) < trees_for_recall(0.8, 0.9999)
+    assert all(trees_for_recall(percent / 100, 0.9999) < 20 for percent in range(50, 100))
     assert trees_for_recall(1.0, 0.9999, 9) == 1
 
 
