@@ -70,7 +70,8 @@ def candidate_groups(
         unfinished = children.where(~is_leaf).select("doc_id", "node", "size")
         if unfinished.isEmpty():
             break
-        parents = unfinished.join(sets, "doc_id")
+        # Stored alone, so that Spark sees when they are few enough to spare the sets a shuffle.
+        parents = store(unfinished).join(sets, "doc_id")
     members = reduce(DataFrame.unionByName, leaves).groupBy("group", "doc_id", "n_shingles")
     return store(members.agg(F.count("*").alias("n_leaves")))
 

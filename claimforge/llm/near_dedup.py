@@ -90,5 +90,5 @@ def near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> D
 def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
     """The rows of `docs` with all their columns, less those that reach a smaller id."""
     found = near_duplicates(docs, similarity).where(~F.col("kept"))
-    copies = found.select(F.col("doc_id").alias("copy_id"))
+    copies = stored(found.select(F.col("doc_id").alias("copy_id")))
     return docs.join(copies, docs["doc_id"] == copies["copy_id"], "left_anti")
