@@ -72,7 +72,7 @@ def scan_licenses(
         scanned = join_on(files.drop("text"), best, _FILE, "left")
         scanned = stored(scanned.withColumn("own", F.coalesce("own", own)))
 
-    rows = lookup(scanned, stored(_inheritance(scanned)), _DIRECTORY, "left", nulls_match=True)
+    rows = lookup(scanned, _inheritance(scanned), _DIRECTORY, "left", nulls_match=True)
     origin = (
         F.when(F.col("is_license"), "license_file")
         .when(F.isnotnull("own"), "header")
@@ -155,12 +155,13 @@ def _inheritance(scanned: DataFrame) -> DataFrame:
     """What each directory has `inherited` from the nearest one, itself included, with a licence."""
     licensed = scanned.where("is_license").groupBy("repo", F.col("directory").alias("ancestor"))
     depths = F.sequence(F.lit(0), F.size("directory"))
-    ancestors = F.transform(depths, lambda depth: F.slice("directory", 1, depth))
-    directories = stored(scanned.select(*_DIRECTORY).distinct())
+    ancestor = F.explode(F.transform(depths, lambda depth: F.slice("directory", 1, depth)))
+    # Paths compress so well that Spark would broadcast far too many of them if they were stored.
     offers = lookup(
-        directories.withColumn("ancestor", F.explode(ancestors)),
+        scanned.select(*_DIRECTORY).distinct().withColumn("ancestor", ancestor),
         licensed.agg(F.max("own").alias("offer")),
         ["repo", "ancestor"],
         nulls_match=True,
+        sample_from=scanned.withColumn("ancestor", ancestor),
     )
     return offers.groupBy(*_DIRECTORY).agg(F.max_by("offer", F.size("ancestor")).alias("inherited"))
