@@ -26,11 +26,13 @@ MARKERS = 1  # "<|" becomes "<\|".
 LOOKALIKES = 2  # What already reads "<\|", "<\\|" and so on gets one more backslash.
 ROLES = 3  # Percent signs and line breaks in the role are percent-encoded.
 
+MAX_TURNS = 10_000
+
 _ORDER = ["is_unnumbered", "turn", "role", "text"]
 
 
 def format_conversations(
-    turns: DataFrame, trained_role: str = "assistant", max_turns: int | None = None
+    turns: DataFrame, trained_role: str = "assistant", max_turns: int = MAX_TURNS
 ) -> DataFrame:
     """Render `turns` (conv_id, turn, role, text) as one row per conversation.
 
@@ -38,8 +40,8 @@ def format_conversations(
     round_trips (whether the whole text parses back to its turns). `loss_spans` holds the start,
     from 0, and the length in code points of each text of `trained_role` within `formatted`.
 
-    With `max_turns`, a conversation of any length is cut into parts of so many turns, numbered
-    from 0, which different tasks build. Without it, each is one part and must fit in a row.
+    A conversation of more than `max_turns` turns goes on in further rows, which different tasks
+    build. `part` numbers them from 0, and their texts in that order are the whole conversation.
 
     A null role or text is empty, and null is a conversation id like any other. Rows are ordered
     by turn, null last, and ties by role and then text. Repeated rows are all rendered.
@@ -50,7 +52,7 @@ def format_conversations(
         F.isnull("turn").alias("is_unnumbered"),
         *(F.coalesce(name, F.lit("")).alias(name) for name in ("role", "text")),
     )
-    rows = _with_parts(rows, max_turns).repartition("conv_id", "part")
+    rows = _with_parts(rows, max_turns)
     rows = rows.withColumn("safe", _render_faithfully(F.col("role"), F.col("text")))
 
     rendered = F.col("safe.rendered")
@@ -145,9 +147,7 @@ def _decode_role(role: Column) -> Column:
     return F.replace(F.replace(role, F.lit("%0A"), F.lit("\n")), F.lit("%25"), F.lit("%"))
 
 
-def _with_parts(rows: DataFrame, max_turns: int | None) -> DataFrame:
-    if max_turns is None:
-        return rows.withColumn("part", F.lit(0).cast("long"))
+def _with_parts(rows: DataFrame, max_turns: int) -> DataFrame:
     if max_turns < 1:
         raise ValueError("max_turns must be at least 1")
     placed = OrderedGroups.of(rows, ["conv_id"], _ORDER).scan(place=row_number()).result()
