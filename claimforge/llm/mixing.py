@@ -3,7 +3,8 @@
 Each source is a queue of its documents in shuffled order, which starts over when it runs out. A
 document's virtual finish time is its source's tokens up to its end, divided by the source's
 target. All queues are merged by that time and cut at the budget. Every prefix of the result thus
-has the target mix, up to about one document per source.
+has the target mix, up to about one document per source. Where a long document would carry its
+source past the target, shorter ones go first, so the whole mix is closer than that.
 
 Only ids and sizes are sorted. Running sums are taken in range slices, so neither a hot source nor
 the merged queue passes through one task.
@@ -15,11 +16,14 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from claimforge.llm.steps import even_groups, stored, workspace
+from claimforge.llm.steps import Store, even_groups, stored, workspace
 from claimforge.llm.words import word_count
 from claimforge.operators.ordered import OrderedGroups, earlier_sum, row_number
 from claimforge.operators.skew import join_on, lookup
 
+# Documents of up to this share of their source's target never give way to shorter ones that fit.
+NEGLIGIBLE_SHARE = 0.001
+
 _DOCUMENT = ["source", "doc_id"]
 
 
@@ -75,13 +79,14 @@ def plan_mix(
         documents = sizes.groupBy(*_DOCUMENT).agg(F.sum(size).alias("size")).where(size > 0)
         shuffled = store(documents.withColumn("lot", F.xxhash64(F.lit(seed), "doc_id")))
         queues = even_groups(shuffled, ["source"], ["lot", "doc_id"]).scan(ahead=earlier_sum(size))
-        served = F.col("epoch") * F.col("source_size") + F.col("ahead") + size
-        offers = store(
+        repeated = (
             lookup(store(queues.result()), targets, ["source"], nulls_match=True)
             .where(F.col("target") > 0)
             .withColumn("epoch", F.explode(F.lit(list(range(max_epochs)))))
-            .select(*_DOCUMENT, "epoch", size, (served / F.col("target")).alias("finish_time"))
+            .withColumn("ahead", F.col("epoch") * F.col("source_size") + F.col("ahead"))
         )
+        finish_time = ((F.col("ahead") + size) / F.col("target")).alias("finish_time")
+        offers = store(_fill_gaps(repeated, store).select(*_DOCUMENT, "epoch", size, finish_time))
 
         merged = OrderedGroups.of(offers, [], ["finish_time", *_DOCUMENT, "epoch"])
         placed = merged.scan(position=earlier_sum(size)).result()
@@ -106,6 +111,26 @@ def mixed_documents(docs: DataFrame, mix: Mix) -> DataFrame:
     return taken.orderBy("position").select("row.*")
 
 
+def _fill_gaps(queues: DataFrame, store: Store) -> DataFrame:
+    """Reorder each queue from the first document that overshoots the target, and update `ahead`.
+
+    Documents that fit into what is left of the target come first: by epoch, and then by size.
+    """
+    size, ahead, target = F.col("size"), F.col("ahead"), F.col("target")
+    is_late = ahead + size > target
+    late = queues.where(is_late)
+    stops = late.groupBy("source").agg(F.min(ahead).alias("served"))
+    urgency = {
+        "is_too_long": F.col("served") + size > target,
+        "bulk": F.greatest(size, NEGLIGIBLE_SHARE * target),
+    }
+    waiting = store(lookup(late, stops, ["source"], nulls_match=True).withColumns(urgency))
+    in_turn = even_groups(waiting, ["source"], ["is_too_long", "epoch", "bulk", "lot", "doc_id"])
+    requeued = in_turn.scan(passing=earlier_sum(size)).result()
+    requeued = requeued.withColumn("ahead", F.col("served") + F.col("passing"))
+    return queues.where(~is_late).unionByName(requeued.select(queues.columns))
+
+
 def _supply(sizes: DataFrame, weights: DataFrame, max_epochs: int) -> DataFrame:
     """Per source: its weight, the most that it can give, and the level at which it is spent."""
     totals = sizes.groupBy("source").agg(F.sum("size").alias("source_size"))

@@ -72,6 +72,18 @@ def test_odd_rows_and_spent_sources_meet_their_targets(sizes, mix):
     assert {row["n_copies"] for row in report if row["source"] == "tiny"} == {3}
 
 
+def test_a_long_document_does_not_starve_its_source(spark):
+    rows = [
+        (100 * source + number, f"s{source}", 5 + number % 20 if number else 5000)
+        for source in range(12)
+        for number in range(100)
+    ]
+    sizes = small_table(spark, rows, "doc_id long, source string, size long")
+    mix = mixing.plan_mix(sizes, mixing.cyclic_weights(sizes), budget=24_000)
+    taken = dict(rows_of(mix.schedule.groupBy("source").sum("size")))
+    assert taken == pytest.approx(dict(rows_of(mix.targets.select("source", "target"))), abs=25)
+
+
 def test_every_prefix_of_the_mixed_documents_has_the_target_mix(docs, mix):
     mixed = mixing.mixed_documents(docs, mix)
     assert mixed.columns == docs.columns
