@@ -58,7 +58,7 @@ def candidate_groups(
 
     A node is a leaf if it has at most `leaf_size` sets or is dense. The trees find the same
     neighbours again and again, so the leaves with the same smallest id are merged into one group.
-    The columns are group, doc_id, n_shingles and n_leaves, the leaves of the group that hold it.
+    The columns are group, doc_id and n_shingles.
     """
     roots = F.lit(list(range(trees_for_recall(threshold, recall)))).cast("array<long>")
     parents = sets.withColumn("node", F.explode(roots)).withColumn("size", F.lit(sets.count()))
@@ -72,8 +72,8 @@ def candidate_groups(
             break
         # Stored alone, so that Spark sees when they are few enough to spare the sets a shuffle.
         parents = store(unfinished).join(sets, "doc_id")
-    members = reduce(DataFrame.unionByName, leaves).groupBy("group", "doc_id", "n_shingles")
-    return store(members.agg(F.count("*").alias("n_leaves")))
+    members = reduce(DataFrame.unionByName, leaves).select("group", "doc_id", "n_shingles")
+    return store(members.distinct())
 
 
 def _branch(parents: DataFrame, branches: int) -> DataFrame:

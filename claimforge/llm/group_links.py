@@ -3,10 +3,10 @@
 A tile's texts are compared exhaustively on their full shingle sets, and each is linked only to
 the first of its class, so the links are never more than the rows. A small group is one tile.
 
-A large group is mostly copies of one text. It is dealt into tiles that each also get its most
-central member, the pivot. Members that reach the pivot are connected, so need not meet each
-other. Only the rest, the strays, must meet all members, and most strays are ruled out before
-that by their count of shingles that no other member has. No link that matters is skipped.
+A large group is mostly near copies of one text or of a few. It is dealt into tiles that overlap a
+little, which connects each such family at linear cost. Members of one family need not meet again.
+Those outside the group's largest family, the strays, must meet all members, unless `reach` proves
+that this would find nothing. No link that matters is skipped.
 """
 
 from collections.abc import Iterator
@@ -19,19 +19,21 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from claimforge.llm.components import connected_components
+from claimforge.llm.reach import MEMBER, Reach
 from claimforge.llm.shingles import shingle_sets, similar_classes
 from claimforge.llm.steps import Store
-from claimforge.llm.words import chunks, map_text_batches, text_function
+from claimforge.llm.words import chunks, map_text_batches
 from claimforge.operators.skew import lookup
 
 BLOCK_SHINGLES = 500_000
+# So many members of a block also sit in another tile.
+BRIDGES_PER_BLOCK = 24
 
-_MEMBER = ["group", "doc_id"]
-_OUTCOME = "group long, doc_id long, first long, is_stray boolean"
-_OUTCOMES_PER_BATCH = 10_000
+_LINKS_PER_BATCH = 10_000
 
 
-def group_links(
+def linked_components(
     members: DataFrame,
     texts: DataFrame,
     width: int,
@@ -39,29 +41,27 @@ def group_links(
     block_size: int,
     store: Store,
 ) -> DataFrame:
-    """Links (node, other) that connect what all similar pairs within the groups would connect.
+    """What `connected_components` would make of all similar pairs within the groups.
 
     `members` is a result of `candidate_groups`, and `texts` has their doc_id and text. A block
-    holds about `block_size` members, or fewer if they are long, and a tile one or two blocks.
+    holds about `block_size` members, or fewer if they are long, and a tile up to two blocks.
     """
     compare = partial(_compare_tiles, texts=texts, width=width, threshold=threshold)
-    centrality = F.struct("n_leaves", F.bitwise_not("doc_id"))
     groups = members.groupBy("group").agg(
-        _block_count(F.lit(True), block_size).alias("blocks"),
-        F.max_by("doc_id", centrality).alias("pivot"),
+        _block_count(F.lit(True), block_size).alias("blocks"), F.count("*").alias("n_members")
     )
     members = store(lookup(members, groups, ["group"], nulls_match=True))
-    is_large = F.col("blocks") > 1
-    is_pivot = is_large & (F.col("doc_id") == F.col("pivot"))
-    tiles = F.when(is_pivot, _every("blocks")).otherwise(F.array(_own("blocks")))
-    outcomes = store(compare(members, tiles, is_pivot))
+    links = store(compare(members.withColumn("family", F.col("doc_id")), _overlapping_tiles()))
+    components = connected_components(links, store)
 
-    strays = outcomes.where("is_stray").select(*_MEMBER, "is_stray")
-    if not strays.isEmpty():
-        hopeful = _within_reach(members.where(is_large), texts, width, threshold, store)
-        rivals = store(hopeful.join(strays, _MEMBER, "left").fillna({"is_stray": False}))
-        outcomes = outcomes.unionByName(store(compare(*_stray_tiles(rivals, block_size))))
-    return outcomes.select(F.col("doc_id").alias("node"), F.col("first").alias("other"))
+    divided = _divided_groups(members.where(F.col("blocks") > 1), components, store)
+    if divided.isEmpty():
+        return components
+    rivals = _with_strays(divided, Reach(texts, width, threshold, store), block_size, store)
+    links = store(compare(*_stray_tiles(rivals, block_size)))
+    if links.isEmpty():
+        return components
+    return connected_components(links.union(components), store)
 
 
 def _block_count(counts: Column, block_size: int) -> Column:
@@ -70,39 +70,54 @@ def _block_count(counts: Column, block_size: int) -> Column:
     return F.ceil(F.greatest(F.count_if(counts) / block_size, by_shingles / BLOCK_SHINGLES))
 
 
-def _own(blocks: str) -> Column:
-    return F.pmod(F.xxhash64("doc_id"), F.col(blocks))
+def _lot(among: str, draw: int = 0) -> Column:
+    """A number below the column `among` that depends only on the member and the `draw`."""
+    return F.pmod(F.xxhash64(*MEMBER, F.lit(draw)), F.col(among))
 
 
 def _every(blocks: str) -> Column:
     return F.sequence(F.lit(0), F.col(blocks) - 1)
 
 
-def _within_reach(
-    members: DataFrame, texts: DataFrame, width: int, threshold: Fraction, store: Store
-) -> DataFrame:
-    """The members that may be similar to another one of their group.
+def _overlapping_tiles() -> Column:
+    is_bridge = _lot("n_members", draw=1) < BRIDGES_PER_BLOCK * F.col("blocks")
+    second = F.when(is_bridge, _lot("blocks", draw=2))
+    return F.array_distinct(F.array_compact(F.array(_lot("blocks"), second)))
 
-    A set can share only the shingles that others have too, which bounds the size of a similar set:
-    its reach. The smaller set of a similar pair reaches its own size. So a member is out if its
-    reach is below the smallest such set.
-    """
 
-    def hashes(chunk: pa.Array) -> pa.Array:
-        sets = [shingles.view("int64") for shingles in shingle_sets(chunk, width)]
-        return pa.array(sets, pa.list_(pa.int64()))
+def _divided_groups(members: DataFrame, components: DataFrame, store: Store) -> DataFrame:
+    """The members of the groups that span several components, each with its own as `family`."""
+    if members.isEmpty():
+        return members
+    labelled = members.join(components, F.col("doc_id") == F.col("node"), "left")
+    family = F.coalesce("component", "doc_id").alias("family")
+    labelled = store(labelled.select(*MEMBER, "n_shingles", family))
+    groups = labelled.groupBy("group").agg((F.min("family") < F.max("family")).alias("is_divided"))
+    return lookup(labelled, groups.where("is_divided"), ["group"], "left_semi", nulls_match=True)
 
-    shingles = text_function(hashes, "array<long>")(F.col("text"))
-    uses = members.join(texts, "doc_id").select(*_MEMBER, F.explode(shingles).alias("shingle"))
-    owners = uses.groupBy("group", "shingle").agg(F.min("doc_id"), F.count("*"))
-    private = owners.toDF("group", "shingle", "doc_id", "uses").where(F.col("uses") == 1)
-    counted = members.join(private.groupBy(*_MEMBER).count(), _MEMBER, "left")
 
-    size, (part, whole) = F.col("n_shingles"), threshold.as_integer_ratio()
-    reach = F.floor((size - F.zeroifnull("count")) * (part + whole) / part) - size
-    reaches = store(counted.select(*_MEMBER, size, reach.alias("reach")))
-    least = reaches.where(F.col("reach") >= size).groupBy("group").agg(F.min(size).alias("least"))
-    return lookup(reaches, least, ["group"], nulls_match=True).where("reach >= least")
+def _with_strays(members: DataFrame, reach: Reach, block_size: int, store: Store) -> DataFrame:
+    """The members that may have a link. Any link between families has an end with `is_stray`.
+
+    A small family's members are all strays. Those of a large one are strays only if they may be
+    similar to a member of another large one, or of the group's main family.
+    """
+    members = store(reach.of_any_member(members))
+    sizes = members.groupBy("group", "family").agg(F.count("*").alias("size"))
+    mains = sizes.groupBy("group").agg(F.max(F.struct("size", "family"))["family"].alias("main"))
+    is_main = F.col("family") == F.col("main")
+    families = lookup(sizes, mains, ["group"], nulls_match=True).withColumns(
+        {"is_stray": ~is_main, "is_large": is_main | (F.col("size") > block_size)}
+    )
+    members = store(lookup(members, families, ["group", "family"], nulls_match=True))
+
+    contested = members.where("is_stray AND is_large").select("group").distinct()
+    if contested.isEmpty():
+        return members
+    large = lookup(members.where("is_large"), contested, ["group"], "left_semi", nulls_match=True)
+    close = reach.of_another_family(large).select(*MEMBER, F.lit(True).alias("is_close"))
+    is_stray = F.col("is_stray") & (~F.col("is_large") | F.isnotnull("is_close"))
+    return store(members.join(close, MEMBER, "left").withColumn("is_stray", is_stray))
 
 
 def _stray_tiles(rivals: DataFrame, block_size: int) -> tuple[DataFrame, Column]:
@@ -113,39 +128,33 @@ def _stray_tiles(rivals: DataFrame, block_size: int) -> tuple[DataFrame, Column]
     )
     seated = lookup(rivals, groups.where("stray_blocks > 0"), ["group"], nulls_match=True)
     blocks = F.col("blocks")
-    as_member = F.transform(_every("stray_blocks"), lambda row: row * blocks + _own("blocks"))
-    as_stray = F.transform(_every("blocks"), lambda column: _own("stray_blocks") * blocks + column)
+    as_member = F.transform(_every("stray_blocks"), lambda row: row * blocks + _lot("blocks"))
+    as_stray = F.transform(_every("blocks"), lambda column: _lot("stray_blocks") * blocks + column)
     as_both = F.array_union(as_member, as_stray)
     return seated, F.when(F.col("is_stray"), as_both).otherwise(as_member)
 
 
 def _compare_tiles(
-    members: DataFrame,
-    tiles: Column,
-    is_pivot: Column | bool = False,
-    *,
-    texts: DataFrame,
-    width: int,
-    threshold: Fraction,
+    members: DataFrame, tiles: Column, *, texts: DataFrame, width: int, threshold: Fraction
 ) -> DataFrame:
-    """Send each member's text to its `tiles`, and note who is linked to whom, and who strays."""
-    seats = members.select(*_MEMBER, tiles.alias("tiles"), F.lit(is_pivot).alias("is_pivot"))
+    """Send each member's text to its `tiles`, and link the families that are similar there."""
     by_tile = (
-        seats.join(texts, "doc_id")
-        .select("group", F.explode("tiles").alias("tile"), "doc_id", "is_pivot", "text")
+        members.select(*MEMBER, "family", tiles.alias("tiles"))
+        .join(texts, "doc_id")
+        .select("group", F.explode("tiles").alias("tile"), "family", "text")
         .repartition("group", "tile")
-        .sortWithinPartitions("group", "tile", "doc_id")
+        .sortWithinPartitions("group", "tile", "family")
     )
-    compare = partial(_outcome_batches, width=width, threshold=threshold)
-    return map_text_batches(by_tile, compare, _OUTCOME)
+    compare = partial(_link_batches, width=width, threshold=threshold)
+    return map_text_batches(by_tile, compare, "node long, other long")
 
 
-def _outcome_batches(
+def _link_batches(
     batches: Iterator[pa.RecordBatch], width: int, threshold: Fraction
 ) -> Iterator[pa.RecordBatch]:
-    outcomes = _outcomes(_seats(batches, width), threshold)
-    while rows := list(islice(outcomes, _OUTCOMES_PER_BATCH)):
-        yield pa.record_batch(list(zip(*rows)), names=["group", "doc_id", "first", "is_stray"])
+    links = _links(_seats(batches, width), threshold)
+    while rows := list(islice(links, _LINKS_PER_BATCH)):
+        yield pa.record_batch(list(zip(*rows)), names=["node", "other"])
 
 
 def _seats(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[tuple]:
@@ -155,12 +164,8 @@ def _seats(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[tuple]:
         yield from zip(*(column.to_pylist() for column in batch.columns[:-1]), sets)
 
 
-def _outcomes(seats: Iterator[tuple], threshold: Fraction) -> Iterator[tuple]:
-    for (group, _), tile in groupby(seats, itemgetter(0, 1)):
-        _, _, ids, is_pivot, sets = zip(*tile)
-        firsts = similar_classes(sets, threshold).tolist()
-        pivot_class = firsts[is_pivot.index(True)] if any(is_pivot) else None
-        for doc_id, first in zip(ids, firsts):
-            is_stray = pivot_class not in (None, first)
-            if is_stray or ids[first] != doc_id:
-                yield group, doc_id, ids[first], is_stray
+def _links(seats: Iterator[tuple], threshold: Fraction) -> Iterator[tuple[int, int]]:
+    for _, tile in groupby(seats, itemgetter(0, 1)):
+        _, _, families, sets = zip(*tile)
+        firsts = (families[first] for first in similar_classes(sets, threshold).tolist())
+        yield from {(own, first) for own, first in zip(families, firsts) if own != first}

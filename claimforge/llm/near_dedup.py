@@ -3,7 +3,7 @@
 1. Each text is sketched. Texts with the same set of shingles go on as one, under the smallest id.
 2. `chosen_path` groups the sets that may be similar. Only ids and node hashes are shuffled.
 3. `group_links` confirms links on the full sets, which it rebuilds from the candidates' texts.
-4. `components` closes the links, and every text takes the component of its set.
+4. Every text takes the connected component of its set.
 """
 
 from dataclasses import dataclass
@@ -14,8 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from claimforge.llm.chosen_path import candidate_groups
-from claimforge.llm.components import connected_components
-from claimforge.llm.group_links import group_links
+from claimforge.llm.group_links import linked_components
 from claimforge.llm.shingles import SKETCH_TYPE, sketch_texts
 from claimforge.llm.steps import stored, workspace
 from claimforge.llm.words import readable, text_function
@@ -75,8 +74,9 @@ def near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> D
         candidates = sets.join(members, "doc_id", "left_semi")
         texts = docs.join(candidates, ["doc_id", "text_hash"], "left_semi").distinct()
         texts = store(texts.select(doc_id, "text"))
-        links = group_links(members, texts, width, threshold, similarity.block_size, store)
-        components = connected_components(links, store).withColumnRenamed("node", "doc_id")
+        components = linked_components(
+            members, texts, width, threshold, similarity.block_size, store
+        ).withColumnRenamed("node", "doc_id")
 
         labels = classes.join(components, "doc_id", "left").select(
             "digest", F.coalesce("component", doc_id).alias("component")

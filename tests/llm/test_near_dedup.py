@@ -1,9 +1,12 @@
 import random
 import string
+from fractions import Fraction
 from itertools import combinations, pairwise
 
 import pytest
+from pyspark.sql import functions as F
 
+from claimforge.llm import group_links
 from claimforge.llm.chosen_path import trees_for_recall
 from claimforge.llm.components import connected_components
 from claimforge.llm.near_dedup import Similarity, drop_near_duplicates, near_duplicates
@@ -63,6 +66,43 @@ def test_deep_trees_and_tiled_groups_lose_no_link(spark):
     assert_same_rows(near_duplicates(documents(spark, rows), similarity), by_brute_force(rows, 85))
 
 
+def twin_families(size: int) -> list[tuple]:
+    """Two families, of odd and even ids, that are 70% alike. Id 0 is as far from the even one."""
+    shared = prose(1, 165)
+    bases = [f"{shared} {prose(seed, 35)}" for seed in (2, 3)]
+    copies = [(number, edited(bases[number % 2], number, 1)) for number in range(1, 2 * size + 1)]
+    return [(0, edited(bases[0], 0, 8)), *copies]
+
+
+def test_large_families_beside_each_other_are_not_compared_pair_by_pair(spark, monkeypatch):
+    compare, seats = group_links._compare_tiles, []
+
+    def counting(members, tiles, **options):
+        seats.append(members.select(F.explode(tiles)).count())
+        assert sum(seats) < 20 * len(rows)
+        return compare(members, tiles, **options)
+
+    monkeypatch.setattr(group_links, "_compare_tiles", counting)
+    rows = twin_families(2000)
+    found = near_duplicates(documents(spark, rows), Similarity(threshold=0.85, block_size=64))
+    assert_same_rows(found.groupBy("component_id").count(), [(0, 1), (1, 2000), (2, 2000)])
+
+
+@pytest.mark.usefixtures("as_if_huge")
+def test_the_only_link_between_two_large_families_is_found(spark):
+    stream = prose(1, 240).split(" ")
+    left, near_left, near_right, right = (" ".join(stream[n : n + 200]) for n in (0, 9, 24, 33))
+    copies = [edited(base, seed, 1) for seed, base in enumerate([left, right] * 200)]
+    rows = list(enumerate([*copies, near_left, near_right]))
+    assert {component for _, _, component, _ in by_brute_force(rows[:-1], 85)} == {0, 1}
+
+    texts = documents(spark, rows)
+    members = texts.selectExpr("0L AS group", "doc_id", "196L AS n_shingles")
+    with workspace(spark) as store:
+        found = group_links.linked_components(members, texts, 5, Fraction("0.85"), 8, store)
+        assert_same_rows(found, [(number, 0) for number in range(1, len(rows))])
+
+
 def test_the_threshold_itself_links_and_just_below_it_does_not(spark):
     rows = []
     for pair in range(100):
