@@ -1,15 +1,11 @@
-"""Byte-pair encoding and decoding of whole texts, with a vocabulary that marks word ends.
+"""Byte-pair encoding and decoding of whole texts.
 
-Such a tokenizer drops white space, so a word has the same tokens wherever it stands. Each task
-therefore encodes only the distinct words of a chunk of texts, and copies their tokens into place.
-Nothing is shuffled.
+A word has the same tokens wherever it stands. Each task therefore merges only the distinct words
+of a chunk of texts, and copies their tokens into place. Nothing is shuffled.
 """
 
-import json
-import os
 import re
-from collections.abc import Iterator
-from pathlib import Path
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -19,12 +15,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Regex, normalizers, pre_tokenizers
 
-from claimforge.llm.merges import MergeTable
-from claimforge.llm.words import list_array, offsets_of, split_words, text_function, utf8_bytes
+from claimforge.llm.vocabulary import Bpe, byte_letters, read_spec, spell
+from claimforge.llm.words import list_array, offsets_of, split_words, text_function
 
 DEFAULT_VOCABULARY = "word_bpe_49k.json"
+DEFAULT_BYTE_VOCABULARY = "byte_bpe_50k.json"
 
-# How the supported tokenizer files prepare a text and cut it into pieces.
+# How tokenizer files that keep white space cut a text into pieces.
+SPACED_PIECE = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
+# How tokenizer files that mark word ends prepare a text and cut it into pieces.
 PIECE = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
 NORMALIZERS = [
     {"type": "NFC"},
@@ -37,60 +36,36 @@ PRE_TOKENIZERS = [
 ]
 # Visible characters of the Latin blocks, on which all versions of Unicode agree.
 _LATIN_WORD = r"^[\x{21}-\x{7E}\x{A1}-\x{24F}]+$"
+_LATIN_TEXT = r"^[\t\n\r\x{20}-\x{7E}\x{A1}-\x{24F}]*$"
 
 
-class WordBpe:
-    """A tokenizer, read from a file in the JSON format of the `tokenizers` library.
-
-    Its size is that of the vocabulary, about two megabytes, and it travels with the tasks.
-    """
+class WordBpe(Bpe):
+    """A tokenizer that lower-cases, drops white space and marks the ends of words."""
 
     def __init__(self, path: str | None = None):
         """Read the file at `path`, by default the word vocabulary in ``$TOKENIZER_DIR``."""
-        file = Path(path or Path(os.environ["TOKENIZER_DIR"], DEFAULT_VOCABULARY))
-        spec = json.loads(file.read_bytes())
-        _check_supported(spec)
-        ids, word_end = spec["model"]["vocab"], spec["model"]["end_of_word_suffix"]
-        pairs = (m.split(" ") if isinstance(m, str) else m for m in spec["model"]["merges"])
-        self.merges = MergeTable([(ids[a], ids[b], ids[a + b]) for a, b in pairs])
-        self.inner_ids = np.array([ids[letter] for letter in _byte_letters()], np.int32)
-        self.final_ids = np.array([ids[letter + word_end] for letter in _byte_letters()], np.int32)
-
-        self.special_ids = {token["content"]: token["id"] for token in spec["added_tokens"]}
-        longest_first = map(re.escape, sorted(self.special_ids, key=len, reverse=True))
-        self.special = "|".join(longest_first) or r"[^\s\S]"
-        spellings = {number: token for token, number in (ids | self.special_ids).items()}
-        self.spellings = pa.array([spellings.get(number) for number in range(max(spellings) + 1)])
-
+        spec = read_spec(path, DEFAULT_VOCABULARY)
+        if not _marks_word_ends(spec):
+            raise ValueError("the file is no lower-casing byte-level BPE with marked word ends")
+        super().__init__(spec)
         steps = normalizers.NFC(), normalizers.Replace(Regex(r"\s+"), " "), normalizers.Lowercase()
         self.normalizer = normalizers.Sequence(list(steps))
         self.splitter = pre_tokenizers.Split(Regex(PIECE), "removed", invert=True)
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
-        """The token ids of each text. Special tokens in a text get their own ids."""
         words = split_words(texts)
         return _concatenate(self._encode_words(words.vocabulary), words.codes, words.offsets)
 
     def decode(self, ids: pa.ListArray) -> pa.Array:
-        """The tokens of each list, joined by spaces, as the file format has it without a decoder.
-
-        Null and unknown ids are skipped, and a null list is empty.
-        """
-        ids = ids.fill_null([])
-        flat = ids.flatten().fill_null(-1).to_numpy()
-        is_unknown = (flat < 0) | (flat >= len(self.spellings))
-        tokens = self.spellings.take(pa.array(flat, mask=is_unknown))
-        offsets = offsets_of(ids.value_lengths().to_numpy())
-        if tokens.null_count:
-            offsets = offsets_of(tokens.is_valid().to_numpy(zero_copy_only=False))[offsets]
-        return pc.binary_join(list_array(offsets, tokens.drop_null()), " ")
+        """The tokens joined by spaces, as the file format has it without a decoder."""
+        return pc.binary_join(spell(ids, self.spellings), " ")
+
+    def _split(self, text: str) -> list[tuple[str, tuple[int, int]]]:
+        return self.splitter.pre_tokenize_str(self.normalizer.normalize_str(text))
 
     def _encode_words(self, words: pa.Array) -> pa.ListArray:
         """Latin words are cut in one pass; all others by the tokenizer's own Unicode tables."""
-        is_plain = pc.and_not(
-            pc.match_substring_regex(words, _LATIN_WORD),
-            pc.match_substring_regex(words, self.special),
-        ).to_numpy(zero_copy_only=False)
+        is_plain = _are_plain(words, _LATIN_WORD, self.special)
         spelled = words.to_numpy(zero_copy_only=False)
         pieces = regex.findall(f"\n|{PIECE}", "\n".join([*spelled[is_plain], ""]).lower())
         for word in spelled[~is_plain]:
@@ -103,33 +78,50 @@ class WordBpe:
         tokens = _concatenate(self._encode_pieces(numbered.dictionary), codes[~is_break], offsets)
         return tokens.take(np.argsort(np.argsort(~is_plain, kind="stable"), kind="stable"))
 
-    def _cut(self, word: str) -> Iterator[str]:
-        for part in re.split(f"({self.special})", word):
-            if part in self.special_ids:
-                yield part
-            else:
-                pieces = self.splitter.pre_tokenize_str(self.normalizer.normalize_str(part))
-                yield from (piece for piece, _ in pieces)
 
-    def _encode_pieces(self, pieces: pa.Array) -> pa.ListArray:
-        data, offsets = utf8_bytes(pieces)
-        symbols, last = self.inner_ids[data], offsets[1:] - 1
-        symbols[last] = self.final_ids[data[last]]
-        merged = self.merges.apply(symbols, offsets)
+class ByteBpe(Bpe):
+    """A tokenizer that keeps every byte, so that decoding gives back exactly the encoded text."""
 
-        specials = pa.array([[number] for number in self.special_ids.values()], merged.type)
-        special = pc.index_in(pieces, pa.array(self.special_ids.keys(), pa.string()))
-        ordinary = pa.array(np.arange(len(pieces), dtype=np.int32) + len(specials))
-        return pa.concat_arrays([specials, merged]).take(pc.coalesce(special, ordinary))
+    def __init__(self, path: str | None = None):
+        """Read the file at `path`, by default the byte vocabulary in ``$TOKENIZER_DIR``."""
+        spec = read_spec(path, DEFAULT_BYTE_VOCABULARY)
+        if not _keeps_bytes(spec):
+            raise ValueError("the file is no byte-level BPE that leaves texts unchanged")
+        super().__init__(spec)
+        self.splitter = pre_tokenizers.Split(Regex(SPACED_PIECE), "isolated")
+        values = {letter: byte for byte, letter in enumerate(byte_letters())}
+        self.token_bytes = pa.array(
+            token.encode() if token in self.special_ids else token and bytes(map(values.get, token))
+            for token in self.spellings.to_pylist()
+        )
 
+    def encode(self, texts: pa.Array) -> pa.ListArray:
+        """Latin texts are cut by one pattern; all others by the tokenizer's own Unicode tables."""
+        are_plain = _are_plain(texts, _LATIN_TEXT, self.special)
+        pieces = [
+            regex.findall(SPACED_PIECE, text) if is_plain else list(self._cut(text))
+            for text, is_plain in zip(texts.to_pylist(), are_plain)
+        ]
+        numbered = pa.array(chain.from_iterable(pieces), pa.string()).dictionary_encode()
+        tokens, offsets = self._encode_pieces(numbered.dictionary), offsets_of([*map(len, pieces)])
+        return _concatenate(tokens, numbered.indices.to_numpy(), offsets)
 
-def encode(text: Column, tokenizer: WordBpe) -> Column:
+    def decode(self, ids: pa.ListArray) -> pa.Array:
+        """The tokens' bytes as text. Where ids were cut inside a character, it becomes U+FFFD."""
+        joined = pc.binary_join(spell(ids, self.token_bytes), b"")
+        return pa.array([data.decode(errors="replace") for data in joined.to_pylist()], pa.string())
+
+    def _split(self, text: str) -> list[tuple[str, tuple[int, int]]]:
+        return self.splitter.pre_tokenize_str(text)
+
+
+def encode(text: Column, tokenizer: Bpe) -> Column:
     """The token ids of a whole text; none for a null, empty or blank text."""
     return text_function(tokenizer.encode, "array<int>")(text)
 
 
-def decode(ids: Column, tokenizer: WordBpe) -> Column:
-    """The text of token ids; see `WordBpe.decode`."""
+def decode(ids: Column, tokenizer: Bpe) -> Column:
+    """The text of token ids; see `Bpe.decode`."""
 
     def decode_ids(lists: pa.Array) -> pa.Array:
         return tokenizer.decode(lists)
@@ -137,7 +129,7 @@ def decode(ids: Column, tokenizer: WordBpe) -> Column:
     return F.arrow_udf(decode_ids, "string")(ids)
 
 
-def token_count(text: Column, tokenizer: WordBpe) -> Column:
+def token_count(text: Column, tokenizer: Bpe) -> Column:
     """The size of `encode`'s result, without sending the ids back from Python."""
 
     def count(texts: pa.Array) -> pa.Array:
@@ -146,7 +138,7 @@ def token_count(text: Column, tokenizer: WordBpe) -> Column:
     return text_function(count, "long")(text)
 
 
-def encode_and_decode(docs: DataFrame, tokenizer: WordBpe) -> DataFrame:
+def encode_and_decode(docs: DataFrame, tokenizer: Bpe) -> DataFrame:
     """For each row of `docs` (doc_id, text), in order: doc_id, n_tokens, ids and decoded.
 
     A null or empty text has no ids and decodes to the empty text. Rows are encoded alone, so null
@@ -169,26 +161,26 @@ def _concatenate(lists: pa.ListArray, codes: np.ndarray, offsets: np.ndarray) ->
     return list_array(picked.offsets.to_numpy()[offsets], picked.values)
 
 
-def _byte_letters() -> list[str]:
-    """How vocabularies spell each byte: visible ones as themselves, the others from U+0100 on."""
-    visible = {*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)}
-    spare = iter(range(0x100, 0x200))
-    return [chr(byte if byte in visible else next(spare)) for byte in range(256)]
+def _are_plain(strings: pa.Array, latin: str, special: str) -> np.ndarray:
+    is_latin, has_special = (pc.match_substring_regex(strings, rule) for rule in (latin, special))
+    return pc.and_not(is_latin, has_special).to_numpy(zero_copy_only=False)
 
 
-def _check_supported(spec: dict) -> None:
-    model = spec["model"]
-    model_options = ("dropout", "continuing_subword_prefix", "ignore_merges")
-    token_options = ("single_word", "lstrip", "rstrip", "normalized")
-    is_supported = (
-        model["type"] == "BPE"
-        and model.get("end_of_word_suffix")
-        and not any(model.get(option) for option in model_options)
+def _marks_word_ends(spec: dict) -> bool:
+    return (
+        bool(spec["model"].get("end_of_word_suffix"))
         and (spec["normalizer"] or {}).get("normalizers") == NORMALIZERS
         and (spec["pre_tokenizer"] or {}).get("pretokenizers") == PRE_TOKENIZERS
         and spec["decoder"] is None
-        and not any(token[option] for token in spec["added_tokens"] for option in token_options)
         and all(re.fullmatch(r"<\S*[a-z]\S*>", token["content"]) for token in spec["added_tokens"])
     )
-    if not is_supported:
-        raise ValueError("only lower-casing byte-level BPE with marked word ends is supported")
+
+
+def _keeps_bytes(spec: dict) -> bool:
+    splitting = {"type": "ByteLevel", "add_prefix_space": False, "use_regex": True}
+    return (
+        not spec["model"].get("end_of_word_suffix")
+        and spec["normalizer"] is None
+        and splitting.items() <= (spec["pre_tokenizer"] or {}).items()
+        and (spec["decoder"] or {}).get("type") == "ByteLevel"
+    )

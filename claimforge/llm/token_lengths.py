@@ -10,12 +10,13 @@ from decimal import Decimal
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from claimforge.llm.bpe import WordBpe, token_count
+from claimforge.llm.bpe import token_count
 from claimforge.llm.steps import stored
+from claimforge.llm.vocabulary import Bpe
 from claimforge.operators.ordered import OrderedGroups, earlier_sum
 
 
-def length_histogram(docs: DataFrame, tokenizer: WordBpe) -> DataFrame:
+def length_histogram(docs: DataFrame, tokenizer: Bpe) -> DataFrame:
     """One row per encoded length `n_tokens` of the texts of `docs`, which `n_docs` rows have.
 
     - `docs_from` and `tokens_from` sum the documents of this length or more.

@@ -8,6 +8,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 from claimforge.llm import bpe
 from claimforge.llm.merges import SHORT_WORD_BYTES
@@ -25,6 +26,17 @@ FRAGMENTS = [
     "<|ENDOFTEXT|>",
     "<|startoftext|>",
 ]
+KINDS = {bpe.DEFAULT_VOCABULARY: bpe.WordBpe, bpe.DEFAULT_BYTE_VOCABULARY: bpe.ByteBpe}
+
+
+def vocabulary_path(name: str) -> str:
+    return str(Path(os.environ["TOKENIZER_DIR"], name))
+
+
+@pytest.fixture(scope="module", params=KINDS)
+def both_tokenizers(request) -> tuple:
+    path = vocabulary_path(request.param)
+    return KINDS[request.param](path), Tokenizer.from_file(path)
 
 
 def check_against_library(tokenizer, library_tokenizer, texts: list[str]) -> None:
@@ -38,20 +50,20 @@ def check_against_library(tokenizer, library_tokenizer, texts: list[str]) -> Non
 
 @settings(max_examples=200, deadline=None)
 @given(st.lists(st.lists(st.sampled_from(FRAGMENTS) | st.text(max_size=3)).map("".join)))
-def test_any_text_encodes_and_decodes_as_in_the_library(tokenizer, library_tokenizer, texts):
-    check_against_library(tokenizer, library_tokenizer, texts)
+def test_any_text_encodes_and_decodes_as_in_the_library(both_tokenizers, texts):
+    check_against_library(*both_tokenizers, texts)
 
 
-def test_every_latin_character_in_every_position(tokenizer, library_tokenizer):
+def test_every_latin_character_in_every_position(both_tokenizers):
     texts = [f"{c} a{c}b {c}{c}'s 1{c}." for c in map(chr, range(0x400))]
-    check_against_library(tokenizer, library_tokenizer, texts)
+    check_against_library(*both_tokenizers, texts)
 
 
-def test_words_on_both_sides_of_the_heap_limit(tokenizer, library_tokenizer):
+def test_words_on_both_sides_of_the_heap_limit(both_tokenizers):
     numbers = random.Random(1)
     sizes = [*range(SHORT_WORD_BYTES - 3, SHORT_WORD_BYTES + 4), 5000]
     drawn = ["".join(numbers.choices("theaing", k=size)) for size in sizes]
-    check_against_library(tokenizer, library_tokenizer, [*drawn, *("a" * size for size in sizes)])
+    check_against_library(*both_tokenizers, [*drawn, *("a" * size for size in sizes)])
 
 
 def test_whole_table_has_the_digests_of_the_library(spark, tiny_dir, library_tokenizer):
@@ -83,6 +95,20 @@ def test_decoding_restores_the_words(spark, tokenizer):
     assert words == ["unbelievably", "long", "-", "winded", "sentences", ""]
 
 
+def test_a_byte_vocabulary_gives_back_every_text_exactly(spark, tiny_dir):
+    rows = rows_of(read_text_table(spark, tiny_dir, "documents").select("doc_id", "text"))
+    rows += [(None, text) for text in [*ODD_TEXTS, "".join(FRAGMENTS), prose(1, 50_000)]]
+    coded = bpe.encode_and_decode(documents(spark, rows), bpe.ByteBpe())
+    assert_same_rows(coded.select("doc_id", "decoded"), [(key, text or "") for key, text in rows])
+
+
+def test_ids_cut_inside_a_character_decode_to_the_replacement_character():
+    tokenizer = bpe.ByteBpe()
+    (ids,) = tokenizer.encode(pa.array(["a😀"])).to_pylist()
+    lists = pa.array([ids[:-1], [None, 10**6], None], pa.list_(pa.int32()))
+    assert tokenizer.decode(lists).to_pylist() == ["a\ufffd", "", ""]
+
+
 def test_decoding_skips_null_and_unknown_ids(spark, tokenizer):
     lists = small_table(spark, [([0, None, -1, 10**6, 1],), (None,), ([],)], "ids array<int>")
     assert_same_rows(lists.select(bpe.decode(F.col("ids"), tokenizer)), [('! "',), ("",), ("",)])
@@ -94,4 +120,6 @@ def test_no_documents_give_no_rows(spark, tokenizer):
 
 def test_other_kinds_of_tokenizer_are_refused():
     with pytest.raises(ValueError, match="word ends"):
-        bpe.WordBpe(str(Path(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")))
+        bpe.WordBpe(vocabulary_path(bpe.DEFAULT_BYTE_VOCABULARY))
+    with pytest.raises(ValueError, match="unchanged"):
+        bpe.ByteBpe(vocabulary_path(bpe.DEFAULT_VOCABULARY))
