@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from claimforge.operators.ordered import OrderedGroups
 from claimforge.operators.skew import max_pieces, min_piece_rows
 from claimforge.session import settings
-from claimforge.storage import materialize, working_folder
+from claimforge.storage import last_number, materialize, read_note, working_folder, write_note
 
 Store = Callable[[DataFrame], DataFrame]
 
@@ -24,6 +24,26 @@ def stored(rows: DataFrame, path: str | None = None) -> DataFrame:
         return materialize(rows, path)
 
 
+def stored_once(
+    spark: SparkSession, folder: str, origin: str, make: Callable[[], DataFrame]
+) -> DataFrame:
+    """The rows that `make` derives from `origin`, which a later run finds in `folder`.
+
+    Each attempt writes a new numbered subfolder, so nothing is overwritten, and ``finished.json``
+    names the one that is whole. A folder with the rows of another origin is refused.
+    """
+    note = f"{folder}/finished.json"
+    finished = read_note(spark, note)
+    if finished is None:
+        attempt = last_number(spark, folder) + 1
+        rows = stored(make(), f"{folder}/{attempt}")
+        write_note(spark, note, {"origin": origin, "attempt": attempt, "rows": rows.count()})
+        return rows
+    if finished["origin"] != origin:
+        raise ValueError(f"{folder} was made from {finished['origin']}, not from {origin}")
+    return spark.read.parquet(f"{folder}/{finished['attempt']}")
+
+
 @contextmanager
 def workspace(spark: SparkSession) -> Iterator[Store]:
     """A function like `stored` for tables that are only needed until the block ends."""
