@@ -5,12 +5,17 @@ last return the columns of the documents, extra ones included and untouched. Tex
 however long they are, and no documents give no rows.
 """
 
+import argparse
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from claimforge.llm import bpe, line_dedup, mixing, near_dedup, quality
-from claimforge.llm.steps import stored
+from claimforge.llm.steps import stored_once
 from claimforge.llm.tables import read_text_table
+from claimforge.session import build_session
+from claimforge.storage import qualified, scratch_folder
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -65,9 +70,29 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to the folder's documents. Each is written as Parquet and read again."""
+def run(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFrame:
+    """Apply the stages to the folder's documents. Each is written as Parquet and read again.
+
+    The stages go into named folders under `output`, or else into scratch space. A second run with
+    the same output resumes at the first unfinished stage, so give changed documents a new output.
+    """
+    output, origin = output or scratch_folder(spark, "corpus"), qualified(spark, sf_dir)
     docs = read_text_table(spark, sf_dir, "documents")
-    for _, stage in STAGES:
-        docs = stored(stage(spark, docs, sf_dir))
+    for name, stage in STAGES:
+        docs = stored_once(spark, f"{output}/{name}", origin, partial(stage, spark, docs, sf_dir))
     return docs
+
+
+def main(arguments: list[str] | None = None) -> None:
+    """Run the pipeline as a command, and say how much it has encoded."""
+    parser = argparse.ArgumentParser(description="Turn raw documents into token ids.")
+    parser.add_argument("data_dir", help="the folder that holds documents.parquet")
+    parser.add_argument("output", help="where the stages are kept; name it again to resume")
+    options = parser.parse_args(arguments)
+    encoded = run(build_session("corpus-pipeline"), options.data_dir, options.output)
+    n_docs, n_tokens = encoded.agg(F.count("*"), F.zeroifnull(F.sum("n_tokens"))).first()
+    print(f"{n_docs} documents, {n_tokens} tokens")
+
+
+if __name__ == "__main__":
+    main()
