@@ -1,6 +1,7 @@
 from collections import Counter
 
 import pytest
+from pyspark.sql import functions as F
 
 import corpus_pipeline
 from claimforge.llm.tables import TEXT_TABLES
@@ -46,6 +47,30 @@ def test_each_stage_takes_effect(spark, tmp_path, library_tokenizer):
         assert row["ids"] == library_tokenizer.encode(text, add_special_tokens=False).ids
 
 
+def test_the_command_resumes_at_the_stage_that_failed(spark, tmp_path, monkeypatch, capsys):
+    def failing(spark, docs, sf_dir):
+        return docs.withColumn("text", F.raise_error(F.lit("stopped on purpose")).cast("string"))
+
+    def use_stages(first, last):
+        monkeypatch.setattr(corpus_pipeline, "STAGES", [("first", first), ("last", last)])
+
+    rows = [(1, CLEAN, "en", "a", 0), (2, "too short", "en", "a", 0)]
+    table(spark, rows).write.parquet(str(tmp_path / "documents.parquet"))
+    arguments = [str(tmp_path), str(tmp_path / "output")]
+    use_stages(STAGES["quality_rules"], failing)
+    with pytest.raises(Exception, match="stopped on purpose"):
+        corpus_pipeline.main(arguments)
+
+    use_stages(failing, STAGES["bpe_encoding"])
+    corpus_pipeline.main(arguments)
+    (encoded,) = records(spark.read.parquet(str(tmp_path / "output" / "last" / "2")))
+    assert capsys.readouterr().out == f"1 documents, {len(encoded['ids'])} tokens\n"
+
+    table(spark, []).write.parquet(str(tmp_path / "other" / "documents.parquet"))
+    with pytest.raises(ValueError, match="was made from"):
+        corpus_pipeline.run(spark, str(tmp_path / "other"), arguments[1])
+
+
 @pytest.mark.parametrize(
     ("name", "kept"),
     [
