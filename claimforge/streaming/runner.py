@@ -1,10 +1,9 @@
 """Starting streams, and removing redeliveries from them."""
 
-from collections.abc import Iterable, Iterator
-
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 _STATE_STORE_SETTING = "spark.sql.streaming.stateStore.providerClass"
@@ -35,12 +34,13 @@ def first_deliveries(revisions: DataFrame) -> DataFrame:
 
     A watermark would drop late revisions, so there is none: the state holds one id per revision.
     Spark does not combine a stream's copies before it shuffles them, so each task first thins out
-    its own, and a flood of one revision never reaches a single task.
+    its own, and a flood of one revision never reaches a single task. Only the ids go to Python.
     """
 
-    def without_copies(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            _, firsts = np.unique(batch["revision_id"].to_numpy(), return_index=True)
-            yield batch.take(firsts)
+    def mark_firsts(ids: pa.Array) -> pa.Array:
+        is_first = np.zeros(len(ids), bool)
+        is_first[np.unique(ids.to_numpy(), return_index=True)[1]] = True
+        return pa.array(is_first)
 
-    return revisions.mapInArrow(without_copies, revisions.schema).dropDuplicates(["revision_id"])
+    is_first_in_batch = F.arrow_udf(mark_firsts, "boolean").asNondeterministic()
+    return revisions.where(is_first_in_batch("revision_id")).dropDuplicates(["revision_id"])

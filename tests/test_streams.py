@@ -10,8 +10,9 @@ from claimforge.sources import snapshots
 from claimforge.sources.tables import stream_table
 from claimforge.statements import statement, statement_names
 from claimforge.streaming import claims, ledger, queries
+from claimforge.streaming.runner import first_deliveries
 from tests.datasets import awkward_tables, claim, deliver, revision, write_tables
-from tests.support import assert_same_rows, duck, rows_scanned, stop_at
+from tests.support import assert_same_rows, duck, plan_of, rows_scanned, stop_at
 
 
 def lose_last_commit(checkpoint) -> None:
@@ -80,6 +81,13 @@ def test_a_running_stream_picks_up_new_files(spark, tmp_path):
     assert_same_rows(spark.read.parquet(table).select("revision_id"), [(1,), (2,)])
 
 
+def test_copies_are_thinned_by_their_ids_alone_before_the_shuffle(spark):
+    flood = spark.range(50_000, numPartitions=2).selectExpr("id % 3 AS revision_id", "'x' AS state")
+    firsts = first_deliveries(flood)
+    assert_same_rows(firsts, [(number, "x") for number in range(3)])
+    assert plan_of(firsts).index("Exchange") < plan_of(firsts).index("ArrowEvalPython")
+
+
 def test_a_small_batch_reads_and_writes_few_positions(spark, tmp_path):
     data = write_tables(
         tmp_path / "data",
