@@ -1,10 +1,12 @@
 """Licence scans: match headers and licence files to templates, then inherit down directories.
 
-A *passage* is a line or paragraph, anywhere in a file, that holds a licensing word, or the whole
-of a licence file. Passages and templates are sparse TF-IDF vectors of words and word pairs. Their
-cosine comes from a join on the term, so only the terms that they share cost anything. A term is
-rare if few licences use it, which keeps a file's result independent of the other files' texts.
-Everything here is built-in Spark SQL.
+A *passage* is a line or paragraph, anywhere in a file, or the whole of a licence file.
+
+Passages and templates are sparse TF-IDF vectors of words and word pairs. Their cosine comes from a
+join on the term, so only the terms that they share cost anything. A term is rare if few licences
+use it, which keeps a file's result independent of the other files' texts. A passage is skipped only
+if the terms that it lacks prove that it matches no template (prefix filtering).
+All work on the files is built-in Spark SQL.
 """
 
 import math
@@ -22,15 +24,6 @@ UNRECOGNISED = "NOASSERTION"
 LICENSE_FILE = (
     r"(?i)^(?:(?:un)?licen[cs]e|copying|copyright)(?:-[\w.-]*|\.(?:txt|md|rst|lesser))?$"
 )
-CUES = (
-    "creative commons",
-    "licen",
-    "permission",
-    "public domain",
-    "redistribution",
-    "released under",
-    "rights reserved",
-)
 
 _FILE = ["repo", "path"]
 _DIRECTORY = ["repo", "directory"]
@@ -41,7 +34,6 @@ def scan_licenses(
     ids: Sequence[str] = (),
     templates: Sequence[tuple[str, str]] = TEMPLATES,
     min_cosine: float = 0.6,
-    cues: Sequence[str] = CUES,
 ) -> DataFrame:
     """For each row of `files` (repo, path, text): its `ids`, repo, path, and its licence.
 
@@ -54,6 +46,9 @@ def scan_licenses(
     to the greater licence id and path. A null text is empty, a null path lies in the top directory,
     and null is a repository like any other. Rows with one repo and path all get their best match.
     """
+    if not templates:
+        raise ValueError("at least one template is needed")
+    n_licenses = len({spdx_id for spdx_id, _ in templates})
     parts = F.filter(F.split(F.coalesce("path", F.lit("")), "/"), lambda part: ~part.isin("", "."))
     files = files.select(
         F.struct(*ids, *_FILE).alias("row"),
@@ -63,8 +58,10 @@ def scan_licenses(
         F.try_element_at(parts, F.lit(-1)).rlike(LICENSE_FILE).eqNullSafe(True).alias("is_license"),
     )
     with workspace(files.sparkSession) as store:
-        passages = store(_passages(files, cues))
-        matches = store(_match_passages(passages, templates).where(F.col("cosine") >= min_cosine))
+        index = store(_template_index(files.sparkSession, templates, n_licenses))
+        passages = store(_passages(files, _cues(index, min_cosine)))
+        nearest = _match_passages(passages, index, n_licenses)
+        matches = store(nearest.where(F.col("cosine") >= min_cosine))
         match = F.struct("evidence", "license", F.col("path").alias("license_path"), "cosine")
         best = lookup(passages, matches, ["key"]).groupBy(*_FILE).agg(F.max(match).alias("own"))
         unmatched = F.struct(F.lit(0.0), F.lit(UNRECOGNISED), "path", F.lit(0.0))
@@ -83,10 +80,23 @@ def scan_licenses(
     )
 
 
+def _cues(index: DataFrame, min_cosine: float) -> list[str]:
+    """Terms of which every passage that reaches `min_cosine` with a template holds at least one.
+
+    By the Cauchy-Schwarz inequality, a cosine is at most the norm of the template's unit vector on
+    the shared terms. So each template can spare terms as long as their norm stays below
+    `min_cosine`. It spares its shortest, which other texts use most, and the rest are cues.
+    """
+    shortest_first = Window.partitionBy("template").orderBy(F.length("term"), "weight", "term")
+    norm = F.sqrt(F.sum(F.col("weight") ** 2).over(shortest_first))
+    terms = index.select("term", F.inline("postings")).withColumn("norm", norm)
+    # The margin allows for the rounding of cosines.
+    return sorted({row.term for row in terms.where(F.col("norm") >= min_cosine - 1e-8).collect()})
+
+
 def _passages(files: DataFrame, cues: Sequence[str]) -> DataFrame:
     def has_cue(text: Column) -> Column:
-        words = F.lit(list(cues))
-        return let(F.lower(text), lambda lower: F.exists(words, lambda cue: lower.contains(cue)))
+        return F.exists(_terms(text), lambda term: term.isin(cues))
 
     pieces = F.concat(F.split("text", "\n"), F.split("text", r"\n\s*\n"))
     whole = F.array(F.when(F.col("is_license"), F.col("text")))
@@ -95,15 +105,19 @@ def _passages(files: DataFrame, cues: Sequence[str]) -> DataFrame:
     return cued.select(*_FILE, passage.alias("text")).withColumn("key", wide_hash(F.col("text")))
 
 
-def _term_frequencies(texts: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Each text's words and pairs of adjacent words, with the damped count `tf`."""
+def _terms(text: Column) -> Column:
+    """A text's words and pairs of adjacent words."""
 
     def with_pairs(words: Column) -> Column:
         pairs = F.transform(words, lambda word, i: F.concat(word, F.lit(" "), F.get(words, i + 1)))
         return F.concat(words, F.array_compact(pairs))
 
-    words = F.regexp_extract_all(F.lower("text"), F.lit(r"[\p{L}\p{N}]+"), 0)
-    terms = texts.select(*keys, F.explode(let(words, with_pairs)).alias("term"))
+    return let(F.regexp_extract_all(F.lower(text), F.lit(r"[\p{L}\p{N}]+"), 0), with_pairs)
+
+
+def _term_frequencies(texts: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Each text's terms, with the damped count `tf`."""
+    terms = texts.select(*keys, F.explode(_terms(F.col("text"))).alias("term"))
     return terms.groupBy(*keys, "term").agg((1 + F.log(F.count("*"))).alias("tf"))
 
 
@@ -126,17 +140,13 @@ def _template_index(
     )
 
 
-def _match_passages(passages: DataFrame, templates: Sequence[tuple[str, str]]) -> DataFrame:
+def _match_passages(passages: DataFrame, index: DataFrame, n_licenses: int) -> DataFrame:
     """For each distinct passage: the license of the nearest template, cosine and evidence.
 
     One shuffle by passage serves all the sums. The broadcast index is as large as the templates.
     """
-    if not templates:
-        raise ValueError("at least one template is needed")
-    n_licenses = len({spdx_id for spdx_id, _ in templates})
-    index = F.broadcast(_template_index(passages.sparkSession, templates, n_licenses))
     distinct = passages.groupBy("key").agg(F.any_value("text").alias("text"))
-    terms = _term_frequencies(distinct, ["key"]).join(index, "term", "left")
+    terms = _term_frequencies(distinct, ["key"]).join(F.broadcast(index), "term", "left")
 
     own_weight = F.col("tf") * F.coalesce("idf", F.lit(math.log(1 + n_licenses)))
     norm = F.sqrt(F.sum(own_weight**2).over(Window.partitionBy("key")))

@@ -72,6 +72,29 @@ def test_every_standard_header_is_recognised_in_a_source_file(spark):
     assert_same_rows(found, [(f"{name}.py", name, "header") for name in WORDINGS])
 
 
+def test_every_template_alone_is_found_in_an_ordinary_file(spark):
+    notices = [*TEMPLATES, ("CC-BY-SA-4.0", "Available under CC BY-SA 4.0.")]
+    rows = [
+        ("r", f"{number}.txt", f"{prose(1, 30)}\n\n{' '.join(text.split())}\n\n{prose(2, 30)}")
+        for number, (_, text) in enumerate(notices)
+    ]
+    found = scan_licenses(files(spark, [*rows, ("r", "LICENSE", MIT_FILE)]))
+    expected = [(f"{number}.txt", name) for number, (name, _) in enumerate(notices)]
+    assert_same_rows(found.where("origin = 'header'").select("path", "license"), expected)
+
+
+@pytest.mark.parametrize("min_cosine", [0.3, 0.6, 1.0])
+def test_no_match_of_own_templates_is_skipped(spark, min_cosine):
+    words = "do as you wish with it but blame nobody afterwards".split()
+    parts = [words[start:stop] for stop in range(len(words) + 1) for start in range(stop)]
+    # All terms weigh the same, so the cosine is the root of the share that a part holds.
+    cosines = {" ".join(p): math.sqrt((2 * len(p) - 1) / (2 * len(words) - 1)) for p in parts}
+    rows = files(spark, [("r", text, text) for text in cosines])
+    found = scan_licenses(rows, templates=[("Own", " ".join(words))], min_cosine=min_cosine)
+    expected = [(text,) for text, cosine in cosines.items() if cosine >= min_cosine]
+    assert_same_rows(found.where("license = 'Own'").select("path"), expected)
+
+
 @pytest.mark.usefixtures("as_if_huge")
 def test_files_inherit_from_the_nearest_licence_file(spark):
     expected = {
