@@ -16,18 +16,17 @@ from claimforge.llm.suffix_array import build_suffix_array, earlier_matches
 from claimforge.llm.words import WORD
 from claimforge.operators.skew import join_on, lookup
 
-MIN_RUN_CHARS = 20
-
 # Rows that share an id are told apart by a hash of their text.
 _DOCUMENT = ["doc_id", "text_hash"]
 
 
-def repeated_runs(docs: DataFrame, min_chars: int = MIN_RUN_CHARS) -> DataFrame:
+def repeated_runs(docs: DataFrame, min_chars: int = 0) -> DataFrame:
     """The maximal runs of lines in `docs` (doc_id, text) that also start somewhere earlier.
 
-    A run counts if its lines hold `min_chars` characters, so a short line such as a closing brace
-    goes only as part of a longer run. The columns are doc_id, text_hash, first_line and last_line
-    (from 0), and run_chars. Two runs may overlap, but neither lies inside the other.
+    Every run counts, however short. For source code, where a closing brace should go only as part
+    of a longer run, `min_chars` asks for runs whose lines hold so many characters. The columns are
+    doc_id, text_hash, first_line and last_line (from 0), and run_chars. Two runs may overlap, but
+    neither lies inside the other.
     """
     with workspace(docs.sparkSession) as store:
         stretches = store(_stretches(store(_lines(docs))))
@@ -41,7 +40,7 @@ def repeated_runs(docs: DataFrame, min_chars: int = MIN_RUN_CHARS) -> DataFrame:
         return stored(runs.where(F.col("run_chars") >= min_chars))
 
 
-def delete_repeated_runs(docs: DataFrame, min_chars: int = MIN_RUN_CHARS) -> DataFrame:
+def delete_repeated_runs(docs: DataFrame, min_chars: int = 0) -> DataFrame:
     """The rows of `docs` with all their columns, and `text` as `line_dedup_report` leaves it.
 
     A document that loses all its words is left out.
@@ -52,7 +51,7 @@ def delete_repeated_runs(docs: DataFrame, min_chars: int = MIN_RUN_CHARS) -> Dat
     return survivors.select(row.alias("row")).select("row.*")
 
 
-def line_dedup_report(docs: DataFrame, min_chars: int = MIN_RUN_CHARS) -> DataFrame:
+def line_dedup_report(docs: DataFrame, min_chars: int = 0) -> DataFrame:
     """For each row: doc_id, the `text` that is left, what was deleted, and the deleted `runs`.
 
     Null and empty texts stay as they are. Rows that are equal in id and text are one document,

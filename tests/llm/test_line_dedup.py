@@ -1,14 +1,16 @@
 import os
 import random
 
-from claimforge.llm.line_dedup import MIN_RUN_CHARS, delete_repeated_runs, line_dedup_report
+import pytest
+
+from claimforge.llm.line_dedup import delete_repeated_runs, line_dedup_report
 from claimforge.llm.queries import deduplicated_lines
 from claimforge.llm.tables import read_text_table
 from tests.llm.corpus import ODD_TEXTS, documents, prose, records, with_clashing_columns, words_of
 from tests.support import assert_same_rows, rows_of
 
 
-def by_brute_force(rows: list[tuple]) -> list[tuple]:
+def by_brute_force(rows: list[tuple], min_chars: int = 0) -> list[tuple]:
     """Match every run against every earlier place at which its first line stands."""
     places, results = {}, []
     for doc_id, text in sorted(rows, key=lambda row: row[0]):
@@ -19,7 +21,7 @@ def by_brute_force(rows: list[tuple]) -> list[tuple]:
             earlier = places.setdefault(line, [])
             runs = (os.path.commonprefix([worded[start:], suffix]) for suffix in earlier)
             run = max(runs, key=len, default=[])
-            if sum(map(len, run)) >= MIN_RUN_CHARS:
+            if run and sum(map(len, run)) >= min_chars:
                 deleted.update(range(numbers[start], numbers[start + len(run) - 1] + 1))
             earlier.append(worded[start:])
         left = "\n".join(line for number, line in enumerate(lines) if number not in deleted)
@@ -27,7 +29,8 @@ def by_brute_force(rows: list[tuple]) -> list[tuple]:
     return results
 
 
-def test_equals_brute_force_on_short_blank_and_long_lines(spark):
+@pytest.mark.parametrize("options", [{}, {"min_chars": 20}])
+def test_equals_brute_force_on_short_blank_and_long_lines(spark, options):
     numbers = random.Random(3)
     pool = ["}", "end if", "", "  ", "return none", "é" * 19, "é" * 20, prose(1, 9), prose(2, 60)]
 
@@ -36,8 +39,17 @@ def test_equals_brute_force_on_short_blank_and_long_lines(spark):
 
     texts = ["\n".join(line() for _ in range(numbers.randrange(12))) for _ in range(80)]
     rows = list(enumerate([*texts, *texts[:4], *ODD_TEXTS, *ODD_TEXTS], start=-5))
-    report = line_dedup_report(documents(spark, rows))
-    assert_same_rows(report.select("doc_id", "text", "n_deleted_lines"), by_brute_force(rows))
+    report = line_dedup_report(documents(spark, rows), **options)
+    expected = by_brute_force(rows, **options)
+    assert_same_rows(report.select("doc_id", "text", "n_deleted_lines"), expected)
+
+
+def test_short_lines_between_unique_ones_stay_only_once(spark):
+    rows = [(number, f"Home\n{prose(number, 10)}\nRead more") for number in range(30)]
+    report = line_dedup_report(documents(spark, [*rows, (30, "x"), (31, "x\nits own end")]))
+    bodies = [(number, prose(number, 10)) for number in range(1, 30)]
+    expected = [rows[0], *bodies, (30, "x"), (31, "its own end")]
+    assert_same_rows(report.select("doc_id", "text"), expected)
 
 
 def test_whole_table_equals_brute_force(spark, tiny_dir):
