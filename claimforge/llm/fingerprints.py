@@ -5,6 +5,9 @@ a text, and rare ones are mostly noise. A signature is the hash of a text's sort
 within a random subset of the lexicon, and a fingerprint is one signature per subset. The first
 subset is the whole lexicon, and each further one is thinner. So whatever a text's length, some
 subsets hold few enough of its terms to outlast an edit.
+
+Where the lexicon covers too little of a text, as in a family of near copies so large that its terms
+are common, the terms outside the band serve as a secondary lexicon.
 """
 
 import math
@@ -19,7 +22,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from claimforge.llm.steps import stored, wide_hash
+from claimforge.llm.steps import stored, wide_hash, workspace
 from claimforge.llm.words import (
     chunks,
     hash_strings,
@@ -37,6 +40,10 @@ from claimforge.operators.skew import lookup
 SUBSETS = 64
 # Subset number k holds each term of the lexicon with probability THINNING ** k.
 THINNING = 0.89
+# As the lexicon's share of a text's terms falls from ample to scant, the part of its other terms
+# that is signed grows from none to all. A sharp limit would part similar texts on either side of it.
+AMPLE_COVERAGE = 0.5
+SCANT_COVERAGE = 0.25
 # A lexicon of up to so many terms (32 MB) is sent to every task. A larger one is joined.
 MAX_SHIPPED_TERMS = 4_000_000
 PUNCTUATION = "!\"#$%&'()*+,-./:;<=>?@[\\]^_`{|}~«»‘’“”„…¡¿"
@@ -45,16 +52,24 @@ PUNCTUATION = "!\"#$%&'()*+,-./:;<=>?@[\\]^_`{|}~«»‘’“”„…¡¿"
 def build_lexicon(docs: DataFrame, min_idf: float = 3.0, max_idf: float = 8.5) -> DataFrame:
     """The hashed `term`s of `docs` (text) whose ln(documents / `n_docs`) lies in the band.
 
-    A term is a word in lower case without the punctuation around it. All rows count, also null,
-    empty and repeated ones. The lexicon does not grow with the corpus: it has at most e**max_idf
-    times as many terms as the average text.
+    A term is a word in lower case without the punctuation around it. Equal texts count as one
+    document, and null is the empty text. The lexicon does not grow with the corpus: it has at most
+    e**max_idf times as many terms as the average text.
     """
-    total = docs.count()
-    texts = docs.select(readable(F.col("text")))
-    counts = map_text_batches(texts, _count_terms, "term long, n_docs long")
-    frequencies = counts.groupBy("term").agg(F.sum("n_docs").alias("n_docs"))
-    in_band = F.col("n_docs").between(total * math.exp(-max_idf), total * math.exp(-min_idf))
-    return stored(frequencies.where(in_band))
+    texts = docs.select(readable(F.col("text")).alias("text"))
+    texts = texts.withColumn("key", wide_hash(F.col("text")))
+    with workspace(docs.sparkSession) as store:
+        keys = store(texts.select("key"))
+        distinct = store(keys.groupBy("key").count())
+        total, copied = distinct.count(), store(distinct.where(F.col("count") > 1))
+        # Copies share one vote, so that no text need be shuffled just to drop them.
+        votes = lookup(texts, copied, ["key"], "left", sample_from=keys).select(
+            "text", (1 / F.coalesce("count", F.lit(1))).alias("vote")
+        )
+        counts = map_text_batches(votes, _count_terms, "term long, votes double")
+        n_docs = F.round(F.sum("votes")).cast("long").alias("n_docs")
+        in_band = F.col("n_docs").between(total * math.exp(-max_idf), total * math.exp(-min_idf))
+        return stored(counts.groupBy("term").agg(n_docs).where(in_band))
 
 
 def with_fingerprints(
@@ -63,8 +78,9 @@ def with_fingerprints(
     """Add or replace the column `fingerprint`: the signatures of the whole `text`.
 
     A signature is null if the text has no term in that subset, so all are null for a null or empty
-    text. A text without any term of the lexicon is signed with all its terms, lest such texts look
-    alike. A fingerprint depends on nothing but the text and the lexicon.
+    text. A text with under half of its terms in the lexicon is also signed with some of the others,
+    and with all of them from a quarter down. A fingerprint depends on nothing but the text and the
+    lexicon.
     """
     if lexicon.count() <= max_shipped_terms:
         terms = np.sort(lexicon.select("term").toArrow()["term"].to_numpy())
@@ -91,11 +107,16 @@ def _sign_by_join(texts: DataFrame, lexicon: DataFrame) -> DataFrame:
     terms_of = text_function(_term_lists, "array<long>")
     terms = stored(texts.select("key", F.explode_outer(terms_of(F.col("text"))).alias("term")))
     marked = lookup(terms, lexicon.select("term", F.col("term").alias("known")), ["term"], "left")
-    known, every = F.collect_set("known"), F.collect_set("term")
-    chosen = F.sort_array(F.when(F.size(known) > 0, known).otherwise(every))
-    by_text = marked.groupBy("key").agg(chosen.alias("terms"))
-    sign = F.arrow_udf(_signatures, "array<long>")
-    return stored(by_text.select("key", sign("terms").alias("fingerprint")))
+    term = F.when(F.isnotnull("term"), F.struct("term", F.isnotnull("known").alias("is_known")))
+    by_text = marked.groupBy("key").agg(F.sort_array(F.collect_set(term)).alias("terms"))
+    fingerprint = F.arrow_udf(_sign_marked, "array<long>")("terms.term", "terms.is_known")
+    return stored(by_text.select("key", fingerprint.alias("fingerprint")))
+
+
+def _sign_marked(sorted_terms: pa.Array, marks: pa.Array) -> pa.Array:
+    offsets = offsets_of(sorted_terms.value_lengths().to_numpy())
+    is_known = marks.flatten().to_numpy(zero_copy_only=False)
+    return _signatures(_chosen_terms(sorted_terms.flatten().to_numpy(), is_known, offsets))
 
 
 def _distinct_terms(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -109,8 +130,12 @@ def _distinct_terms(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray
 
 def _count_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        for terms, places, _ in map(_distinct_terms, chunks(batch[0])):
-            yield pa.record_batch({"term": terms, "n_docs": np.bincount(places)})
+        votes = batch["vote"].to_numpy()
+        for texts in chunks(batch["text"]):
+            terms, places, offsets = _distinct_terms(texts)
+            own, votes = np.split(votes, [len(texts)])
+            sums = np.bincount(places, np.repeat(own, np.diff(offsets)))
+            yield pa.record_batch({"term": terms, "votes": sums.astype(np.float64)})
 
 
 def _term_lists(texts: pa.Array) -> pa.ListArray:
@@ -121,9 +146,20 @@ def _term_lists(texts: pa.Array) -> pa.ListArray:
 def _fingerprint_chunk(texts: pa.Array, lexicon: np.ndarray) -> pa.Array:
     terms, places, offsets = _distinct_terms(texts)
     is_known = (np.searchsorted(lexicon, terms, "right") > np.searchsorted(lexicon, terms))[places]
-    knows_none = np.diff(offsets_of(is_known)[offsets]) == 0
-    is_chosen = is_known | np.repeat(knows_none, np.diff(offsets))
-    return _signatures(list_array(offsets_of(is_chosen)[offsets], terms[places[is_chosen]]))
+    return _signatures(_chosen_terms(terms[places], is_known, offsets))
+
+
+def _chosen_terms(terms: np.ndarray, is_known: np.ndarray, offsets: np.ndarray) -> pa.ListArray:
+    """Each text's terms of the lexicon, and as many of the others as its coverage calls for.
+
+    A term's lot depends on nothing else, so similar texts add the same terms.
+    """
+    sizes = np.diff(offsets)
+    coverage = np.diff(offsets_of(is_known)[offsets]) / np.maximum(sizes, 1)
+    added_share = (AMPLE_COVERAGE - coverage) / (AMPLE_COVERAGE - SCANT_COVERAGE)
+    lots = (scramble(terms.view(np.uint64)) >> np.uint64(32)) / 2**32
+    is_chosen = is_known | (lots < np.repeat(added_share, sizes))
+    return list_array(offsets_of(is_chosen)[offsets], terms[is_chosen])
 
 
 def _signatures(sorted_terms: pa.Array) -> pa.Array:

@@ -61,6 +61,24 @@ def test_likeness_estimates_the_share_of_common_terms(spark, lexicon):
     assert mean(likenesses(spark, own, unrelated)) < 0.06
 
 
+@pytest.mark.usefixtures("as_if_huge")
+def test_copies_in_a_third_of_the_rows_do_not_change_the_lexicon(spark, lexicon):
+    docs = documents(spark, enumerate([*TEXTS, None, "", *[TEXTS[0]] * 150]))
+    assert sorted(rows_of(build_lexicon(docs, **BAND))) == sorted(rows_of(lexicon))
+
+
+def test_near_copies_in_a_third_of_the_rows_stay_like_their_edits(spark):
+    family = [f"{TEXTS[0]} own{number}" for number in range(150)]
+    lexicon = build_lexicon(documents(spark, enumerate([*TEXTS, *family])))
+    edits = [" ".join(TEXTS[0].split(" ")[:90] + text.split(" ")[:30]) for text in TEXTS[1:51]]
+    texts = [TEXTS[0], *family[:50], *edits, *TEXTS[51:101]]
+    own, *others = fingerprints_of(spark, lexicon, texts)
+    assert fingerprints_of(spark, lexicon, texts, max_shipped_terms=0) == [own, *others]
+    assert min(likenesses(spark, [own] * 50, others[:50])) > 0.8
+    assert mean(likenesses(spark, [own] * 50, others[50:100])) > 0.4
+    assert mean(likenesses(spark, [own] * 50, others[100:])) < 0.06
+
+
 @pytest.mark.usefixtures("as_if_huge")
 def test_joining_the_lexicon_equals_shipping_it(spark, lexicon):
     texts = [*ODD_TEXTS, *TEXTS[:20], *[TEXTS[0]] * 20, "unknown words", prose(1, 100_000)]
