@@ -20,9 +20,23 @@ NAMES = {
 NOTICE_FORMS = ["{}", "Released under {}", "This work is licensed under {}"]
 
 # The standard headers, and the texts of the short licences.
-_GNU_HEADER = """This program is free software: you can redistribute it and/or modify it under the
+_GNU_GRANT = """This program is free software: you can redistribute it and/or modify it under the
 terms of the {name} as published by the Free Software Foundation, either version {version} of the
 License, or (at your option) any later version."""
+_GNU_WARRANTY = """This program is distributed in the hope that it will be useful, but WITHOUT ANY
+WARRANTY; without even the implied warranty of MERCHANTABILITY or FITNESS FOR A PARTICULAR PURPOSE.
+See the {name} for more details."""
+_GNU_COPY = "You should have received a copy of the {name} along with this program. If not,"
+_GNU_BODY = f"{_GNU_GRANT}\n\n{_GNU_WARRANTY}\n\n{_GNU_COPY}"
+_GNU_HEADER = f"{_GNU_BODY} see <https://www.gnu.org/licenses/>."
+_GNU_POSTAL_HEADER = f"""{_GNU_BODY} write to the Free Software Foundation, Inc.,
+51 Franklin Street, Fifth Floor, Boston, MA 02110-1301 USA."""
+_GNU = {
+    "AGPL-3.0": {"name": "GNU Affero General Public License", "version": 3},
+    "GPL-2.0": {"name": "GNU General Public License", "version": 2},
+    "GPL-3.0": {"name": "GNU General Public License", "version": 3},
+    "LGPL-3.0": {"name": "GNU Lesser General Public License", "version": 3},
+}
 _APACHE_HEADER = """Licensed under the Apache License, Version 2.0 (the "License"); you may not use
 this file except in compliance with the License. You may obtain a copy of the License at
 http://www.apache.org/licenses/LICENSE-2.0 Unless required by applicable law or agreed to in
@@ -61,14 +75,11 @@ v. 2.0. If a copy of the MPL was not distributed with this file, You can obtain
 https://mozilla.org/MPL/2.0/."""
 
 WORDINGS = {
-    "AGPL-3.0": _GNU_HEADER.format(name="GNU Affero General Public License", version=3),
+    **{spdx_id: _GNU_HEADER.format(**blanks) for spdx_id, blanks in _GNU.items()},
     "Apache-2.0": _APACHE_HEADER,
     "BSD-2-Clause": f"{_BSD_TERMS}\n\n{_BSD_DISCLAIMER}",
     "BSD-3-Clause": f"{_BSD_TERMS}\n{_BSD_THIRD_CLAUSE}\n\n{_BSD_DISCLAIMER}",
-    "GPL-2.0": _GNU_HEADER.format(name="GNU General Public License", version=2),
-    "GPL-3.0": _GNU_HEADER.format(name="GNU General Public License", version=3),
     "ISC": _ISC_TERMS,
-    "LGPL-3.0": _GNU_HEADER.format(name="GNU Lesser General Public License", version=3),
     "LicenseRef-All-Rights-Reserved": "All rights reserved.",
     "MIT": _MIT_TERMS,
     "MPL-2.0": _MOZILLA_HEADER,
@@ -78,6 +89,11 @@ WORDINGS = {
 # All (licence, wording) pairs.
 TEMPLATES = (
     *WORDINGS.items(),
+    *(
+        (spdx_id, form.format(**blanks))
+        for spdx_id, blanks in _GNU.items()
+        for form in (_GNU_GRANT, _GNU_POSTAL_HEADER)
+    ),
     *((spdx_id, f"SPDX-License-Identifier: {spdx_id}") for spdx_id in NAMES),
     *(
         (spdx_id, form.format(name))

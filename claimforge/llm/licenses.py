@@ -1,6 +1,7 @@
 """Licence scans: match headers and licence files to templates, then inherit down directories.
 
-A *passage* is a line or paragraph, anywhere in a file, or the whole of a licence file.
+A *passage* is a line, a paragraph, a comment block or a run of adjacent paragraphs in the
+templates' wording, of any length and anywhere in a file, or the whole of a licence file.
 
 Passages and templates are sparse TF-IDF vectors of words and word pairs. Their cosine comes from a
 join on the term, so only the terms that they share cost anything. A term is rare if few licences
@@ -25,6 +26,15 @@ LICENSE_FILE = (
     r"(?i)^(?:(?:un)?licen[cs]e|copying|copyright)(?:-[\w.-]*|\.(?:txt|md|rst|lesser))?$"
 )
 
+# A line without a word, such as a bare comment mark, ends a paragraph as a blank one does.
+_WORDLESS_LINES = r"\n[^\p{L}\p{N}]*\n"
+_COMMENT_BLOCKS = (
+    r"(?m)^[ \t]*+(#|//|--|[;%!'])[^\n]*+(?:\n[ \t]*+\1[^\n]*+)*+",
+    r"(?s)/\*.*?(?:\*/|\z)",
+    r"(?s)<!--.*?(?:-->|\z)",
+    r"(?s)(\"{3}|'{3}).*?(?:\1|\z)",
+)
+
 _FILE = ["repo", "path"]
 _DIRECTORY = ["repo", "directory"]
 
@@ -59,7 +69,8 @@ def scan_licenses(
     )
     with workspace(files.sparkSession) as store:
         index = store(_template_index(files.sparkSession, templates, n_licenses))
-        passages = store(_passages(files, _cues(index, min_cosine)))
+        vocabulary = [row.term for row in index.select("term").collect()]
+        passages = store(_passages(files, _cues(index, min_cosine), vocabulary))
         nearest = _match_passages(passages, index, n_licenses)
         matches = store(nearest.where(F.col("cosine") >= min_cosine))
         match = F.struct("evidence", "license", F.col("path").alias("license_path"), "cosine")
@@ -94,17 +105,33 @@ def _cues(index: DataFrame, min_cosine: float) -> list[str]:
     return sorted({row.term for row in terms.where(F.col("norm") >= min_cosine - 1e-8).collect()})
 
 
-def _passages(files: DataFrame, cues: Sequence[str]) -> DataFrame:
+def _passages(files: DataFrame, cues: Sequence[str], vocabulary: Sequence[str]) -> DataFrame:
     def has_cue(text: Column) -> Column:
         return F.exists(_terms(text), lambda term: term.isin(cues))
 
-    pieces = F.concat(F.split("text", "\n"), F.split("text", r"\n\s*\n"))
+    pieces = F.concat(
+        *(F.split("text", end) for end in ("\n", r"\n\s*\n", _WORDLESS_LINES)),
+        *(F.regexp_extract_all("text", F.lit(block), 0) for block in _COMMENT_BLOCKS),
+        _paragraph_runs(F.split("text", _WORDLESS_LINES), vocabulary),
+    )
     whole = F.array(F.when(F.col("is_license"), F.col("text")))
     passage = F.explode(F.array_compact(F.array_union(F.filter(pieces, has_cue), whole)))
     cued = files.where(F.col("is_license") | has_cue(F.col("text")))
     return cued.select(*_FILE, passage.alias("text")).withColumn("key", wide_hash(F.col("text")))
 
 
+def _paragraph_runs(paragraphs: Column, vocabulary: Sequence[str]) -> Column:
+    """The longest runs of paragraphs that each have most of their terms in the `vocabulary`."""
+
+    def is_familiar(terms: Column) -> Column:
+        return 2 * F.size(F.filter(terms, lambda term: term.isin(vocabulary))) > F.size(terms)
+
+    def kept_or_blank(paragraph: Column) -> Column:
+        return F.when(let(_terms(paragraph), is_familiar), paragraph).otherwise("")
+
+    return F.split(F.array_join(F.transform(paragraphs, kept_or_blank), "\n"), r"\n\n+")
+
+
 def _terms(text: Column) -> Column:
     """A text's words and pairs of adjacent words."""
 

@@ -1,5 +1,6 @@
 import math
 import re
+import textwrap
 from collections import Counter
 from itertools import pairwise
 
@@ -14,6 +15,20 @@ from tests.support import assert_same_rows, plan_of
 # The files and their owners are made up.
 MIT_FILE = f"MIT License\n\nCopyright (c) 2020 Jo Example\n\n{WORDINGS['MIT']}\n"
 GPL_LINE = "This work is licensed under the GNU General Public License, version 3."
+GPL_HEADER = """Copyright (C) 2020 Jo Example
+
+This program is free software: you can redistribute it and/or modify
+it under the terms of the GNU General Public License as published by
+the Free Software Foundation, either version 3 of the License, or
+(at your option) any later version.
+
+This program is distributed in the hope that it will be useful,
+but WITHOUT ANY WARRANTY; without even the implied warranty of
+MERCHANTABILITY or FITNESS FOR A PARTICULAR PURPOSE.  See the
+GNU General Public License for more details.
+
+You should have received a copy of the GNU General Public License
+along with this program.  If not, see <https://www.gnu.org/licenses/>."""
 RESULT = ["repo", "path", "license", "origin", "license_path"]
 
 
@@ -72,6 +87,39 @@ def test_every_standard_header_is_recognised_in_a_source_file(spark):
     assert_same_rows(found, [(f"{name}.py", name, "header") for name in WORDINGS])
 
 
+def test_headers_of_several_paragraphs_are_recognised_as_published(spark):
+    def by_clause(name: str) -> str:
+        clauses = re.split(r"\s(?=\d\. )|\n\n", WORDINGS[name])
+        owner = "Copyright (c) 2020 Jo Example\nAll rights reserved."
+        return "\n\n".join([owner, *map(textwrap.fill, clauses)])
+
+    headers = {
+        "AGPL-3.0": GPL_HEADER.replace("GNU General", "GNU Affero General"),
+        "BSD-2-Clause": by_clause("BSD-2-Clause"),
+        "BSD-3-Clause": by_clause("BSD-3-Clause"),
+        "GPL-2.0": GPL_HEADER.replace("version 3", "version 2"),
+        "GPL-3.0": GPL_HEADER,
+        "LGPL-3.0": GPL_HEADER.replace("GNU General", "GNU Lesser General"),
+    }
+    layouts = [
+        commented,
+        lambda text: commented(text).replace("#", "//").replace("\n", "\r\n"),
+        lambda text: f"/*\n{commented(text).replace('#', ' *')}\n */",
+        lambda text: f"<!--\n{text}\n-->",
+        lambda text: f'"""{text}"""',
+        lambda text: f"\n{textwrap.indent(text, '# ')}\n",
+        lambda text: f"\n{text}\n",
+    ]
+    rows = [
+        (name, f"{number}.src", f"{prose(1, 500)}\n{layout(header)}\n{prose(2, 500)}")
+        for name, header in headers.items()
+        for number, layout in enumerate(layouts)
+    ]
+    rows.append(("GPL-3.0", "long.py", commented("a remark\n" * 20_000 + f"\n{GPL_HEADER}")))
+    found = scan_licenses(files(spark, rows)).select("repo", "path", "license", "origin")
+    assert_same_rows(found, [(name, path, name, "header") for name, path, _ in rows])
+
+
 def test_every_template_alone_is_found_in_an_ordinary_file(spark):
     notices = [*TEMPLATES, ("CC-BY-SA-4.0", "Available under CC BY-SA 4.0.")]
     rows = [
