@@ -1,9 +1,9 @@
 """Near-duplicate detection: a chosen-path similarity join over MinHash sketches.
 
-1. Each text is sketched. Texts with the same set of shingles go on as one, under the smallest id.
+1. Each text is sketched. Texts with the same set of shingles go on as one, under a number.
 2. `chosen_path` groups the sets that may be similar. Only ids and node hashes are shuffled.
 3. `group_links` confirms links on the full sets, which it rebuilds from the candidates' texts.
-4. Every text takes the connected component of its set.
+4. Every text takes the smallest id in the connected component of its set.
 """
 
 from dataclasses import dataclass
@@ -20,6 +20,9 @@ from claimforge.llm.steps import stored, workspace
 from claimforge.llm.words import readable, text_function
 from claimforge.operators.skew import lookup
 
+# Rows that share an id are told apart by a hash of their text.
+_DOCUMENT = ["doc_id", "text_hash"]
+
 
 @dataclass(frozen=True)
 class Similarity:
@@ -49,46 +52,52 @@ def near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> D
 
     `component_id` is the smallest id that links reach, and `kept` says that this is the row's own.
     A null, empty or blank text is linked with nothing. So is a row without an id, which is kept.
-    Repeated rows each get the same result. Where different texts share an id, only one of them,
-    chosen by hash, is searched with; the others are still matched with their exact copies.
+    Repeated rows each get the same result. Different texts that share an id are each searched
+    with, and the id alone does not link them.
     """
+    return _labelled(docs, similarity).drop("text_hash")
+
+
+def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
+    """The rows of `docs` with all their columns, less those that reach a smaller id."""
+    found = _labelled(docs, similarity).where(~F.col("kept"))
+    copies = stored(found.select(*_DOCUMENT).toDF("copy_id", "copy_hash"))
+    same_text = F.xxhash64(readable(docs["text"])) == copies["copy_hash"]
+    return docs.join(copies, (docs["doc_id"] == copies["copy_id"]) & same_text, "left_anti")
+
+
+def _labelled(docs: DataFrame, similarity: Similarity) -> DataFrame:
+    """The result of `near_duplicates`, with each row's `text_hash`."""
     width, threshold = similarity.shingle_words, Fraction(str(similarity.threshold))
     doc_id, text = F.col("doc_id"), readable(F.col("text"))
     docs = docs.select(doc_id.cast("long"), F.xxhash64(text).alias("text_hash"), text.alias("text"))
     sketch = text_function(partial(sketch_texts, width=width), SKETCH_TYPE)(F.col("text"))
     with workspace(docs.sparkSession) as store:
-        sketches = store(docs.withColumn("text", sketch).select("doc_id", "text_hash", "text.*"))
+        sketches = store(docs.withColumn("text", sketch).select(*_DOCUMENT, "text.*"))
         linkable = sketches.where(doc_id.isNotNull() & (F.col("n_shingles") > 0))
-        first = F.min(F.struct(doc_id, "text_hash")).alias("first")
-        classes = store(linkable.groupBy("digest").agg(first).select("digest", "first.*"))
-        searched = classes.groupBy(doc_id).agg(F.min("text_hash").alias("text_hash"))
-        sets = store(
-            linkable.join(searched, ["doc_id", "text_hash"], "left_semi")
-            .select(doc_id, "text_hash", "n_shingles", "tokens")
-            .distinct()
-        )
+        firsts = linkable.groupBy("digest").agg(F.min(F.struct(*_DOCUMENT)).alias("first"))
+        # Stored before any use, so that a task that runs again cannot renumber the sets.
+        number = F.monotonically_increasing_id().alias("node")
+        classes = store(firsts.select("digest", "first.*", number))
+        numbers, as_id = classes.drop("digest"), F.col("node").alias("doc_id")
+        sets = linkable.join(numbers, _DOCUMENT).select(as_id, "n_shingles", "tokens")
+        sets = store(sets.distinct())
 
         members = candidate_groups(
             sets, similarity.threshold, similarity.recall, similarity.leaf_size, store
         )
-        candidates = sets.join(members, "doc_id", "left_semi")
-        texts = docs.join(candidates, ["doc_id", "text_hash"], "left_semi").distinct()
-        texts = store(texts.select(doc_id, "text"))
+        # Stored alone, so that Spark sees when they are few enough to spare the texts a shuffle.
+        candidates = store(numbers.join(members.select(doc_id.alias("node")), "node", "left_semi"))
+        texts = store(docs.join(candidates, _DOCUMENT).select(as_id, "text").distinct())
         components = linked_components(
             members, texts, width, threshold, similarity.block_size, store
-        ).withColumnRenamed("node", "doc_id")
-
-        labels = classes.join(components, "doc_id", "left").select(
-            "digest", F.coalesce("component", doc_id).alias("component")
         )
+
+        family = F.coalesce("component", "node").alias("family")
+        families = store(classes.join(components, "node", "left").select("digest", doc_id, family))
+        smallest = families.groupBy("family").agg(F.min(doc_id).alias("component"))
+        labels = lookup(families, smallest, ["family"], nulls_match=True).drop("doc_id", "family")
         component = F.when(doc_id.isNotNull(), F.coalesce("component", doc_id))
-        labelled = lookup(sketches, labels, ["digest"], "left", nulls_match=True)
+        rows = lookup(sketches, labels, ["digest"], "left", nulls_match=True)
         kept = doc_id.eqNullSafe(component).alias("kept")
-        return stored(labelled.select(doc_id, "n_shingles", component.alias("component_id"), kept))
-
-
-def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
-    """The rows of `docs` with all their columns, less those that reach a smaller id."""
-    found = near_duplicates(docs, similarity).where(~F.col("kept"))
-    copies = stored(found.select(F.col("doc_id").alias("copy_id")))
-    return docs.join(copies, docs["doc_id"] == copies["copy_id"], "left_anti")
+        return stored(rows.select(*_DOCUMENT, "n_shingles", component.alias("component_id"), kept))

@@ -122,6 +122,15 @@ def test_odd_ids_long_texts_and_other_columns(spark):
     assert_same_rows(kept.select("doc_id"), zip([None, 1, 1, 3, 5, 6, 7, 7]))
 
 
+def test_every_text_of_a_shared_id_is_searched_and_judged_alone(spark):
+    one, two, three = (prose(seed, 200) for seed in range(3))
+    firsts = [(1, edited(three, 1, 1)), (7, one), (7, two)]
+    docs = documents(spark, [*firsts, (7, three), (8, edited(one, 2, 1)), (9, edited(two, 3, 1))])
+    found = near_duplicates(docs).select("doc_id", "component_id")
+    assert_same_rows(found, [(1, 1), (7, 7), (7, 7), (7, 1), (8, 7), (9, 7)])
+    assert_same_rows(drop_near_duplicates(docs), firsts)
+
+
 def test_no_documents_give_no_rows(spark):
     assert near_duplicates(documents(spark, [])).count() == 0
 
