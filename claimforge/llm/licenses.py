@@ -6,7 +6,7 @@ templates' wording, of any length and anywhere in a file, or the whole of a lice
 Passages and templates are sparse TF-IDF vectors of words and word pairs. Their cosine comes from a
 join on the term, so only the terms that they share cost anything. A term is rare if few licences
 use it, which keeps a file's result independent of the other files' texts. A passage is skipped only
-if the terms that it lacks prove that it matches no template (prefix filtering).
+if the terms that it lacks prove that it matches no template.
 All work on the files is built-in Spark SQL.
 """
 
@@ -69,8 +69,7 @@ def scan_licenses(
     )
     with workspace(files.sparkSession) as store:
         index = store(_template_index(files.sparkSession, templates, n_licenses))
-        vocabulary = [row.term for row in index.select("term").collect()]
-        passages = store(_passages(files, _cues(index, min_cosine), vocabulary))
+        passages = store(_passages(files, _term_shares(index), min_cosine))
         nearest = _match_passages(passages, index, n_licenses)
         matches = store(nearest.where(F.col("cosine") >= min_cosine))
         match = F.struct("evidence", "license", F.col("path").alias("license_path"), "cosine")
@@ -91,23 +90,29 @@ def scan_licenses(
     )
 
 
-def _cues(index: DataFrame, min_cosine: float) -> list[str]:
-    """Terms of which every passage that reaches `min_cosine` with a template holds at least one.
+def _term_shares(index: DataFrame) -> dict[str, float]:
+    """Each term's greatest squared weight in any template's unit vector."""
+    return dict(index.select("term", F.array_max("postings.weight") ** 2).collect())
 
-    By the Cauchy-Schwarz inequality, a cosine is at most the norm of the template's unit vector on
-    the shared terms. So each template can spare terms as long as their norm stays below
-    `min_cosine`. It spares its shortest, which other texts use most, and the rest are cues.
-    """
-    shortest_first = Window.partitionBy("template").orderBy(F.length("term"), "weight", "term")
-    norm = F.sqrt(F.sum(F.col("weight") ** 2).over(shortest_first))
-    terms = index.select("term", F.inline("postings")).withColumn("norm", norm)
-    # The margin allows for the rounding of cosines.
-    return sorted({row.term for row in terms.where(F.col("norm") >= min_cosine - 1e-8).collect()})
 
+def _passages(files: DataFrame, shares: dict[str, float], min_cosine: float) -> DataFrame:
+    """The passages that may reach `min_cosine`.
+
+    By the Cauchy-Schwarz inequality, a squared cosine is at most the sum of the `shares` of the
+    passage's terms. A file holds all terms of its passages, so the same bound rules out files.
+    """
+    # Spark searches a map from its start, and short terms are the ones that texts use most.
+    vocabulary = sorted(shares, key=len)
+    terms, values = ",".join(vocabulary), ",".join(str(shares[term]) for term in vocabulary)
+    share_of = F.map_from_arrays(
+        F.split(F.lit(terms), ","), F.split(F.lit(values or "0"), ",").cast("array<double>")
+    )
 
-def _passages(files: DataFrame, cues: Sequence[str], vocabulary: Sequence[str]) -> DataFrame:
-    def has_cue(text: Column) -> Column:
-        return F.exists(_terms(text), lambda term: term.isin(cues))
+    def may_match(text: Column) -> Column:
+        known = F.array_distinct(F.filter(_terms(text), lambda term: term.isin(vocabulary)))
+        bound = F.aggregate(known, F.lit(0.0), lambda total, term: total + share_of[term])
+        # The margin allows for the rounding of cosines.
+        return F.sqrt(bound) >= min_cosine - 1e-8
 
     pieces = F.concat(
         *(F.split("text", end) for end in ("\n", r"\n\s*\n", _WORDLESS_LINES)),
@@ -115,9 +120,10 @@ def _passages(files: DataFrame, cues: Sequence[str], vocabulary: Sequence[str])
         _paragraph_runs(F.split("text", _WORDLESS_LINES), vocabulary),
     )
     whole = F.array(F.when(F.col("is_license"), F.col("text")))
-    passage = F.explode(F.array_compact(F.array_union(F.filter(pieces, has_cue), whole)))
-    cued = files.where(F.col("is_license") | has_cue(F.col("text")))
-    return cued.select(*_FILE, passage.alias("text")).withColumn("key", wide_hash(F.col("text")))
+    passage = F.explode(F.array_compact(F.array_union(F.filter(pieces, may_match), whole)))
+    candidates = files.where(F.col("is_license") | may_match(F.col("text")))
+    passages = candidates.select(*_FILE, passage.alias("text"))
+    return passages.withColumn("key", wide_hash(F.col("text")))
 
 
 def _paragraph_runs(paragraphs: Column, vocabulary: Sequence[str]) -> Column:
