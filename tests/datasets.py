@@ -281,3 +281,10 @@ def awkward_tables(seed: int = 7) -> dict[str, list[dict]]:
         "model_runs": runs,
         "run_metrics": metrics,
     }
+
+
+def bulky_claims(count: int, size: int, column: str = "rndrng_prvdr_st2") -> list[dict]:
+    """Claims of providers 0, 1 and so on, each with `size` made-up letters that hardly compress."""
+    rng = random.Random(1)
+    texts = (rng.randbytes(size // 2).hex() for _ in range(count))
+    return [claim(provider_id=number, **{column: text}) for number, text in enumerate(texts)]

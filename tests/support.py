@@ -1,15 +1,15 @@
 """Comparing results, and looking at plans and files."""
 
 import math
-from collections.abc import Iterable, Sequence
-from contextlib import AbstractContextManager
+from collections.abc import Iterable, Iterator, Sequence
+from contextlib import AbstractContextManager, contextmanager, suppress
 from functools import partial
 from pathlib import Path
 from unittest.mock import patch
 
 import duckdb
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from claimforge.ml import models
 from claimforge.schema import INPUT_TABLES
@@ -90,3 +90,21 @@ def rows_scanned(table: DataFrame) -> int:
         scans = fresh._jdf.queryExecution().executedPlan().collectLeaves()
     counts = (scans.apply(place).metrics().apply("numOutputRows") for place in range(scans.size()))
     return sum(count.value() for count in counts)
+
+
+@contextmanager
+def shuffles_less_than(spark: SparkSession, limit: float) -> Iterator[None]:
+    """The block shuffles under `limit` bytes, even though no table counts as small in it."""
+    disk = spark._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager()
+    folders = list(map(Path, disk.localDirsString()))
+
+    def files() -> set[Path]:
+        return {file for folder in folders for file in folder.glob("*/shuffle_*.data")}
+
+    earlier, written = files(), 0
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        yield
+    for file in files() - earlier:
+        with suppress(FileNotFoundError):
+            written += file.stat().st_size
+    assert written < limit, f"{written} bytes were shuffled"
