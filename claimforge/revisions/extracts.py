@@ -1,10 +1,11 @@
 """What changed between two whole raw extracts, found from the extracts alone."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from claimforge.functions.money import exact_sum
 from claimforge.operators.cleaning import clean_claims, rename_columns, valid_claims
+from claimforge.operators.key_filter import possible_matches
 from claimforge.operators.skew import join_on, lookup
 from claimforge.operators.star import dim_provider
 from claimforge.schema import CLAIM_KEY, CLEAN_NAMES, RAW_CLAIMS
@@ -21,11 +22,15 @@ def compare_extracts(before: DataFrame, after: DataFrame) -> DataFrame:
     `change_kind` is added, removed or changed. For a changed claim, `changed_columns` lists the
     raw columns whose sets of values differ. It is empty if the same values only come in other
     numbers or combinations. Rows are counted rather than joined, so a hot claim costs no more.
+
+    Of an unchanged claim only keys and row digests are shuffled, at the price of reading the
+    extracts more than once.
     """
     rows_before, rows_after = map(F.col, _SIDES)
     totals = [F.sum(side).alias(side) for side in _SIDES]
     both = _comparable(before, (1, 0)).unionByName(_comparable(after, (0, 1)))
-    rows = materialize(both.groupBy(*CLAIM_KEY, *_COMPARED).agg(*totals))
+    differing = _of_differing_claims(both).withColumn("hcpcs_desc", F.md5("hcpcs_desc"))
+    rows = materialize(differing.groupBy(*CLAIM_KEY, *_COMPARED).agg(*totals))
     claims = rows.groupBy(*CLAIM_KEY).agg(*totals, F.some(rows_before != rows_after).alias("moved"))
     kind = F.when(rows_before == 0, "added").when(rows_after == 0, "removed").otherwise("changed")
     claims = materialize(
@@ -79,14 +84,22 @@ def revenue_change_bridge(before: DataFrame, after: DataFrame) -> DataFrame:
 
 
 def _comparable(raw: DataFrame, counts: tuple[int, int]) -> DataFrame:
-    """The valid rows, with a digest for the long description, and what each counts per side."""
-
-    def value(name: str) -> Column:
-        return (F.md5(name) if name == "hcpcs_desc" else F.col(name)).alias(name)
-
+    """The valid rows, and what each counts per side."""
     valid = valid_claims(rename_columns(raw.select(*RAW_CLAIMS.names))).toDF(*RAW_CLAIMS.names)
     sides = (F.lit(count).alias(side) for side, count in zip(_SIDES, counts))
-    return valid.withColumnsRenamed(_KEY_NAMES).select(*CLAIM_KEY, *map(value, _COMPARED), *sides)
+    return valid.withColumnsRenamed(_KEY_NAMES).select(*CLAIM_KEY, *_COMPARED, *sides)
+
+
+def _of_differing_claims(both: DataFrame) -> DataFrame:
+    """All rows of the claims in which some row, by its 128-bit digest, has unequal counts."""
+    # A hash skips nulls, so their places are hashed too.
+    values = [*_COMPARED, *(F.isnull(name) for name in _COMPARED)]
+    digest = (F.xxhash64(F.lit(half), *values).alias(f"digest_{half}") for half in (1, 2))
+    rows_before, rows_after = map(F.col, _SIDES)
+    counted = both.groupBy(*CLAIM_KEY, *digest).agg(F.sum(rows_after - rows_before).alias("gain"))
+    keys = materialize(counted.where(F.col("gain") != 0).select(*CLAIM_KEY).distinct())
+    possible = possible_matches(both, keys, CLAIM_KEY)
+    return lookup(possible, keys, CLAIM_KEY, "left_semi", nulls_match=True)
 
 
 def _revenue_lines(raw: DataFrame, side: str) -> DataFrame:

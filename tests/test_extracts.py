@@ -3,8 +3,8 @@
 import pytest
 
 from claimforge.revisions.extracts import compare_extracts, revenue_change_bridge
-from tests.datasets import claim, frame
-from tests.support import assert_same_rows
+from tests.datasets import bulky_claims, claim, frame
+from tests.support import assert_same_rows, shuffles_less_than
 
 
 @pytest.mark.usefixtures("as_if_huge")
@@ -48,3 +48,12 @@ def test_the_bridge_separates_business_volume_and_price(spark):
         [("A", 57.0, 3.0, 7.0, 10.0, 12.0, 75.0), (None, 0.0, 8.0, 0.0, 0.0, 0.0, 8.0)],
         1e-12,
     )
+
+
+def test_the_values_of_unchanged_claims_are_not_shuffled(spark):
+    same = bulky_claims(2_000, 2_000)
+    before = frame(spark, [*same, claim(provider_id=-1, city="A", rndrng_prvdr_cntry=None)])
+    after = frame(spark, [*same, claim(provider_id=-1, city=None, rndrng_prvdr_cntry="A")])
+    with shuffles_less_than(spark, 1_000_000):
+        found = compare_extracts(before, after).select("provider_id", "changed_columns")
+        assert_same_rows(found, [(-1, "rndrng_prvdr_city,rndrng_prvdr_cntry")])
