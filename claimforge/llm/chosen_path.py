@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from claimforge.llm.shingles import SKETCH_TOKENS
 from claimforge.llm.steps import Store
+from claimforge.operators.key_filter import possible_matches
 from claimforge.operators.skew import lookup
 
 TOKENS_PER_BRANCH = 3
@@ -70,8 +71,9 @@ def candidate_groups(
         unfinished = children.where(~is_leaf).select("doc_id", "node", "size")
         if unfinished.isEmpty():
             break
-        # Stored alone, so that Spark sees when they are few enough to spare the sets a shuffle.
-        parents = store(unfinished).join(sets, "doc_id")
+        # Stored alone, so that the sets that are finished can be spared a shuffle.
+        unfinished = store(unfinished)
+        parents = unfinished.join(possible_matches(sets, unfinished, ["doc_id"]), "doc_id")
     members = reduce(DataFrame.unionByName, leaves).select("group", "doc_id", "n_shingles")
     return store(members.distinct())
 

@@ -18,6 +18,7 @@ from claimforge.llm.group_links import linked_components
 from claimforge.llm.shingles import SKETCH_TYPE, sketch_texts
 from claimforge.llm.steps import stored, workspace
 from claimforge.llm.words import readable, text_function
+from claimforge.operators.key_filter import possible_matches
 from claimforge.operators.skew import lookup
 
 # Rows that share an id are told apart by a hash of their text.
@@ -80,15 +81,17 @@ def _labelled(docs: DataFrame, similarity: Similarity) -> DataFrame:
         number = F.monotonically_increasing_id().alias("node")
         classes = store(firsts.select("digest", "first.*", number))
         numbers, as_id = classes.drop("digest"), F.col("node").alias("doc_id")
-        sets = linkable.join(numbers, _DOCUMENT).select(as_id, "n_shingles", "tokens")
-        sets = store(sets.distinct())
+        # Repeats are dropped while the join's keys are there, so that its shuffle serves for both.
+        sets = linkable.drop("digest").join(numbers, _DOCUMENT).distinct()
+        sets = store(sets.select(as_id, "n_shingles", "tokens"))
 
         members = candidate_groups(
             sets, similarity.threshold, similarity.recall, similarity.leaf_size, store
         )
-        # Stored alone, so that Spark sees when they are few enough to spare the texts a shuffle.
+        # Stored alone, so that the texts of all other documents can be spared a shuffle.
         candidates = store(numbers.join(members.select(doc_id.alias("node")), "node", "left_semi"))
-        texts = store(docs.join(candidates, _DOCUMENT).select(as_id, "text").distinct())
+        texts = possible_matches(docs, candidates, _DOCUMENT).join(candidates, _DOCUMENT)
+        texts = store(texts.distinct().select(as_id, "text"))
         components = linked_components(
             members, texts, width, threshold, similarity.block_size, store
         )

@@ -6,7 +6,7 @@ from itertools import combinations, pairwise
 import pytest
 from pyspark.sql import functions as F
 
-from claimforge.llm import group_links
+from claimforge.llm import group_links, steps
 from claimforge.llm.chosen_path import trees_for_recall
 from claimforge.llm.components import connected_components
 from claimforge.llm.near_dedup import Similarity, drop_near_duplicates, near_duplicates
@@ -15,7 +15,7 @@ from claimforge.llm.steps import workspace
 from claimforge.llm.tables import read_text_table
 from claimforge.session import small_table
 from tests.llm.corpus import ODD_TEXTS, documents, edited, prose, with_clashing_columns, words_of
-from tests.support import assert_same_rows, rows_of
+from tests.support import assert_same_rows, rows_of, shuffles_less_than
 
 ASCII_LOWER = str.maketrans(string.ascii_uppercase, string.ascii_lowercase)
 
@@ -131,6 +131,16 @@ def test_every_text_of_a_shared_id_is_searched_and_judged_alone(spark):
     assert_same_rows(drop_near_duplicates(docs), firsts)
 
 
+def test_texts_without_a_candidate_partner_are_not_shuffled(spark, monkeypatch):
+    monkeypatch.setattr(steps, "_RELEASE_SHUFFLES", {})
+    # Made-up words that hardly compress, 4 MB in all.
+    texts = [random.Random(seed).randbytes(10_000).hex(" ", 20) for seed in range(200)]
+    docs = documents(spark, list(enumerate([*texts, f"{texts[5]} more"])))
+    with shuffles_less_than(spark, 2_000_000):
+        found = near_duplicates(docs)
+    assert_same_rows(found.where("NOT kept").select("doc_id", "component_id"), [(200, 5)])
+
+
 def test_no_documents_give_no_rows(spark):
     assert near_duplicates(documents(spark, [])).count() == 0
 
