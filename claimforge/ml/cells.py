@@ -3,7 +3,7 @@
 Trees only compare features with bin edges. Under squared loss, examples that share all their bins
 act exactly like one example with their mean label and their number as its weight. So the hundreds
 of passes that boosting makes over these cells cost the same however many examples there are. A
-forest draws single examples, and so gets them all.
+forest draws single examples, and so gets them all; what each tree has drawn makes its own cells.
 """
 
 import math
@@ -12,12 +12,14 @@ from functools import cache
 from threading import Lock
 from typing import TypeVar
 
+import numpy as np
+import pyarrow as pa
 from pyspark.ml.feature import Bucketizer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from claimforge.ml.examples import FEATURES, LABEL
-from claimforge.storage import checkpointed, materialize
+from claimforge.storage import checkpointed, materialize, scratch_folder
 
 Value = TypeVar("Value")
 
@@ -32,6 +34,9 @@ MIN_FOREST_TASKS = 8
 EXAMPLES_PER_TASK = 500_000
 COPIES_PER_BUNDLE = 10_000
 
+# A large cell is drawn from in lots of about so many examples.
+EXAMPLES_PER_LOT = 10_000
+
 BINS = [f"{feature}_bin" for feature in FEATURES]
 WEIGHT = "example_count"
 
@@ -49,13 +54,43 @@ def _bin_edges(train: DataFrame) -> list[list[float]]:
     return [[-math.inf, *sorted(set(found[feature])), math.inf] for feature in FEATURES]
 
 
-def _once(make: Callable[[], Value]) -> Callable[[], Value]:
-    """Call `make` at first use only, also when several threads ask at the same time."""
+def _drawn_cells(lots: DataFrame, trees: int, seed: int) -> DataFrame:
+    """Per `tree` and lot: the `BINS`, the `WEIGHT` of its draws and the `total` of their labels.
+
+    As in MLlib, the number of times that a tree draws an example is Poisson with mean 1. The sum
+    over n copies is then Poisson with mean n. The draws follow from the seed and the values alone.
+    """
+
+    def draw(batches):
+        for batch in batches:
+            weights, totals = np.zeros((2, batch.num_rows, trees))
+            keys = zip(*(batch[name].to_pylist() for name in (*BINS, "lot")))
+            for row, (key, examples) in enumerate(zip(keys, batch["examples"])):
+                labels, copies = (column.to_numpy() for column in examples.values.flatten())
+                generator = np.random.default_rng([seed % 2**64, *key])
+                drawn = generator.poisson(copies, (trees, len(copies)))
+                weights[row], totals[row] = drawn.sum(axis=1), (drawn * labels).sum(axis=1)
+            yield pa.record_batch(
+                {
+                    "tree": np.tile(np.arange(trees, dtype=np.int32), batch.num_rows),
+                    **{name: batch[name].to_numpy().repeat(trees) for name in BINS},
+                    WEIGHT: weights.ravel(),
+                    "total": totals.ravel(),
+                }
+            )
+
+    numbers = ", ".join(f"{name} int" for name in ("tree", *BINS))
+    drawn = lots.mapInArrow(draw, f"{numbers}, {WEIGHT} double, total double")
+    return drawn.where(F.col(WEIGHT) > 0)
+
+
+def _once(make: Callable[..., Value]) -> Callable[..., Value]:
+    """Call `make` once per set of arguments, also when several threads ask at the same time."""
     lock, remembered = Lock(), cache(make)
 
-    def value() -> Value:
+    def value(*arguments) -> Value:
         with lock:
-            return remembered()
+            return remembered(*arguments)
 
     return value
 
@@ -67,6 +102,8 @@ class TrainingData:
     - `cells()` has the mean label and the `WEIGHT` of each combination of `BINS`.
     - `binned()` has the `BINS` and label of every example. A bootstrap depends on the order of
       rows and on their tasks, so both follow from the values alone.
+    - `bootstraps(trees, seed)` has, for each tree, the cells of its own sample of all examples.
+    - `count()` is the number of examples.
     """
 
     def __init__(self, examples: DataFrame):
@@ -74,6 +111,8 @@ class TrainingData:
         self.binner = _once(self._make_binner)
         self.cells = _once(self._make_cells)
         self.binned = _once(self._make_binned)
+        self.bootstraps = _once(self._make_bootstraps)
+        self.count = _once(examples.count)
 
     @classmethod
     def of(cls, train: "DataFrame | TrainingData") -> "TrainingData":
@@ -94,7 +133,6 @@ class TrainingData:
         return materialize(by_cell.agg(F.avg(LABEL).alias(LABEL), F.count("*").alias(WEIGHT)))
 
     def _make_binned(self) -> DataFrame:
-        tasks = max(MIN_FOREST_TASKS, math.ceil(self.examples.count() / EXAMPLES_PER_TASK))
         bundles = F.sequence(F.col("count"), F.lit(1), F.lit(-COPIES_PER_BUNDLE))
         copies = F.sequence(F.lit(1), F.least("left", F.lit(COPIES_PER_BUNDLE)))
         return checkpointed(
@@ -102,8 +140,36 @@ class TrainingData:
             .groupBy(*BINS, LABEL)
             .count()
             .withColumn("left", F.explode(bundles))
-            .repartition(tasks, *BINS, LABEL, "left")
+            .repartition(self._forest_tasks(), *BINS, LABEL, "left")
             .sortWithinPartitions(*BINS, LABEL)
             .withColumn("copy", F.explode(copies))
             .select(*BINS, LABEL)
         )
+
+    def _make_bootstraps(self, trees: int, seed: int) -> list[DataFrame]:
+        spark = self.examples.sparkSession
+        sizes = self.cells().select(*BINS, F.ceil(F.col(WEIGHT) / EXAMPLES_PER_LOT).alias("lots"))
+        lots = (
+            self._with_bins()
+            .groupBy(*BINS, LABEL)
+            .count()
+            .join(F.broadcast(sizes), BINS)
+            .withColumn("lot", F.pmod(F.xxhash64(LABEL), F.col("lots")))
+            .repartition(self._forest_tasks(), *BINS, "lot")
+            .groupBy(*BINS, "lot")
+            .agg(F.sort_array(F.collect_list(F.struct(LABEL, "count"))).alias("examples"))
+        )
+        samples = (
+            _drawn_cells(lots, trees, seed)
+            .repartition(trees, "tree")
+            .groupBy("tree", *BINS)
+            .agg((F.sum("total") / F.sum(WEIGHT)).alias(LABEL), F.sum(WEIGHT).alias(WEIGHT))
+            .sortWithinPartitions("tree", *BINS)
+        )
+        path = f"{scratch_folder(spark, 'table')}/rows"
+        samples.write.parquet(path, partitionBy="tree")
+        reader = spark.read.schema(samples.drop("tree").schema)
+        return [reader.parquet(f"{path}/tree={tree}") for tree in range(trees)]
+
+    def _forest_tasks(self) -> int:
+        return max(MIN_FOREST_TASKS, math.ceil(self.count() / EXAMPLES_PER_TASK))

@@ -1,14 +1,18 @@
 """Scoring several models on the held-out side of one split."""
 
-from collections.abc import Callable, Sequence
+from collections import defaultdict
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.ml import PipelineModel
+from pyspark.ml.feature import Bucketizer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from claimforge.ml.examples import LABEL
+from claimforge.ml.cells import BINS
+from claimforge.ml.examples import FEATURES, LABEL
 from claimforge.ml.metrics import METRICS, regression_metrics
-from claimforge.ml.models import Examples, predict
+from claimforge.ml.models import Examples, binner_of, predict
+from claimforge.storage import materialize
 
 Fit = Callable[[Examples], PipelineModel]
 Scores = dict[str, float | None]
@@ -19,9 +23,29 @@ def compare_models(models: Sequence[PipelineModel], test: DataFrame) -> list[Sco
     if not models:
         return []
     names = [f"prediction_{number}" for number in range(len(models))]
+    by_binner = defaultdict(dict)
     for name, model in zip(names, models):
-        test = predict(model, test).withColumnRenamed("prediction", name)
+        by_binner[binner_of(model)][name] = model
+    for binner, named in by_binner.items():
+        test = _predict_by_cell(named, test, binner) if binner else _predict_each(named, test)
     scored = test.select(LABEL, F.posexplode(F.array(*names)).alias("number", "prediction"))
     found = {row.number: row.asDict() for row in regression_metrics(scored, ["number"]).collect()}
     rows = (found.get(number, {}) for number in range(len(models)))
     return [{name: row.get(name) for name in METRICS} for row in rows]
+
+
+def _predict_each(models: Mapping[str, PipelineModel], rows: DataFrame) -> DataFrame:
+    for name, model in models.items():
+        rows = predict(model, rows).withColumnRenamed("prediction", name)
+    return rows
+
+
+def _predict_by_cell(
+    models: Mapping[str, PipelineModel], rows: DataFrame, binner: Bucketizer
+) -> DataFrame:
+    """Rows that share their bins share their predictions, so the trees are walked once per cell."""
+    binned = binner.transform(rows)
+    cells = binned.groupBy(F.struct(*BINS).alias("cell"))
+    corners = cells.agg(*(F.min(name).alias(name) for name in FEATURES))
+    predicted = materialize(_predict_each(models, corners).select("cell.*", *models))
+    return binned.join(F.broadcast(predicted), BINS).drop(*BINS)

@@ -3,19 +3,31 @@
 from collections.abc import Callable, Sequence
 
 from pyspark.ml import PipelineModel, PredictionModel
-from pyspark.ml.feature import SQLTransformer, VectorAssembler
-from pyspark.ml.regression import GBTRegressor, LinearRegression, RandomForestRegressor
+from pyspark.ml.feature import Bucketizer, SQLTransformer, VectorAssembler
+from pyspark.ml.regression import (
+    DecisionTreeRegressor,
+    GBTRegressor,
+    LinearRegression,
+    RandomForestRegressionModel,
+    RandomForestRegressor,
+)
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from claimforge.ml.cells import BINS, WEIGHT, TrainingData
 from claimforge.ml.examples import FEATURES, LABEL, SEED
+from claimforge.session import run_together
 from claimforge.storage import checkpointed
 
 Examples = DataFrame | TrainingData
 
 # More than there are bin edges, so that MLlib keeps every edge as a candidate.
 _MAX_BINS = 64
+# MLlib looks for candidates in a sample of the square of this, which is more than there are cells.
+_MAX_BINS_OF_CELLS = 300
+
+# Up to so many examples, passing over them for all trees at once beats a fit for each tree.
+MAX_EXAMPLES_AT_ONCE = 500_000
 
 
 def assemble_features(columns: Sequence[str] = FEATURES) -> VectorAssembler:
@@ -37,9 +49,14 @@ def random_forest(
 
     The trees learn the deviation from the mean label. One that happens to draw no example thus
     predicts that mean, and every prediction lies within the range of the labels.
+
+    MLlib's forest keeps a count per example and tree, and passes over them at every level. So
+    with many examples, each tree's sample is reduced to cells first, which gives the same tree.
     """
     data, assembler = TrainingData.of(train), assemble_features(BINS)
-    least, mean, greatest = data.binned().agg(F.min(LABEL), F.avg(LABEL), F.max(LABEL)).first()
+    is_large = data.count() > MAX_EXAMPLES_AT_ONCE
+    examples = data.examples if is_large else data.binned()
+    least, mean, greatest = examples.agg(F.min(LABEL), F.avg(LABEL), F.max(LABEL)).first()
     estimator = RandomForestRegressor(
         labelCol=LABEL,
         predictionCol="deviation",
@@ -50,13 +67,44 @@ def random_forest(
         bootstrap=True,
         seed=seed,
     )
-    centred = data.binned().withColumn(LABEL, F.col(LABEL) - mean)
+
+    def centred(rows: DataFrame) -> DataFrame:
+        return assembler.transform(rows.withColumn(LABEL, F.col(LABEL) - mean))
+
     prediction = f"least(greatest(deviation + {mean!r}D, {least!r}D), {greatest!r}D)"
     restore = SQLTransformer(statement=f"SELECT *, {prediction} AS prediction FROM __THIS__")
-    fitted = estimator.fit(assembler.transform(centred))
+    if is_large:
+        fitted = _fit_tree_by_tree(estimator, list(map(centred, data.bootstraps(trees, seed))))
+    else:
+        fitted = estimator.fit(centred(examples))
     return PipelineModel([data.binner(), assembler, fitted, restore])
 
 
+def _fit_tree_by_tree(
+    forest: RandomForestRegressor, samples: Sequence[DataFrame]
+) -> RandomForestRegressionModel:
+    """The model of `forest` whose trees are each fitted to one sample of weighted cells."""
+    spark = samples[0].sparkSession
+
+    def fit(sample: DataFrame) -> PredictionModel:
+        return DecisionTreeRegressor(
+            labelCol=LABEL,
+            weightCol=WEIGHT,
+            maxDepth=forest.getMaxDepth(),
+            maxBins=_MAX_BINS_OF_CELLS,
+            seed=forest.getSeed(),
+        ).fit(sample)
+
+    trees = run_together(spark, fit, samples)
+    # PySpark has no constructor that takes trees, so that of the JVM model is called.
+    regression = spark._jvm.org.apache.spark.ml.regression
+    array = spark._sc._gateway.new_array(regression.DecisionTreeRegressionModel, len(trees))
+    for place, tree in enumerate(trees):
+        array[place] = tree._java_obj
+    model = regression.RandomForestRegressionModel(forest.uid, array, len(BINS))
+    return RandomForestRegressionModel(model).copy(forest.extractParamMap())
+
+
 def gradient_boosting(
     train: Examples, trees: int = 100, depth: int = 5, rate: float = 0.1, seed: int = SEED
 ) -> PipelineModel:
@@ -89,6 +137,14 @@ def regressor_of(model: PipelineModel) -> PredictionModel:
     return next(stage for stage in model.stages if isinstance(stage, PredictionModel))
 
 
+def binner_of(model: PipelineModel) -> Bucketizer | None:
+    """The stage that bins the features, if the model's regressor sees nothing but the bins."""
+    match model.stages:
+        case [Bucketizer() as binner, VectorAssembler() as assembler, PredictionModel(), *_]:
+            return binner if assembler.getInputCols() == BINS else None
+    return None
+
+
 def predict(model: PipelineModel, claims: DataFrame) -> DataFrame:
     """Add the model's `prediction` to claims, in a batch or a stream."""
     return model.transform(claims).select(*claims.columns, "prediction")
