@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from claimforge.functions.text import json_object
 from claimforge.operators.cleaning import valid_claims
+from claimforge.operators.key_filter import KeyFilter
 from claimforge.operators.skew import join_on, lookup
 from claimforge.revisions.latest import latest, unrevised
 from claimforge.schema import (
@@ -20,6 +21,9 @@ from claimforge.sources.partitioned import Folder
 from claimforge.sources.zone import ProcessedZone, with_folder_names, with_values
 from claimforge.storage import materialize
 
+# When a folder is rewritten, its files below this size are combined with its new rows.
+SMALL_FILE_BYTES = 256 * 2**10
+
 _FACT_COLUMNS = [*CLAIM_KEY, *SOURCE_MEASURES, *DERIVED_MEASURES]
 
 
@@ -68,8 +72,9 @@ def merge_into_zone(zone: ProcessedZone, revisions: DataFrame) -> DataFrame:
     named = with_folder_names(folders)
     rewritten = named.where("is_rewritten")
     if not rewritten.isEmpty():
-        kept = lookup(stored.where(_is_in(rewritten)), revised_keys, CLAIM_KEY, "left_anti")
-        zone.folders.replace_folders(kept.unionByName(with_folder_names(added)), _emptied(named))
+        settled, loose = _kept_rows(stored.where(_is_in(rewritten)), revised_keys)
+        moving = loose.unionByName(with_folder_names(added))
+        zone.folders.replace_folders(moving, _emptied(named), settled)
 
     after = zone.read().groupBy(*ZONE_LEVELS).count()
     return join_on(folders, after, ZONE_LEVELS, "left").select(
@@ -82,6 +87,16 @@ def merge_into_zone(zone: ProcessedZone, revisions: DataFrame) -> DataFrame:
     )
 
 
+def _kept_rows(stored: DataFrame, revised_keys: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The unrevised rows: those that are copied from large files as they lie, and all others."""
+    is_small = stored.metadataColumn("_metadata")["file_size"] < SMALL_FILE_BYTES
+    sized = stored.withColumn("is_small", is_small)
+    possible, others = KeyFilter.of(revised_keys, CLAIM_KEY).split(sized)
+    unmatched = lookup(possible, revised_keys, CLAIM_KEY, "left_anti")
+    settled, loose = others.where("NOT is_small"), others.where("is_small").unionByName(unmatched)
+    return settled.drop("is_small"), loose.drop("is_small")
+
+
 def _is_in(folders: DataFrame) -> Column:
     """A filter on the folder levels alone, which Spark applies to the file listing."""
     name = json_object(*ZONE_LEVELS)

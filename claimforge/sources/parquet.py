@@ -34,14 +34,20 @@ def parquet_sink(rows: DataFrame, path: str) -> DataFrame:
 
 
 def parquet_partitioned_sink(
-    rows: DataFrame, path: str, by: Sequence[str] = ZONE_LEVELS, keep_other_folders: bool = False
+    rows: DataFrame,
+    path: str,
+    by: Sequence[str] = ZONE_LEVELS,
+    keep_other_folders: bool = False,
+    rebalance: bool = True,
 ) -> None:
     """Replace a partitioned dataset, or only the folders that `rows` has data for.
 
-    Rebalancing gives a small folder one file and spreads a large one over many tasks.
+    Rebalancing gives a small folder one file and spreads a large one over many tasks. Turn it off
+    for rows that already lie folder by folder.
     """
     mode = "dynamic" if keep_other_folders else "static"
-    writer = rows.hint("rebalance", *by).write.option("partitionOverwriteMode", mode)
+    arranged = rows.hint("rebalance", *by) if rebalance else rows
+    writer = arranged.write.option("partitionOverwriteMode", mode)
     writer.parquet(path, mode="overwrite", partitionBy=list(by))
 
 

@@ -8,10 +8,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from claimforge import storage
+from claimforge.session import settings
 from claimforge.sources.parquet import parquet_partitioned_sink
 
 Folder = Sequence[str | None]
 
+# A task sorts its rows by folder before it writes them, so it gets no more than fit in memory.
+STAGED_ROWS_PER_FILE = 250_000
+_SMALL_TASKS = {"spark.sql.files.maxPartitionBytes": "32m"}
+
 
 @dataclass(frozen=True)
 class PartitionedTable:
@@ -30,17 +35,25 @@ class PartitionedTable:
         """The stored rows. The declared schema keeps a folder named ``01`` from becoming 1."""
         return self.spark.read.schema(self.schema).parquet(self.path).select(*self.schema.names)
 
-    def replace_folders(self, rows: DataFrame, emptied: Sequence[Folder] = ()) -> None:
+    def replace_folders(
+        self, rows: DataFrame, emptied: Sequence[Folder] = (), settled: DataFrame | None = None
+    ) -> None:
         """Replace the folders that `rows` fall in, and overwrite the `emptied` ones with nothing.
 
+        `settled` has further rows, which already lie folder by folder and so are not shuffled.
+
         Swapping folders is not atomic, and `rows` usually derives from the very files it replaces.
         So the new content is stored first, and `recover` can finish the swap from there.
         """
+        staged = rows.select(*self.schema.names).hint("rebalance", *self.levels)
+        if settled is not None:
+            staged = staged.unionByName(settled.select(*self.schema.names))
         with (
             storage.working_folder(self.spark, self._journal) as change,
             storage.working_folder(self.spark, change) as content,
         ):
-            rows.select(*self.schema.names).write.parquet(f"{content}/rows")
+            writer = staged.write.option("maxRecordsPerFile", STAGED_ROWS_PER_FILE)
+            writer.parquet(f"{content}/rows")
             storage.write_note(self.spark, f"{content}/emptied.json", list(emptied))
             self._publish(change)
 
@@ -63,7 +76,10 @@ class PartitionedTable:
             if emptied is None:
                 return
             rows = self.spark.read.schema(self.schema).parquet(f"{content}/rows")
-            parquet_partitioned_sink(rows, self.path, self.levels, keep_other_folders=True)
+            with settings(self.spark, _SMALL_TASKS):
+                parquet_partitioned_sink(
+                    rows, self.path, self.levels, keep_other_folders=True, rebalance=False
+                )
             if emptied:
                 self._overwrite_with_nothing(emptied)
             storage.write_note(self.spark, f"{change}/published", True)

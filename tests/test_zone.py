@@ -9,8 +9,8 @@ from claimforge.revisions.merge import merge_into_zone
 from claimforge.sources import partitioned, zone
 from claimforge.sources.queries import processed_partition_manifest
 from claimforge.sources.tables import read_clean_claims
-from tests.datasets import claim, frame, revision
-from tests.support import Stopped, assert_same_rows, data_files, stop_at
+from tests.datasets import bulky_claims, claim, frame, revision
+from tests.support import Stopped, assert_same_rows, data_files, shuffles_less_than, stop_at
 
 ODD_TYPE = "a/b: 'c' \"d\" 5%25=${e}\\"
 
@@ -135,3 +135,15 @@ def test_a_stopped_merge_is_finished_by_the_next(processed, revisions, tmp_path,
         merge_into_zone(processed, revisions)
     merge_into_zone(processed, revisions)
     assert_revised(processed, tmp_path)
+
+
+def test_a_merge_copies_large_files_without_a_shuffle_and_combines_small_ones(spark, processed):
+    rows = [*bulky_claims(2_000, 2_000, "hcpcs_desc"), claim(provider_id=-1, state="ZZ")]
+    processed.overwrite(clean_claims(frame(spark, rows)))
+    moved = frame(spark, [revision(1, provider_id=0, state="ZZ")], "claim_revisions")
+    with shuffles_less_than(spark, 1_000_000):
+        merge_into_zone(processed, standardize(moved))
+    expected = clean_claims(frame(spark, [claim(provider_id=0, state="ZZ"), *rows[1:]]))
+    assert_same_rows(processed.read(), expected)
+    small = processed.manifest().where("state = 'ZZ'")
+    assert_same_rows(small.select("row_count", "file_count"), [(2, 1)])
