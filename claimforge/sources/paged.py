@@ -13,15 +13,17 @@ from datetime import UTC, datetime
 from http.client import HTTPException
 
 import pyarrow as pa
+import pyarrow.json as arrow_json
 from pyarrow.fs import FileSystem
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import ArrayType, StructField, StructType
 
 from claimforge.schema import INPUT_TABLES, SOURCE_FIELDS, subset
 from claimforge.session import parallelism
-from claimforge.sources.page_log import with_records
+from claimforge.sources.page_log import CLAIM_RECORD, with_records
 from claimforge.storage import materialize, scratch_folder
 
 log = logging.getLogger(__name__)
@@ -33,6 +35,8 @@ _EMPTY_ARRAY = re.compile(r"[ \t\r\n]*\[[ \t\r\n]*\][ \t\r\n]*")
 _RESPONSE = subset(
     INPUT_TABLES["api_pages"], ["page_offset", "fetched_at", "http_status", "response_body"]
 )
+_PLAIN_RECORDS = StructField("plain_records", ArrayType(CLAIM_RECORD))
+_PLAIN_PAGE = to_arrow_schema(StructType([_PLAIN_RECORDS]))
 
 # Executors get the code below with each task, so they need not have the package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -130,29 +134,63 @@ def _fetching_tasks(spark: SparkSession, source: PagedSource) -> int:
     return source.requests_at_once or parallelism(spark)
 
 
+def _plain_records(body: str | None) -> pa.ListArray | None:
+    """A body as one list of records, if they all hold only declared fields with text or null."""
+    # Arrow takes a NUL character for the end of the text.
+    if body is None or "\0" in body:
+        return None
+    strict = arrow_json.ParseOptions(_PLAIN_PAGE, unexpected_field_behavior="error")
+    try:
+        envelope = b'{"plain_records":%b}' % body.encode()
+        at_once = arrow_json.ReadOptions(use_threads=False, block_size=len(envelope) + 1)
+        page = arrow_json.read_json(pa.BufferReader(envelope), at_once, strict)
+        page.validate(full=True)
+    except (ValueError, pa.ArrowException):
+        return None
+    records = page.column(0).chunk(0)
+    is_plain = page.num_rows == 1 and not records.null_count and not records.values.null_count
+    return records if is_plain else None
+
+
 def _responses(
-    offsets: DataFrame, fetch: Callable[[int], tuple], stop_early: bool = False
+    offsets: DataFrame, fetch: Callable[[int], tuple], stop_early: bool = False, parse: bool = False
 ) -> DataFrame:
     """Request each offset from the executors, holding one page per task in memory at a time.
 
-    With `stop_early`, a task asks for nothing more after an empty page or a failed request.
+    With `stop_early`, a task asks for nothing more after an empty page or a failed request. With
+    `parse`, a page that has `plain_records` gives those in place of its body.
     """
-    layout = to_arrow_schema(_RESPONSE)
+    schema = StructType([*_RESPONSE, _PLAIN_RECORDS])
+    layout = to_arrow_schema(schema)
 
     def answer(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for offset in [offset for batch in batches for offset in batch["page_offset"].to_pylist()]:
             fetched_at, (status, body) = datetime.now(UTC), fetch(offset)
-            yield pa.record_batch([[offset], [fetched_at], [status], [body]], schema=layout)
+            records = _plain_records(body) if parse and status == 200 else None
+            content = ([body], [None]) if records is None else ([None], records)
+            yield pa.record_batch([[offset], [fetched_at], [status], *content], schema=layout)
             if stop_early and (body is None or _EMPTY_ARRAY.fullmatch(body)):
                 return
 
-    return offsets.mapInArrow(answer, _RESPONSE)
+    return offsets.mapInArrow(answer, schema)
+
+
+def _parsed_responses(
+    offsets: DataFrame, fetch: Callable[[int], tuple], stop_early: bool = False
+) -> DataFrame:
+    """The response for each offset with its `records`, which are null unless it is good.
+
+    Most of a body's megabytes are field names. So an ordinary page is parsed where it is fetched,
+    and only its values reach the JVM. Any other body is left to `with_records`.
+    """
+    pages = with_records(_responses(offsets, fetch, stop_early, parse=True))
+    return pages.withColumn("records", F.coalesce("plain_records", "records")).drop("plain_records")
 
 
 def request_pages(offsets: DataFrame, source: PagedSource) -> DataFrame:
     """The time, status and body of a request for each `page_offset`, failed requests included."""
     spread = offsets.repartition(_fetching_tasks(offsets.sparkSession, source), "page_offset")
-    return _responses(spread, source.try_fetch)
+    return _responses(spread, source.try_fetch).select(*_RESPONSE.names)
 
 
 def fetch_pages(spark: SparkSession, source: PagedSource, folder: str) -> DataFrame:
@@ -165,8 +203,9 @@ def fetch_pages(spark: SparkSession, source: PagedSource, folder: str) -> DataFr
     if source.row_limit is not None:
         return materialize(_pages_below_limit(spark, source), folder)
     for number, wave in enumerate(waves(spark, source)):
-        responses = _responses(page_offsets(spark, source, wave), source.try_fetch, stop_early=True)
-        counted = with_records(responses).withColumn("record_count", F.array_size("records"))
+        offsets = page_offsets(spark, source, wave)
+        responses = _parsed_responses(offsets, source.try_fetch, stop_early=True)
+        counted = responses.withColumn("record_count", F.array_size("records"))
         pages = materialize(counted, f"{folder}/wave={number}")
         outcome = F.min(F.struct("page_offset", "http_status", "record_count"))
         stop = pages.where(F.zeroifnull("record_count") == 0).agg(outcome).first()[0]
@@ -181,7 +220,7 @@ def fetch_pages(spark: SparkSession, source: PagedSource, folder: str) -> DataFr
 
 def _pages_below_limit(spark: SparkSession, source: PagedSource) -> DataFrame:
     (wave,) = waves(spark, source)
-    responses = _responses(page_offsets(spark, source, wave), source.fetch)
+    responses = _parsed_responses(page_offsets(spark, source, wave), source.fetch)
     failure = F.raise_error(
         F.format_string(
             "the page at offset %d (status %d) is no JSON array of objects",
@@ -190,7 +229,7 @@ def _pages_below_limit(spark: SparkSession, source: PagedSource) -> DataFrame:
         )
     )
     records = F.coalesce(F.col("records"), failure).alias("records")
-    return with_records(responses).select("page_offset", records)
+    return responses.select("page_offset", records)
 
 
 def page_records(pages: DataFrame) -> DataFrame:
@@ -204,8 +243,8 @@ def page_records(pages: DataFrame) -> DataFrame:
 def paged_json_source(spark: SparkSession, source: PagedSource) -> DataFrame:
     """All records of the source, or all at offsets below its row limit if it has one.
 
-    Executors fetch the pages and the JVM parses them. The last page is not trimmed to the limit. A
-    failed request, or a body that is no array of objects, fails the job rather than lose records
+    Executors fetch and parse the pages. The last page is not trimmed to the limit. A failed
+    request, or a body that is no array of objects, fails the job rather than lose records
     silently. Without a limit the pages are fetched at once, since their number is not known.
     """
     if source.row_limit is None:

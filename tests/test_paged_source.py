@@ -5,17 +5,21 @@ import json
 import urllib.error
 import urllib.request
 from dataclasses import dataclass
+from unittest.mock import patch
 
 import pyarrow.parquet as pq
 import pytest
 
 from claimforge.plans import steps
+from claimforge.sources import paged
 from claimforge.sources.csv_files import read_raw_text
 from claimforge.sources.page_checks import all_pulls_complete, refetch_plan
+from claimforge.sources.page_log import with_records
 from claimforge.sources.paged import IncompleteSource, PagedSource, paged_json_source
 from claimforge.sources.pulls import RECORDS_PER_ROW_GROUP, pull
-from tests.datasets import claim, publish_pages, record
+from tests.datasets import AWKWARD_TEXTS, claim, frame, publish_pages, record, response
 from tests.support import assert_same_rows, data_files, rows_of
+from tests.test_page_log import mutations
 
 
 def claims(count: int) -> list[dict]:
@@ -128,6 +132,34 @@ def test_a_bad_page_fails_the_job_and_spares_the_last_copy(spark, tmp_path, body
     assert read_raw_text(spark, str(raw)).count() == 7
 
 
+def test_only_the_values_of_ordinary_pages_reach_the_jvm(spark, tmp_path):
+    rows = [claim(hcpcs_desc=text) for text in AWKWARD_TEXTS]
+    source = PagedSource(publish_pages(tmp_path, rows, 5, len(rows)), 5, len(rows))
+    with patch.object(paged, "with_records", wraps=with_records) as parser:
+        records = paged_json_source(spark, source)
+    assert_same_rows(records, [record(row).values() for row in rows])
+    assert parser.call_args.args[0].where("response_body IS NOT NULL").isEmpty()
+
+
+def test_a_fetched_page_has_the_same_records_as_a_logged_one(spark):
+    page = ' [{"HCPCS_Cd": "a\\"\\u00e9\\n", "HCPCS_Desc": "\\\\x"},\n {}, {"Tot_Benes": null}]\n'
+    values = ["1.10", "true", "NaN", "[1]", '{"a": 1}', '"\\udc00"', '"\\ud800"', '"\\u0000"']
+    fields = [*values, '"a", "HCPCS_Cd": "b"', '"a", "Note": "b"', '"a", "Note": NaN']
+    bodies = [
+        *mutations(page),
+        *(f'[{{"HCPCS_Cd": {field}}}]' for field in fields),
+        *["[]", "null", "[null]", "[{}, null]", "[[]]", "[]}\0", '[]}{"plain_records":[]', None],
+    ]
+    offsets = spark.range(len(bodies)).toDF("page_offset")
+    fetched = paged._parsed_responses(offsets, lambda offset: (200, bodies[offset]))
+    log = frame(spark, [response(i, body, i) for i, body in enumerate(bodies)], "api_pages")
+    actual, expected = (
+        dict(pages.select("page_offset", "records").collect())
+        for pages in (fetched, with_records(log))
+    )
+    assert [body for i, body in enumerate(bodies) if actual[i] != expected[i]] == []
+
+
 def test_a_second_pull_asks_only_for_the_pages_that_failed(spark, tmp_path):
     source = PagedSource(publish_pages(tmp_path, claims(12), 5, 20), 5, row_limit=25)
     log = str(tmp_path / "log")
