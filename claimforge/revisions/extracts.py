@@ -1,9 +1,9 @@
 """What changed between two whole raw extracts, found from the extracts alone."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from claimforge.functions.money import exact_sum
+from claimforge.functions.money import exact
 from claimforge.operators.cleaning import clean_claims, rename_columns, valid_claims
 from claimforge.operators.key_filter import possible_matches
 from claimforge.operators.skew import join_on, lookup
@@ -61,13 +61,7 @@ def revenue_change_bridge(before: DataFrame, after: DataFrame) -> DataFrame:
     the change in services at the old price, and `price_effect` is what remains.
     """
     paid_before, paid_after = F.col("paid_before"), F.col("paid_after")
-    amounts = ["paid_before", "services_before", "paid_after", "services_after"]
-    lines = (
-        _revenue_lines(before, "before")
-        .unionByName(_revenue_lines(after, "after"), allowMissingColumns=True)
-        .groupBy("provider_type", *CLAIM_KEY)
-        .agg(*(F.sum(name).alias(name) for name in amounts))
-    )
+    lines = _revenue_lines(clean_claims(before), clean_claims(after))
     growth = (F.col("services_after") - F.col("services_before")) / F.col("services_before")
     steps = {
         "payment_before": paid_before,
@@ -102,10 +96,38 @@ def _of_differing_claims(both: DataFrame) -> DataFrame:
     return lookup(possible, keys, CLAIM_KEY, "left_semi", nulls_match=True)
 
 
-def _revenue_lines(raw: DataFrame, side: str) -> DataFrame:
-    clean = clean_claims(raw)
-    lines = clean.dropna(subset=["provider_id", "total_medicare_payment"]).groupBy(*CLAIM_KEY)
-    return lines.agg(
-        exact_sum("total_medicare_payment").alias(f"paid_{side}"),
-        F.sum("total_services").alias(f"services_{side}"),
-    ).join(dim_provider(clean).select("provider_id", "provider_type"), "provider_id")
+def _revenue_lines(before: DataFrame, after: DataFrame) -> DataFrame:
+    """Each line's `provider_type`, and its payments and services on the sides that have it.
+
+    The clean claims of both sides are paired first, so only one row per claim meets the types.
+    """
+    amounts = ["paid_before", "services_before", "paid_after", "services_after"]
+    claims = (
+        _paid_claims(before, "before")
+        .unionByName(_paid_claims(after, "after"), allowMissingColumns=True)
+        .groupBy(*CLAIM_KEY)
+        .agg(*(F.sum(name).alias(name) for name in amounts))
+    )
+    types_before, types_after = (
+        dim_provider(clean).select("provider_id", F.col("provider_type").alias(name))
+        for clean, name in ((before, "type_before"), (after, "type_after"))
+    )
+    typed = claims.join(types_before.join(types_after, "provider_id", "full"), "provider_id")
+
+    def line(provider_type: str, kept: list[str]) -> Column:
+        values = (F.when(F.lit(name in kept), F.col(name)).alias(name) for name in amounts)
+        return F.struct(F.col(provider_type).alias("provider_type"), *values)
+
+    together = F.array(line("type_before", amounts))
+    apart = F.array(line("type_before", amounts[:2]), line("type_after", amounts[2:]))
+    keeps_type = F.col("type_before").eqNullSafe(F.col("type_after"))
+    lines = typed.select(F.inline(F.when(keeps_type, together).otherwise(apart)))
+    return lines.where(F.isnotnull("services_before") | F.isnotnull("services_after"))
+
+
+def _paid_claims(clean: DataFrame, side: str) -> DataFrame:
+    return clean.dropna(subset=["provider_id", "total_medicare_payment"]).select(
+        *CLAIM_KEY,
+        exact("total_medicare_payment").alias(f"paid_{side}"),
+        F.col("total_services").alias(f"services_{side}"),
+    )

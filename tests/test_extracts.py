@@ -1,10 +1,12 @@
 """Comparing two extracts, on rows whose differences are known by hand."""
 
+import re
+
 import pytest
 
 from claimforge.revisions.extracts import compare_extracts, revenue_change_bridge
 from tests.datasets import bulky_claims, claim, frame
-from tests.support import assert_same_rows, shuffles_less_than
+from tests.support import assert_same_rows, plan_of, shuffles_less_than
 
 
 @pytest.mark.usefixtures("as_if_huge")
@@ -50,6 +52,30 @@ def test_the_bridge_separates_business_volume_and_price(spark):
     )
 
 
+@pytest.mark.usefixtures("as_if_huge")
+def test_the_bridge_pairs_both_extracts_in_one_shuffle(spark):
+    types = {1: ([None], [None]), 2: ([None], []), 3: ([], ["A"]), 4: ([None], ["B"])}
+    before, after = (
+        frame(
+            spark,
+            [claim(provider_id=i, provider_type=kind) for i in types for kind in types[i][side]]
+            + [claim(provider_id=5, provider_type="CD"[side], avg_medicare_payment=side or None)],
+        )
+        for side in (0, 1)
+    )
+    bridge, paid = revenue_change_bridge(before, after), float(claim()["tot_srvcs"])
+    assert len(re.findall(r"Exchange hashpartitioning\(.*hcpcs_code", plan_of(bridge))) == 1
+    assert_same_rows(
+        bridge,
+        [
+            (None, 2400.0, 0.0, 1600.0, 0.0, 0.0, 800.0),
+            ("A", 0.0, 800.0, 0.0, 0.0, 0.0, 800.0),
+            ("B", 0.0, 800.0, 0.0, 0.0, 0.0, 800.0),
+            ("D", 0.0, paid, 0.0, 0.0, 0.0, paid),
+        ],
+    )
+
+
 def test_the_values_of_unchanged_claims_are_not_shuffled(spark):
     same = bulky_claims(2_000, 2_000)
     before = frame(spark, [*same, claim(provider_id=-1, city="A", rndrng_prvdr_cntry=None)])
