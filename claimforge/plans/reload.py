@@ -7,8 +7,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from claimforge.operators.cleaning import clean_claims
-from claimforge.operators.skew import join_on
+from claimforge.operators.cleaning import clean_claims, drop_columns, rename_columns, valid_claims
 from claimforge.operators.star import build_star
 from claimforge.plans.steps import describe_star
 from claimforge.schema import STAR_TABLES
@@ -52,7 +51,9 @@ def guarded_reload(
         raise ValueError("max_lost_share lies between 0 and 1")
     warehouse.attach()
     with working_folder(warehouse.spark) as work:
-        offer = build_star(materialize(clean_claims(raw), f"{work}/clean"))
+        # One stored copy is both judged and loaded. It leaves out what cleaning can derive.
+        valid = valid_claims(rename_columns(drop_columns(raw)))
+        offer = build_star(clean_claims(materialize(valid, f"{work}/valid", compression="zstd")))
         offered_rows, live_rows, lost_rows = offer.fact_claims.count(), 0, 0
         if warehouse.has_table("fact_claims"):
             live = warehouse.table("fact_claims")
@@ -70,6 +71,11 @@ def guarded_reload(
 
 
 def _lost_rows(live: DataFrame, offered: DataFrame) -> int:
-    keys = offered.select(*_FACT_KEY).distinct()
-    lost = join_on(live.groupBy(*_FACT_KEY).count(), keys, _FACT_KEY, "left_anti")
-    return lost.agg(F.sum("count")).first()[0] or 0
+    """Count the live facts whose key is not offered, with one shuffle of each task's keys."""
+    keys = live.select(*_FACT_KEY, F.lit(True).alias("is_live")).unionByName(
+        offered.select(*_FACT_KEY, F.lit(False).alias("is_live"))
+    )
+    counted = keys.groupBy(*_FACT_KEY).agg(
+        F.count("*").alias("rows"), F.every("is_live").alias("is_lost")
+    )
+    return counted.where("is_lost").agg(F.sum("rows")).first()[0] or 0

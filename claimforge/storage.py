@@ -118,12 +118,15 @@ def checkpointed(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def materialize(rows: DataFrame, path: str | None = None) -> DataFrame:
+def materialize(
+    rows: DataFrame, path: str | None = None, compression: str | None = None
+) -> DataFrame:
     """Write rows to shared storage and return them as read from there.
 
     This cuts the lineage, survives lost executors, and tells Spark the true size of the rows.
+    `compression` names a Parquet codec other than the session's.
     """
     spark = rows.sparkSession
     path = path or f"{scratch_folder(spark, 'table')}/rows"
-    rows.write.parquet(path)
+    rows.write.parquet(path, compression=compression)
     return spark.read.schema(rows.schema).parquet(path)

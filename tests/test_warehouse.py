@@ -12,12 +12,12 @@ from claimforge.operators.cleaning import clean_claims
 from claimforge.operators.star import build_star
 from claimforge.plans import steps
 from claimforge.plans.reload import Reload, guarded_reload
-from claimforge.schema import STAR_TABLES
+from claimforge.schema import CLEAN_NAMES, STAR_TABLES
 from claimforge.sources.json_records import json_records
 from claimforge.sources.parquet import SchemaMismatch, parquet_sink
 from claimforge.sources.warehouse import Warehouse, sql_query
 from tests.datasets import claim, frame
-from tests.support import Stopped, data_files, rows_of, stop_at
+from tests.support import Stopped, assert_same_rows, data_files, rows_of, stop_at
 
 
 @pytest.fixture
@@ -151,3 +151,19 @@ def test_a_reload_is_held_back_only_beyond_the_allowed_loss(spark, warehouse):
     assert offer(range(20)) == (20, 2, False, 10, 9, 1, 8000.0)
     assert offer([]) == (0, 10, False, 10, 9, 1, 8000.0)
     assert offer([None, *range(7)]) == (8, 1, True, 8, 8, 1, 6400.0)
+
+
+def test_an_offer_is_stored_without_invalid_rows_and_derived_columns(spark, warehouse):
+    load, copies = Warehouse.replace_tables, []
+
+    def watched_load(self, tables):
+        copy = spark.read.parquet(*tables["fact_claims"].inputFiles())
+        copies.append((copy.columns, copy.count()))
+        load(self, tables)
+
+    raw = frame(spark, [claim(first_name=None), claim(provider_id=None), claim(total_services=0)])
+    with patch.object(Warehouse, "replace_tables", watched_load):
+        guarded_reload(raw, warehouse)
+    assert copies == [(list(CLEAN_NAMES.values()), 2)]
+    for loaded, expected in zip(warehouse.star(), build_star(clean_claims(raw))):
+        assert_same_rows(loaded, expected)
