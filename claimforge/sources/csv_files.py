@@ -28,7 +28,7 @@ def land_raw_csv(raw: DataFrame, path: str) -> int:
     spelled = raw.select(*(F.col(field.name).alias(field.spelling) for field in SOURCE_FIELDS))
     counted = spelled.observe(landed, F.count("*").alias("rows"))
     writer = counted.write.options(**_DIALECT, lineSep="\n", maxRecordsPerFile=ROWS_PER_FILE)
-    writer.csv(path, mode="overwrite", quoteAll=True)
+    writer.csv(path, mode="overwrite")
     return landed.get["rows"]
 
 

@@ -201,12 +201,12 @@ def fetch_pages(spark: SparkSession, source: PagedSource, folder: str) -> DataFr
     empty page in vain. A short page ends nothing.
     """
     if source.row_limit is not None:
-        return materialize(_pages_below_limit(spark, source), folder)
+        return materialize(_pages_below_limit(spark, source), folder, compression="zstd")
     for number, wave in enumerate(waves(spark, source)):
         offsets = page_offsets(spark, source, wave)
         responses = _parsed_responses(offsets, source.try_fetch, stop_early=True)
         counted = responses.withColumn("record_count", F.array_size("records"))
-        pages = materialize(counted, f"{folder}/wave={number}")
+        pages = materialize(counted, f"{folder}/wave={number}", compression="zstd")
         outcome = F.min(F.struct("page_offset", "http_status", "record_count"))
         stop = pages.where(F.zeroifnull("record_count") == 0).agg(outcome).first()[0]
         if stop is not None:

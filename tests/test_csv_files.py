@@ -56,6 +56,15 @@ def test_a_round_trip_keeps_any_mix_of_special_characters(spark, tmp_path):
     assert_same_rows(csv_files.read_raw_text(spark, str(tmp_path)), rows)
 
 
+def test_only_the_fields_that_need_quotes_get_them(spark, tmp_path):
+    texts = ["a,b", 'a"b', "a\nb", "a\rb", " a ", None, *["007"] * (len(RAW_CLAIMS) - 6)]
+    layout = ", ".join(f"{name} string" for name in RAW_CLAIMS.names)
+    csv_files.land_raw_csv(small_table(spark, [texts], layout).coalesce(1), str(tmp_path))
+    fields = ['"a,b"', '"a""b"', '"a\nb"', '"a\rb"', " a ", "", *texts[6:]]
+    landed = next(tmp_path.glob("*.csv")).read_bytes().decode()
+    assert landed == f"{','.join(SPELLINGS)}\n{','.join(fields)}\n"
+
+
 def test_landed_files_are_ordinary_csv(spark, tmp_path):
     csv_files.land_raw_csv(frame(spark, AWKWARD_CLAIMS).coalesce(1), str(tmp_path))
     with next(tmp_path.glob("*.csv")).open(newline="", encoding="utf-8") as file:
